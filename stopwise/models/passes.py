@@ -1,0 +1,100 @@
+"""The data side of iterative training: stored rows, and sums of per-task statistics over them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopwise.session import parallelism
+from stopwise.sources.scratch import scratch_folder
+
+Batches = Iterator[pa.RecordBatch]
+
+# The most partial sums that any one process adds up.
+FAN_IN = 16
+
+_PARTIAL = "task_no int, totals binary"
+
+
+def count_tasks(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
+    """Use the whole cluster, unless tasks would get too few rows to be worth starting."""
+    return max(2, min(parallelism(spark), n_rows // min_rows_per_task))
+
+
+class TrainingRows:
+    """Rows that many passes read: cached on the executors, and backed by a table in shared storage.
+
+    Tasks keep nothing between passes, so a lost executor only costs reading its part again.
+    """
+
+    def __init__(self, rows: DataFrame, n_tasks: int) -> None:
+        self._n_tasks = n_tasks
+        self._folder, self._rows = self._store(rows)
+
+    def __enter__(self) -> TrainingRows:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._release()
+
+    def rewrite(self, change: Callable[[Batches], Batches]) -> None:
+        """Replace the rows by changed ones of the same schema."""
+        changed = self._store(self._rows.mapInArrow(change, self._rows.schema))
+        self._release()
+        self._folder, self._rows = changed
+
+    def sum(self, summarize: Callable[[Batches], np.ndarray], dtype: type) -> np.ndarray:
+        """Add up the vectors that `summarize` makes of each task's rows, in a tree of shuffles."""
+
+        def per_task(batches: Batches) -> Batches:
+            yield _partial(summarize(batches).astype(dtype, copy=False), task_number())
+
+        def per_group(group):
+            return pa.table(_partial(_add(group, dtype), group["group_no"][0].as_py()))
+
+        partials, n_partials = self._rows.mapInArrow(per_task, _PARTIAL), self._n_tasks
+        while n_partials > FAN_IN:
+            n_partials = -(-n_partials // FAN_IN)
+            partials = (
+                partials.withColumn("group_no", F.expr(f"task_no DIV {FAN_IN}"))
+                .repartition(n_partials, "group_no")
+                .groupBy("group_no")
+                .applyInArrow(per_group, _PARTIAL)
+            )
+        return _add(partials.toArrow(), dtype)
+
+    def _store(self, rows: DataFrame):
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "training-rows")
+        rows.write.parquet(f"{folder.path}/rows")
+        stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        return folder, stored.coalesce(self._n_tasks).persist()
+
+    def _release(self) -> None:
+        self._rows.unpersist()
+        self._folder.remove()
+
+
+def task_number() -> int:
+    return TaskContext.get().partitionId()
+
+
+def _partial(totals: np.ndarray, task_no: int) -> pa.RecordBatch:
+    return pa.record_batch(
+        {"task_no": pa.array([task_no], pa.int32()), "totals": [totals.tobytes()]}
+    )
+
+
+def _add(partials: pa.Table, dtype: type) -> np.ndarray:
+    """Add in task order, so that the result does not depend on which task finished first."""
+    order = np.argsort(partials["task_no"].to_numpy())
+    first, *others = (np.frombuffer(partials["totals"][i].as_buffer(), dtype) for i in order)
+    totals = first.copy()
+    for other in others:
+        totals += other
+    return totals

@@ -1,0 +1,95 @@
+"""The historical baseline: what a segment usually takes at a given hour of the day."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions.numeric import double, smoothed_mean
+from stopwise.operators.encoders import Fitted, overall_mean, travel_time_totals
+from stopwise.operators.lookup import attach
+from stopwise.operators.summaries import tagged_union
+from stopwise.settings import SMOOTHING_ROWS
+from stopwise.sources.tables import publish
+
+CELL = ("segment_id", "hour")
+# The place, after hours 0 to 23, of the prediction for a departure whose time is not known.
+UNKNOWN_HOUR = 24
+
+
+class SegmentHourBaseline(Fitted):
+    """Predicts the first there is of: smoothed segment-and-hour mean, segment mean, overall mean.
+
+    Its table has one row per segment with that segment's at most 24 hours in a map, so a single
+    join serves all three levels.
+    """
+
+    def __init__(self, table: DataFrame, prior_rows: int = SMOOTHING_ROWS) -> None:
+        super().__init__(table)
+        self.prior_rows = prior_rows
+        self.overall_mean = overall_mean(table)
+
+    @classmethod
+    def fit(cls, train: DataFrame, path: str) -> SegmentHourBaseline:
+        """Learn from clean rows and save the model at `path`."""
+        return cls.from_totals(travel_time_totals(train, CELL), path)
+
+    @classmethod
+    def from_totals(cls, cells: DataFrame, path: str) -> SegmentHourBaseline:
+        """The same from `n_rows` and `total_sec` per segment and hour."""
+        segments = cells.groupBy("segment_id").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("total_sec").alias("total_sec"),
+            F.expr("map_from_entries(collect_list((hour, (n_rows, total_sec)))) AS hours"),
+        )
+        return cls(publish(segments, path))
+
+    def means(self) -> DataFrame:
+        """Every fitted mean with its `level`. Columns that do not apply hold '' or -1."""
+        no_hour, plain_mean = "-1 AS hour", "total_sec / n_rows AS mean_sec"
+        network = self.table.selectExpr("sum(n_rows) AS n_rows", "sum(total_sec) AS total_sec")
+        cells = self.table.select("segment_id", F.explode("hours").alias("hour", "cell"))
+        levels = {
+            "segment_hour": cells.select(
+                *CELL, "cell.n_rows", self._smoothed(F.col("cell")).alias("mean_sec")
+            ),
+            "segment": self.table.selectExpr("segment_id", no_hour, "n_rows", plain_mean),
+            "global": network.dropna().selectExpr("'' AS segment_id", no_hour, "n_rows", plain_mean),
+        }
+        return tagged_union(levels, "level")
+
+    def predict(self, rows: DataFrame, id_column: str = "row_id") -> DataFrame:
+        """Add `pred_sec` and the `level` it came from. `segment_id` and `hour` may be null."""
+        cell = F.expr("try_element_at(_segment.hours, hour)")
+        level = (
+            F.when(cell.isNotNull(), "segment_hour")
+            .when(F.isnotnull("_segment"), "segment")
+            .otherwise("global")
+        )
+        predicted = {"pred_sec": self._best_mean(cell), "level": level}
+        return self._with_segment(rows, id_column).withColumns(predicted).drop("_segment")
+
+    def predict_every_hour(self, rows: DataFrame, id_column: str = "row_id") -> DataFrame:
+        """Add `hourly_sec`: the predictions for the row's segment at each hour and `UNKNOWN_HOUR`."""
+        hourly = F.transform(
+            F.expr(f"sequence(0, {UNKNOWN_HOUR})"),
+            lambda hour: self._best_mean(F.try_element_at("_segment.hours", hour)),
+        )
+        known = self._segments().select("segment_id", hourly.alias("hourly_sec"))
+        unknown = F.array_repeat(double(self.overall_mean), UNKNOWN_HOUR + 1)
+        joined = attach(rows, known, ["segment_id"], spread_by=id_column)
+        return joined.withColumn("hourly_sec", F.coalesce("hourly_sec", unknown))
+
+    def _segments(self) -> DataFrame:
+        return self.table.selectExpr("segment_id", "struct(n_rows, total_sec, hours) AS _segment")
+
+    def _with_segment(self, rows: DataFrame, id_column: str) -> DataFrame:
+        return attach(rows, self._segments(), ["segment_id"], spread_by=id_column)
+
+    def _smoothed(self, cell: Column) -> Column:
+        prior = double(self.overall_mean)
+        return smoothed_mean(cell["total_sec"], cell["n_rows"], prior, self.prior_rows)
+
+    def _best_mean(self, cell: Column) -> Column:
+        segment_mean = F.expr("_segment.total_sec / _segment.n_rows")
+        return F.coalesce(self._smoothed(cell), segment_mean, double(self.overall_mean))

@@ -1,0 +1,42 @@
+"""Which tracking records are usable, and what is lost by dropping the others."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions.numeric import percent
+from stopwise.operators.summaries import side_by_side
+from stopwise.settings import MAX_TRAVEL_SEC, TRAVEL_TIME
+
+
+def is_clean(max_sec: int = MAX_TRAVEL_SEC) -> Column:
+    """Whether a parsed record can be placed in space and time and has a possible travel time."""
+    return F.expr(
+        "no_do IS NOT NULL AND segment_id IS NOT NULL AND stop_sequence IS NOT NULL"
+        f" AND departure_time IS NOT NULL AND {TRAVEL_TIME} <= {max_sec}"
+    )
+
+
+def clean_traversals(traversals: DataFrame, max_sec: int = MAX_TRAVEL_SEC) -> DataFrame:
+    """The clean records, with the `hour` of their departure."""
+    return traversals.where(is_clean(max_sec)).withColumn("hour", F.hour("departure_time"))
+
+
+def drop_outliers(records: DataFrame, max_sec: int = MAX_TRAVEL_SEC) -> DataFrame:
+    """Keep records with a travel time of at most `max_sec`, whatever their other columns."""
+    return records.where(F.col(TRAVEL_TIME) <= max_sec)
+
+
+def cleaning_report(
+    before: DataFrame, after: DataFrame, max_sec: int = MAX_TRAVEL_SEC
+) -> DataFrame:
+    """One row that says how many records a cleaning step dropped."""
+    counts = side_by_side(
+        before.selectExpr("count(*) AS rows_before"), after.selectExpr("count(*) AS rows_after")
+    )
+    dropped = F.expr("rows_before - rows_after")
+    return counts.select(
+        "*",
+        dropped.alias("rows_dropped"),
+        F.bround(percent(dropped, F.col("rows_before")), 3).alias("pct_dropped"),
+        F.lit(max_sec).alias("max_sec_threshold"),
+    )

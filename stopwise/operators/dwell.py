@@ -1,0 +1,44 @@
+"""How long a bus stood between its previous arrival and its next departure."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from stopwise.functions.numeric import clip, double
+from stopwise.functions.times import seconds_between
+from stopwise.operators.quantiles import exact_quantile
+from stopwise.operators.windows import OrderedGroups
+from stopwise.settings import MAX_DWELL_SEC, TIME_ORDER
+
+DWELL_FEATURE = "time_since_prev_arrival_sec"
+
+
+def bus_timelines(clean: DataFrame) -> OrderedGroups:
+    """Each bus's rows in order of departure, across loops and days."""
+    return OrderedGroups.of(clean, ["bus_body_no"], TIME_ORDER)
+
+
+def with_dwell(timelines: OrderedGroups) -> DataFrame:
+    """Add `prev_row_id` and `dwell_sec`, null where the previous row or its arrival is unknown."""
+
+    def previous(order: WindowSpec) -> dict:
+        has_bus = F.isnotnull("bus_body_no")
+        return {
+            "prev_row_id": F.when(has_bus, F.lag("row_id").over(order)),
+            "_arrived": F.when(has_bus, F.lag("arrival_time").over(order)),
+        }
+
+    rows = timelines.look_back(1, ["arrival_time"], previous).rows()
+    stood = seconds_between(F.col("_arrived"), F.col("departure_time"))
+    return rows.withColumn("dwell_sec", clip(stood, 0.0, MAX_DWELL_SEC)).drop("_arrived")
+
+
+def typical_dwell(train: DataFrame) -> float | None:
+    """The median known standing time."""
+    return exact_quantile(train, "dwell_sec", 0.5)
+
+
+def with_dwell_feature(rows: DataFrame, typical_sec: float | None) -> DataFrame:
+    """Add the model feature: `dwell_sec`, or a typical value where that is unknown."""
+    return rows.withColumn(DWELL_FEATURE, F.coalesce("dwell_sec", double(typical_sec)))

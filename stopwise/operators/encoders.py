@@ -1,0 +1,103 @@
+"""Encoders that learn from train rows and then apply to any rows.
+
+Each keeps what it learned in a table of its own, because the numbers of buses, segments and trips
+grow with the network. `fit` writes that table to a path, and `load` reads it from there.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopwise.functions.numeric import double, smoothed_mean
+from stopwise.operators.lookup import attach
+from stopwise.operators.windows import OrderedGroups
+from stopwise.settings import SMOOTHING_ROWS, TRAVEL_TIME
+from stopwise.sources.tables import Table, publish
+
+UNSEEN_CODE = -1
+
+
+def travel_time_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`n_rows` and `total_sec` per key. Unlike means, they can be added up later."""
+    return rows.groupBy(*keys).agg(
+        F.count(TRAVEL_TIME).alias("n_rows"), F.sum(TRAVEL_TIME).alias("total_sec")
+    )
+
+
+def overall_mean(totals: DataFrame) -> float | None:
+    """The mean travel time behind a table of totals; None if it is empty."""
+    return totals.selectExpr("try_divide(sum(total_sec), sum(n_rows))").collect()[0][0]
+
+
+class Fitted:
+    """Something that was learned once and is kept as a table."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str):
+        return cls(Table(spark, path).read())
+
+
+class TargetEncoding(Fitted):
+    """Mean travel time per key, pulled towards the overall mean where rows are few."""
+
+    def __init__(self, table: DataFrame) -> None:
+        super().__init__(table)
+        self.keys = table.drop("n_rows", "total_sec").columns
+        self.overall_mean = overall_mean(table)
+
+    @classmethod
+    def fit(cls, train: DataFrame, keys: Sequence[str], path: str) -> TargetEncoding:
+        return cls(publish(travel_time_totals(train, keys), path))
+
+    def apply(self, rows: DataFrame, name: str, prior_rows: int = SMOOTHING_ROWS) -> DataFrame:
+        """Add `n_train_rows` and the encoding. Null and unseen keys get the overall mean."""
+        known = self.table.withColumnsRenamed({"n_rows": "n_train_rows", "total_sec": "_total"})
+        prior = double(self.overall_mean)
+        encoded = smoothed_mean(F.col("_total"), F.col("n_train_rows"), prior, prior_rows)
+        added = {name: F.coalesce(encoded, prior), "n_train_rows": F.zeroifnull("n_train_rows")}
+        return attach(rows.drop("n_train_rows"), known, self.keys).withColumns(added).drop("_total")
+
+
+class SegmentVolatility(Fitted):
+    """Sample standard deviation of travel time per segment, and over all segments."""
+
+    def __init__(self, table: DataFrame) -> None:
+        super().__init__(table)
+        overall = table.where("is_overall").collect()
+        self.overall_std = overall[0].std_sec if overall else None
+
+    @classmethod
+    def fit(cls, train: DataFrame, path: str) -> SegmentVolatility:
+        spreads = train.rollup("segment_id").agg(
+            F.expr("grouping(segment_id) = 1 AS is_overall"),
+            F.stddev_samp(TRAVEL_TIME).alias("std_sec"),
+        )
+        return cls(publish(spreads, path))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `segment_volatility`. Segments with under two train rows get the overall spread."""
+        known = self.table.selectExpr("segment_id", "std_sec AS segment_volatility")
+        volatility = F.coalesce("segment_volatility", double(self.overall_std))
+        return attach(rows, known, ["segment_id"]).withColumn("segment_volatility", volatility)
+
+
+class Vocabulary(Fitted):
+    """Codes from 0 for the sorted distinct values of a column."""
+
+    @classmethod
+    def fit(cls, train: DataFrame, column: str, path: str) -> Vocabulary:
+        values = train.select(column).dropna().distinct()
+        numbered = OrderedGroups.of(values, [], [column]).numbered("position").rows()
+        return cls(publish(numbered.selectExpr(column, f"int(position) AS {column}_code"), path))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `<column>_code`, which is -1 for null and unseen values."""
+        column, code = self.table.columns
+        coded = attach(rows, self.table, [column])
+        return coded.withColumn(code, F.coalesce(code, F.lit(UNSEEN_CODE)))

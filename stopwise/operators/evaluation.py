@@ -1,0 +1,134 @@
+"""Scores for predictions in seconds, per traversal and per whole loop.
+
+All functions take rows with `actual_sec` and `pred_sec`, and report per value of the `by` columns.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions import metrics
+from stopwise.functions.numeric import clip
+from stopwise.operators.quantiles import exact_quantiles
+from stopwise.operators.summaries import histogram, with_place
+from stopwise.settings import TRAVEL_TIME
+
+MODEL = "model_name"
+SCORES = ("n_rows", "mae_s", "rmse_s", "mape_pct", "loop_mae_s", "n_loops")
+# Fewer scored rows are a fragment, not a loop.
+MIN_LOOP_ROWS = 2
+RESIDUAL_CHART_SEC = 200.0
+RESIDUAL_CHART_BINS = 80
+
+
+def with_actual(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("actual_sec", F.col(TRAVEL_TIME))
+
+
+def with_error(scored: DataFrame) -> DataFrame:
+    """Add `error_sec`, which is positive where the prediction is too long."""
+    return scored.withColumn("error_sec", F.expr("pred_sec - actual_sec"))
+
+
+def _loop_sums(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    pair = F.col("actual_sec"), F.col("pred_sec")
+    percentage = metrics.percentage_error(*pair)
+    sums = scored.groupBy(*by, "no_do").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("actual_sec").alias("actual_total_sec"),
+        F.sum("pred_sec").alias("pred_total_sec"),
+        F.sum(metrics.absolute_error(*pair)).alias("absolute"),
+        F.sum(metrics.squared_error(*pair)).alias("squared"),
+        F.sum(metrics.symmetric_percentage_error(*pair)).alias("symmetric"),
+        F.sum(percentage).alias("percentage"),
+        F.count(percentage).alias("n_percentages"),
+    )
+    return sums.withColumn("abs_error_sec", F.expr("abs(pred_total_sec - actual_total_sec)"))
+
+
+def loop_errors(
+    scored: DataFrame, by: Sequence[str] = (), min_rows: int = MIN_LOOP_ROWS
+) -> DataFrame:
+    """Actual and predicted total per loop. Errors that all point one way pile up here."""
+    loops = _loop_sums(scored, by).where(F.col("n_rows") >= min_rows)
+    return loops.select(
+        *by, "no_do", "n_rows", "actual_total_sec", "pred_total_sec", "abs_error_sec"
+    )
+
+
+def evaluate(scored: DataFrame, by: Sequence[str] = (), min_rows: int = MIN_LOOP_ROWS) -> DataFrame:
+    """Per-traversal errors and the mean whole-loop error, all from one set of sums per loop."""
+    scores = (
+        "coalesce(sum(n_rows), 0) AS n_rows",
+        "sum(absolute) / sum(n_rows) AS mae_s",
+        "sqrt(sum(squared) / sum(n_rows)) AS rmse_s",
+        "try_divide(sum(percentage), sum(n_percentages)) AS mape_pct",
+        "sum(symmetric) / sum(n_rows) AS smape_pct",
+        f"avg(abs_error_sec) FILTER (WHERE n_rows >= {min_rows}) AS loop_mae_s",
+        f"count_if(n_rows >= {min_rows}) AS n_loops",
+    )
+    return _loop_sums(scored, by).groupBy(*by).agg(*map(F.expr, scores))
+
+
+def evaluate_each(scored: DataFrame, contestants: DataFrame) -> DataFrame:
+    """`evaluate` per row of `contestants`, also for those that have no scored rows."""
+    keys = contestants.columns
+    scores = contestants.join(evaluate(scored, keys), keys, "left")
+    return scores.fillna(0, ["n_rows", "n_loops"])
+
+
+def evaluate_columns(rows: DataFrame, predictions: Sequence[str], name: str = MODEL) -> DataFrame:
+    """`evaluate` each of several prediction columns on the same rows, in one shuffle."""
+    scored = rows.unpivot(["no_do", "actual_sec"], list(predictions), name, "pred_sec")
+    names = rows.sparkSession.createDataFrame(pa.table({name: list(predictions)}))
+    return evaluate_each(scored, names)
+
+
+def rank_models(scores: DataFrame, *extra: str) -> DataFrame:
+    """A leaderboard by whole-loop error, which is what matters to a timetable."""
+    shown = scores.select(MODEL, *extra, *SCORES)
+    return with_place(shown, F.asc_nulls_last("loop_mae_s"), MODEL)
+
+
+def with_lift(scores: DataFrame, baseline: str) -> DataFrame:
+    """Add `lift_pct`: the percentage of the named model's whole-loop error that each one saves."""
+    floor = F.expr(f"max(IF({MODEL} = '{baseline}', loop_mae_s, NULL)) OVER ()")
+    return scores.withColumn("lift_pct", 100 * (1 - F.try_divide("loop_mae_s", floor)))
+
+
+def with_change(scores: DataFrame, name: str, control: str) -> DataFrame:
+    """Add `loop_mae_change_s`: each row's whole-loop error minus that of the control."""
+    change = f"loop_mae_s - max(IF({name} = '{control}', loop_mae_s, NULL)) OVER ()"
+    return scores.withColumn("loop_mae_change_s", F.expr(change))
+
+
+def segment_metrics(scored: DataFrame, by: str = MODEL) -> DataFrame:
+    """Per-traversal errors of stored rows. A median near zero betrays a leaking feature."""
+    pair = F.col("actual_sec"), F.col("pred_sec")
+    means = scored.groupBy(by).agg(
+        F.count("*").alias("n_rows"),
+        metrics.mae(*pair).alias("mae_s"),
+        metrics.rmse(*pair).alias("rmse_s"),
+        metrics.mape(*pair).alias("mape_pct"),
+        metrics.smape(*pair).alias("smape_pct"),
+    )
+    errors = scored.withColumn("absolute", metrics.absolute_error(*pair))
+    medians = exact_quantiles(errors, "absolute", {"median_ae_s": 0.5}, [by])
+    return means.join(medians, by).select(*means.columns[:3], "median_ae_s", *means.columns[3:])
+
+
+def error_by_hour(scored: DataFrame, by: str = MODEL) -> DataFrame:
+    """Mean absolute error per departure hour."""
+    return scored.groupBy(by, F.col("hour").cast("int").alias("hour")).agg(
+        F.count("*").alias("n_rows"),
+        metrics.mae(F.col("actual_sec"), F.col("pred_sec")).alias("mae_s"),
+    )
+
+
+def residual_histogram(scored: DataFrame, by: str = MODEL) -> DataFrame:
+    """Bins of the signed errors of stored rows, with the far tails folded into the outer bins."""
+    error = clip(F.col("error_sec"), -RESIDUAL_CHART_SEC, RESIDUAL_CHART_SEC)
+    values = with_error(scored).select(by, error.alias("value"))
+    return histogram(values, by, F.lit(RESIDUAL_CHART_BINS)).withColumnRenamed("n_values", "n_rows")

@@ -1,0 +1,131 @@
+"""From a parsed dump to the table of model features."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopwise.operators.cleaning import clean_traversals
+from stopwise.operators.dwell import bus_timelines, typical_dwell, with_dwell, with_dwell_feature
+from stopwise.operators.encoders import SegmentVolatility, TargetEncoding, Vocabulary
+from stopwise.operators.history import fill_first_row, with_past_means
+from stopwise.operators.lookup import attach
+from stopwise.operators.loops import loop_facts, only_train, split_of
+from stopwise.operators.quantiles import exact_quantile
+from stopwise.operators.row_features import with_calendar, with_outcomes, with_trip_progress
+from stopwise.session import concurrently
+from stopwise.settings import (
+    FEATURES,
+    LEAKING_COLUMNS,
+    LOG_TRAVEL_TIME,
+    MAX_TRAVEL_SEC,
+    TEST_CUT,
+    TRAVEL_TIME,
+)
+from stopwise.sources.scratch import materialize
+
+_LOOP_FACTS = ("no_do", "is_gap_suspected", "loop_n_segments", "loop_start", "last_clean_stop")
+
+
+class LeakingFeatureError(ValueError):
+    """A feature list names a column that gives the travel time away."""
+
+
+@dataclass(frozen=True)
+class FeatureEncoders:
+    """Everything in the feature table that is looked up from train rows."""
+
+    volatility: SegmentVolatility
+    segments: Vocabulary
+    trips: Vocabulary
+    buses: TargetEncoding
+
+    @classmethod
+    def fit(cls, train: DataFrame, folder: str) -> FeatureEncoders:
+        fitted = concurrently(
+            train.sparkSession,
+            lambda: SegmentVolatility.fit(train, f"{folder}/segment_volatility"),
+            lambda: Vocabulary.fit(train, "segment_id", f"{folder}/segment_codes"),
+            lambda: Vocabulary.fit(train, "trip_id", f"{folder}/trip_codes"),
+            lambda: TargetEncoding.fit(train, ["bus_body_no"], f"{folder}/bus_encoding"),
+        )
+        return cls(*fitted)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FeatureEncoders:
+        return cls(
+            SegmentVolatility.load(spark, f"{folder}/segment_volatility"),
+            Vocabulary.load(spark, f"{folder}/segment_codes"),
+            Vocabulary.load(spark, f"{folder}/trip_codes"),
+            TargetEncoding.load(spark, f"{folder}/bus_encoding"),
+        )
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        for encoder in (self.volatility, self.segments, self.trips):
+            rows = encoder.apply(rows)
+        return self.buses.apply(rows, "bus_encoded").drop("n_train_rows")
+
+
+def build_features(
+    traversals: DataFrame,
+    encoder_folder: str,
+    test_cut: date = TEST_CUT,
+    max_sec: int = MAX_TRAVEL_SEC,
+) -> DataFrame:
+    """The clean rows of a parsed dump with all features, outcomes, `loop_start` and `split`.
+
+    Everything that depends on row order is computed in one job and stored. The encoders, which
+    are saved in `encoder_folder`, and two medians are fitted from narrow scans of that table. The
+    result joins them back onto it, so it is cheap to read many times.
+    """
+    ordered = _ordered_features(traversals, test_cut, max_sec)
+    train = only_train(ordered)
+    encoders, median_sec, dwell_sec = concurrently(
+        ordered.sparkSession,
+        lambda: FeatureEncoders.fit(train, encoder_folder),
+        lambda: exact_quantile(ordered, TRAVEL_TIME, 0.5),
+        lambda: typical_dwell(train),
+    )
+    return (
+        encoders.apply(ordered)
+        .transform(fill_first_row, median_sec)
+        .transform(with_dwell_feature, dwell_sec)
+        .transform(with_calendar)
+        .transform(with_trip_progress)
+        .transform(with_outcomes)
+        .drop("dwell_sec", "last_clean_stop")
+    )
+
+
+def _ordered_features(traversals: DataFrame, test_cut: date, max_sec: int) -> DataFrame:
+    clean = clean_traversals(traversals, max_sec)
+    with_means, buses, loops = concurrently(
+        clean.sparkSession,
+        lambda: with_past_means(clean),
+        lambda: bus_timelines(clean),
+        lambda: materialize(loop_facts(traversals, max_sec).select(*_LOOP_FACTS), "loops"),
+    )
+    rows = attach(with_dwell(buses.onto(with_means)).drop("prev_row_id"), loops, ["no_do"])
+    return materialize(rows.withColumn("split", split_of(F.col("loop_start"), test_cut)), "features")
+
+
+def require_honest(features: Sequence[str]) -> None:
+    """Fail if a feature list would let a model see the travel time it is to predict."""
+    leaking = sorted(name for name in features if name.lower() in LEAKING_COLUMNS)
+    if leaking:
+        raise LeakingFeatureError(f"These columns leak the travel time: {', '.join(leaking)}")
+
+
+def model_inputs(
+    table: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The design matrix: row identity, the features as doubles in their order, and both labels."""
+    require_honest(features)
+    doubles = (f"double({name}) AS {name}" for name in features)
+    return table.selectExpr(
+        "row_id", "no_do", "split", *doubles, LOG_TRAVEL_TIME, TRAVEL_TIME, *keep
+    )

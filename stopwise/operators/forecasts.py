@@ -1,0 +1,67 @@
+"""Logged forecasts of outside predictors, set against the measured traversals."""
+
+from collections.abc import Mapping
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions.numeric import log_to_seconds
+from stopwise.operators.evaluation import MODEL, evaluate_each, rank_models, with_actual
+from stopwise.operators.summaries import correlations
+from stopwise.sources.scratch import materialize
+
+# Correlating errors takes one column per predictor, and its result grows with their square.
+MAX_CORRELATED_MODELS = 100
+
+
+def usable_forecasts(log: DataFrame) -> DataFrame:
+    """The forecasts that have a value, in seconds. Repeats are still in."""
+    seconds = log_to_seconds(F.col("pred_log")).alias("pred_sec")
+    return log.where("pred_log IS NOT NULL").select("row_id", MODEL, seconds)
+
+
+def match_forecasts(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per traversal and predictor that forecast it, with `actual_sec` and `pred_sec`."""
+    return with_actual(rows).join(usable_forecasts(log).distinct(), "row_id")
+
+
+def forecasts_as_columns(rows: DataFrame, log: DataFrame, models: Mapping[str, str]) -> DataFrame:
+    """One row per traversal that any of the models forecast; `models` maps columns to models."""
+    forecasts = usable_forecasts(log).where(F.col(MODEL).isin(*models.values()))
+    columns = (
+        F.max(F.when(F.col(MODEL) == model, F.col("pred_sec"))).alias(column)
+        for column, model in models.items()
+    )
+    return with_actual(rows).join(forecasts.groupBy("row_id").agg(*columns), "row_id")
+
+
+def rank_on_common_rows(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Rank all logged predictors on the rows that every one of them forecast."""
+    models = materialize(log.select(MODEL).distinct(), "models")
+    coverage = match_forecasts(rows, log).withColumn(
+        "n_models", F.expr("count(*) OVER (PARTITION BY row_id)")
+    )
+    return rank_models(evaluate_each(coverage.where(F.col("n_models") == models.count()), models))
+
+
+def error_correlations(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """For each two predictors that share rows, the correlation of their signed errors."""
+    names = usable_forecasts(log).select(MODEL).distinct().limit(MAX_CORRELATED_MODELS + 1)
+    models = sorted(row[MODEL] for row in names.collect())
+    if len(models) > MAX_CORRELATED_MODELS:
+        raise ValueError(f"Choose at most {MAX_CORRELATED_MODELS} predictors to correlate.")
+    if len(models) < 2:
+        schema = "model_a string, model_b string, n_rows bigint, correlation double"
+        return rows.sparkSession.createDataFrame([], schema)
+
+    columns = {f"forecast_{number}": model for number, model in enumerate(models)}
+    errors = forecasts_as_columns(rows, log, columns).selectExpr(
+        *(f"{column} - actual_sec AS {column}" for column in columns)
+    )
+    return (
+        correlations(errors, list(combinations(columns, 2)))
+        .where("n_pairs > 0")
+        .replace(columns, subset=["left", "right"])
+        .toDF("model_a", "model_b", "n_rows", "correlation")
+    )

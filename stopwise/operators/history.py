@@ -1,0 +1,92 @@
+"""What was known about a segment when a bus entered it: means over earlier traversals only."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions.numeric import double
+from stopwise.operators.quantiles import exact_quantile
+from stopwise.operators.summaries import stack
+from stopwise.operators.windows import OrderedGroups, last_rows
+from stopwise.session import concurrently
+from stopwise.settings import RECENT_ROWS, TIME_ORDER, TRAVEL_TIME
+
+EXPANDING_MEAN = "baseline_segment_hour"
+ROLLING_MEAN = "rolling_mean_segment_5"
+
+
+def with_history(clean: DataFrame, recent_rows: int = RECENT_ROWS) -> DataFrame:
+    """Add both means of `with_past_means`. The very first row gets the median of all rows."""
+    rows, median = concurrently(
+        clean.sparkSession,
+        lambda: with_past_means(clean, recent_rows),
+        lambda: exact_quantile(clean, TRAVEL_TIME, 0.5),
+    )
+    return fill_first_row(rows, median)
+
+
+def fill_first_row(rows: DataFrame, seconds: float | None) -> DataFrame:
+    """Give both means a value in the one row that has no past at all."""
+    return rows.withColumns(
+        {name: F.coalesce(name, double(seconds)) for name in (EXPANDING_MEAN, ROLLING_MEAN)}
+    )
+
+
+def with_past_means(
+    clean: DataFrame, recent_rows: int = RECENT_ROWS, state: DataFrame | None = None
+) -> DataFrame:
+    """Add two means of the travel times that departed before each row.
+
+    `baseline_segment_hour` covers all of them on the same segment and hour of day, and
+    `rolling_mean_segment_5` the last `recent_rows` on the segment. Without such rows each is the
+    mean of all earlier rows. `state`, from `history_state`, stands in for rows before `clean`.
+    """
+    rows = _weighted(clean, state)
+    overall, per_segment = concurrently(
+        rows.sparkSession,
+        lambda: OrderedGroups.of(rows, [], TIME_ORDER),
+        lambda: OrderedGroups.of(rows, ["segment_id"], TIME_ORDER),
+    )
+    amounts = {"_past_sec": F.col("summed_sec"), "_past_rows": F.col("n_summed")}
+    past_mean = F.try_divide("_past_sec", "_past_rows")
+    with_fallback = overall.sums_before(amounts).rows().withColumn("_fallback", past_mean)
+    windowed = (
+        per_segment.onto(with_fallback.drop(*amounts))
+        .look_back(
+            recent_rows,
+            [TRAVEL_TIME],
+            lambda order: {ROLLING_MEAN: F.avg(TRAVEL_TIME).over(order.rowsBetween(-recent_rows, -1))},
+        )
+        .sums_before(amounts, within=["hour"])
+        .rows()
+    )
+    means = {
+        EXPANDING_MEAN: F.coalesce(past_mean, "_fallback"),
+        ROLLING_MEAN: F.coalesce(ROLLING_MEAN, "_fallback"),
+    }
+    return windowed.where("_is_new").withColumns(means).select(*clean.columns, *means)
+
+
+def history_state(
+    clean: DataFrame, recent_rows: int = RECENT_ROWS, state: DataFrame | None = None
+) -> DataFrame:
+    """Condense an earlier state and new rows into what later rows need to know about them.
+
+    The state is made of stand-in rows that go through the same windows as real ones. One per
+    segment and hour carries the totals; it has no departure and so sorts first. The latest rows of
+    each segment carry their travel times, and add nothing to the totals.
+    """
+    rows = _weighted(clean, state)
+    totals = rows.groupBy("segment_id", "hour").agg(
+        F.min("row_id").alias("row_id"),
+        F.sum("summed_sec").alias("summed_sec"),
+        F.sum("n_summed").alias("n_summed"),
+    )
+    timed = rows.select("segment_id", "hour", *TIME_ORDER, TRAVEL_TIME).dropna()
+    return stack([totals, last_rows(timed, ["segment_id"], TIME_ORDER, recent_rows)])
+
+
+def _weighted(clean: DataFrame, state: DataFrame | None) -> DataFrame:
+    rows = clean.selectExpr("*", f"{TRAVEL_TIME} AS summed_sec", "1L AS n_summed", "true AS _is_new")
+    return rows if state is None else stack([rows, state])

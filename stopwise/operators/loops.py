@@ -1,0 +1,168 @@
+"""Facts about whole loops, and the time split that never cuts a loop in two.
+
+A loop is one run of one bus: the records that share a `no_do`. Its facts are aggregated and joined
+back instead of being windowed, so an order number that was reused for a third of all records is
+combined on the map side like any other.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.operators.cleaning import clean_traversals, is_clean
+from stopwise.operators.lookup import attach
+from stopwise.settings import MAX_TRAVEL_SEC, TEST_CUT, TRAVEL_TIME, VALIDATION_CUT
+from stopwise.sources.scratch import materialize
+
+# Partial facts per loop and block of 64 stop numbers. `stops` has a bit for each number seen.
+_SHAPE_PARTS = (
+    "count(*) AS n_rows",
+    "min(stop_sequence) AS first_stop",
+    "max(stop_sequence) AS last_stop",
+    "bit_or(shiftleft(1L, stop_sequence & 63)) AS stops",
+)
+_CLEAN_PARTS = (
+    "count_if(_is_clean) AS n_clean_rows",
+    "min(departure_time) FILTER (WHERE _is_clean) AS loop_start",
+    f"sum({TRAVEL_TIME}) FILTER (WHERE _is_clean) AS total_sec",
+    "max(stop_sequence) FILTER (WHERE _is_clean) AS last_clean_stop",
+)
+# A stop is skipped exactly when a loop has fewer distinct stop numbers than its range holds.
+_SHAPE = (
+    "sum(n_rows) AS loop_n_segments",
+    "coalesce(sum(bit_count(stops)) <= bigint(max(last_stop)) - min(first_stop), false)"
+    " AS is_gap_suspected",
+)
+_CLEAN = (
+    "sum(n_clean_rows) AS n_clean_rows",
+    "min(loop_start) AS loop_start",
+    "sum(total_sec) AS total_sec",
+    "max(last_clean_stop) AS last_clean_stop",
+)
+
+
+def _per_stop_block(records: DataFrame, aggregates: tuple[str, ...]) -> DataFrame:
+    blocks = records.where("no_do IS NOT NULL").withColumn(
+        "stop_block", F.expr("coalesce(shiftright(stop_sequence, 6), 0)")
+    )
+    return blocks.groupBy("no_do", "stop_block").agg(*map(F.expr, aggregates))
+
+
+def loop_shapes(records: DataFrame) -> DataFrame:
+    """Per loop, its number of records and whether it skips an interior stop number."""
+    return _per_stop_block(records, _SHAPE_PARTS).groupBy("no_do").agg(*map(F.expr, _SHAPE))
+
+
+def partial_loop_facts(traversals: DataFrame, max_sec: int = MAX_TRAVEL_SEC) -> DataFrame:
+    """Fixed-size partial facts per `no_do` and `stop_block`. This also works on a stream."""
+    marked = traversals.withColumn("_is_clean", is_clean(max_sec))
+    return _per_stop_block(marked, _SHAPE_PARTS + _CLEAN_PARTS)
+
+
+def combine_loop_facts(partial: DataFrame) -> DataFrame:
+    """Merge partial facts into one row per loop."""
+    return partial.groupBy("no_do").agg(*map(F.expr, _SHAPE + _CLEAN))
+
+
+def loop_facts(traversals: DataFrame, max_sec: int = MAX_TRAVEL_SEC) -> DataFrame:
+    """Per loop of the uncleaned records: its shape, and start, size and total of its clean rows.
+
+    The shape is taken before cleaning, so that a dropped outlier does not pass for a tracking gap.
+    """
+    return combine_loop_facts(partial_loop_facts(traversals, max_sec))
+
+
+def with_loop_columns(rows: DataFrame, loops: DataFrame, how: str = "left") -> DataFrame:
+    """Join a frame with one row per loop onto the records of each loop."""
+    return attach(rows, materialize(loops, "loops"), ["no_do"], how)
+
+
+def is_complete_loop() -> Column:
+    """Whether a loop has several records and no gap, and so is fit for sequence work."""
+    return F.expr("NOT boolean(is_gap_suspected) AND loop_n_segments > 1")
+
+
+def split_of(loop_start: Column, test_cut: date = TEST_CUT) -> Column:
+    """`train` for loops that start before the cut, else `test`."""
+    return F.when(loop_start < test_cut, "train").otherwise("test")
+
+
+def fold_of(
+    loop_start: Column, validation_cut: date = VALIDATION_CUT, test_cut: date = TEST_CUT
+) -> Column:
+    """`fit`, `validation` or `test`: the split with its last train days set aside for tuning."""
+    before_test = F.when(loop_start < validation_cut, "fit").otherwise("validation")
+    return F.when(loop_start < test_cut, before_test).otherwise("test")
+
+
+def with_split(clean: DataFrame, test_cut: date = TEST_CUT) -> DataFrame:
+    """Add `split`, which the earliest departure of a row's loop decides.
+
+    A row's own departure gives the same answer except in the few loops that run across the cut.
+    Only those are joined, so the rows are seldom shuffled.
+    """
+    is_early = F.col("departure_time") < test_cut
+    sides = clean.groupBy("no_do").agg(
+        (F.bool_or(is_early) & ~F.bool_and(is_early)).alias("_crosses_cut")
+    )
+    marked = with_loop_columns(clean, sides.where("_crosses_cut"))
+    split = F.when(is_early | F.col("_crosses_cut"), "train").otherwise("test")
+    return marked.withColumn("split", split).drop("_crosses_cut")
+
+
+def only_train(rows: DataFrame) -> DataFrame:
+    return rows.where("split = 'train'")
+
+
+def only_test(rows: DataFrame) -> DataFrame:
+    return rows.where("split = 'test'")
+
+
+def common_test_set(rows: DataFrame) -> DataFrame:
+    """The rows of complete test loops, on which all models are compared."""
+    return only_test(rows).where(is_complete_loop())
+
+
+def complete_loop_rows(traversals: DataFrame, since: date | None = None) -> DataFrame:
+    """Clean rows, with `loop_start`, of the complete loops that start on or after a day."""
+    loops = loop_facts(traversals).where(is_complete_loop()).select("no_do", "loop_start")
+    rows = clean_traversals(traversals)
+    if since:
+        loops = loops.where(F.col("loop_start") >= since)
+        rows = rows.where(F.col("departure_time") >= since)
+    return with_loop_columns(rows, loops, "inner")
+
+
+def shared_loops(rows: DataFrame) -> DataFrame:
+    """The `no_do` of loops that have rows in both splits. A sound split has none."""
+    sides = rows.groupBy("no_do").agg(
+        F.expr("bool_or(split = 'train') AND bool_or(split = 'test') AS is_shared")
+    )
+    return sides.where("is_shared").select("no_do")
+
+
+def audit_split(rows: DataFrame) -> DataFrame:
+    """Rows, loops, dates and filled ratios per split, from clean rows with split and loop shape."""
+    per_loop = rows.groupBy("no_do", "split").agg(
+        F.count("*").alias("n_rows"),
+        F.bool_or(is_complete_loop()).alias("is_complete"),
+        F.min("departure_time").alias("first_departure"),
+        F.max("departure_time").alias("last_departure"),
+        F.expr("count_if(average_time_sec != 0) AS n_ratios"),
+    )
+    return (
+        per_loop.withColumn("n_splits", F.expr("count(*) OVER (PARTITION BY no_do)"))
+        .groupBy("split")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("count(*) AS n_loops"),
+            F.expr("count_if(is_complete) AS n_complete_loops"),
+            F.expr("date(min(first_departure)) AS first_date"),
+            F.expr("date(max(last_departure)) AS last_date"),
+            F.expr("100D * sum(n_ratios) / sum(n_rows) AS pct_ratio_filled"),
+            F.expr("count_if(n_splits > 1) AS n_shared_loops"),
+        )
+    )

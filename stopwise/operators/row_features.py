@@ -1,0 +1,63 @@
+"""Features that follow from a row's own columns."""
+
+from collections.abc import Mapping
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions.numeric import clip, flag
+from stopwise.functions.times import is_rush_hour
+from stopwise.settings import LOG_TRAVEL_TIME, TRAVEL_TIME
+
+# The five features that tree models lean on most, by the short names of their products.
+LEADING_FEATURES = {
+    "rolling": "rolling_mean_segment_5",
+    "baseline": "baseline_segment_hour",
+    "dwell": "time_since_prev_arrival_sec",
+    "bus": "bus_encoded",
+    "sine": "hour_sin",
+}
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add hour, weekday (Monday is 0), weekend and rush flags, and the hour on a circle.
+
+    All come from the departure: the arrival is not known when a prediction is made.
+    """
+    return rows.withColumn("hour", F.hour("departure_time")).withColumns(
+        {
+            "day_of_week": F.weekday("departure_time"),
+            "is_weekend": F.expr("int(weekday(departure_time) >= 5)"),
+            "is_rush_hour": flag(is_rush_hour(F.col("hour"))),
+            "hour_sin": F.expr("sin(2 * pi() * hour / 24)"),
+            "hour_cos": F.expr("cos(2 * pi() * hour / 24)"),
+        }
+    )
+
+
+def with_trip_progress(rows: DataFrame) -> DataFrame:
+    """Add the relative position in the loop, from 0 to 1. Needs the loop's `last_clean_stop`."""
+    progress = F.try_divide("stop_sequence", "last_clean_stop")
+    return rows.withColumn("trip_progress", clip(progress, 0.0, 1.0))
+
+
+def with_outcomes(rows: DataFrame) -> DataFrame:
+    """Add the log label and both deviation ratios. All three hold the row's own travel time."""
+    return rows.withColumns(
+        {
+            "deviation_ratio": F.try_divide(TRAVEL_TIME, "average_time_sec"),
+            "deviation_ratio_clean": F.try_divide(TRAVEL_TIME, "baseline_segment_hour"),
+            LOG_TRAVEL_TIME: F.log1p(TRAVEL_TIME),
+        }
+    )
+
+
+def product_names(features: Mapping[str, str] = LEADING_FEATURES) -> list[str]:
+    return [f"{first}_x_{second}" for first, second in combinations(features, 2)]
+
+
+def with_products(rows: DataFrame, features: Mapping[str, str] = LEADING_FEATURES) -> DataFrame:
+    """Add the product of each two of the features, under `product_names`."""
+    products = (F.expr(" * ".join(factors)) for factors in combinations(features.values(), 2))
+    return rows.withColumns(dict(zip(product_names(features), products)))

@@ -1,0 +1,167 @@
+"""Feature transformations fitted on train rows. Their state is a few numbers per feature."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from statistics import NormalDist
+
+import numpy as np
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from stopwise.functions.statistics import varies
+from stopwise.operators.encoders import Fitted
+from stopwise.operators.search import with_counts_at_most
+from stopwise.operators.sketches import one_partition_per_slot
+from stopwise.sources.tables import publish
+
+QUANTILE_STEPS = 1000
+QUANTILE_ACCURACY = 2000
+# Normal scores are taken of ranks at least this far from 0 and 1, so that they stay finite.
+NORMAL_TAIL = 1e-7
+# The features with long tails, which quantile scores help most.
+SKEWED_FEATURES = (
+    "baseline_segment_hour",
+    "rolling_mean_segment_5",
+    "segment_volatility",
+    "time_since_prev_arrival_sec",
+    "bus_encoded",
+)
+
+
+def _values_per_feature(rows: DataFrame, features: Sequence[str]) -> GroupedData:
+    doubles = ", ".join(f"double({name})" for name in features)
+    values = rows.selectExpr(f"posexplode(array({doubles})) AS (feature_no, value)")
+    return values.groupBy("feature_no")
+
+
+def _one_row_per_feature(fitted: DataFrame, features: Sequence[str]) -> DataFrame:
+    names = fitted.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(list(features))).alias("feature_no", "feature")
+    )
+    return names.join(fitted, "feature_no", "left")
+
+
+def _sql_double(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"({float(value)!r}D)"
+
+
+def _constant_array(values: Sequence[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+
+
+def sketch_quantiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, estimates of its evenly spaced `quantiles` between exact minimum and maximum."""
+    inner = _constant_array(np.arange(1, QUANTILE_STEPS) / QUANTILE_STEPS)
+    quantiles = F.concat(
+        F.array(F.min("value")),
+        F.approx_percentile("value", inner, QUANTILE_ACCURACY),
+        F.array(F.max("value")),
+    )
+    values = _values_per_feature(one_partition_per_slot(rows), features)
+    return _one_row_per_feature(values.agg(quantiles.alias("quantiles")), features)
+
+
+class Standardizer(Fitted):
+    """Centres features and divides them by their population standard deviation."""
+
+    def __init__(self, table: DataFrame) -> None:
+        super().__init__(table)
+        self.moments = {row.feature: (row.mean, row.scale) for row in sorted(table.collect())}
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: Sequence[str], path: str) -> Standardizer:
+        """Nulls are skipped, and a constant feature is divided by 1."""
+        value = F.col("value")
+        moments = _values_per_feature(train, features).agg(
+            F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("mean"),
+            F.when(varies(value), F.stddev_pop(value)).otherwise(1.0).alias("scale"),
+        )
+        return cls(publish(_one_row_per_feature(moments, features), path))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by its scaled value. Nulls stay null."""
+        return rows.withColumns({name: F.expr(self._scaled(name)) for name in self.moments})
+
+    def vector(self) -> Column:
+        """All scaled features as one array, with 0, the mean, for a missing value."""
+        entries = (f"coalesce({self._scaled(name)}, 0D)" for name in self.moments)
+        return F.expr(f"array({', '.join(entries)})")
+
+    def _scaled(self, name: str) -> str:
+        mean, scale = map(_sql_double, self.moments[name])
+        return f"(double({name}) - {mean}) / {scale}"
+
+
+class QuantileScaler(Fitted):
+    """Replaces values by their rank in the train distribution, to within about a thousandth."""
+
+    def __init__(self, table: DataFrame) -> None:
+        super().__init__(table)
+        self.quantiles = {row.feature: row.quantiles for row in sorted(table.collect())}
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: Sequence[str], path: str) -> QuantileScaler:
+        return cls(publish(sketch_quantiles(train, features), path))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `<feature>_uniform`, in [0, 1], and `<feature>_normal`, its normal quantile."""
+        steps = {name: _score_steps(found or []) for name, found in self.quantiles.items()}
+        knots = {name: _constant_array(values) for name, (values, _) in steps.items()}
+        searches = {f"_passed_{name}": (knots[name], name) for name in steps}
+        scores = {}
+        for name, (_, uniform) in steps.items():
+            passed = F.col(f"_passed_{name}")
+            on_knot = F.get(knots[name], passed - 1).eqNullSafe(F.col(name))
+            step = F.when(F.isnotnull(name), 2 * passed - on_knot.cast("int"))
+            normal = map(NormalDist().inv_cdf, np.clip(uniform, NORMAL_TAIL, 1 - NORMAL_TAIL))
+            scores[f"{name}_uniform"] = F.get(_constant_array(uniform), step)
+            scores[f"{name}_normal"] = F.get(_constant_array(normal), step)
+        located = with_counts_at_most(rows, searches, QUANTILE_STEPS + 1)
+        return located.withColumns(scores).drop(*searches)
+
+
+def _score_steps(quantiles: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct quantiles, and the scores below the first, on it, up to the second, and so on."""
+    knots, first, copies = np.unique(quantiles, return_index=True, return_counts=True)
+    if not knots.size:
+        return knots, knots
+    scores = np.zeros(2 * knots.size + 1)
+    scores[1::2] = first + (copies - 1) / 2
+    scores[2::2] = first + copies - 0.5
+    return knots, np.minimum(scores / QUANTILE_STEPS, 1.0)
+
+
+@dataclass(frozen=True)
+class PrincipalComponents:
+    """Projects standardized features onto the directions in which the train rows vary most."""
+
+    scaler: Standardizer
+    # One unit vector per row, with its largest entry positive.
+    directions: np.ndarray
+
+    @classmethod
+    def fit(cls, train: DataFrame, scaler: Standardizer, n_components: int) -> PrincipalComponents:
+        if len(train.select().head(2)) < 2:
+            return cls(scaler, np.eye(n_components, len(scaler.moments)))
+        vectors = train.select(array_to_vector(scaler.vector()).alias("scaled"))
+        directions = PCA(k=n_components, inputCol="scaled").fit(vectors).pc.toArray().T
+        largest = np.take_along_axis(directions, np.abs(directions).argmax(1, keepdims=True), 1)
+        return cls(scaler, directions * np.sign(largest))
+
+    @property
+    def names(self) -> list[str]:
+        return [f"pc_{number}" for number in range(1, len(self.directions) + 1)]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the components as the columns `names`."""
+        projections = {
+            name: F.expr(" + ".join(f"_scaled[{i}] * {_sql_double(w)}" for i, w in enumerate(unit)))
+            for name, unit in zip(self.names, self.directions)
+        }
+        scaled = rows.withColumn("_scaled", self.scaler.vector())
+        return scaled.withColumns(projections).drop("_scaled")

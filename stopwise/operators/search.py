@@ -1,0 +1,21 @@
+"""Binary search in a constant sorted array, unrolled into the plan so that it is compiled."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_counts_at_most(
+    rows: DataFrame, searches: Mapping[str, tuple[Column, str]], max_length: int
+) -> DataFrame:
+    """For each `name: (sorted array, column)`, add the number of elements up to the row's value."""
+    rows = rows.withColumns({name: F.lit(0) for name in searches})
+    for power in reversed(range(max_length.bit_length())):
+        narrowed = {}
+        for name, (elements, column) in searches.items():
+            further = F.expr(f"{name} + {1 << power}")
+            is_passed = F.try_element_at(elements, further) <= F.col(column)
+            narrowed[name] = F.when(is_passed, further).otherwise(F.col(name))
+        rows = rows.withColumns(narrowed)
+    return rows

@@ -1,0 +1,84 @@
+"""One-pass estimates with small, known errors, for dumps where exact answers cost too much."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions.times import is_rush_hour
+from stopwise.session import parallelism
+from stopwise.settings import TRAVEL_TIME
+
+# 2^14 registers give distinct counts a standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
+# A quantile's rank is off by at most one part in these.
+TAIL_ACCURACY = 20_000
+MEDIAN_ACCURACY = 400
+TAIL_PER_MILLES = (500, 990, 995, 999)
+SKETCHED_KEYS = {
+    "n_loops": "no_do",
+    "n_buses": "bus_body_no",
+    "n_segments": "segment_id",
+    "n_trips": "trip_id",
+    "n_routes": "route_code",
+}
+
+
+def one_partition_per_slot(rows: DataFrame) -> DataFrame:
+    """Let the cluster's size, not the number of input files, set how many sketches get merged."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
+def daily_cardinalities(traversals: DataFrame) -> DataFrame:
+    """Rows and estimated distinct keys per departure date, and over `all` rows."""
+    sketches = (
+        f"hll_sketch_agg(IF({key} IS NULL, NULL, xxhash64({key})), {DISTINCT_SKETCH_BITS}) AS {name}"
+        for name, key in SKETCHED_KEYS.items()
+    )
+    estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in SKETCHED_KEYS)
+    return (
+        one_partition_per_slot(traversals)
+        .groupBy(F.col("departure_time").cast("date").alias("day"))
+        .agg(F.count("*").alias("n_rows"), *map(F.expr, sketches))
+        .withColumn("period", F.expr("explode(array_compact(array(string(day), 'all')))"))
+        .groupBy("period")
+        .agg(F.sum("n_rows").alias("n_rows"), *map(F.expr, estimates))
+    )
+
+
+def tail_quantiles(records: DataFrame) -> DataFrame:
+    """Estimated median and tail quantiles of travel time per route, and over `all` routes."""
+    quantiles = [per_mille / 1000 for per_mille in TAIL_PER_MILLES]
+    sketched = (
+        one_partition_per_slot(records.dropna(subset=[TRAVEL_TIME]))
+        .rollup("route_code")
+        .agg(
+            F.expr("IF(grouping(route_code) = 1, 'all', 'route') AS scope"),
+            F.count("*").alias("n_values"),
+            F.approx_percentile(TRAVEL_TIME, quantiles, TAIL_ACCURACY).alias("estimates"),
+        )
+        .where("scope = 'all' OR route_code IS NOT NULL")
+    )
+    return sketched.select("*", F.posexplode("estimates").alias("index", "quantile_sec")).select(
+        "scope",
+        F.expr("coalesce(route_code, '') AS route_code"),
+        F.get(F.lit(list(TAIL_PER_MILLES)), "index").alias("per_mille"),
+        "n_values",
+        "quantile_sec",
+    )
+
+
+def rush_hour_slowdown(clean: DataFrame) -> DataFrame:
+    """Per segment, its mean rush-hour time relative to an estimate of its free-flow median."""
+    is_rush, seconds = is_rush_hour(F.col("hour")), F.col(TRAVEL_TIME)
+    freeflow = F.when(~is_rush, seconds)
+    return (
+        one_partition_per_slot(clean)
+        .groupBy("segment_id")
+        .agg(
+            F.count_if(is_rush).alias("n_rush_rows"),
+            F.count(freeflow).alias("n_freeflow_rows"),
+            F.avg(F.when(is_rush, seconds)).alias("rush_mean_sec"),
+            F.approx_percentile(freeflow, 0.5, MEDIAN_ACCURACY).alias("freeflow_median"),
+        )
+        .where("n_rush_rows > 0 AND n_freeflow_rows > 0")
+        .withColumn("avg_congestion_index", F.expr("try_divide(rush_mean_sec, freeflow_median + 1)"))
+    )

@@ -1,0 +1,81 @@
+"""Baseline forecasts for loops that are planned but not yet driven."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.functions.times import seconds_between
+from stopwise.operators.baseline import UNKNOWN_HOUR, SegmentHourBaseline
+from stopwise.operators.lookup import attach
+from stopwise.sources.scratch import materialize
+
+_ARRIVALS = (
+    "leg_id bigint, no_do string, stop_sequence int,"
+    " depart_offset_sec double, hour int, pred_sec double"
+)
+
+
+def forecast_loops(legs: DataFrame, baseline: SegmentHourBaseline) -> DataFrame:
+    """Per planned loop, its predicted driving time and how many legs lacked an hourly mean."""
+    timed = legs.withColumn("hour", F.hour("planned_departure"))
+    return (
+        baseline.predict(timed, "leg_id")
+        .groupBy("no_do")
+        .agg(
+            F.min("planned_departure").alias("planned_start"),
+            F.count("*").alias("n_legs"),
+            F.sum("pred_sec").alias("pred_total_sec"),
+            F.expr("count_if(level = 'segment') AS n_segment_fallbacks"),
+            F.expr("count_if(level = 'global') AS n_global_fallbacks"),
+        )
+    )
+
+
+def roll_forward(legs: DataFrame, baseline: SegmentHourBaseline) -> DataFrame:
+    """Per leg, predicted departure and arrival as seconds after the planned start of its loop.
+
+    Each arrival decides the hour, and so the prediction, of the next leg. No window expresses
+    that, so the legs are sorted by loop and streamed through a scan that remembers one offset.
+    """
+    starts = legs.groupBy("no_do").agg(F.min("planned_departure").alias("start"))
+    second_of_day = seconds_between(F.expr("CAST(date(start) AS TIMESTAMP_NTZ)"), F.col("start"))
+    starts = materialize(starts.select("no_do", second_of_day.alias("start_sec")), "loops")
+    return (
+        baseline.predict_every_hour(attach(legs, starts, ["no_do"], spread_by="leg_id"), "leg_id")
+        .select("leg_id", "no_do", "stop_sequence", "start_sec", "hourly_sec")
+        .repartition("no_do")
+        .sortWithinPartitions("no_do", "stop_sequence", "leg_id")
+        .mapInArrow(_drive_legs, _ARRIVALS)
+        .withColumn("arrive_offset_sec", F.expr("depart_offset_sec + pred_sec"))
+    )
+
+
+def _drive_legs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current_loop, offset = None, None
+    for batch in batches:
+        hourly = batch["hourly_sec"].flatten()
+        is_fitted = hourly.null_count == 0
+        hourly = hourly.to_numpy(zero_copy_only=False).reshape(-1, UNKNOWN_HOUR + 1)
+        loops, starts = batch["no_do"].to_pylist(), batch["start_sec"].to_pylist()
+        offsets, hours, predictions = [], [], []
+        for leg, (loop, start) in enumerate(zip(loops, starts)):
+            if loop != current_loop:
+                current_loop, offset = loop, 0.0
+            hour = None if None in (start, offset) else int((start + offset) // 3600 % 24)
+            seconds = hourly.item(leg, UNKNOWN_HOUR if hour is None else hour) if is_fitted else None
+            offsets.append(offset)
+            hours.append(hour)
+            predictions.append(seconds)
+            offset = offset + seconds if is_fitted else None
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("leg_id", "no_do", "stop_sequence")},
+                "depart_offset_sec": pa.array(offsets, pa.float64()),
+                "hour": pa.array(hours, pa.int32()),
+                "pred_sec": pa.array(predictions, pa.float64()),
+            }
+        )
