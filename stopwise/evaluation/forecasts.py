@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import log_to_seconds
-from stopwise.operators.evaluation import MODEL, evaluate_each, rank_models, with_actual
+from stopwise.evaluation.scores import MODEL, evaluate_each, rank_models, with_actual
 from stopwise.operators.summaries import correlations
 from stopwise.sources.scratch import materialize
 

@@ -5,14 +5,13 @@ All functions take rows with `actual_sec` and `pred_sec`, and report per value o
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions import metrics
 from stopwise.functions.numeric import clip
 from stopwise.operators.quantiles import exact_quantiles
-from stopwise.operators.summaries import histogram, with_place
+from stopwise.operators.summaries import histogram, listed, with_place
 from stopwise.settings import TRAVEL_TIME
 
 MODEL = "model_name"
@@ -82,8 +81,7 @@ def evaluate_each(scored: DataFrame, contestants: DataFrame) -> DataFrame:
 def evaluate_columns(rows: DataFrame, predictions: Sequence[str], name: str = MODEL) -> DataFrame:
     """`evaluate` each of several prediction columns on the same rows, in one shuffle."""
     scored = rows.unpivot(["no_do", "actual_sec"], list(predictions), name, "pred_sec")
-    names = rows.sparkSession.createDataFrame(pa.table({name: list(predictions)}))
-    return evaluate_each(scored, names)
+    return evaluate_each(scored, listed(rows.sparkSession, **{name: predictions}))
 
 
 def rank_models(scores: DataFrame, *extra: str) -> DataFrame:

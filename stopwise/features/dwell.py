@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import clip, double
@@ -30,8 +30,12 @@ def with_dwell(timelines: OrderedGroups) -> DataFrame:
         }
 
     rows = timelines.look_back(1, ["arrival_time"], previous).rows()
-    stood = seconds_between(F.col("_arrived"), F.col("departure_time"))
-    return rows.withColumn("dwell_sec", clip(stood, 0.0, MAX_DWELL_SEC)).drop("_arrived")
+    return rows.withColumn("dwell_sec", standing_time(F.col("_arrived"))).drop("_arrived")
+
+
+def standing_time(previous_arrival: Column) -> Column:
+    """Seconds from the previous arrival to the row's departure, between none and a day."""
+    return clip(seconds_between(previous_arrival, F.col("departure_time")), 0.0, MAX_DWELL_SEC)
 
 
 def typical_dwell(train: DataFrame) -> float | None:

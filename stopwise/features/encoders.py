@@ -6,7 +6,7 @@ grow with the network. `fit` writes that table to a path, and `load` reads it fr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,17 @@ def travel_time_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def overall_mean(totals: DataFrame) -> float | None:
-    """The mean travel time behind a table of totals; None if it is empty."""
-    return totals.selectExpr("try_divide(sum(total_sec), sum(n_rows))").collect()[0][0]
+def add_totals(totals: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add up `travel_time_totals` per key."""
+    return totals.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total_sec").alias("total_sec")
+    )
+
+
+def size_and_mean(totals: DataFrame) -> tuple[int, float | None]:
+    """The number of rows behind a table of totals, and their mean travel time if there are any."""
+    n_rows, total_sec = add_totals(totals, []).collect()[0]
+    return (n_rows, total_sec / n_rows) if n_rows else (0, None)
 
 
 class Fitted:
@@ -49,7 +57,7 @@ class TargetEncoding(Fitted):
     def __init__(self, table: DataFrame) -> None:
         super().__init__(table)
         self.keys = table.drop("n_rows", "total_sec").columns
-        self.overall_mean = overall_mean(table)
+        _, self.overall_mean = size_and_mean(table)
 
     @classmethod
     def fit(cls, train: DataFrame, keys: Sequence[str], path: str) -> TargetEncoding:

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stopwise.functions.statistics import varies
-from stopwise.operators.encoders import Fitted
+from stopwise.features.encoders import Fitted
 from stopwise.operators.search import with_counts_at_most
-from stopwise.operators.sketches import one_partition_per_slot
+from stopwise.quality.sketches import one_partition_per_slot
 from stopwise.sources.tables import publish
 
 QUANTILE_STEPS = 1000

@@ -9,14 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.operators.cleaning import clean_traversals
-from stopwise.operators.dwell import bus_timelines, typical_dwell, with_dwell, with_dwell_feature
-from stopwise.operators.encoders import SegmentVolatility, TargetEncoding, Vocabulary
-from stopwise.operators.history import fill_first_row, with_past_means
+from stopwise.quality.cleaning import clean_traversals
+from stopwise.features.dwell import bus_timelines, typical_dwell, with_dwell, with_dwell_feature
+from stopwise.features.encoders import SegmentVolatility, TargetEncoding, Vocabulary
+from stopwise.features.history import fill_first_row, with_past_means
 from stopwise.operators.lookup import attach
-from stopwise.operators.loops import loop_facts, only_train, split_of
+from stopwise.quality.loops import loop_facts, only_train, split_of
 from stopwise.operators.quantiles import exact_quantile
-from stopwise.operators.row_features import with_calendar, with_outcomes, with_trip_progress
+from stopwise.features.rowwise import with_calendar, with_outcomes, with_trip_progress
 from stopwise.session import concurrently
 from stopwise.settings import (
     FEATURES,
@@ -28,6 +28,30 @@ from stopwise.settings import (
 )
 from stopwise.sources.scratch import materialize
 
+# What the training table holds besides the columns of the parsed dump.
+DERIVED_COLUMNS = (
+    "is_gap_suspected",
+    "loop_n_segments",
+    "hour",
+    "day_of_week",
+    "is_weekend",
+    "is_rush_hour",
+    "hour_sin",
+    "hour_cos",
+    "baseline_segment_hour",
+    "rolling_mean_segment_5",
+    "trip_progress",
+    "deviation_ratio",
+    "deviation_ratio_clean",
+    LOG_TRAVEL_TIME,
+    "time_since_prev_arrival_sec",
+    "segment_volatility",
+    "segment_id_code",
+    "trip_id_code",
+    "bus_encoded",
+    "split",
+)
+
 _LOOP_FACTS = ("no_do", "is_gap_suspected", "loop_n_segments", "loop_start", "last_clean_stop")
 
 

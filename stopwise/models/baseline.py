@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import double, smoothed_mean
-from stopwise.operators.encoders import Fitted, overall_mean, travel_time_totals
+from stopwise.features.encoders import Fitted, size_and_mean, travel_time_totals
 from stopwise.operators.lookup import attach
 from stopwise.operators.summaries import tagged_union
 from stopwise.settings import SMOOTHING_ROWS
@@ -27,7 +27,7 @@ class SegmentHourBaseline(Fitted):
     def __init__(self, table: DataFrame, prior_rows: int = SMOOTHING_ROWS) -> None:
         super().__init__(table)
         self.prior_rows = prior_rows
-        self.overall_mean = overall_mean(table)
+        self.n_rows, self.overall_mean = size_and_mean(table)
 
     @classmethod
     def fit(cls, train: DataFrame, path: str) -> SegmentHourBaseline:
@@ -44,15 +44,23 @@ class SegmentHourBaseline(Fitted):
         )
         return cls(publish(segments, path))
 
+    def cells(self) -> DataFrame:
+        """One row per segment and hour, with its smoothed mean and the two means behind it."""
+        cells = self.table.select("*", F.explode("hours").alias("hour", "cell"))
+        return cells.select(
+            *CELL,
+            "cell.n_rows",
+            self._smoothed(F.col("cell")).alias("mean_sec"),
+            F.expr("total_sec / n_rows AS segment_mean_sec"),
+            double(self.overall_mean).alias("global_mean_sec"),
+        )
+
     def means(self) -> DataFrame:
         """Every fitted mean with its `level`. Columns that do not apply hold '' or -1."""
         no_hour, plain_mean = "-1 AS hour", "total_sec / n_rows AS mean_sec"
         network = self.table.selectExpr("sum(n_rows) AS n_rows", "sum(total_sec) AS total_sec")
-        cells = self.table.select("segment_id", F.explode("hours").alias("hour", "cell"))
         levels = {
-            "segment_hour": cells.select(
-                *CELL, "cell.n_rows", self._smoothed(F.col("cell")).alias("mean_sec")
-            ),
+            "segment_hour": self.cells().select(*CELL, "n_rows", "mean_sec"),
             "segment": self.table.selectExpr("segment_id", no_hour, "n_rows", plain_mean),
             "global": network.dropna().selectExpr("'' AS segment_id", no_hour, "n_rows", plain_mean),
         }

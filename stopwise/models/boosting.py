@@ -28,7 +28,7 @@ from stopwise.models.growth import N_BINS, GrowingTree, Router
 from stopwise.models.losses import Loss, Squared
 from stopwise.models.passes import Batches, TrainingRows, count_tasks
 from stopwise.models.trees import NO_CHILD, NODE_COLUMNS, TreeEnsemble
-from stopwise.operators.scaling import sketch_quantiles
+from stopwise.features.scaling import sketch_quantiles
 from stopwise.session import concurrently
 from stopwise.settings import FEATURES, LOG_TRAVEL_TIME, SEED
 

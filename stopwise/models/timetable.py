@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import seconds_between
-from stopwise.operators.baseline import UNKNOWN_HOUR, SegmentHourBaseline
+from stopwise.models.baseline import UNKNOWN_HOUR, SegmentHourBaseline
 from stopwise.operators.lookup import attach
 from stopwise.sources.scratch import materialize
 

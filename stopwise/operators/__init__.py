@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames, from which the jobs are composed."""
+"""General joins, windows and quantiles that stay parallel when one key holds most of the rows."""

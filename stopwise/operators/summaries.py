@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.statistics import correlation
@@ -14,6 +14,11 @@ from stopwise.operators.lookup import attach, fits_broadcast
 from stopwise.sources.scratch import materialize
 
 
+def listed(spark: SparkSession, **columns: Iterable) -> DataFrame:
+    """A short list that the program knows, such as the names of the features, as a frame."""
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns are matched by name and are null where a frame lacks them."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
@@ -88,9 +93,7 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
         )
     )
     lefts, rights = zip(*pairs)
-    names = rows.sparkSession.createDataFrame(
-        pa.table({"pair_no": range(len(pairs)), "left": lefts, "right": rights})
-    )
+    names = listed(rows.sparkSession, pair_no=range(len(pairs)), left=lefts, right=rights)
     return names.join(measured, "pair_no", "left").select(
         "left", "right", F.zeroifnull("n_pairs").alias("n_pairs"), "correlation"
     )

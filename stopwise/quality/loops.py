@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.cleaning import clean_traversals, is_clean
+from stopwise.quality.cleaning import clean_traversals, is_clean
 from stopwise.operators.lookup import attach
 from stopwise.settings import MAX_TRAVEL_SEC, TEST_CUT, TRAVEL_TIME, VALIDATION_CUT
 from stopwise.sources.scratch import materialize
@@ -44,6 +44,10 @@ _CLEAN = (
 )
 
 
+class SplitLeakError(ValueError):
+    """Train and test rows share a loop."""
+
+
 def _per_stop_block(records: DataFrame, aggregates: tuple[str, ...]) -> DataFrame:
     blocks = records.where("no_do IS NOT NULL").withColumn(
         "stop_block", F.expr("coalesce(shiftright(stop_sequence, 6), 0)")
@@ -56,23 +60,14 @@ def loop_shapes(records: DataFrame) -> DataFrame:
     return _per_stop_block(records, _SHAPE_PARTS).groupBy("no_do").agg(*map(F.expr, _SHAPE))
 
 
-def partial_loop_facts(traversals: DataFrame, max_sec: int = MAX_TRAVEL_SEC) -> DataFrame:
-    """Fixed-size partial facts per `no_do` and `stop_block`. This also works on a stream."""
-    marked = traversals.withColumn("_is_clean", is_clean(max_sec))
-    return _per_stop_block(marked, _SHAPE_PARTS + _CLEAN_PARTS)
-
-
-def combine_loop_facts(partial: DataFrame) -> DataFrame:
-    """Merge partial facts into one row per loop."""
-    return partial.groupBy("no_do").agg(*map(F.expr, _SHAPE + _CLEAN))
-
-
 def loop_facts(traversals: DataFrame, max_sec: int = MAX_TRAVEL_SEC) -> DataFrame:
     """Per loop of the uncleaned records: its shape, and start, size and total of its clean rows.
 
     The shape is taken before cleaning, so that a dropped outlier does not pass for a tracking gap.
     """
-    return combine_loop_facts(partial_loop_facts(traversals, max_sec))
+    marked = traversals.withColumn("_is_clean", is_clean(max_sec))
+    parts = _per_stop_block(marked, _SHAPE_PARTS + _CLEAN_PARTS)
+    return parts.groupBy("no_do").agg(*map(F.expr, _SHAPE + _CLEAN))
 
 
 def with_loop_columns(rows: DataFrame, loops: DataFrame, how: str = "left") -> DataFrame:
@@ -126,6 +121,12 @@ def common_test_set(rows: DataFrame) -> DataFrame:
     return only_test(rows).where(is_complete_loop())
 
 
+def clean_loop_rows(traversals: DataFrame) -> DataFrame:
+    """The clean rows, each with the start, the size and the gap flag of its loop."""
+    facts = ("no_do", "loop_start", "loop_n_segments", "is_gap_suspected")
+    return with_loop_columns(clean_traversals(traversals), loop_facts(traversals).select(*facts))
+
+
 def complete_loop_rows(traversals: DataFrame, since: date | None = None) -> DataFrame:
     """Clean rows, with `loop_start`, of the complete loops that start on or after a day."""
     loops = loop_facts(traversals).where(is_complete_loop()).select("no_do", "loop_start")
@@ -144,6 +145,13 @@ def shared_loops(rows: DataFrame) -> DataFrame:
     return sides.where("is_shared").select("no_do")
 
 
+def require_disjoint_splits(rows: DataFrame) -> None:
+    """Fail if a model would be tested on a loop that it has partly seen."""
+    shared = shared_loops(rows).first()
+    if shared:
+        raise SplitLeakError(f"Loop {shared.no_do} has rows in both splits.")
+
+
 def audit_split(rows: DataFrame) -> DataFrame:
     """Rows, loops, dates and filled ratios per split, from clean rows with split and loop shape."""
     per_loop = rows.groupBy("no_do", "split").agg(

@@ -28,6 +28,8 @@ SEED = 42
 # Loops that start on or after these days are validation and test loops.
 VALIDATION_CUT = date(2026, 2, 19)
 TEST_CUT = date(2026, 2, 22)
+# The first day whose records come through the feed and not with the dump.
+FEED_START = date(2026, 3, 1)
 
 # The model inputs, in the order that saved models expect.
 FEATURES = (

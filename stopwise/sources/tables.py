@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,15 +80,20 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return label in self.labels()
 
-    def last_label(self) -> str | None:
-        """The label of the latest finished write that has one."""
-        return next((commit.label for commit in reversed(self.commits()) if commit.label), None)
+    def labels(self) -> list[str]:
+        """The labels of the finished writes that have one, oldest first."""
+        return [commit.label for commit in self.commits() if commit.label]
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of the table as it is now, or those of some of its writes."""
+        """The rows of the table as it is now, or those of some of its writes.
+
+        A table that was never written is empty if its schema is declared, and else an error.
+        """
         commits = self.live_commits() if commits is None else commits
+        if not commits and self._schema:
+            return empty_frame(self.spark, self._schema)
         if not commits:
             raise FileNotFoundError(f"No finished write in {self.path}")
         rows = self.spark.read.load(
@@ -122,6 +127,17 @@ class Table:
         return Commit(number, kind == "full", label, path)
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that no task is started for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the table at `path`, and return them as read back."""
     return Table(rows.sparkSession, path).replace(rows)
+
+
+def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path`, which is built first if it is not there yet."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else table.replace(build())
