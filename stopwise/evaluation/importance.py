@@ -21,7 +21,8 @@ def gain_importance(nodes: DataFrame, features: Sequence[str] = FEATURES) -> Dat
         .groupBy(F.col("feature_name").alias("feature"))
         .agg(F.count("*").alias("n_splits"), F.avg("gain").alias("mean_gain"))
     )
-    gains = listed(nodes.sparkSession, feature=features).join(splits, "feature", "left").fillna(0)
+    names = listed(nodes.sparkSession, "feature string", zip(features))
+    gains = names.join(splits, "feature", "left").fillna(0)
     share = F.expr("coalesce(try_divide(mean_gain, sum(mean_gain) OVER ()), 0D)")
     return with_place(gains.withColumn("importance", share), F.desc("importance"), "feature")
 
@@ -37,7 +38,8 @@ def permutation_importance(
     )
     swapped = {name: F.expr(f"IF(feature = '{name}', shuffled.{name}, {name})") for name in features}
     scored = variants.withColumns(swapped).withColumn("pred_sec", model.seconds())
-    scores = evaluate_each(scored, listed(rows.sparkSession, feature=[_INTACT, *features]))
+    names = listed(rows.sparkSession, "feature string", zip([_INTACT, *features]))
+    scores = evaluate_each(scored, names)
     intact = f"max(IF(feature = '{_INTACT}', loop_mae_s, NULL)) OVER ()"
     return scores.selectExpr(
         "feature",

@@ -81,7 +81,7 @@ def evaluate_each(scored: DataFrame, contestants: DataFrame) -> DataFrame:
 def evaluate_columns(rows: DataFrame, predictions: Sequence[str], name: str = MODEL) -> DataFrame:
     """`evaluate` each of several prediction columns on the same rows, in one shuffle."""
     scored = rows.unpivot(["no_do", "actual_sec"], list(predictions), name, "pred_sec")
-    return evaluate_each(scored, listed(rows.sparkSession, **{name: predictions}))
+    return evaluate_each(scored, listed(rows.sparkSession, f"{name} string", zip(predictions)))
 
 
 def rank_models(scores: DataFrame, *extra: str) -> DataFrame:
@@ -103,7 +103,7 @@ def with_change(scores: DataFrame, name: str, control: str) -> DataFrame:
 
 
 def segment_metrics(scored: DataFrame, by: str = MODEL) -> DataFrame:
-    """Per-traversal errors of stored rows. A median near zero betrays a leaking feature."""
+    """Absolute, median, squared and percentage errors per traversal, of stored rows."""
     pair = F.col("actual_sec"), F.col("pred_sec")
     means = scored.groupBy(by).agg(
         F.count("*").alias("n_rows"),
@@ -112,11 +112,16 @@ def segment_metrics(scored: DataFrame, by: str = MODEL) -> DataFrame:
         metrics.mape(*pair).alias("mape_pct"),
         metrics.smape(*pair).alias("smape_pct"),
     )
-    errors = scored.withColumn("absolute", metrics.absolute_error(*pair))
-    medians = exact_quantiles(errors, "absolute", {"median_ae_s": 0.5}, [by])
+    medians = median_absolute_error(scored, [by])
     return means.join(medians, by).select(*means.columns[:3], "median_ae_s", *means.columns[3:])
 
 
+def median_absolute_error(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact median error of stored rows. One near zero betrays a leaking feature."""
+    error = metrics.absolute_error(F.col("actual_sec"), F.col("pred_sec"))
+    return exact_quantiles(scored.withColumn("error", error), "error", {"median_ae_s": 0.5}, by)
+
+
 def error_by_hour(scored: DataFrame, by: str = MODEL) -> DataFrame:
     """Mean absolute error per departure hour."""
     return scored.groupBy(by, F.col("hour").cast("int").alias("hour")).agg(

@@ -1,0 +1,82 @@
+"""Train rows in the compact form that boosting reads again and again: one byte per feature."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.features.scaling import sketch_quantiles
+from stopwise.models.passes import Batches, TrainingRows, count_tasks
+from stopwise.session import concurrently
+
+# Bins per feature. Bin 0 holds the missing values.
+N_BINS = 64
+MIN_ROWS_PER_TASK = 5_000
+
+# `draw` is a hash of the row, from which each tree derives whether the row is among its share.
+_BINNED = "bins binary, draw int, target float"
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """Labelled rows with their features in bins of about equal size."""
+
+    rows: TrainingRows
+    features: tuple[str, ...]
+    # Per feature, the lower edges of its bins from 1 on.
+    edges: list[np.ndarray]
+    label_mean: float
+    label_quantiles: Sequence[float]
+
+
+@contextmanager
+def binned(train: DataFrame, features: Sequence[str], label: str) -> Iterator[BinnedRows]:
+    """Store the rows that have a label, for as long as models are trained on them."""
+    spark, rows = train.sparkSession, train.dropna(subset=[label])
+    (n_rows, mean), sketched = concurrently(
+        spark,
+        lambda: rows.agg(F.count("*"), F.avg(label)).collect()[0],
+        lambda: sketch_quantiles(rows, [*features, label]).collect(),
+    )
+    quantiles = {row.feature: row.quantiles or [0.0] for row in sketched}
+    edges = [_bin_edges(quantiles[name]) for name in features]
+    n_tasks = count_tasks(spark, n_rows, MIN_ROWS_PER_TASK)
+    numbers = rows.selectExpr(
+        *(f"double({name})" for name in features), "hash(row_id) AS draw", f"float({label}) AS target"
+    )
+    compact = numbers.repartition(n_tasks, "draw").mapInArrow(partial(_pack, edges), _BINNED)
+    with TrainingRows(compact, n_tasks) as stored:
+        yield BinnedRows(stored, tuple(features), edges, mean or 0.0, quantiles[label])
+
+
+def unpack_bins(batch: pa.RecordBatch) -> np.ndarray:
+    """The bins of a batch of stored rows, with one array row per feature."""
+    width = len(batch["bins"][0].as_py())
+    packed = batch["bins"].cast(pa.binary(width)).buffers()[1]
+    by_row = np.frombuffer(packed, np.uint8, batch.num_rows * width).reshape(-1, width)
+    return by_row.T.astype(np.intp, order="C")
+
+
+def _bin_edges(quantiles: Sequence[float]) -> np.ndarray:
+    inner = np.unique(quantiles)[1:]
+    if len(inner) > N_BINS - 2:
+        inner = inner[np.arange(1, N_BINS - 1) * len(inner) // (N_BINS - 1)]
+    return np.concatenate([[np.finfo(float).min], inner])
+
+
+def _pack(edges: Sequence[np.ndarray], batches: Batches) -> Batches:
+    for batch in batches:
+        bins = np.empty((batch.num_rows, len(edges)), np.uint8)
+        for number, feature_edges in enumerate(edges):
+            values = batch.column(number).to_numpy(zero_copy_only=False)
+            found = feature_edges.searchsorted(values, "right")
+            bins[:, number] = np.where(np.isnan(values), 0, found)
+        packed = pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)])
+        yield batch.select(["draw", "target"]).add_column(0, "bins", packed.cast(pa.binary()))

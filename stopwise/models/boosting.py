@@ -1,45 +1,43 @@
 """Gradient-boosted regression trees, trained by repeated aggregations over all rows.
 
-MLlib's boosting has no Huber or quantile loss, takes no missing values, and needs one Spark job
-for each level of each tree: 2,800 for the default model. Here every pass over the rows serves
-many trees. Each pass starts a wave of new trees, adds a level to the waves under way, and fits the
-leaves of the oldest wave, so the default model takes 57 passes.
-
-Every split and every leaf is decided from histograms of all of the tree's rows. Leaves are fitted
-to the residuals that all earlier trees leave, as in plain boosting. Only the splits are chosen
-while the last few waves are still unfinished.
+A pass is one Spark job: tasks count their rows into a histogram per tree, a shuffle by tree adds
+those up, and the receiving task picks the tree's next splits. Only the trees leave the executors.
+
+MLlib's boosting has no Huber or quantile loss, takes no missing values, and needs a job for each
+level of each tree: 2,800 for the default model. Here trees grow in waves. Each pass starts a wave,
+adds a level to the waves under way and fits the leaves of the oldest, so that model takes 41
+passes. The price is that a tree sees the residuals of the finished waves only, not those of the
+trees just before it. `one_at_a_time` turns this off.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
-from math import ceil, prod
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stopwise.models.growth import N_BINS, GrowingTree, Router
-from stopwise.models.losses import Loss, Squared
-from stopwise.models.passes import Batches, TrainingRows, count_tasks
-from stopwise.models.trees import NO_CHILD, NODE_COLUMNS, TreeEnsemble
-from stopwise.features.scaling import sketch_quantiles
-from stopwise.session import concurrently
+from stopwise.models.binning import BinnedRows, binned, unpack_bins
+from stopwise.models.growth import GrowingTree, with_missing_both_ways
+from stopwise.models.losses import N_RESIDUAL_BINS, Loss, Squared, residual_bins
+from stopwise.models.passes import Batches
+from stopwise.models.trees import NO_CHILD, TreeEnsemble
 from stopwise.settings import FEATURES, LOG_TRAVEL_TIME, SEED
 
 log = logging.getLogger(__name__)
 
 # A tree that is limited by leaves splits this share of them per pass, the most promising ones.
 LEAFWISE_SHARE = 0.6
-# Tasks subtract finished trees from the stored residuals. After this many, those are stored anew.
+# Tasks subtract finished trees from the stored targets. After this many, those are stored anew.
 TREES_PER_REWRITE = 64
-
-_BINNED = "bins binary, draw int, residual float"
+# Bounds the histograms that a task holds at once, to about 50 MB at depth 7.
+MAX_TREES_PER_WAVE = 32
 
 
 @dataclass(frozen=True)
@@ -56,7 +54,12 @@ class BoostingSettings:
     min_leaf_rows: int = 5
     min_split_gain: float = 0.0
     seed: int = SEED
-    trees_per_wave: int = 8
+    one_at_a_time: bool = False
+
+    @property
+    def trees_per_wave(self) -> int:
+        """As many as add up to one full step, so that a wave cannot overshoot its residuals."""
+        return int(np.clip(1 / self.learning_rate, 1, MAX_TREES_PER_WAVE))
 
     def splits_allowed(self, n_leaves: int) -> int:
         """How many of a tree's leaves the next pass may split."""
@@ -81,195 +84,136 @@ def fit_boosted_trees(
     features: Sequence[str] = FEATURES,
     label: str = LOG_TRAVEL_TIME,
 ) -> TreeEnsemble:
-    """Train on the rows that have a label. Without any, the model is empty and outputs 0."""
-    spark = train.sparkSession
-    rows = train.dropna(subset=[label])
-    (n_rows, mean), quantiles = concurrently(
-        spark,
-        lambda: rows.agg(F.count("*"), F.avg(label)).collect()[0],
-        lambda: dict(sketch_quantiles(rows, [*features, label]).select("feature", "quantiles").collect()),
-    )
-    if not n_rows:
-        return TreeEnsemble(pd.DataFrame(columns=list(NODE_COLUMNS)), tuple(features))
-
-    start = settings.loss.start(mean, quantiles[label])
-    edges = np.stack([_bin_edges(quantiles[name] or []) for name in features])
-    n_tasks = count_tasks(spark, n_rows, min_rows_per_task=6_000)
-    binned = (
-        rows.selectExpr(
-            *(f"double({name})" for name in features),
-            f"hash(row_id, {settings.seed}) AS draw",
-            f"float({label} - {start!r}D) AS residual",
-        )
-        .repartition(n_tasks, "draw")
-        .mapInArrow(partial(_bin_rows, edges), _BINNED)
-    )
-    with TrainingRows(binned, n_tasks) as stored:
-        trees = _boost(stored, _seedlings(settings, np.isfinite(edges).sum(1) + 1), settings)
-
-    tables = [tree.node_table(features, edges) for tree in trees]
-    tables[0].loc[tables[0].left_no == NO_CHILD, "leaf_value"] += start
-    nodes = pd.concat(tables, keys=range(len(tables)), names=["tree_no", None]).reset_index("tree_no")
-    return TreeEnsemble(nodes.reset_index(drop=True), tuple(features))
-
-
-def _bin_edges(quantiles: Sequence[float]) -> np.ndarray:
-    """The lower edges of bins 1 and up, at about equal ranks, padded with infinity."""
-    inner = np.unique(quantiles)[1:]
-    if len(inner) > N_BINS - 2:
-        inner = inner[np.arange(1, N_BINS - 1) * len(inner) // (N_BINS - 1)]
-    padding = np.full(N_BINS - 1 - len(inner), np.inf)
-    return np.concatenate([[np.finfo(float).min], inner, padding])
-
-
-def _bin_rows(edges: np.ndarray, batches: Batches) -> Batches:
-    """Replace the features by one byte each."""
-    for batch in batches:
-        bins = np.empty((batch.num_rows, len(edges)), np.uint8)
-        for number, feature_edges in enumerate(edges):
-            values = batch.column(number).to_numpy(zero_copy_only=False)
-            found = feature_edges[np.isfinite(feature_edges)].searchsorted(values, "right")
-            bins[:, number] = np.where(np.isnan(values), 0, found)
-        packed = pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)])
-        yield batch.select(["draw", "residual"]).add_column(0, "bins", packed.cast(pa.binary()))
-
-
-def _seedlings(settings: BoostingSettings, bin_counts: np.ndarray) -> list[GrowingTree]:
-    random = np.random.default_rng(settings.seed)
-    n_columns = max(1, int(settings.feature_share * len(bin_counts)))
-    return [
-        GrowingTree(
-            np.sort(random.choice(len(bin_counts), n_columns, replace=False)),
-            bin_counts,
-            salt=random.integers(2**32, dtype=np.uint32) | 1,
-        )
-        for _ in range(settings.n_trees)
-    ]
-
-
-def _boost(
-    rows: TrainingRows, trees: list[GrowingTree], settings: BoostingSettings
-) -> list[GrowingTree]:
-    wave, n_levels = settings.trees_per_wave, settings.n_levels
-    n_stored = 0
-    for pass_no in range(ceil(len(trees) / wave) + n_levels):
-        n_finished, n_grown = (max(0, pass_no - n_levels + ahead) * wave for ahead in (0, 1))
-        if n_finished - n_stored >= TREES_PER_REWRITE:
-            rows.rewrite(partial(_subtract, trees[n_stored:n_finished]))
-            n_stored = n_finished
-            log.info("Finished %d of %d trees", n_finished, len(trees))
-        work = _Pass(
-            settings,
-            finished=trees[n_stored:n_finished],
-            grown=trees[n_finished:n_grown],
-            growing=trees[n_grown : (pass_no + 1) * wave],
-        )
-        work.apply(rows.sum(work.tally, np.float32))
-    return trees
-
-
-def _current_rows(finished: Sequence[GrowingTree], batches: Batches):
-    """Each batch with its bins, one row per feature, and what is left of its residuals."""
-    routers = [Router(tree) for tree in finished]
-    for batch in batches:
-        width = len(batch["bins"][0].as_py())
-        packed = batch["bins"].cast(pa.binary(width)).buffers()[1]
-        bins = np.frombuffer(packed, np.uint8, batch.num_rows * width).reshape(-1, width).T.copy()
-        residuals = batch["residual"].to_numpy().astype(np.float64)
-        for tree, route in zip(finished, routers):
-            residuals -= tree.values.take(route(bins))
-        yield batch, bins, residuals
-
+    """Train on the rows that have a label. Without any, the model outputs 0."""
+    with binned(train, features, label) as data:
+        return boost(data, settings)
 
-def _subtract(finished: Sequence[GrowingTree], batches: Batches) -> Batches:
-    for batch, _, residuals in _current_rows(finished, batches):
-        yield batch.select(["bins", "draw"]).append_column("residual", pa.array(residuals, pa.float32()))
 
-
-def _residual_bins(residuals: np.ndarray) -> np.ndarray:
-    """Bins for residuals in log seconds: 0.002 wide at zero, then growing by a quarter each."""
-    position = np.arcsinh(residuals * 100) * 4.5 + N_BINS / 2
-    return position.clip(0, N_BINS - 1).astype(np.intp)
+def boost(
+    data: BinnedRows, settings: BoostingSettings, features: Sequence[str] | None = None
+) -> TreeEnsemble:
+    """Train on binned rows, which several models can share, using all or some of their features."""
+    features = tuple(features or data.features)
+    trees = _seedlings(data, features, settings)
+    start = settings.loss.start(data.label_mean, data.label_quantiles)
+    rows, n_stored, n_finished, n_started = data.rows, 0, 0, 0
+    with ExitStack() as own_rows:
+        while n_finished < len(trees):
+            if settings.one_at_a_time:
+                n_started = n_finished + 1
+            else:
+                n_started += settings.trees_per_wave
+            growing = dict(enumerate(trees[n_finished:n_started], n_finished))
+            work = _Pass(settings, 0.0 if n_stored else start, trees[n_stored:n_finished], growing)
+            if len(work.finished) >= TREES_PER_REWRITE:
+                rows, n_stored = rows.changed(work.leave_residuals), n_finished
+                own_rows.close()
+                own_rows.enter_context(rows)
+                work = _Pass(settings, 0.0, [], growing)
+                log.info("Finished %d of %d trees", n_finished, len(trees))
+            for number, nodes in rows.aggregate(work.tally, work.conclude).items():
+                trees[number] = trees[number].after_pass(nodes)
+            n_finished = sum(tree.n_passes > settings.n_levels for tree in trees)
+    return TreeEnsemble(_node_table(trees, start, data), features)
 
 
 @dataclass(frozen=True)
 class _Pass:
-    """What one pass asks of the rows, and what it does with the answer."""
+    """What one pass counts for the unfinished trees, and what it concludes from the counts."""
 
     settings: BoostingSettings
+    # What the model has learned since the targets were stored.
+    start: float
     finished: Sequence[GrowingTree]
-    grown: Sequence[GrowingTree]
-    growing: Sequence[GrowingTree]
-
-    def _tables(self, totals: np.ndarray | None = None):
-        """One vector, and views of it as the three tables per tree that a pass fills.
-
-        A growing tree has pulls and rows per open leaf and feature bin. A grown tree has residuals
-        and rows per leaf and residual bin, and rows per leaf and leaf of its wave's earlier trees.
-        """
-        sizes = [len(tree.leaves) for tree in self.grown]
-        groups = (
-            [(len(tree.open), tree.offsets[-1], 2) for tree in self.growing],
-            [(size, N_BINS, 2) for size in sizes],
-            [(size, sum(sizes[:number])) for number, size in enumerate(sizes)],
-        )
-        ends = np.cumsum([prod(shape) for shapes in groups for shape in shapes])
-        totals = np.zeros(ends[-1]) if totals is None else totals
-        parts = iter(np.split(totals, ends))
-        return totals, *([next(parts).reshape(shape) for shape in shapes] for shapes in groups)
-
-    def tally(self, batches: Batches) -> np.ndarray:
-        """In a task: count its rows into the tables."""
-        totals, histograms, spreads, overlaps = self._tables()
-        routers = {tree: Router(tree) for tree in [*self.grown, *self.growing]}
-        last_draw = np.uint32(self.settings.row_share * (2**32 - 1))
-        for batch, bins, residuals in _current_rows(self.finished, batches):
-            draws = batch["draw"].to_numpy().view(np.uint32)
+    growing: Mapping[int, GrowingTree]
+
+    def tally(self, batches: Batches) -> dict[int, np.ndarray]:
+        """Per tree a histogram: of pulls over feature bins, or of residuals once it is grown."""
+        tables = {}
+        for batch in batches:
+            bins = unpack_bins(batch)
+            routes, draws = with_missing_both_ways(bins), batch["draw"].to_numpy().view(np.uint32)
+            residuals = self._residuals(batch, routes).astype(float)
             # As a complex number, a row adds its value and its count in one step.
-            pulls = self.settings.loss.pull(residuals) + 1j
-            for tree, histogram in zip(self.growing, histograms):
-                if not histogram.size:
-                    continue
-                slots = _slots(tree, tree.open).take(routers[tree](bins))
-                amounts = np.where((draws * tree.salt <= last_draw) & (slots >= 0), pulls, 0)
-                cells, starts = histogram.view(complex).ravel(), slots.clip(0) * tree.offsets[-1]
-                for column, offset in zip(tree.columns, tree.offsets):
-                    np.add.at(cells[offset:], starts + bins[column], amounts)
-
-            earlier, n_earlier, residual_bins = [], 0, _residual_bins(residuals)
-            for tree, spread, overlap in zip(self.grown, spreads, overlaps):
-                slots = _slots(tree, tree.leaves).take(routers[tree](bins))
-                counts = (draws * tree.salt <= last_draw).astype(float)
-                cells = spread.view(complex).ravel()
-                np.add.at(cells, slots * N_BINS + residual_bins, (residuals + 1j) * counts)
-                starts = slots * n_earlier
-                for others in earlier:
-                    np.add.at(overlap.ravel(), starts + others, counts)
-                earlier.append(slots + n_earlier)
-                n_earlier += len(spread)
-        return totals
-
-    def apply(self, totals: np.ndarray) -> None:
-        """With the tables summed over all tasks: split the growing trees, finish the grown ones."""
-        settings = self.settings
-        _, histograms, spreads, overlaps = self._tables(totals)
-        for tree, histogram in zip(self.growing, histograms):
-            most = settings.splits_allowed(len(tree.leaves))
-            children = tree.split(histogram, most, settings.min_leaf_rows, settings.min_split_gain)
-            tree.open = children if settings.max_leaves is None else tree.leaves
-
-        earlier = np.zeros(0)
-        for tree, spread, overlap in zip(self.grown, spreads, overlaps):
-            sums, counts = spread.astype(float).transpose(2, 0, 1)
+            pulls, errors = self.settings.loss.pull(residuals) + 1j, residuals + 1j
+            error_bins = residual_bins(residuals)
+            for number, tree in self.growing.items():
+                is_counted, width = self._layout(tree)
+                if number not in tables:
+                    tables[number] = np.zeros((is_counted.sum() + 1, width), complex)
+                cells = tables[number].ravel()
+                # Rows that do not count go to the table's first line, which is dropped.
+                line = (is_counted.cumsum() * is_counted * width).take(tree.route(routes, tree.n_passes))
+                line *= draws * tree.salt <= np.uint32(self.settings.row_share * (2**32 - 1))
+                if self._is_grown(tree):
+                    np.add.at(cells, line + error_bins, errors)
+                else:
+                    for column, offset in zip(tree.columns, tree.offsets):
+                        np.add.at(cells[offset:], line + bins[column], pulls)
+        return {number: table[1:].view(float) for number, table in tables.items()}
+
+    def conclude(self, number: int, totals: np.ndarray) -> np.ndarray:
+        """A tree's nodes after this pass: with more splits, or with the values of its leaves."""
+        settings, tree = self.settings, self.growing[number]
+        histogram = totals.reshape(-1, self._layout(tree)[1], 2)
+        if self._is_grown(tree):
+            sums, counts = histogram.transpose(2, 0, 1)
             steps = settings.loss.best_steps(sums / np.maximum(counts, 1), counts)
-            already_taken = overlap @ earlier / np.maximum(counts.sum(1), 1)
-            tree.values = np.zeros(len(tree.nodes))
-            tree.values[tree.leaves] = settings.learning_rate * (steps - already_taken)
-            earlier = np.concatenate([earlier, tree.values[tree.leaves]])
+            return tree.with_values(settings.learning_rate * steps)
+        most = settings.splits_allowed(tree.is_leaf.sum())
+        return tree.with_splits(histogram, most, settings.min_leaf_rows, settings.min_split_gain)
+
+    def leave_residuals(self, batches: Batches) -> Batches:
+        """Replace the stored targets by what the finished trees leave of them."""
+        for batch in batches:
+            residuals = self._residuals(batch, with_missing_both_ways(unpack_bins(batch)))
+            yield batch.drop_columns("target").append_column("target", pa.array(residuals))
+
+    def _is_grown(self, tree: GrowingTree) -> bool:
+        return tree.n_passes == self.settings.n_levels
+
+    def _layout(self, tree: GrowingTree) -> tuple[np.ndarray, int]:
+        """The nodes that have a line in the tree's histogram, and the number of bins per line."""
+        if self._is_grown(tree):
+            return tree.is_leaf, N_RESIDUAL_BINS
+        return tree.nodes["is_open"], tree.offsets[-1]
+
+    def _residuals(self, batch: pa.RecordBatch, routes: np.ndarray) -> np.ndarray:
+        residuals, depth = batch["target"].to_numpy() - self.start, self.settings.n_levels
+        for tree in self.finished:
+            residuals -= tree.nodes["value"].take(tree.route(routes, depth))
+        return residuals
+
+
+def _seedlings(
+    data: BinnedRows, features: Sequence[str], settings: BoostingSettings
+) -> list[GrowingTree]:
+    random = np.random.default_rng(settings.seed)
+    usable = [data.features.index(name) for name in features]
+    n_columns = max(1, int(settings.feature_share * len(usable)))
+    trees = []
+    for _ in range(settings.n_trees):
+        columns = np.sort(random.choice(usable, n_columns, replace=False))
+        offsets = np.cumsum([0, *(len(data.edges[column]) + 1 for column in columns)])
+        trees.append(GrowingTree(columns, offsets, salt=random.integers(2**32, dtype=np.uint32) | 1))
+    return trees
 
 
-def _slots(tree: GrowingTree, nodes: np.ndarray) -> np.ndarray:
-    """For each node of the tree, its position among `nodes`, or -1."""
-    slots = np.full(len(tree.nodes), -1)
-    slots[nodes] = np.arange(len(nodes))
-    return slots
+def _node_table(trees: Sequence[GrowingTree], start: float, data: BinnedRows) -> pd.DataFrame:
+    """The trees in terms of feature names and values. The first one's leaves include `start`."""
+    nodes, sizes = np.concatenate([tree.nodes for tree in trees]), [len(t.nodes) for t in trees]
+    tree_no, is_inner = np.repeat(np.arange(len(trees)), sizes), nodes["left"] != NO_CHILD
+    first_edge = np.cumsum([0, *map(len, data.edges)])[nodes["feature"]]
+    return pd.DataFrame(
+        {
+            "tree_no": tree_no,
+            "node_no": np.concatenate([np.arange(size) for size in sizes]),
+            "left_no": nodes["left"],
+            "right_no": nodes["left"] + is_inner,
+            "feature_name": np.where(is_inner, np.array(data.features, object)[nodes["feature"]], ""),
+            "threshold": np.where(is_inner, np.concatenate(data.edges)[first_edge + nodes["cut"]], 0),
+            "null_goes_left": nodes["null_left"],
+            "leaf_value": nodes["value"] + np.where(~is_inner & (tree_no == 0), start, 0.0),
+            "gain": nodes["gain"].astype(float),
+        }
+    )

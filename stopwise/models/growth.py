@@ -2,67 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pandas as pd
 
 from stopwise.models.trees import NO_CHILD
 
-# Bins per feature. Bin 0 holds the missing values.
-N_BINS = 64
 # Counted into every node, so that splitting off a handful of rows gains less.
 PRIOR_ROWS = 1.0
 
-# A node's right child directly follows its left one.
+# Bins up to `cut` go to the node `left`, the others to the node after it.
 _NODE = np.dtype(
-    [("left", "i4"), ("feature", "i2"), ("cut", "u1"), ("null_left", "?"), ("gain", "f4")]
+    [
+        ("left", "i4"),
+        ("feature", "i2"),
+        ("cut", "u1"),
+        ("null_left", "?"),
+        ("is_open", "?"),
+        ("gain", "f4"),
+        ("value", "f4"),
+    ]
 )
 
 
-def _new_leaves(count: int) -> np.ndarray:
+def _new_leaves(count: int = 1) -> np.ndarray:
     nodes = np.zeros(count, _NODE)
-    nodes["left"] = NO_CHILD
+    nodes["left"], nodes["is_open"] = NO_CHILD, True
     return nodes
 
 
+@dataclass(frozen=True)
 class GrowingTree:
     """A tree over binned features, with its own share of the rows and of the features."""
 
-    def __init__(self, columns: np.ndarray, bin_counts: np.ndarray, salt: np.uint32) -> None:
-        self.columns = columns
-        self.salt = salt
-        # A histogram has the bins of the tree's features side by side, from these positions on.
-        self.offsets = np.concatenate([[0], bin_counts[columns].cumsum()])
-        self.nodes = _new_leaves(1)
-        # The leaves that may still be split.
-        self.open = np.array([0])
-        self.n_levels = 0
-        # The output per node, once the tree is finished.
-        self.values = np.zeros(1)
+    columns: np.ndarray
+    # A histogram has the bins of these columns side by side, from these positions on.
+    offsets: np.ndarray
+    salt: np.uint32
+    nodes: np.ndarray = field(default_factory=_new_leaves)
+    n_passes: int = 0
 
     @property
-    def leaves(self) -> np.ndarray:
-        return np.flatnonzero(self.nodes["left"] == NO_CHILD)
+    def is_leaf(self) -> np.ndarray:
+        return self.nodes["left"] == NO_CHILD
+
+    def after_pass(self, nodes: bytes) -> GrowingTree:
+        return replace(self, nodes=np.frombuffer(nodes, _NODE), n_passes=self.n_passes + 1)
+
+    def route(self, bins: np.ndarray, depth: int) -> np.ndarray:
+        """The node that each row reaches. `bins` comes from `with_missing_both_ways`."""
+        nodes, is_leaf, n_rows = self.nodes, self.is_leaf, bins.shape[1]
+        left = np.where(is_leaf, np.arange(len(nodes)), nodes["left"])
+        cut = np.where(is_leaf, _BEYOND_BINS, nodes["cut"])
+        source = nodes["feature"] + np.where(nodes["null_left"], 0, len(bins) // 2)
+        starts, rows = source * n_rows, np.arange(n_rows)
+        node = left[0] + (bins[source[0]] > cut[0])
+        for _ in range(depth - 1):
+            goes_right = bins.take(starts.take(node, mode="wrap") + rows, mode="wrap") > cut.take(node, mode="wrap")
+            node = left.take(node, mode="wrap") + goes_right
+        return node
 
-    def split(self, histogram: np.ndarray, most: int, min_rows: int, min_gain: float) -> np.ndarray:
-        """Split up to `most` of the open leaves, those that gain most, and return the new leaves.
+    def with_splits(
+        self, histogram: np.ndarray, most: int, min_rows: int, min_gain: float
+    ) -> np.ndarray:
+        """The nodes after splitting up to `most` of the open leaves, those that gain most.
 
         `histogram` has a sum of pulls and a number of rows for each open leaf and bin.
         """
+        nodes, candidates = self.nodes.copy(), np.flatnonzero(self.nodes["is_open"])
         best = self._best_splits(histogram, min_rows)
-        chosen = np.argsort(-best["gain"], kind="stable")[:most]
-        chosen = chosen[best["gain"][chosen] > min_gain]
-        children = len(self.nodes) + np.arange(2 * len(chosen))
-        best["left"][chosen] = children[::2]
-        self.nodes[self.open[chosen]] = best[chosen]
-        self.nodes = np.concatenate([self.nodes, _new_leaves(len(children))])
-        self.n_levels += 1
-        return children
+        nodes["is_open"][candidates] = is_worthwhile = best["gain"] > min_gain
+        chosen = np.argsort(-best["gain"], kind="stable")[: min(most, is_worthwhile.sum())]
+        best["left"][chosen] = len(nodes) + 2 * np.arange(len(chosen))
+        nodes[candidates[chosen]] = best[chosen]
+        return np.concatenate([nodes, _new_leaves(2 * len(chosen))])
+
+    def with_values(self, values: np.ndarray) -> np.ndarray:
+        """The nodes with an output for each leaf."""
+        nodes = self.nodes.copy()
+        nodes["value"][self.is_leaf] = values
+        return nodes
 
     def _best_splits(self, histogram: np.ndarray, min_rows: int) -> np.ndarray:
         widths, starts = np.diff(self.offsets), self.offsets[:-1]
-        sums = np.ascontiguousarray(histogram.transpose(2, 0, 1), np.float64)
+        sums = np.ascontiguousarray(histogram.transpose(2, 0, 1))
         running, missing = sums.cumsum(2), sums[..., starts]
         whole = running[..., widths[0] - 1, None]
         left = running - (running[..., starts] - missing).repeat(widths, 2)
@@ -77,57 +100,27 @@ class GrowingTree:
 
         leaf, position = np.arange(len(gains)), gains.argmax(1)
         place = starts.searchsorted(position, "right") - 1
-        best = _new_leaves(len(gains))
+        best = np.zeros(len(gains), _NODE)
         best["feature"], best["cut"] = self.columns[place], position - starts[place]
         best["null_left"], best["gain"] = null_left[leaf, position], gains[leaf, position]
         return best
 
-    def node_table(self, features: Sequence[str], edges: np.ndarray) -> pd.DataFrame:
-        """The finished tree in terms of feature names and values instead of bins."""
-        nodes = self.nodes
-        is_inner = nodes["left"] != NO_CHILD
-        return pd.DataFrame(
-            {
-                "node_no": np.arange(len(nodes)),
-                "left_no": nodes["left"],
-                "right_no": nodes["left"] + is_inner,
-                "feature_name": np.where(is_inner, np.array(features, object)[nodes["feature"]], ""),
-                "threshold": np.where(is_inner, edges[nodes["feature"], nodes["cut"]], 0.0),
-                "null_goes_left": nodes["null_left"],
-                "leaf_value": self.values,
-                "gain": nodes["gain"].astype(float),
-            }
-        )
+
+_BEYOND_BINS = np.uint8(255)
+
+
+def with_missing_both_ways(bins: np.ndarray) -> np.ndarray:
+    """Every feature twice: with missing values below all bins, and then above."""
+    narrow = bins.astype(np.uint8)
+    return np.concatenate([narrow, np.where(narrow == 0, _BEYOND_BINS, narrow)])
 
 
 def _gains(left: np.ndarray, whole: np.ndarray, min_rows: int) -> np.ndarray:
     """How much each split lowers the squared error of the pulls; 0 if a side gets too few rows."""
 
     def explained(part: np.ndarray) -> np.ndarray:
-        return np.square(part[0]) / (part[1] + PRIOR_ROWS)
+        return np.square(part[0]) / (np.maximum(part[1], 0) + PRIOR_ROWS)
 
     right = whole - left
     gains = explained(left) + explained(right) - explained(whole)
     return np.where(np.minimum(left[1], right[1]) >= min_rows, gains, 0.0)
-
-
-class Router:
-    """Finds the leaf of one tree for batches of binned rows."""
-
-    def __init__(self, tree: GrowingTree) -> None:
-        nodes = tree.nodes[:, None]
-        goes_right = np.arange(N_BINS) > nodes["cut"]
-        goes_right[:, :1] = ~nodes["null_left"]
-        itself = np.arange(len(nodes))[:, None]
-        self._next = np.where(nodes["left"] == NO_CHILD, itself, nodes["left"] + goes_right)
-        self._feature = tree.nodes["feature"].astype(np.intp)
-        self._n_levels = tree.n_levels
-
-    def __call__(self, bins: np.ndarray) -> np.ndarray:
-        """The node that each row ends in. `bins` has one row per feature."""
-        n_rows = bins.shape[1]
-        starts, rows = self._feature * n_rows, np.arange(n_rows)
-        node = self._next[0].take(bins[self._feature[0]])
-        for _ in range(self._n_levels - 1):
-            node = self._next.take(node * N_BINS + bins.take(starts.take(node) + rows))
-        return node

@@ -1,24 +1,22 @@
-"""The data side of iterative training: stored rows, and sums of per-task statistics over them."""
+"""The data side of iterative training: stored rows, and keyed sums over all of them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopwise.session import parallelism
 from stopwise.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-# The most partial sums that any one process adds up.
-FAN_IN = 16
-
-_PARTIAL = "task_no int, totals binary"
+_KEYED = StructType().add("key", "integer").add("payload", "binary")
 
 
 def count_tasks(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
@@ -27,74 +25,71 @@ def count_tasks(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int
 
 
 class TrainingRows:
-    """Rows that many passes read: cached on the executors, and backed by a table in shared storage.
+    """Rows that many passes read: cached on the executors, and backed by shared storage.
 
     Tasks keep nothing between passes, so a lost executor only costs reading its part again.
     """
 
     def __init__(self, rows: DataFrame, n_tasks: int) -> None:
-        self._n_tasks = n_tasks
-        self._folder, self._rows = self._store(rows)
+        spark = rows.sparkSession
+        self.n_tasks = n_tasks
+        self._folder = scratch_folder(spark, "training-rows")
+        path = f"{self._folder.path}/rows"
+        rows.write.parquet(path)
+        self._rows = spark.read.schema(rows.schema).parquet(path).coalesce(n_tasks).persist()
 
     def __enter__(self) -> TrainingRows:
         return self
 
     def __exit__(self, *error) -> None:
-        self._release()
-
-    def rewrite(self, change: Callable[[Batches], Batches]) -> None:
-        """Replace the rows by changed ones of the same schema."""
-        changed = self._store(self._rows.mapInArrow(change, self._rows.schema))
-        self._release()
-        self._folder, self._rows = changed
-
-    def sum(self, summarize: Callable[[Batches], np.ndarray], dtype: type) -> np.ndarray:
-        """Add up the vectors that `summarize` makes of each task's rows, in a tree of shuffles."""
-
-        def per_task(batches: Batches) -> Batches:
-            yield _partial(summarize(batches).astype(dtype, copy=False), task_number())
-
-        def per_group(group):
-            return pa.table(_partial(_add(group, dtype), group["group_no"][0].as_py()))
-
-        partials, n_partials = self._rows.mapInArrow(per_task, _PARTIAL), self._n_tasks
-        while n_partials > FAN_IN:
-            n_partials = -(-n_partials // FAN_IN)
-            partials = (
-                partials.withColumn("group_no", F.expr(f"task_no DIV {FAN_IN}"))
-                .repartition(n_partials, "group_no")
-                .groupBy("group_no")
-                .applyInArrow(per_group, _PARTIAL)
-            )
-        return _add(partials.toArrow(), dtype)
-
-    def _store(self, rows: DataFrame):
-        spark = rows.sparkSession
-        folder = scratch_folder(spark, "training-rows")
-        rows.write.parquet(f"{folder.path}/rows")
-        stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
-        return folder, stored.coalesce(self._n_tasks).persist()
+        self.release()
 
-    def _release(self) -> None:
+    def release(self) -> None:
         self._rows.unpersist()
         self._folder.remove()
 
-
-def task_number() -> int:
-    return TaskContext.get().partitionId()
-
-
-def _partial(totals: np.ndarray, task_no: int) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"task_no": pa.array([task_no], pa.int32()), "totals": [totals.tobytes()]}
-    )
-
-
-def _add(partials: pa.Table, dtype: type) -> np.ndarray:
-    """Add in task order, so that the result does not depend on which task finished first."""
-    order = np.argsort(partials["task_no"].to_numpy())
-    first, *others = (np.frombuffer(partials["totals"][i].as_buffer(), dtype) for i in order)
-    totals = first.copy()
-    for other in others:
-        totals += other
-    return totals
+    def changed(self, change: Callable[[Batches], Batches]) -> TrainingRows:
+        """A stored copy in which `change` has altered the rows, but not their schema."""
+        return TrainingRows(self._rows.mapInArrow(change, self._rows.schema), self.n_tasks)
+
+    def aggregate(
+        self,
+        tally: Callable[[Batches], Mapping[int, np.ndarray]],
+        conclude: Callable[[int, np.ndarray], np.ndarray],
+    ) -> dict[int, bytes]:
+        """One pass. Each task tallies its rows into arrays, which are shuffled and summed by key.
+
+        `conclude` runs where a sum is complete. Only its result, as bytes, leaves the executors.
+        """
+        # The functions hold model state, whose size the model's settings bound and not the data.
+        # Sent apart from the plan, it is serialized once and does not slow down the optimizer.
+        steps = self._rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps((tally, conclude)))
+        try:
+            parts = self._rows.mapInArrow(partial(_tally, steps), _KEYED)
+            by_key = parts.repartitionById(self.n_tasks, "key")
+            return dict(by_key.mapInArrow(partial(_conclude, steps), _KEYED).collect())
+        finally:
+            steps.destroy()
+
+
+def _tally(steps: Broadcast, batches: Batches) -> Batches:
+    tally, _ = cloudpickle.loads(steps.value)
+    yield _keyed({key: part.astype(np.float32) for key, part in tally(batches).items()})
+
+
+def _conclude(steps: Broadcast, batches: Batches) -> Batches:
+    _, conclude = cloudpickle.loads(steps.value)
+    sums = {}
+    for batch in batches:
+        for key, payload in zip(batch["key"].to_pylist(), batch["payload"]):
+            part = np.frombuffer(payload.as_buffer(), np.float32)
+            if key in sums:
+                sums[key] += part
+            else:
+                sums[key] = part.astype(np.float64)
+    yield _keyed({key: conclude(key, total) for key, total in sums.items()})
+
+
+def _keyed(arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    payloads = pa.array([array.tobytes() for array in arrays.values()], pa.binary())
+    return pa.record_batch({"key": pa.array(list(arrays), pa.int32()), "payload": payloads})

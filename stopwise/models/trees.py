@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import log_to_seconds
+from stopwise.models.saved import InvalidModelError, collect_model
 from stopwise.settings import FEATURES
-from stopwise.sources.schemas import ddl, require_columns
+from stopwise.sources.schemas import ddl
 from stopwise.sources.tables import Table, publish
 
 # Node 0 is a tree's root. A row goes left if its feature is below the threshold.
@@ -33,10 +34,6 @@ NO_CHILD = -1
 MAX_NODES = 10_000_000
 
 
-class InvalidModelError(ValueError):
-    """A saved model cannot be applied."""
-
-
 @dataclass(frozen=True)
 class TreeEnsemble:
     """Trees whose leaf values add up to the model's output."""
@@ -53,11 +50,7 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, nodes: DataFrame, features: Sequence[str] = FEATURES) -> TreeEnsemble:
         """Read a table of nodes, in any order."""
-        wanted = require_columns(nodes, NODE_COLUMNS).select(*NODE_COLUMNS)
-        found = wanted.limit(MAX_NODES + 1).toArrow()
-        if found.num_rows > MAX_NODES:
-            raise InvalidModelError(f"The model has more than {MAX_NODES} nodes.")
-        return cls(found.to_pandas(), tuple(features))
+        return cls(collect_model(nodes, NODE_COLUMNS, MAX_NODES).to_pandas(), tuple(features))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:

@@ -8,15 +8,23 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stopwise.functions.statistics import correlation
 from stopwise.operators.lookup import attach, fits_broadcast
 from stopwise.sources.scratch import materialize
 
 
-def listed(spark: SparkSession, **columns: Iterable) -> DataFrame:
-    """A short list that the program knows, such as the names of the features, as a frame."""
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+def listed(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A short list that the program knows, such as the names of the features, as a frame.
+
+    Going through Arrow puts the rows into the plan, where their size is known and no Python
+    worker has to be started for them.
+    """
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -92,8 +100,8 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
             correlation(F.col("pair.x"), F.col("pair.y")).alias("correlation"),
         )
     )
-    lefts, rights = zip(*pairs)
-    names = listed(rows.sparkSession, pair_no=range(len(pairs)), left=lefts, right=rights)
+    numbered = ((number, *pair) for number, pair in enumerate(pairs))
+    names = listed(rows.sparkSession, "pair_no int, left string, right string", numbered)
     return names.join(measured, "pair_no", "left").select(
         "left", "right", F.zeroifnull("n_pairs").alias("n_pairs"), "correlation"
     )
