@@ -6,9 +6,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.numeric import log_to_seconds
 from stopwise.evaluation.scores import MODEL, evaluate_each, rank_models, with_actual
+from stopwise.functions.numeric import log_to_seconds
 from stopwise.operators.summaries import correlations
+from stopwise.sources.literals import listed
 from stopwise.sources.scratch import materialize
 
 # Correlating errors takes one column per predictor, and its result grows with their square.
@@ -53,7 +54,7 @@ def error_correlations(rows: DataFrame, log: DataFrame) -> DataFrame:
         raise ValueError(f"Choose at most {MAX_CORRELATED_MODELS} predictors to correlate.")
     if len(models) < 2:
         schema = "model_a string, model_b string, n_rows bigint, correlation double"
-        return rows.sparkSession.createDataFrame([], schema)
+        return listed(rows.sparkSession, schema)
 
     columns = {f"forecast_{number}": model for number, model in enumerate(models)}
     errors = forecasts_as_columns(rows, log, columns).selectExpr(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from stopwise.evaluation.scores import evaluate_each
 from stopwise.models.trees import NO_CHILD, TreeEnsemble
-from stopwise.operators.summaries import listed, with_place
+from stopwise.operators.summaries import with_place
 from stopwise.operators.windows import OrderedGroups
 from stopwise.settings import FEATURES, SEED
+from stopwise.sources.literals import listed
 
 _INTACT = ""
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from stopwise.functions import metrics
 from stopwise.functions.numeric import clip
 from stopwise.operators.quantiles import exact_quantiles
-from stopwise.operators.summaries import histogram, listed, with_place
+from stopwise.operators.summaries import histogram, with_place
 from stopwise.settings import TRAVEL_TIME
+from stopwise.sources.literals import listed
 
 MODEL = "model_name"
 SCORES = ("n_rows", "mae_s", "rmse_s", "mape_pct", "loop_mae_s", "n_loops")

@@ -11,23 +11,20 @@ from stopwise.operators.quantiles import exact_quantile
 from stopwise.operators.windows import OrderedGroups
 from stopwise.settings import MAX_DWELL_SEC, TIME_ORDER
 
+BUS = "bus_body_no"
 DWELL_FEATURE = "time_since_prev_arrival_sec"
 
 
 def bus_timelines(clean: DataFrame) -> OrderedGroups:
     """Each bus's rows in order of departure, across loops and days."""
-    return OrderedGroups.of(clean, ["bus_body_no"], TIME_ORDER)
+    return OrderedGroups.of(clean, [BUS], TIME_ORDER)
 
 
 def with_dwell(timelines: OrderedGroups) -> DataFrame:
-    """Add `prev_row_id` and `dwell_sec`, null where the previous row or its arrival is unknown."""
+    """Add `dwell_sec`, null where the bus, its previous row or that row's arrival is unknown."""
 
     def previous(order: WindowSpec) -> dict:
-        has_bus = F.isnotnull("bus_body_no")
-        return {
-            "prev_row_id": F.when(has_bus, F.lag("row_id").over(order)),
-            "_arrived": F.when(has_bus, F.lag("arrival_time").over(order)),
-        }
+        return {"_arrived": F.when(F.isnotnull(BUS), F.lag("arrival_time").over(order))}
 
     rows = timelines.look_back(1, ["arrival_time"], previous).rows()
     return rows.withColumn("dwell_sec", standing_time(F.col("_arrived"))).drop("_arrived")

@@ -15,6 +15,7 @@ from stopwise.functions.numeric import double, smoothed_mean
 from stopwise.operators.lookup import attach
 from stopwise.operators.windows import OrderedGroups
 from stopwise.settings import SMOOTHING_ROWS, TRAVEL_TIME
+from stopwise.sources.scratch import materialize
 from stopwise.sources.tables import Table, publish
 
 UNSEEN_CODE = -1
@@ -100,7 +101,7 @@ class Vocabulary(Fitted):
 
     @classmethod
     def fit(cls, train: DataFrame, column: str, path: str) -> Vocabulary:
-        values = train.select(column).dropna().distinct()
+        values = materialize(train.select(column).dropna().distinct(), "vocabulary")
         numbered = OrderedGroups.of(values, [], [column]).numbered("position").rows()
         return cls(publish(numbered.selectExpr(column, f"int(position) AS {column}_code"), path))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import double
@@ -14,13 +14,15 @@ from stopwise.settings import RECENT_ROWS, TIME_ORDER, TRAVEL_TIME
 
 EXPANDING_MEAN = "baseline_segment_hour"
 ROLLING_MEAN = "rolling_mean_segment_5"
+# The timelines that the means run along: the whole network's, and each segment's.
+HISTORY_GROUPINGS = ((), ("segment_id",))
 
 
 def with_history(clean: DataFrame, recent_rows: int = RECENT_ROWS) -> DataFrame:
-    """Add both means of `with_past_means`. The very first row gets the median of all rows."""
+    """Add both means of `past_means`. The very first row gets the median of all rows."""
     rows, median = concurrently(
         clean.sparkSession,
-        lambda: with_past_means(clean, recent_rows),
+        lambda: past_means(*OrderedGroups.each(clean, HISTORY_GROUPINGS, TIME_ORDER), recent_rows),
         lambda: exact_quantile(clean, TRAVEL_TIME, 0.5),
     )
     return fill_first_row(rows, median)
@@ -33,43 +35,39 @@ def fill_first_row(rows: DataFrame, seconds: float | None) -> DataFrame:
     )
 
 
-def with_past_means(
-    clean: DataFrame, recent_rows: int = RECENT_ROWS, state: DataFrame | None = None
+def past_means(
+    network: OrderedGroups,
+    segments: OrderedGroups,
+    recent_rows: int = RECENT_ROWS,
+    stands_for: tuple[str, str] = (TRAVEL_TIME, "1"),
 ) -> DataFrame:
-    """Add two means of the travel times that departed before each row.
+    """The rows of both timelines, with two means of the travel times that departed before each.
 
     `baseline_segment_hour` covers all of them on the same segment and hour of day, and
     `rolling_mean_segment_5` the last `recent_rows` on the segment. Without such rows each is the
-    mean of all earlier rows. `state`, from `history_state`, stands in for rows before `clean`.
+    mean of all earlier rows. `stands_for` gives the seconds and traversals that a row adds.
     """
-    rows = _weighted(clean, state)
-    overall, per_segment = concurrently(
-        rows.sparkSession,
-        lambda: OrderedGroups.of(rows, [], TIME_ORDER),
-        lambda: OrderedGroups.of(rows, ["segment_id"], TIME_ORDER),
-    )
-    amounts = {"_past_sec": F.col("summed_sec"), "_past_rows": F.col("n_summed")}
-    past_mean = F.try_divide("_past_sec", "_past_rows")
-    with_fallback = overall.sums_before(amounts).rows().withColumn("_fallback", past_mean)
+
+    def recent(order: WindowSpec) -> dict:
+        return {ROLLING_MEAN: F.avg(TRAVEL_TIME).over(order.rowsBetween(-recent_rows, -1))}
+
+    amounts = dict(zip(["_past_sec", "_past_rows"], map(F.expr, stands_for)))
+    past_mean = F.try_divide(*amounts)
+    with_fallback = network.sums_before(amounts).rows().withColumn("_fallback", past_mean)
     windowed = (
-        per_segment.onto(with_fallback.drop(*amounts))
-        .look_back(
-            recent_rows,
-            [TRAVEL_TIME],
-            lambda order: {ROLLING_MEAN: F.avg(TRAVEL_TIME).over(order.rowsBetween(-recent_rows, -1))},
-        )
+        segments.onto(with_fallback.drop(*amounts))
+        .look_back(recent_rows, [TRAVEL_TIME], recent)
         .sums_before(amounts, within=["hour"])
-        .rows()
     )
     means = {
         EXPANDING_MEAN: F.coalesce(past_mean, "_fallback"),
         ROLLING_MEAN: F.coalesce(ROLLING_MEAN, "_fallback"),
     }
-    return windowed.where("_is_new").withColumns(means).select(*clean.columns, *means)
+    return windowed.rows().withColumns(means).drop("_fallback", *amounts)
 
 
 def history_state(
-    clean: DataFrame, recent_rows: int = RECENT_ROWS, state: DataFrame | None = None
+    clean: DataFrame, state: DataFrame | None = None, recent_rows: int = RECENT_ROWS
 ) -> DataFrame:
     """Condense an earlier state and new rows into what later rows need to know about them.
 
@@ -77,7 +75,7 @@ def history_state(
     segment and hour carries the totals; it has no departure and so sorts first. The latest rows of
     each segment carry their travel times, and add nothing to the totals.
     """
-    rows = _weighted(clean, state)
+    rows = _after(state, clean)
     totals = rows.groupBy("segment_id", "hour").agg(
         F.min("row_id").alias("row_id"),
         F.sum("summed_sec").alias("summed_sec"),
@@ -87,6 +85,13 @@ def history_state(
     return stack([totals, last_rows(timed, ["segment_id"], TIME_ORDER, recent_rows)])
 
 
-def _weighted(clean: DataFrame, state: DataFrame | None) -> DataFrame:
+def continue_history(clean: DataFrame, state: DataFrame, recent_rows: int = RECENT_ROWS) -> DataFrame:
+    """Add both means to rows that come after everything that a `history_state` has seen."""
+    timelines = OrderedGroups.each(_after(state, clean), HISTORY_GROUPINGS, TIME_ORDER)
+    rows = past_means(*timelines, recent_rows, stands_for=("summed_sec", "n_summed"))
+    return rows.where("_is_new").select(*clean.columns, EXPANDING_MEAN, ROLLING_MEAN)
+
+
+def _after(state: DataFrame | None, clean: DataFrame) -> DataFrame:
     rows = clean.selectExpr("*", f"{TRAVEL_TIME} AS summed_sec", "1L AS n_summed", "true AS _is_new")
     return rows if state is None else stack([rows, state])

@@ -13,10 +13,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stopwise.functions.statistics import varies
 from stopwise.features.encoders import Fitted
+from stopwise.functions.statistics import varies
 from stopwise.operators.search import with_counts_at_most
 from stopwise.quality.sketches import one_partition_per_slot
+from stopwise.sources.literals import listed
 from stopwise.sources.tables import publish
 
 QUANTILE_STEPS = 1000
@@ -40,9 +41,7 @@ def _values_per_feature(rows: DataFrame, features: Sequence[str]) -> GroupedData
 
 
 def _one_row_per_feature(fitted: DataFrame, features: Sequence[str]) -> DataFrame:
-    names = fitted.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(list(features))).alias("feature_no", "feature")
-    )
+    names = listed(fitted.sparkSession, "feature_no int, feature string", enumerate(features))
     return names.join(fitted, "feature_no", "left")
 
 

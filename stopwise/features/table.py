@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.quality.cleaning import clean_traversals
-from stopwise.features.dwell import bus_timelines, typical_dwell, with_dwell, with_dwell_feature
+from stopwise.features.dwell import BUS, typical_dwell, with_dwell, with_dwell_feature
 from stopwise.features.encoders import SegmentVolatility, TargetEncoding, Vocabulary
-from stopwise.features.history import fill_first_row, with_past_means
+from stopwise.features.history import HISTORY_GROUPINGS, fill_first_row, past_means
+from stopwise.features.rowwise import with_calendar, with_outcomes, with_trip_progress
 from stopwise.operators.lookup import attach
-from stopwise.quality.loops import loop_facts, only_train, split_of
 from stopwise.operators.quantiles import exact_quantile
-from stopwise.features.rowwise import with_calendar, with_outcomes, with_trip_progress
+from stopwise.operators.windows import OrderedGroups
+from stopwise.quality.cleaning import clean_traversals
+from stopwise.quality.loops import loop_facts, only_train, split_of
 from stopwise.session import concurrently
 from stopwise.settings import (
     FEATURES,
@@ -24,6 +25,7 @@ from stopwise.settings import (
     LOG_TRAVEL_TIME,
     MAX_TRAVEL_SEC,
     TEST_CUT,
+    TIME_ORDER,
     TRAVEL_TIME,
 )
 from stopwise.sources.scratch import materialize
@@ -127,13 +129,17 @@ def build_features(
 
 def _ordered_features(traversals: DataFrame, test_cut: date, max_sec: int) -> DataFrame:
     clean = clean_traversals(traversals, max_sec)
-    with_means, buses, loops = concurrently(
+
+    def along_timelines() -> DataFrame:
+        *history, buses = OrderedGroups.each(clean, [*HISTORY_GROUPINGS, [BUS]], TIME_ORDER)
+        return with_dwell(buses.onto(past_means(*history)))
+
+    rows, loops = concurrently(
         clean.sparkSession,
-        lambda: with_past_means(clean),
-        lambda: bus_timelines(clean),
+        along_timelines,
         lambda: materialize(loop_facts(traversals, max_sec).select(*_LOOP_FACTS), "loops"),
     )
-    rows = attach(with_dwell(buses.onto(with_means)).drop("prev_row_id"), loops, ["no_do"])
+    rows = attach(rows, loops, ["no_do"], like=clean)
     return materialize(rows.withColumn("split", split_of(F.col("loop_start"), test_cut)), "features")
 
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.features.history import EXPANDING_MEAN, ROLLING_MEAN, history_state, with_past_means
+from stopwise.features.history import EXPANDING_MEAN, ROLLING_MEAN, continue_history, history_state
 from stopwise.session import concurrently
 from stopwise.settings import TIME_ORDER, TRAVEL_TIME
 from stopwise.sources.schemas import ddl
@@ -61,8 +61,8 @@ class DailyHistory:
         if day <= self.last_day():
             return
         state, label = self._state.read(), day.isoformat()
-        self._features.append(with_past_means(rows, state=state).select(*_FEATURE_COLUMNS), label)
-        self._state.replace(history_state(rows, state=state), label)
+        self._features.append(continue_history(rows, state).select(*_FEATURE_COLUMNS), label)
+        self._state.replace(history_state(rows, state), label)
 
     def read(self) -> DataFrame:
         return self._features.read()

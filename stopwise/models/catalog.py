@@ -16,10 +16,10 @@ from stopwise.models.losses import ABSOLUTE, PseudoHuber, Squared
 from stopwise.models.recurrent import RecurrentNetwork
 from stopwise.models.recurrent_training import RecurrentSettings, fit_recurrent_network
 from stopwise.models.trees import TreeEnsemble
-from stopwise.operators.summaries import listed
 from stopwise.quality.loops import is_complete_loop
 from stopwise.session import concurrently
 from stopwise.settings import FEATURES, LOG_TRAVEL_TIME, STOP_ORDER
+from stopwise.sources.literals import listed
 from stopwise.sources.tables import publish
 
 SQUARED_TREES = BoostingSettings(Squared())

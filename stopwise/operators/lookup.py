@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.skew import GROUP, find_hot_groups, group_hash
+from stopwise.sources.literals import listed
 from stopwise.sources.scratch import estimated_bytes
 
+# A stream cannot be sampled in advance, so each of its keys is dealt out over this many tasks.
+STREAM_SALTS = 16
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
@@ -24,30 +27,34 @@ def attach(
     keys: Sequence[str],
     how: str = "left",
     spread_by: str = "row_id",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `table`, which has one row per key, onto `rows`. `how` is `left` or `inner`.
 
     The table should be stored, so that its size is known. A small one is broadcast. Otherwise
     both sides are shuffled, and the rows of a hot key are dealt out over several tasks by
     `spread_by`, a column that tells them apart. Each of those tasks gets a copy of the key's row.
+    Where `rows` is costly, hot keys are looked for in `like`, a cheaper frame with the same keys.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    n_slices = find_hot_groups(rows, keys, [spread_by]).n_slices
-    if not n_slices:
-        return rows.join(table, keys, how)
+    if rows.isStreaming:
+        hot_salts, usual_salts = {}, STREAM_SALTS
+    else:
+        found = find_hot_groups(rows if like is None else like, [keys], [spread_by])
+        hot_salts, usual_salts = found[0].n_slices, 1
+        if not hot_salts:
+            return rows.join(table, keys, how)
 
     # One row per hot key, of which there are fewer than shuffle partitions.
-    hot = rows.sparkSession.createDataFrame(
-        pa.table({GROUP: list(n_slices), "_n_salts": list(n_slices.values())})
-    )
-    n_salts = F.coalesce("_n_salts", F.lit(1))
+    hot = listed(rows.sparkSession, f"{GROUP} bigint, _n_salts int", hot_salts.items())
+    n_salts = F.coalesce("_n_salts", F.lit(usual_salts))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), group_hash(keys) == F.col(GROUP), "left")
         return marked.withColumn("_salt", salt).drop(GROUP, "_n_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    spread = salted(rows, F.pmod(F.hash(spread_by), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

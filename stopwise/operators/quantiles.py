@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.operators.lookup import attach, fits_broadcast
-from stopwise.operators.skew import NO_HOT_GROUPS, min_slice_rows
+from stopwise.operators.skew import min_slice_rows
 from stopwise.operators.windows import OrderedGroups
 from stopwise.sources.scratch import materialize
 
@@ -66,18 +66,20 @@ def _bands_holding(values: DataFrame, by: Sequence[str], ranks: Sequence[str]) -
 
 
 def _rank_within(values: DataFrame, bands: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The distinct values of the bands, each with the rank of its first copy in the group."""
+    """The values of the bands. Each stands for `_n` copies, and has the rank of the first."""
     keys = [*by, "_band"]
     copies = F.sum("_n").alias("_n")
     if not fits_broadcast(bands):
         values = values.groupBy(*keys, "_value").agg(copies)
     inside = attach(values, bands, keys, "inner", spread_by="_value")
-    distinct = inside.groupBy(*keys, "_n_values", "_n_below", "_value").agg(copies)
 
     small_band = _SMALL_BAND_SLICES * min_slice_rows(values.sparkSession)
     if bands.where(f"_n_band > {small_band}").isEmpty():
-        ordered = OrderedGroups.of(distinct, keys, ["_value"], NO_HOT_GROUPS)
+        so_far = Window.partitionBy(*keys).orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+        gathered = inside.repartition(*by) if by else inside.repartition(1)
+        counted = gathered.withColumn("_n_before", F.sum("_n").over(so_far) - F.col("_n"))
     else:
+        distinct = inside.groupBy(*keys, "_n_values", "_n_below", "_value").agg(copies)
         ordered = OrderedGroups.of(materialize(distinct, "quantile-values"), keys, ["_value"])
-    counted = ordered.sums_before({"_n_smaller": F.col("_n")}).rows()
-    return counted.withColumn("_rank", F.expr("_n_below + _n_smaller"))
+        counted = ordered.sums_before({"_n_before": F.col("_n")}).rows()
+    return counted.withColumn("_rank", F.expr("_n_below + _n_before"))

@@ -1,6 +1,7 @@
 """Find the groups that are too large for one task, and where to cut them.
 
-The sample taken here only decides how work is divided. No result depends on it.
+Like Spark's own range partitioning, this looks at a small sample. The sample only decides how the
+work is divided: every row is still processed, and no result depends on it.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from stopwise.session import parallelism
 from stopwise.sources.scratch import estimated_bytes
 
 MIN_SLICE_ROWS_OPTION = "spark.stopwise.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 4096
+DEFAULT_MIN_SLICE_ROWS = 2048
 # Slices are hashed to shuffle partitions. Several per partition even out the collisions.
-SLICES_PER_TASK = 8
-SAMPLED_ROWS_PER_SLICE = 16
-# Bounds the sample, to about a million narrow rows, and everything that is derived from it.
+SLICES_PER_TASK = 16
+SAMPLED_ROWS_PER_SLICE = 8
+# Bounds the sample, to about half a million narrow rows, and everything derived from it.
 MAX_SLICES = 65536
 # A smaller input cannot overfill the sample, so it is not counted first.
 SMALL_INPUT_BYTES = 128 * 1024 * 1024
@@ -41,9 +42,6 @@ class HotGroups:
     rows_per_slice: int
 
 
-NO_HOT_GROUPS = HotGroups({}, pa.table({}), 1)
-
-
 def min_slice_rows(spark: SparkSession) -> int:
     """Size below which it is not worth cutting a group further."""
     return int(spark.conf.get(MIN_SLICE_ROWS_OPTION, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -54,41 +52,48 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys).alias(GROUP)
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotGroups:
-    """Plan even slices for each large group. `order` must tell the rows of a group apart."""
-    spark = rows.sparkSession
-    n_tasks = parallelism(spark)
+def find_hot_groups(
+    rows: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str]
+) -> list[HotGroups]:
+    """Plan even slices for the large groups of each grouping, all from one scan.
+
+    `order` must tell the rows of a group apart.
+    """
+    n_tasks, min_rows = parallelism(rows.sparkSession), min_slice_rows(rows.sparkSession)
     max_slices = min(n_tasks * SLICES_PER_TASK, MAX_SLICES)
-    min_rows = min_slice_rows(spark)
     min_sampled = min(SAMPLED_ROWS_PER_SLICE, min_rows)
-
-    sample = _sample(rows, keys, order, min_rows // min_sampled, max_slices * min_sampled)
-    sample = sample.sort_by(
-        [(name, "ascending") for name in sample.column_names], null_placement="at_start"
-    )
+    sample = _sample(rows, groupings, order, min_rows // min_sampled, max_slices * min_sampled)
     per_slice = max(min_sampled, -(-sample.num_rows // max_slices))
-    groups, starts, sizes = np.unique(
-        sample[GROUP].to_numpy(), return_index=True, return_counts=True
-    )
-    is_hot = sizes >= max(2 * per_slice, sample.num_rows / n_tasks)
-
-    n_slices, cut_rows = {}, []
-    for group, start, size in zip(groups[is_hot], starts[is_hot], sizes[is_hot]):
-        count = n_slices[int(group)] = int(size // per_slice)
-        cut_rows.extend(start + np.arange(1, count) * size // count)
-    return HotGroups(n_slices, sample.take(pa.array(cut_rows, pa.int64())), per_slice)
+    hot_size = max(2 * per_slice, sample.num_rows / n_tasks)
+    return [
+        _cut(sample.select(order).add_column(0, GROUP, hashes), per_slice, hot_size)
+        for hashes in sample.columns[len(order) :]
+    ]
 
 
 def _sample(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int, wanted: int
+    rows: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str], stride: int, wanted: int
 ) -> pa.Table:
     """About every `stride`-th row, or about `wanted` rows of a large input."""
+    # Drawn by `row_id` alone, the other rows are dropped before their times are parsed.
+    identity = ["row_id"] if "row_id" in order else [*order, *(k for keys in groupings for k in keys)]
+    hashes = [group_hash(keys).alias(f"{GROUP}_{no}") for no, keys in enumerate(groupings)]
 
     def every(nth: int) -> DataFrame:
-        drawn = F.xxhash64(*order, *keys) % nth == 0
-        return rows.where(drawn).select(group_hash(keys), *order)
+        return rows.where(F.xxhash64(*identity) % nth == 0).select(*order, *hashes)
 
     sample = every(stride)
     if estimated_bytes(sample) > SMALL_INPUT_BYTES:
         sample = every(stride * max(1, sample.count() // wanted))
     return sample.toArrow()
+
+
+def _cut(sample: pa.Table, per_slice: int, hot_size: float) -> HotGroups:
+    ascending = [(name, "ascending") for name in sample.column_names]
+    sample = sample.sort_by(ascending, null_placement="at_start")
+    found = np.unique(sample[GROUP].to_numpy(), return_index=True, return_counts=True)
+    n_slices, cut_rows = {}, []
+    for group, start, size in zip(*(column[found[2] >= hot_size] for column in found)):
+        count = n_slices[int(group)] = int(size // per_slice)
+        cut_rows.extend(start + np.arange(1, count) * size // count)
+    return HotGroups(n_slices, sample.take(pa.array(cut_rows, pa.int64())), per_slice)

@@ -5,28 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stopwise.functions.statistics import correlation
 from stopwise.operators.lookup import attach, fits_broadcast
+from stopwise.sources.literals import listed
 from stopwise.sources.scratch import materialize
 
 
-def listed(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A short list that the program knows, such as the names of the features, as a frame.
-
-    Going through Arrow puts the rows into the plan, where their size is known and no Python
-    worker has to be started for them.
-    """
-    columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns are matched by name and are null where a frame lacks them."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

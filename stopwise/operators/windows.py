@@ -37,17 +37,20 @@ class OrderedGroups:
     target: DataFrame
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        hot: HotGroups | None = None,
-    ) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice the rows. They are read more than once, so they should be cheap to compute."""
-        hot = hot or find_hot_groups(rows, keys, order)
-        sliced = _with_slice(rows, keys, order, hot.cuts)
-        return cls(tuple(keys), tuple(order), hot, sliced, sliced)
+        return cls.each(rows, [keys], order)[0]
+
+    @classmethod
+    def each(
+        cls, rows: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str]
+    ) -> list[OrderedGroups]:
+        """Slice the same rows for several groupings, which share one look at the data."""
+        planned = []
+        for keys, hot in zip(groupings, find_hot_groups(rows, groupings, order)):
+            sliced = _with_slice(rows, keys, order, hot.cuts)
+            planned.append(cls(tuple(keys), tuple(order), hot, sliced, sliced))
+        return planned
 
     def onto(self, enriched: DataFrame) -> OrderedGroups:
         """Add the columns to `enriched`, the same rows with costly columns. It is read once."""

@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopwise.features.scaling import Standardizer
 from stopwise.features.table import build_features
 from stopwise.quality.cleaning import clean_traversals
-from stopwise.quality.loops import with_split
-from stopwise.settings import TEST_CUT
+from stopwise.quality.loops import is_complete_loop, only_train, with_split
+from stopwise.settings import FEATURES, TEST_CUT
 from stopwise.sources.inputs import read_traversals
 from stopwise.sources.scratch import output_folder
 
@@ -45,6 +46,15 @@ def read_features(
     return build_features(traversals, encoder_folder(spark, output_dir), test_cut)
 
 
+def complete_loops_and_scaler(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_cut: date = TEST_CUT
+) -> tuple[DataFrame, Standardizer]:
+    """The feature rows of complete loops, and the scaling fitted on the train loops among them."""
+    rows = read_features(spark, data_dir, output_dir, test_cut).where(is_complete_loop())
+    path = f"{encoder_folder(spark, output_dir)}/sequence_scaling"
+    return rows, Standardizer.fit(only_train(rows), FEATURES, path)
+
+
 def encoder_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{output_folder(spark, output_dir)}/encoders"
 

@@ -14,8 +14,7 @@ from stopwise.functions.numeric import log_to_seconds
 from stopwise.models.recurrent import RecurrentNetwork
 from stopwise.models.trees import TreeEnsemble
 from stopwise.plans.baseline import fit_baseline
-from stopwise.plans.common import read_features
-from stopwise.plans.transforms import complete_loops_and_scaler
+from stopwise.plans.common import complete_loops_and_scaler, read_features
 from stopwise.quality.loops import common_test_set
 from stopwise.settings import TEST_CUT
 from stopwise.sources.inputs import read_table

@@ -15,20 +15,11 @@ from stopwise.features.scaling import (
     Standardizer,
 )
 from stopwise.features.sequences import as_steps, pack_loops
-from stopwise.plans.common import encoder_folder, read_features
-from stopwise.quality.loops import is_complete_loop, only_train
+from stopwise.plans.common import complete_loops_and_scaler, encoder_folder, read_features
+from stopwise.quality.loops import only_train
 from stopwise.settings import FEATURES, TEST_CUT
 
 
-def complete_loops_and_scaler(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_cut: date = TEST_CUT
-) -> tuple[DataFrame, Standardizer]:
-    """The feature rows of complete loops, and the scaling fitted on the train loops among them."""
-    rows = read_features(spark, data_dir, output_dir, test_cut).where(is_complete_loop())
-    path = f"{encoder_folder(spark, output_dir)}/sequence_scaling"
-    return rows, Standardizer.fit(only_train(rows), FEATURES, path)
-
-
 def standardized_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_cut: date = TEST_CUT
 ) -> DataFrame:

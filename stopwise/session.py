@@ -13,6 +13,10 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages. The default of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Lookup joins that are too large to broadcast need no sort if their partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stopwise.sources import files
+from stopwise.sources.literals import listed
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +94,7 @@ class Table:
         """
         commits = self.live_commits() if commits is None else commits
         if not commits and self._schema:
-            return empty_frame(self.spark, self._schema)
+            return listed(self.spark, self._schema)
         if not commits:
             raise FileNotFoundError(f"No finished write in {self.path}")
         rows = self.spark.read.load(
@@ -127,11 +128,6 @@ class Table:
         return Commit(number, kind == "full", label, path)
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so that no task is started for it."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the table at `path`, and return them as read back."""
     return Table(rows.sparkSession, path).replace(rows)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from stopwise.features.dwell import bus_timelines, standing_time
+from stopwise.features.dwell import BUS, bus_timelines, standing_time
 from stopwise.incremental.keyed import KeyedTable
 from stopwise.operators.summaries import stack
 from stopwise.operators.windows import last_rows
@@ -19,36 +19,35 @@ from stopwise.settings import TIME_ORDER
 from stopwise.sources.schemas import ddl
 from stopwise.streaming.runner import Pace, held, run_stream
 
-_BUS = "bus_body_no"
 _PASSAGE = {"row_id": "bigint", "departure_time": "timestamp_ntz", "arrival_time": "timestamp_ntz"}
-_RECORD = {_BUS: "string", **_PASSAGE}
+_RECORD = {BUS: "string", **_PASSAGE}
 _LINKED = {**_RECORD, "previous": f"struct<{ddl(_PASSAGE)}>", "dwell_sec": "double"}
 
 
 def track_dwell(records: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Keep the predecessor and the standing time of each clean record with a bus current."""
     spark = records.sparkSession
-    linked = KeyedTable(spark, f"{folder}/dwell", [_BUS, *TIME_ORDER], ddl(_LINKED))
-    last_seen = KeyedTable(spark, f"{folder}/last_seen", [_BUS], ddl(_RECORD))
+    linked = KeyedTable(spark, f"{folder}/dwell", [BUS, *TIME_ORDER], ddl(_LINKED))
+    last_seen = KeyedTable(spark, f"{folder}/last_seen", [BUS], ddl(_RECORD))
 
     def write(batch: DataFrame, label: str) -> None:
         with held(batch):
             ends = last_seen.lookup(batch)
             if not linked.has(label):
                 linked.upsert(_link(batch, stack([_predecessors(batch, linked), ends])), label)
-            last_seen.upsert(last_rows(stack([batch, ends]), [_BUS], TIME_ORDER), label)
+            last_seen.upsert(last_rows(stack([batch, ends]), [BUS], TIME_ORDER), label)
 
-    run_stream(clean_traversals(records).select(*_RECORD).dropna(subset=[_BUS]), write, folder, pace)
-    return linked.read().selectExpr("row_id", _BUS, "previous.row_id AS prev_row_id", "dwell_sec")
+    run_stream(clean_traversals(records).select(*_RECORD).dropna(subset=[BUS]), write, folder, pace)
+    return linked.read().selectExpr("row_id", BUS, "previous.row_id AS prev_row_id", "dwell_sec")
 
 
 def _predecessors(batch: DataFrame, linked: KeyedTable) -> DataFrame:
     """The predecessors of the stored rows that a new row of the same bus may come before."""
     earliest = F.min("departure_time")
-    reach = batch.groupBy(F.col(_BUS).alias("bus")).agg(earliest.alias("since"))
+    reach = batch.groupBy(F.col(BUS).alias("bus")).agg(earliest.alias("since"))
     is_recent = F.col("departure_time") >= F.lit(batch.agg(earliest.cast("string")).first()[0])
-    reopened = linked.lookup(reach, F.expr(f"{_BUS} = bus AND departure_time >= since") & is_recent)
-    return reopened.where("previous IS NOT NULL").select(_BUS, "previous.*")
+    reopened = linked.lookup(reach, F.expr(f"{BUS} = bus AND departure_time >= since") & is_recent)
+    return reopened.where("previous IS NOT NULL").select(BUS, "previous.*")
 
 
 def _link(batch: DataFrame, neighbours: DataFrame) -> DataFrame:
