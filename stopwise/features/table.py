@@ -54,7 +54,7 @@ DERIVED_COLUMNS = (
     "split",
 )
 
-_LOOP_FACTS = ("no_do", "is_gap_suspected", "loop_n_segments", "loop_start", "last_clean_stop")
+_LOOP_FACTS = ("no_do", "is_gap_suspected", "loop_n_segments", "last_clean_stop")
 
 
 class LeakingFeatureError(ValueError):
@@ -102,7 +102,7 @@ def build_features(
     test_cut: date = TEST_CUT,
     max_sec: int = MAX_TRAVEL_SEC,
 ) -> DataFrame:
-    """The clean rows of a parsed dump with all features, outcomes, `loop_start` and `split`.
+    """The clean rows of a parsed dump with all features, outcomes and `split`.
 
     Everything that depends on row order is computed in one job and stored. The encoders, which
     are saved in `encoder_folder`, and two medians are fitted from narrow scans of that table. The
@@ -134,13 +134,12 @@ def _ordered_features(traversals: DataFrame, test_cut: date, max_sec: int) -> Da
         *history, buses = OrderedGroups.each(clean, [*HISTORY_GROUPINGS, [BUS]], TIME_ORDER)
         return with_dwell(buses.onto(past_means(*history)))
 
-    rows, loops = concurrently(
-        clean.sparkSession,
-        along_timelines,
-        lambda: materialize(loop_facts(traversals, max_sec).select(*_LOOP_FACTS), "loops"),
-    )
-    rows = attach(rows, loops, ["no_do"], like=clean)
-    return materialize(rows.withColumn("split", split_of(F.col("loop_start"), test_cut)), "features")
+    def per_loop() -> DataFrame:
+        split = split_of(F.col("loop_start"), test_cut).alias("split")
+        return materialize(loop_facts(traversals, max_sec).select(*_LOOP_FACTS, split), "loops")
+
+    rows, loops = concurrently(clean.sparkSession, along_timelines, per_loop)
+    return materialize(attach(rows, loops, ["no_do"], like=clean), "features")
 
 
 def require_honest(features: Sequence[str]) -> None:

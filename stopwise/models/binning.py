@@ -29,6 +29,7 @@ class BinnedRows:
     """Labelled rows with their features in bins of about equal size."""
 
     rows: TrainingRows
+    n_rows: int
     features: tuple[str, ...]
     # Per feature, the lower edges of its bins from 1 on.
     edges: list[np.ndarray]
@@ -53,7 +54,7 @@ def binned(train: DataFrame, features: Sequence[str], label: str) -> Iterator[Bi
     )
     compact = numbers.repartition(n_tasks, "draw").mapInArrow(partial(_pack, edges), _BINNED)
     with TrainingRows(compact, n_tasks) as stored:
-        yield BinnedRows(stored, tuple(features), edges, mean or 0.0, quantiles[label])
+        yield BinnedRows(stored, n_rows, tuple(features), edges, mean or 0.0, quantiles[label])
 
 
 def unpack_bins(batch: pa.RecordBatch) -> np.ndarray:

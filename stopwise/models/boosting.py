@@ -98,7 +98,7 @@ def boost(
     start = settings.loss.start(data.label_mean, data.label_quantiles)
     rows, n_stored, n_finished, n_started = data.rows, 0, 0, 0
     with ExitStack() as own_rows:
-        while n_finished < len(trees):
+        while data.n_rows and n_finished < len(trees):
             if settings.one_at_a_time:
                 n_started = n_finished + 1
             else:

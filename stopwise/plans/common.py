@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ from stopwise.quality.loops import is_complete_loop, only_train, with_split
 from stopwise.settings import FEATURES, TEST_CUT
 from stopwise.sources.inputs import read_traversals
 from stopwise.sources.scratch import output_folder
+from stopwise.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+TRAINING_TABLE = "training_table"
 
 _MODELLED_COLUMNS = (
     "row_id",
@@ -41,7 +47,14 @@ def read_split(spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT) ->
 def read_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_cut: date = TEST_CUT
 ) -> DataFrame:
-    """The clean records with all model features. The fitted encoders go to `output_dir`."""
+    """The clean records with all model features. The fitted encoders go to `output_dir`.
+
+    If `data_dir` holds a saved training table, that is used as it is, with its own split.
+    """
+    saved = Table(spark, f"{data_dir}/{TRAINING_TABLE}")
+    if saved.exists():
+        log.info("Using the saved features in %s", saved.path)
+        return saved.read()
     traversals = read_traversals(spark, data_dir).select(*_MODELLED_COLUMNS)
     return build_features(traversals, encoder_folder(spark, output_dir), test_cut)
 

@@ -94,18 +94,29 @@ def fold_of(
 
 
 def with_split(clean: DataFrame, test_cut: date = TEST_CUT) -> DataFrame:
-    """Add `split`, which the earliest departure of a row's loop decides.
+    """Add `split`, which the earliest departure of a row's loop decides."""
+    split = F.expr("IF(_starts_early, 'train', 'test')")
+    return _mark_early_loops(clean, test_cut).withColumn("split", split).drop("_starts_early")
+
+
+def with_fold(rows: DataFrame, validation_cut: date = VALIDATION_CUT) -> DataFrame:
+    """Add `fold` to rows that have their `split`."""
+    fold = F.expr("IF(split = 'test', 'test', IF(_starts_early, 'fit', 'validation'))")
+    return _mark_early_loops(rows, validation_cut).withColumn("fold", fold).drop("_starts_early")
+
+
+def _mark_early_loops(clean: DataFrame, cut: date) -> DataFrame:
+    """Add `_starts_early`, which is true in the loops that start before the cut.
 
     A row's own departure gives the same answer except in the few loops that run across the cut.
     Only those are joined, so the rows are seldom shuffled.
     """
-    is_early = F.col("departure_time") < test_cut
+    is_early = F.col("departure_time") < cut
     sides = clean.groupBy("no_do").agg(
         (F.bool_or(is_early) & ~F.bool_and(is_early)).alias("_crosses_cut")
     )
     marked = with_loop_columns(clean, sides.where("_crosses_cut"))
-    split = F.when(is_early | F.col("_crosses_cut"), "train").otherwise("test")
-    return marked.withColumn("split", split).drop("_crosses_cut")
+    return marked.withColumn("_starts_early", is_early | F.col("_crosses_cut")).drop("_crosses_cut")
 
 
 def only_train(rows: DataFrame) -> DataFrame:

@@ -76,6 +76,11 @@ class Table:
         start = max((index for index, commit in enumerate(commits) if commit.is_full), default=0)
         return commits[start:]
 
+    def obsolete_folders(self) -> list[str]:
+        """The writes before the last full version. Their data files are no longer read."""
+        oldest_live = min((commit.number for commit in self.live_commits()), default=0)
+        return [commit.path for commit in self._begun() if commit.number < oldest_live]
+
     def exists(self) -> bool:
         return bool(self.commits())
 
@@ -115,8 +120,11 @@ class Table:
         if label is None or not self.has(label):
             self._write(rows, "part", label)
 
+    def _begun(self) -> list[Commit]:
+        return _commits_among(files.matching(self.spark, f"{self.path}/*"))
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Commit:
-        begun = _commits_among(files.matching(self.spark, f"{self.path}/*"))
+        begun = self._begun()
         number = begun[-1].number + 1 if begun else 1
         path = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
         if not _FOLDER_NAME.search(path):

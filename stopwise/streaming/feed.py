@@ -15,8 +15,7 @@ from stopwise.quality.cleaning import clean_traversals
 from stopwise.quality.validation import InspectedRecords, with_verdict
 from stopwise.settings import TRAVEL_TIME
 from stopwise.sources.schemas import ddl
-from stopwise.sources.tables import Table
-from stopwise.streaming.runner import Pace, held, run_stream
+from stopwise.streaming.runner import Pace, append_stream, held, run_stream
 from stopwise.traffic.congestion import SLOW_Z_SCORE, congestion_index, z_score
 
 _MESSAGE = ("message_id", "row_id", "segment_id", "departure_time")
@@ -49,7 +48,7 @@ def score_messages(
     """Append the baseline's prediction for each message whose departure is readable."""
     timed = _each_once(messages.select(*_MESSAGE).dropna(subset=["departure_time"]))
     predicted = baseline.predict(timed.withColumn("hour", F.hour("departure_time")), "message_id")
-    return _append_all(predicted.select(*_MESSAGE, "pred_sec", "level"), folder, "predictions", pace)
+    return append_stream(predicted.select(*_MESSAGE, "pred_sec", "level"), folder, "predictions", pace)
 
 
 def alert_on_slow_messages(
@@ -61,7 +60,7 @@ def alert_on_slow_messages(
     )
     # Redeliveries are dropped last, so that only the few alerts have to be remembered.
     alerts = _each_once(rated.where(F.col("z_score") > SLOW_Z_SCORE))
-    return _append_all(alerts, folder, "alerts", pace)
+    return append_stream(alerts, folder, "alerts", pace)
 
 
 def track_hourly_congestion(
@@ -94,14 +93,3 @@ def track_hourly_congestion(
 
 def _each_once(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
-
-
-def _append_all(rows: DataFrame, folder: str, name: str, pace: Pace) -> DataFrame:
-    table = Table(rows.sparkSession, f"{folder}/{name}", rows.schema)
-
-    def write(batch: DataFrame, label: str) -> None:
-        with held(batch):
-            table.append(batch, label)
-
-    run_stream(rows, write, folder, pace)
-    return table.read()

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from stopwise.sources import files
 from stopwise.sources.inputs import table_path
@@ -62,19 +63,15 @@ def run_stream(
 
     A batch that was interrupted comes again under the same label, by which tables recognize it.
     """
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**trigger)
-    )
-    with _defaults(rows.sparkSession, STATE_OPTIONS):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
+    _run(rows.sparkSession, writer.outputMode(mode), folder, pace)
+
+
+def append_stream(rows: DataFrame, folder: str, name: str, pace: Pace) -> DataFrame:
+    """Append each row exactly once to the Parquet table `<folder>/<name>`, and return that."""
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    _run(spark, rows.writeStream.format("parquet").option("path", path), folder, pace)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -87,6 +84,16 @@ def held(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    with _defaults(spark, STATE_OPTIONS):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """A starting query copies the session's options, so they need only be set for that moment."""

@@ -2,13 +2,15 @@
 
 import os
 from datetime import datetime
+from itertools import count
 
 import pytest
 
 from stopwise.operators.skew import MIN_SLICE_ROWS_OPTION
 from stopwise.plans.common import read_features
+from stopwise.plans.features import training_ready_table
 from stopwise.session import build_session
-from stopwise.sources.scratch import materialize
+from stopwise.sources.tables import Table
 from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
@@ -54,6 +56,23 @@ def as_if_large(set_options):
     set_options({"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_OPTION: "2"})
 
 
+@pytest.fixture
+def crash_before_write(monkeypatch):
+    """Makes one write fail: the first to a table of that name after `skip` others."""
+
+    def arm(table_name, skip=0):
+        write, seen = Table._write, count()
+
+        def failing(table, *arguments):
+            if table.path.endswith(f"/{table_name}") and next(seen) == skip:
+                raise OSError("simulated crash")
+            return write(table, *arguments)
+
+        monkeypatch.setattr(Table, "_write", failing)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -65,8 +84,16 @@ def medium_dir():
 
 
 @pytest.fixture(scope="session")
-def medium_features(spark, medium_dir):
-    return materialize(read_features(spark, medium_dir), "medium-features")
+def medium_table_dir(spark, medium_dir, tmp_path_factory):
+    """A folder with a saved training table, which model jobs accept in place of the dump."""
+    folder = str(tmp_path_factory.mktemp("medium-table"))
+    training_ready_table(spark, medium_dir, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def medium_features(spark, medium_table_dir):
+    return read_features(spark, medium_table_dir)
 
 
 @pytest.fixture(scope="session")
