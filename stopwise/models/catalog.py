@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.features.scaling import Standardizer
 from stopwise.features.sequences import as_steps
-from stopwise.models.binning import binned
-from stopwise.models.boosting import BoostingSettings, boost
-from stopwise.models.losses import ABSOLUTE, PseudoHuber, Squared
-from stopwise.models.recurrent import RecurrentNetwork
-from stopwise.models.recurrent_training import RecurrentSettings, fit_recurrent_network
+from stopwise.models.boosting.losses import ABSOLUTE, PseudoHuber, Squared
+from stopwise.models.boosting.settings import BoostingSettings
+from stopwise.models.recurrent.network import RecurrentNetwork
+from stopwise.models.recurrent.training import RecurrentSettings, fit_recurrent_network
 from stopwise.models.trees import TreeEnsemble
 from stopwise.quality.loops import is_complete_loop
 from stopwise.session import concurrently
-from stopwise.settings import FEATURES, LOG_TRAVEL_TIME, STOP_ORDER
+from stopwise.settings import FEATURES, STOP_ORDER
 from stopwise.sources.literals import listed
 from stopwise.sources.tables import publish
 
@@ -36,22 +34,6 @@ COMPARED_TREES = {
 }
 
 
-@dataclass(frozen=True)
-class TreeRecipe:
-    """One tree model to train."""
-
-    settings: BoostingSettings
-    features: Sequence[str] = FEATURES
-
-
-def fit_tree_models(train: DataFrame, recipes: Mapping[str, TreeRecipe]) -> dict[str, TreeEnsemble]:
-    """Train several tree models side by side, on rows that are binned only once."""
-    features = dict.fromkeys(name for recipe in recipes.values() for name in recipe.features)
-    with binned(train, list(features), LOG_TRAVEL_TIME) as data:
-        fits = (partial(boost, data, recipe.settings, recipe.features) for recipe in recipes.values())
-        return dict(zip(recipes, concurrently(train.sparkSession, *fits)))
-
-
 def with_predictions(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
     """Add each model's prediction in seconds, under the model's name."""
     return rows.withColumns({name: model.seconds() for name, model in models.items()})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stopwise.session import parallelism
+from stopwise.sources.files import TemporaryFolder
 from stopwise.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -31,26 +32,20 @@ class TrainingRows:
     """
 
     def __init__(self, rows: DataFrame, n_tasks: int) -> None:
-        spark = rows.sparkSession
-        self.n_tasks = n_tasks
-        self._folder = scratch_folder(spark, "training-rows")
-        path = f"{self._folder.path}/rows"
-        rows.write.parquet(path)
-        self._rows = spark.read.schema(rows.schema).parquet(path).coalesce(n_tasks).persist()
+        self._n_tasks = n_tasks
+        self._folder, self._rows = self._store(rows)
 
     def __enter__(self) -> TrainingRows:
         return self
 
     def __exit__(self, *error) -> None:
-        self.release()
+        self._release()
 
-    def release(self) -> None:
-        self._rows.unpersist()
-        self._folder.remove()
-
-    def changed(self, change: Callable[[Batches], Batches]) -> TrainingRows:
-        """A stored copy in which `change` has altered the rows, but not their schema."""
-        return TrainingRows(self._rows.mapInArrow(change, self._rows.schema), self.n_tasks)
+    def rewrite(self, change: Callable[[Batches], Batches]) -> None:
+        """Replace the rows by changed ones of the same schema."""
+        changed = self._store(self._rows.mapInArrow(change, self._rows.schema))
+        self._release()
+        self._folder, self._rows = changed
 
     def aggregate(
         self,
@@ -66,11 +61,21 @@ class TrainingRows:
         steps = self._rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps((tally, conclude)))
         try:
             parts = self._rows.mapInArrow(partial(_tally, steps), _KEYED)
-            by_key = parts.repartitionById(self.n_tasks, "key")
+            by_key = parts.repartitionById(self._n_tasks, "key")
             return dict(by_key.mapInArrow(partial(_conclude, steps), _KEYED).collect())
         finally:
             steps.destroy()
 
+    def _store(self, rows: DataFrame) -> tuple[TemporaryFolder, DataFrame]:
+        folder = scratch_folder(rows.sparkSession, "training-rows")
+        rows.write.parquet(f"{folder.path}/rows")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        return folder, stored.coalesce(self._n_tasks).persist()
+
+    def _release(self) -> None:
+        self._rows.unpersist()
+        self._folder.remove()
+
 
 def _tally(steps: Broadcast, batches: Batches) -> Batches:
     tally, _ = cloudpickle.loads(steps.value)

@@ -11,7 +11,7 @@ from stopwise.evaluation import importance, scores
 from stopwise.evaluation.scores import MODEL, with_actual
 from stopwise.features.sequences import as_steps
 from stopwise.functions.numeric import log_to_seconds
-from stopwise.models.recurrent import RecurrentNetwork
+from stopwise.models.recurrent.network import RecurrentNetwork
 from stopwise.models.trees import TreeEnsemble
 from stopwise.plans.baseline import fit_baseline
 from stopwise.plans.common import complete_loops_and_scaler, read_features

@@ -84,10 +84,10 @@ def isolation_scores(train: np.ndarray, rows: np.ndarray, n_trees: int) -> np.nd
     random, size = np.random.default_rng(0), min(256, len(train))
 
     def usual(n):
-        return 2 * sum(1 / k for k in range(1, n)) - 2 * (n - 1) / n
+        return 2 * sum(1 / k for k in range(1, n)) - 2 * (n - 1) / n if n else 0
 
     def paths(drawn, asked, depth):
-        columns = np.flatnonzero(np.ptp(drawn, axis=0))
+        columns = [number for number, values in enumerate(drawn.T) if len(set(values)) > 1]
         if depth == 8 or not len(columns):
             return depth + usual(len(drawn))
         column, found = random.choice(columns), np.empty(len(asked))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over the Parquet tables of a folder."""
     with duckdb.connect() as database:
+        # Parquet's statistics leave out NaN, from which DuckDB may conclude that there is none.
+        database.sql("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")

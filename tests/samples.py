@@ -8,8 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stopwise.models.lstm import GATES
-from stopwise.models.recurrent import WEIGHT_COLUMNS
+from stopwise.models.recurrent.lstm import GATES
+from stopwise.models.recurrent.network import WEIGHT_COLUMNS
 from stopwise.models.trees import NODE_COLUMNS
 from stopwise.settings import FEATURES
 from stopwise.sources import schemas
