@@ -24,7 +24,7 @@ def usable_forecasts(log: DataFrame) -> DataFrame:
 
 def match_forecasts(rows: DataFrame, log: DataFrame) -> DataFrame:
     """One row per traversal and predictor that forecast it, with `actual_sec` and `pred_sec`."""
-    return with_actual(rows).join(usable_forecasts(log).distinct(), "row_id")
+    return _join_forecasts(rows, usable_forecasts(log).distinct())
 
 
 def forecasts_as_columns(rows: DataFrame, log: DataFrame, models: Mapping[str, str]) -> DataFrame:
@@ -34,7 +34,7 @@ def forecasts_as_columns(rows: DataFrame, log: DataFrame, models: Mapping[str, s
         F.max(F.when(F.col(MODEL) == model, F.col("pred_sec"))).alias(column)
         for column, model in models.items()
     )
-    return with_actual(rows).join(forecasts.groupBy("row_id").agg(*columns), "row_id")
+    return _join_forecasts(rows, forecasts.groupBy("row_id").agg(*columns))
 
 
 def rank_on_common_rows(rows: DataFrame, log: DataFrame) -> DataFrame:
@@ -66,3 +66,8 @@ def error_correlations(rows: DataFrame, log: DataFrame) -> DataFrame:
         .replace(columns, subset=["left", "right"])
         .toDF("model_a", "model_b", "n_rows", "correlation")
     )
+
+
+def _join_forecasts(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
+    # The log compresses so well that millions of its rows would pass for small enough to broadcast.
+    return with_actual(rows).join(forecasts.hint("merge"), "row_id")

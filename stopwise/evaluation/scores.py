@@ -73,16 +73,20 @@ def evaluate(scored: DataFrame, by: Sequence[str] = (), min_rows: int = MIN_LOOP
 
 
 def evaluate_each(scored: DataFrame, contestants: DataFrame) -> DataFrame:
-    """`evaluate` per row of `contestants`, also for those that have no scored rows."""
-    keys = contestants.columns
-    scores = contestants.join(evaluate(scored, keys), keys, "left")
-    return scores.fillna(0, ["n_rows", "n_loops"])
+    """`evaluate` by the first column of `contestants`, also for those without scored rows."""
+    key = contestants.columns[0]
+    return contestants.join(evaluate(scored, [key]), key, "left").fillna(0, ["n_rows", "n_loops"])
 
 
-def evaluate_columns(rows: DataFrame, predictions: Sequence[str], name: str = MODEL) -> DataFrame:
+def one_row_per_model(rows: DataFrame, predictions: Sequence[str], name: str = MODEL) -> DataFrame:
+    """Turn several prediction columns into rows, with the column's name in `name`."""
+    return rows.unpivot(["no_do", "actual_sec"], list(predictions), name, "pred_sec")
+
+
+def evaluate_columns(rows: DataFrame, predictions: Sequence[str]) -> DataFrame:
     """`evaluate` each of several prediction columns on the same rows, in one shuffle."""
-    scored = rows.unpivot(["no_do", "actual_sec"], list(predictions), name, "pred_sec")
-    return evaluate_each(scored, listed(rows.sparkSession, f"{name} string", zip(predictions)))
+    names = listed(rows.sparkSession, f"{MODEL} string", zip(predictions))
+    return evaluate_each(one_row_per_model(rows, predictions), names)
 
 
 def rank_models(scores: DataFrame, *extra: str) -> DataFrame:

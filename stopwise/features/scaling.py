@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from stopwise.features.encoders import Fitted
 from stopwise.functions.statistics import varies
-from stopwise.operators.search import with_counts_at_most
 from stopwise.quality.sketches import one_partition_per_slot
 from stopwise.sources.literals import listed
 from stopwise.sources.tables import publish
@@ -49,13 +48,9 @@ def _sql_double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"({float(value)!r}D)"
 
 
-def _constant_array(values: Sequence[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
-
 def sketch_quantiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, estimates of its evenly spaced `quantiles` between exact minimum and maximum."""
-    inner = _constant_array(np.arange(1, QUANTILE_STEPS) / QUANTILE_STEPS)
+    inner = F.expr(f"array({', '.join(f'{n / QUANTILE_STEPS}D' for n in range(1, QUANTILE_STEPS))})")
     quantiles = F.concat(
         F.array(F.min("value")),
         F.approx_percentile("value", inner, QUANTILE_ACCURACY),
@@ -109,30 +104,29 @@ class QuantileScaler(Fitted):
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `<feature>_uniform`, in [0, 1], and `<feature>_normal`, its normal quantile."""
-        steps = {name: _score_steps(found or []) for name, found in self.quantiles.items()}
-        knots = {name: _constant_array(values) for name, (values, _) in steps.items()}
-        searches = {f"_passed_{name}": (knots[name], name) for name in steps}
-        scores = {}
-        for name, (_, uniform) in steps.items():
-            passed = F.col(f"_passed_{name}")
-            on_knot = F.get(knots[name], passed - 1).eqNullSafe(F.col(name))
-            step = F.when(F.isnotnull(name), 2 * passed - on_knot.cast("int"))
-            normal = map(NormalDist().inv_cdf, np.clip(uniform, NORMAL_TAIL, 1 - NORMAL_TAIL))
-            scores[f"{name}_uniform"] = F.get(_constant_array(uniform), step)
-            scores[f"{name}_normal"] = F.get(_constant_array(normal), step)
-        located = with_counts_at_most(rows, searches, QUANTILE_STEPS + 1)
-        return located.withColumns(scores).drop(*searches)
-
-
-def _score_steps(quantiles: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct quantiles, and the scores below the first, on it, up to the second, and so on."""
+        scores = {name: _scores(F.col(name), found) for name, found in self.quantiles.items()}
+        return rows.withColumns(
+            {f"{name}_{kind}": scores[name][kind] for name in scores for kind in ("uniform", "normal")}
+        )
+
+
+def _scores(value: Column, quantiles: Sequence[float] | None) -> Column:
+    """A step function: one score below the first quantile, one on it, one up to the next, ..."""
+    schema = "struct<uniform: double, normal: double>"
+    if not quantiles:
+        return F.lit(None).cast(schema)
     knots, first, copies = np.unique(quantiles, return_index=True, return_counts=True)
-    if not knots.size:
-        return knots, knots
-    scores = np.zeros(2 * knots.size + 1)
-    scores[1::2] = first + (copies - 1) / 2
-    scores[2::2] = first + copies - 0.5
-    return knots, np.minimum(scores / QUANTILE_STEPS, 1.0)
+    ranks = np.zeros(2 * knots.size + 1)
+    ranks[1::2], ranks[2::2] = first + (copies - 1) / 2, first + copies - 0.5
+    uniform = pd.Series(ranks / QUANTILE_STEPS).clip(upper=1.0)
+    normal = uniform.clip(NORMAL_TAIL, 1 - NORMAL_TAIL).map(NormalDist().inv_cdf)
+    steps = pd.DataFrame({"uniform": uniform, "normal": normal})
+
+    @F.pandas_udf(schema)
+    def look_up(values: pd.Series) -> pd.DataFrame:
+        return steps.take(knots.searchsorted(values, "left") + knots.searchsorted(values, "right"))
+
+    return F.when(value.isNotNull(), look_up(value))
 
 
 @dataclass(frozen=True)

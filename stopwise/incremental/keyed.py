@@ -44,8 +44,9 @@ class KeyedTable:
         first = self._versions.read(live[:1]).drop(_VERSION)
         if len(live) < 2:
             return first
-        changed = self._latest(self._versions.read(live[1:]))
-        return changed.unionByName(first.join(changed, self.keys, "left_anti"))
+        changes = self._versions.read(live[1:])
+        unchanged = first.join(changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        return self._latest(changes).unionByName(unchanged)
 
     def lookup(self, probes: DataFrame, on: Sequence[str] | Column | None = None) -> DataFrame:
         """The current rows that match a probe, by key or by a condition on key columns."""

@@ -12,6 +12,7 @@ from stopwise.features.sequences import as_steps
 from stopwise.models.boosting.losses import ABSOLUTE, PseudoHuber, Squared
 from stopwise.models.boosting.settings import BoostingSettings
 from stopwise.models.recurrent.network import RecurrentNetwork
+from stopwise.models.recurrent.scoring import predict_steps
 from stopwise.models.recurrent.training import RecurrentSettings, fit_recurrent_network
 from stopwise.models.trees import TreeEnsemble
 from stopwise.quality.loops import is_complete_loop
@@ -69,5 +70,5 @@ class SequenceModel:
     def predict(self, rows: DataFrame, name: str = "pred_sec") -> DataFrame:
         """Add the prediction in seconds to the feature rows of whole loops."""
         others = rows.drop("no_do", *STOP_ORDER).columns
-        predicted = self.network.predict(as_steps(rows, self.scaler, others))
+        predicted = predict_steps(self.network, as_steps(rows, self.scaler, others))
         return predicted.drop("step_no").withColumnRenamed("pred_sec", name)

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stopwise.operators.search import with_counts_at_most
 from stopwise.operators.skew import HotGroups, find_hot_groups, group_hash
 
 SLICE = "_slice"
@@ -144,11 +143,16 @@ def _with_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
 ) -> DataFrame:
     """Number each row's slice: the count of cuts at or before it."""
+    placed, position, current = rows.withColumn(SLICE, F.lit(0)), F.col("_position"), F.col(SLICE)
     if not cuts.num_rows:
-        return rows.withColumn(SLICE, F.lit(0))
-    placed = rows.withColumn("_position", F.struct(group_hash(keys), *order))
+        return placed
+    placed = placed.withColumn("_position", F.struct(group_hash(keys), *order))
     as_list = pa.ListArray.from_arrays([0, cuts.num_rows], cuts.to_struct_array().combine_chunks())
     schema = placed.select(F.array("_position").alias("cuts")).schema
     all_cuts = rows.sparkSession.createDataFrame(pa.table({"cuts": as_list}), schema).scalar()
-    sliced = with_counts_at_most(placed, {SLICE: (all_cuts, "_position")}, cuts.num_rows)
-    return sliced.drop("_position")
+    # A binary search, unrolled into the plan so that it is compiled.
+    for power in reversed(range(cuts.num_rows.bit_length())):
+        further = F.expr(f"{SLICE} + {1 << power}")
+        is_passed = F.try_element_at(all_cuts, further) <= position
+        placed = placed.withColumn(SLICE, F.when(is_passed, further).otherwise(current))
+    return placed.drop("_position")

@@ -12,6 +12,7 @@ from stopwise.evaluation.scores import MODEL, with_actual
 from stopwise.features.sequences import as_steps
 from stopwise.functions.numeric import log_to_seconds
 from stopwise.models.recurrent.network import RecurrentNetwork
+from stopwise.models.recurrent.scoring import predict_steps
 from stopwise.models.trees import TreeEnsemble
 from stopwise.plans.baseline import fit_baseline
 from stopwise.plans.common import complete_loops_and_scaler, read_features
@@ -36,7 +37,8 @@ def saved_sequence_scoring(
     """Run the saved recurrent network along every complete loop, one prediction per traversal."""
     network = RecurrentNetwork.from_table(read_table(spark, data_dir, "sequence_weights"))
     rows, scaler = complete_loops_and_scaler(spark, data_dir, test_cut=test_cut)
-    return network.predict(as_steps(rows, scaler)).select("row_id", "no_do", "step_no", "pred_sec")
+    predicted = predict_steps(network, as_steps(rows, scaler))
+    return predicted.select("row_id", "no_do", "step_no", "pred_sec")
 
 
 def saved_model_evaluation(

@@ -50,6 +50,13 @@ def congestion_anomaly_analysis(
     )
 
 
+def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the traversals that are far slower than usual for their segment and hour."""
+    clean = read_clean(spark, data_dir)
+    norms = materialize(congestion.segment_hour_norms(clean), "norms")
+    return congestion.anomaly_share(congestion.with_anomalies(clean, norms))
+
+
 def rush_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare travel times inside and outside rush hours."""
     return congestion.compare_rush_hours(read_clean(spark, data_dir))

@@ -61,6 +61,11 @@ SELECT row_id, segment_id, hour, is_rush_hour, traveling_time_sec, freeflow_medi
     congestion_index, segment_hour_mean, segment_hour_std, z_score_segment_hour, is_anomaly_slow
 FROM indicated"""
 
+ANOMALY_RATE = f"""{WITH_CLEAN}, {INDICATED}
+SELECT count(*) AS n_rows, count(*) FILTER (is_anomaly_slow = 1) AS n_flagged,
+    100 * avg(is_anomaly_slow) AS pct_flagged
+FROM indicated"""
+
 RUSH_HOUR_STATS = f"""{WITH_CLEAN}
 SELECT is_rush_hour, count(*) AS n_rows, avg(y) AS mean_sec, median(y) AS median_sec,
     stddev_samp(y) AS std_sec

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.sources.files import TemporaryFolder
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[str, TemporaryFolder] = {}
 _lock = threading.Lock()
 
 
@@ -29,8 +29,15 @@ def _run_folder(spark: SparkSession) -> str:
     with _lock:
         root = _checkpoint_root(spark)
         if root not in _run_folders:
-            _run_folders[root] = TemporaryFolder(spark, root, "stopwise").path
-        return _run_folders[root]
+            _run_folders[root] = TemporaryFolder(spark, root, "stopwise")
+        return _run_folders[root].path
+
+
+def release_scratch() -> None:
+    """Remove this run's scratch tables early. Results that were not saved become unreadable."""
+    with _lock:
+        while _run_folders:
+            _run_folders.popitem()[1].remove()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

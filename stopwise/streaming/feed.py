@@ -9,14 +9,14 @@ from stopwise.features.encoders import add_totals
 from stopwise.functions.times import start_of_hour
 from stopwise.incremental.keyed import KeyedTable
 from stopwise.incremental.ledger import Ledger
-from stopwise.models.baseline import CELL, SegmentHourBaseline
+from stopwise.models.baseline import SegmentHourBaseline
 from stopwise.operators.lookup import attach
 from stopwise.quality.cleaning import clean_traversals
 from stopwise.quality.validation import InspectedRecords, with_verdict
 from stopwise.settings import TRAVEL_TIME
 from stopwise.sources.schemas import ddl
 from stopwise.streaming.runner import Pace, append_stream, held, run_stream
-from stopwise.traffic.congestion import SLOW_Z_SCORE, congestion_index, z_score
+from stopwise.traffic.congestion import congestion_index, with_anomalies
 
 _MESSAGE = ("message_id", "row_id", "segment_id", "departure_time")
 _CLOCK_HOUR = {"segment_id": "string", "hour_start": "timestamp_ntz"}
@@ -55,12 +55,10 @@ def alert_on_slow_messages(
     messages: DataFrame, norms: DataFrame, folder: str, pace: Pace
 ) -> DataFrame:
     """Append an alert for each clean message far above the `norms` of its segment and hour."""
-    rated = attach(clean_traversals(messages), norms, CELL, "inner", "message_id").select(
-        *_MESSAGE, TRAVEL_TIME, "segment_hour_mean", z_score().alias("z_score")
-    )
+    slow = with_anomalies(clean_traversals(messages), norms).where("is_anomaly_slow = 1")
+    facts = (TRAVEL_TIME, "segment_hour_mean", "z_score_segment_hour AS z_score")
     # Redeliveries are dropped last, so that only the few alerts have to be remembered.
-    alerts = _each_once(rated.where(F.col("z_score") > SLOW_Z_SCORE))
-    return append_stream(alerts, folder, "alerts", pace)
+    return append_stream(_each_once(slow.selectExpr(*_MESSAGE, *facts)), folder, "alerts", pace)
 
 
 def track_hourly_congestion(
