@@ -97,7 +97,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind == "Sequence[str]":
         command.add_argument(flag, nargs="+", **preset)
     elif kind == "Pace":
-        preset["help"] = "keep running, and look for new files this often, such as '1 minute'"
-        command.add_argument("--every", dest="pace", type=lambda text: Pace(interval=text), **preset)
+        command.add_argument(
+            "--every",
+            dest=parameter.name,
+            type=lambda interval: Pace(interval=interval),
+            default=parameter.default,
+            help="keep running, and look for new files this often, such as '1 minute'",
+        )
     elif kind in _PARSERS and parameter.name != "output_dir":
         command.add_argument(flag, type=_PARSERS[kind], **preset)

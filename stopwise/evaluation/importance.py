@@ -28,16 +28,16 @@ def gain_importance(nodes: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return with_place(gains.withColumn("importance", share), F.desc("importance"), "feature")
 
 
-def permutation_importance(
-    rows: DataFrame, model: TreeEnsemble, seed: int = SEED
-) -> DataFrame:
+def permutation_importance(rows: DataFrame, model: TreeEnsemble, seed: int = SEED) -> DataFrame:
     """Per feature, the model's whole-loop error before and after shuffling it across all rows."""
     features = model.features
     own = rows.select("row_id", "no_do", "actual_sec", *features)
     variants = with_shuffled(own, features, "shuffled", seed).withColumn(
         "feature", F.explode(F.lit([_INTACT, *features]))
     )
-    swapped = {name: F.expr(f"IF(feature = '{name}', shuffled.{name}, {name})") for name in features}
+    swapped = {
+        name: F.expr(f"IF(feature = '{name}', shuffled.{name}, {name})") for name in features
+    }
     scored = variants.withColumns(swapped).withColumn("pred_sec", model.seconds())
     names = listed(rows.sparkSession, "feature string", zip([_INTACT, *features]))
     scores = evaluate_each(scored, names)

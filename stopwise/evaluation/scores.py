@@ -5,11 +5,11 @@ All functions take rows with `actual_sec` and `pred_sec`, and report per value o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions import metrics
-from stopwise.functions.numeric import clip
+from stopwise.functions.numeric import clip, without_noise
 from stopwise.operators.quantiles import exact_quantiles
 from stopwise.operators.summaries import histogram, with_place
 from stopwise.settings import TRAVEL_TIME
@@ -89,10 +89,20 @@ def evaluate_columns(rows: DataFrame, predictions: Sequence[str]) -> DataFrame:
     return evaluate_each(one_row_per_model(rows, predictions), names)
 
 
+def least_loop_error() -> Column:
+    """The order from best to worst. Whole-loop error is what matters to a timetable."""
+    return without_noise(F.col("loop_mae_s")).asc_nulls_last()
+
+
+def with_best(trials: DataFrame, number: str) -> DataFrame:
+    """Add `is_best` for the least whole-loop error. Ties and nulls go to the lowest number."""
+    placed = with_place(trials, least_loop_error(), number)
+    return placed.withColumn("is_best", F.expr("place = 1")).drop("place")
+
+
 def rank_models(scores: DataFrame, *extra: str) -> DataFrame:
-    """A leaderboard by whole-loop error, which is what matters to a timetable."""
-    shown = scores.select(MODEL, *extra, *SCORES)
-    return with_place(shown, F.asc_nulls_last("loop_mae_s"), MODEL)
+    """A leaderboard by whole-loop error. Ties go by name."""
+    return with_place(scores.select(MODEL, *extra, *SCORES), least_loop_error(), MODEL)
 
 
 def with_lift(scores: DataFrame, baseline: str) -> DataFrame:

@@ -85,13 +85,15 @@ def history_state(
     return stack([totals, last_rows(timed, ["segment_id"], TIME_ORDER, recent_rows)])
 
 
-def continue_history(clean: DataFrame, state: DataFrame, recent_rows: int = RECENT_ROWS) -> DataFrame:
+def continue_history(
+    clean: DataFrame, state: DataFrame, recent_rows: int = RECENT_ROWS
+) -> DataFrame:
     """Add both means to rows that come after everything that a `history_state` has seen."""
     timelines = OrderedGroups.each(_after(state, clean), HISTORY_GROUPINGS, TIME_ORDER)
     rows = past_means(*timelines, recent_rows, stands_for=("summed_sec", "n_summed"))
-    return rows.where("_is_new").select(*clean.columns, EXPANDING_MEAN, ROLLING_MEAN)
+    return rows.where("is_new").select(*clean.columns, EXPANDING_MEAN, ROLLING_MEAN)
 
 
 def _after(state: DataFrame | None, clean: DataFrame) -> DataFrame:
-    rows = clean.selectExpr("*", f"{TRAVEL_TIME} AS summed_sec", "1L AS n_summed", "true AS _is_new")
+    rows = clean.selectExpr("*", f"{TRAVEL_TIME} AS summed_sec", "1L AS n_summed", "true AS is_new")
     return rows if state is None else stack([rows, state])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stopwise.features.encoders import Fitted
 from stopwise.functions.statistics import varies
-from stopwise.quality.sketches import one_partition_per_slot
+from stopwise.operators.summaries import one_partition_per_slot
 from stopwise.sources.literals import listed
 from stopwise.sources.tables import publish
 
@@ -50,10 +50,10 @@ def _sql_double(value: float | None) -> str:
 
 def sketch_quantiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, estimates of its evenly spaced `quantiles` between exact minimum and maximum."""
-    inner = F.expr(f"array({', '.join(f'{n / QUANTILE_STEPS}D' for n in range(1, QUANTILE_STEPS))})")
+    inner = ", ".join(f"{step / QUANTILE_STEPS}D" for step in range(1, QUANTILE_STEPS))
     quantiles = F.concat(
         F.array(F.min("value")),
-        F.approx_percentile("value", inner, QUANTILE_ACCURACY),
+        F.approx_percentile("value", F.expr(f"array({inner})"), QUANTILE_ACCURACY),
         F.array(F.max("value")),
     )
     values = _values_per_feature(one_partition_per_slot(rows), features)
@@ -104,10 +104,11 @@ class QuantileScaler(Fitted):
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `<feature>_uniform`, in [0, 1], and `<feature>_normal`, its normal quantile."""
-        scores = {name: _scores(F.col(name), found) for name, found in self.quantiles.items()}
-        return rows.withColumns(
-            {f"{name}_{kind}": scores[name][kind] for name in scores for kind in ("uniform", "normal")}
-        )
+        added = {}
+        for name, quantiles in self.quantiles.items():
+            scores = _scores(F.col(name), quantiles)
+            added[f"{name}_uniform"], added[f"{name}_normal"] = scores.uniform, scores.normal
+        return rows.withColumns(added)
 
 
 def _scores(value: Column, quantiles: Sequence[float] | None) -> Column:

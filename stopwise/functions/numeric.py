@@ -23,6 +23,11 @@ def clip(value: Column, low: float | Column, high: float | Column) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
+def without_noise(value: Column) -> Column:
+    """A value to rank by, so that equal sums tie even if they were added up in another order."""
+    return F.round(value, 9)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole`; null of nothing."""
     return F.try_divide(part * 100.0, whole)

@@ -14,6 +14,7 @@ from stopwise.sources.scratch import materialize
 from stopwise.sources.tables import Table
 
 _CELL = {"segment_id": "string", "hour": "int"}
+_TOTALS = {**_CELL, "n_rows": "bigint", "total_sec": "double"}
 
 
 class RefreshedBaseline:
@@ -22,7 +23,7 @@ class RefreshedBaseline:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._ledger = Ledger(spark, f"{folder}/ledger", _CELL)
-        self._totals = Table(spark, f"{folder}/totals", f"{ddl(_CELL)}, n_rows bigint, total_sec double")
+        self._totals = Table(spark, f"{folder}/totals", ddl(_TOTALS))
 
     def start_from(self, dump: DataFrame) -> None:
         """Count a parsed dump, unless that was done before."""
@@ -30,9 +31,12 @@ class RefreshedBaseline:
 
     def apply_daily(self, feed: DataFrame) -> None:
         """Apply a parsed feed one day of receipt at a time, skipping days with nothing new."""
-        days = materialize(feed.withColumn("day", F.to_date("received_at")), "feed", "day")
-        for day, n_messages in sorted(days.groupBy("day").count().collect()):
-            self.apply(days.where(F.col("day") == day), f"{day}_{n_messages}")
+        dated, done = feed.withColumn("day", F.to_date("received_at")), self._totals.labels()
+        labels = {day: f"{day}_{size}" for day, size in dated.groupBy("day").count().collect()}
+        days = sorted(day for day, label in labels.items() if label not in done)
+        pending = materialize(dated.where(F.col("day").isin(days)), "feed", partition_by="day")
+        for day in days:
+            self.apply(pending.where(F.col("day") == day), labels[day])
 
     def apply(self, messages: DataFrame, label: str) -> None:
         """Count one delivery and save the totals. A label that is known changes nothing."""

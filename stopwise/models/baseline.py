@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.features.encoders import Fitted, size_and_mean, travel_time_totals
+from stopwise.features.encoders import Fitted, add_totals, size_and_mean, travel_time_totals
 from stopwise.functions.numeric import double, smoothed_mean
 from stopwise.operators.lookup import attach
 from stopwise.operators.summaries import tagged_union
@@ -58,11 +58,11 @@ class SegmentHourBaseline(Fitted):
     def means(self) -> DataFrame:
         """Every fitted mean with its `level`. Columns that do not apply hold '' or -1."""
         no_hour, plain_mean = "-1 AS hour", "total_sec / n_rows AS mean_sec"
-        network = self.table.selectExpr("sum(n_rows) AS n_rows", "sum(total_sec) AS total_sec")
+        network = add_totals(self.table, []).dropna()
         levels = {
             "segment_hour": self.cells().select(*CELL, "n_rows", "mean_sec"),
             "segment": self.table.selectExpr("segment_id", no_hour, "n_rows", plain_mean),
-            "global": network.dropna().selectExpr("'' AS segment_id", no_hour, "n_rows", plain_mean),
+            "global": network.selectExpr("'' AS segment_id", no_hour, "n_rows", plain_mean),
         }
         return tagged_union(levels, "level")
 
@@ -78,7 +78,7 @@ class SegmentHourBaseline(Fitted):
         return self._with_segment(rows, id_column).withColumns(predicted).drop("_segment")
 
     def predict_every_hour(self, rows: DataFrame, id_column: str = "row_id") -> DataFrame:
-        """Add `hourly_sec`: the predictions for the row's segment at each hour and `UNKNOWN_HOUR`."""
+        """Add `hourly_sec`: the segment's predictions for each hour and for `UNKNOWN_HOUR`."""
         hourly = F.transform(
             F.expr(f"sequence(0, {UNKNOWN_HOUR})"),
             lambda hour: self._best_mean(F.try_element_at("_segment.hours", hour)),

@@ -48,7 +48,9 @@ class SequenceModel:
     network: RecurrentNetwork
 
     @classmethod
-    def fit(cls, train: DataFrame, folder: str, features: Sequence[str] = FEATURES) -> SequenceModel:
+    def fit(
+        cls, train: DataFrame, folder: str, features: Sequence[str] = FEATURES
+    ) -> SequenceModel:
         """Learn from the complete loops. Scaling, weights and the loss per pass go to `folder`."""
         spark, complete = train.sparkSession, train.where(is_complete_loop())
         scaler = Standardizer.fit(complete, features, f"{folder}/scaling")

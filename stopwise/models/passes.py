@@ -17,12 +17,17 @@ from stopwise.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Beside the work on this many rows, the cost of emitting a task's arrays no longer matters.
+LARGE_TASK_ROWS = 2_000_000
+
 _KEYED = StructType().add("key", "integer").add("payload", "binary")
 
 
 def count_tasks(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
-    """Use the whole cluster, unless tasks would get too few rows to be worth starting."""
-    return max(2, min(parallelism(spark), n_rows // min_rows_per_task))
+    """One task per core, since each emits a whole set of arrays. Fewer or more by the rows."""
+    when_large = min(n_rows // LARGE_TASK_ROWS, parallelism(spark))
+    wanted = max(spark.sparkContext.defaultParallelism, when_large)
+    return max(2, min(wanted, n_rows // min_rows_per_task))
 
 
 class TrainingRows:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isnan, nan
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,27 +56,26 @@ def roll_forward(legs: DataFrame, baseline: SegmentHourBaseline) -> DataFrame:
 
 
 def _drive_legs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_loop, offset = None, None
+    """Missing starts and predictions are NaN in here, and carry over to what depends on them."""
+    current_loop, offset = None, 0.0
     for batch in batches:
-        hourly = batch["hourly_sec"].flatten()
-        is_fitted = hourly.null_count == 0
-        hourly = hourly.to_numpy(zero_copy_only=False).reshape(-1, UNKNOWN_HOUR + 1)
-        loops, starts = batch["no_do"].to_pylist(), batch["start_sec"].to_pylist()
+        hourly = batch["hourly_sec"].flatten().to_numpy(zero_copy_only=False)
+        starts = batch["start_sec"].fill_null(nan).to_pylist()
         offsets, hours, predictions = [], [], []
-        for leg, (loop, start) in enumerate(zip(loops, starts)):
+        for leg, (loop, start) in enumerate(zip(batch["no_do"].to_pylist(), starts)):
             if loop != current_loop:
                 current_loop, offset = loop, 0.0
-            hour = None if None in (start, offset) else int((start + offset) // 3600 % 24)
-            seconds = hourly.item(leg, UNKNOWN_HOUR if hour is None else hour) if is_fitted else None
+            hour = (start + offset) // 3600 % 24
+            choice = UNKNOWN_HOUR if isnan(hour) else int(hour)
             offsets.append(offset)
             hours.append(hour)
-            predictions.append(seconds)
-            offset = offset + seconds if is_fitted else None
+            predictions.append(hourly.item(leg * (UNKNOWN_HOUR + 1) + choice))
+            offset += predictions[-1]
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ("leg_id", "no_do", "stop_sequence")},
-                "depart_offset_sec": pa.array(offsets, pa.float64()),
-                "hour": pa.array(hours, pa.int32()),
-                "pred_sec": pa.array(predictions, pa.float64()),
+                "depart_offset_sec": pa.array(offsets, pa.float64(), from_pandas=True),
+                "hour": pa.array(hours, pa.float64(), from_pandas=True).cast(pa.int32()),
+                "pred_sec": pa.array(predictions, pa.float64(), from_pandas=True),
             }
         )

@@ -2,7 +2,7 @@
 
 Spark's `percentile` holds all distinct values of a group in the memory of one task. Here a first
 pass counts the values per narrow band and finds the bands in which the wanted ranks lie. A second
-pass orders the distinct values of only those bands.
+pass orders the values of only those bands.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ def _rank_within(values: DataFrame, bands: DataFrame, by: Sequence[str]) -> Data
 
     small_band = _SMALL_BAND_SLICES * min_slice_rows(values.sparkSession)
     if bands.where(f"_n_band > {small_band}").isEmpty():
-        so_far = Window.partitionBy(*keys).orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+        in_band = Window.partitionBy(*keys).orderBy("_value")
+        so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         gathered = inside.repartition(*by) if by else inside.repartition(1)
         counted = gathered.withColumn("_n_before", F.sum("_n").over(so_far) - F.col("_n"))
     else:

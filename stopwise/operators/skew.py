@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,11 +73,15 @@ def find_hot_groups(
 
 
 def _sample(
-    rows: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str], stride: int, wanted: int
+    rows: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    order: Sequence[str],
+    stride: int,
+    wanted: int,
 ) -> pa.Table:
     """About every `stride`-th row, or about `wanted` rows of a large input."""
     # Drawn by `row_id` alone, the other rows are dropped before their times are parsed.
-    identity = ["row_id"] if "row_id" in order else [*order, *(k for keys in groupings for k in keys)]
+    identity = ["row_id"] if "row_id" in order else list(chain(order, *groupings))
     hashes = [group_hash(keys).alias(f"{GROUP}_{no}") for no, keys in enumerate(groupings)]
 
     def every(nth: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.statistics import correlation
 from stopwise.operators.lookup import attach, fits_broadcast
+from stopwise.session import parallelism
 from stopwise.sources.literals import listed
 from stopwise.sources.scratch import materialize
 
@@ -37,6 +38,11 @@ def with_place(contestants: DataFrame, *order: Column | str) -> DataFrame:
     return contestants.select(first, place, *others)
 
 
+def one_partition_per_slot(rows: DataFrame) -> DataFrame:
+    """Let the cluster's size, not the number of input files, set how many sketches get merged."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def histogram(values: DataFrame, by: str, n_bins: Column) -> DataFrame:
     """Equal-width bins of the column `value` over each group's own range, empty bins included.
 
@@ -75,9 +81,7 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     unpivoted inside the scan's stage and pre-aggregated there: one narrow aggregate stays in
     generated code, which hundreds side by side would not.
     """
-    entries = ", ".join(
-        f"struct(CAST({left} AS DOUBLE) AS x, CAST({right} AS DOUBLE) AS y)" for left, right in pairs
-    )
+    entries = ", ".join(f"struct(double({x}) AS x, double({y}) AS y)" for x, y in pairs)
     measured = (
         rows.selectExpr(f"posexplode(array({entries})) AS (pair_no, pair)")
         .where("pair.x IS NOT NULL AND pair.y IS NOT NULL")

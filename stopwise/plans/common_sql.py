@@ -55,7 +55,8 @@ def bins_of(values: str, name: str, count: str) -> str:
             SELECT {name}, least(floor(k * (v - lo) / (hi - lo)), k - 1) AS bin_no, count(*) AS n
             FROM {values} JOIN ranges USING ({name}, k) GROUP BY ALL
         )
-        FROM (SELECT *, unnest(range(k)) AS bin_no FROM ranges) LEFT JOIN counts USING ({name}, bin_no)
+        FROM (SELECT *, unnest(range(k)) AS bin_no FROM ranges)
+            LEFT JOIN counts USING ({name}, bin_no)
     )"""
 
 

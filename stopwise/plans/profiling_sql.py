@@ -71,7 +71,8 @@ FROM records WHERE segment_id IS NOT NULL AND hour IS NOT NULL GROUP BY segment_
 
 OUTLIER_COMPOSITION = f"""{WITH_CLEAN}, outliers AS (
     SELECT hour AS departure_hour, stop_sequence = 1 AS is_first,
-        no_do IS NOT NULL AND stop_sequence = max(stop_sequence) OVER (PARTITION BY no_do) AS is_last
+        no_do IS NOT NULL AND stop_sequence = max(stop_sequence) OVER (PARTITION BY no_do)
+            AS is_last
     FROM records QUALIFY y > 3600
 )
 SELECT coalesce(departure_hour, -1) AS hour, count(*) AS n_outliers,

@@ -7,11 +7,14 @@ keeps running. Batch boundaries, arrival order and restarts never change the res
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.models.baseline import SegmentHourBaseline
 from stopwise.plans.common import read_clean, read_split
 from stopwise.quality.loops import only_train
+from stopwise.settings import TEST_CUT
 from stopwise.sources import schemas
 from stopwise.sources.inputs import conform, parse_records
 from stopwise.sources.scratch import output_folder
@@ -32,7 +35,11 @@ def stream_feed_ingest(
 
 
 def stream_baseline_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    test_cut: date = TEST_CUT,
 ) -> DataFrame:
     """Attach to each message the travel time that the baseline, fitted on the dump, expects."""
     folder = _folder(spark, output_dir, "baseline_scoring")
@@ -40,7 +47,7 @@ def stream_baseline_scoring(
     if Table(spark, path).exists():
         baseline = SegmentHourBaseline.load(spark, path)
     else:
-        baseline = SegmentHourBaseline.fit(only_train(read_split(spark, data_dir)), path)
+        baseline = SegmentHourBaseline.fit(only_train(read_split(spark, data_dir, test_cut)), path)
     return feed.score_messages(_messages(spark, data_dir, pace), baseline, folder, pace)
 
 

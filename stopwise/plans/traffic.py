@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.features.history import EXPANDING_MEAN, with_history
 from stopwise.plans.common import read_clean, read_split
-from stopwise.quality import sketches
 from stopwise.quality.loops import loop_shapes, only_train, with_loop_columns
 from stopwise.session import concurrently
 from stopwise.settings import STOP_ORDER, TEST_CUT, TRAVEL_TIME
@@ -92,7 +91,7 @@ def chronic_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_freeflow_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each segment's rush hours in one pass, from an estimate of its free-flow median."""
-    return sketches.rush_hour_slowdown(read_clean(spark, data_dir))
+    return congestion.rush_hour_slowdown(read_clean(spark, data_dir))
 
 
 def loop_headways(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def principal_components(
     """Project the standardized features onto the leading components of the train rows."""
     rows = read_features(spark, data_dir, output_dir, test_cut)
     train, path = only_train(rows), f"{encoder_folder(spark, output_dir)}/component_scaling"
-    components = PrincipalComponents.fit(train, Standardizer.fit(train, FEATURES, path), n_components)
+    scaler = Standardizer.fit(train, FEATURES, path)
+    components = PrincipalComponents.fit(train, scaler, n_components)
     return components.apply(rows).select("row_id", "split", *components.names)
 
 

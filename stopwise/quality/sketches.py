@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import is_rush_hour
-from stopwise.session import parallelism
+from stopwise.operators.summaries import one_partition_per_slot
 from stopwise.settings import TRAVEL_TIME
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in these.
+# A quantile's rank is off by at most one part in this.
 TAIL_ACCURACY = 20_000
-MEDIAN_ACCURACY = 400
 TAIL_PER_MILLES = (500, 990, 995, 999)
 SKETCHED_KEYS = {
     "n_loops": "no_do",
@@ -22,15 +20,11 @@ SKETCHED_KEYS = {
 }
 
 
-def one_partition_per_slot(rows: DataFrame) -> DataFrame:
-    """Let the cluster's size, not the number of input files, set how many sketches get merged."""
-    return rows.coalesce(parallelism(rows.sparkSession))
-
-
 def daily_cardinalities(traversals: DataFrame) -> DataFrame:
     """Rows and estimated distinct keys per departure date, and over `all` rows."""
+    # The sketch would skip empty strings, so it is given their hashes.
     sketches = (
-        f"hll_sketch_agg(IF({key} IS NULL, NULL, xxhash64({key})), {DISTINCT_SKETCH_BITS}) AS {name}"
+        f"hll_sketch_agg(nvl2({key}, xxhash64({key}), NULL), {DISTINCT_SKETCH_BITS}) AS {name}"
         for name, key in SKETCHED_KEYS.items()
     )
     estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in SKETCHED_KEYS)
@@ -64,21 +58,3 @@ def tail_quantiles(records: DataFrame) -> DataFrame:
         "n_values",
         "quantile_sec",
     )
-
-
-def rush_hour_slowdown(clean: DataFrame) -> DataFrame:
-    """Per segment, its mean rush-hour time relative to an estimate of its free-flow median."""
-    is_rush, seconds = is_rush_hour(F.col("hour")), F.col(TRAVEL_TIME)
-    freeflow = F.when(~is_rush, seconds)
-    return (
-        one_partition_per_slot(clean)
-        .groupBy("segment_id")
-        .agg(
-            F.count_if(is_rush).alias("n_rush_rows"),
-            F.count(freeflow).alias("n_freeflow_rows"),
-            F.avg(F.when(is_rush, seconds)).alias("rush_mean_sec"),
-            F.approx_percentile(freeflow, 0.5, MEDIAN_ACCURACY).alias("freeflow_median"),
-        )
-        .where("n_rush_rows > 0 AND n_freeflow_rows > 0")
-        .withColumn("avg_congestion_index", F.expr("try_divide(rush_mean_sec, freeflow_median + 1)"))
-    )

@@ -10,7 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def listed(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:
+def listed(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()
+) -> DataFrame:
     """A frame of the given rows, or an empty one.
 
     Going through Arrow puts the rows into the plan, where the optimizer knows their size and no

@@ -48,7 +48,8 @@ def score_messages(
     """Append the baseline's prediction for each message whose departure is readable."""
     timed = _each_once(messages.select(*_MESSAGE).dropna(subset=["departure_time"]))
     predicted = baseline.predict(timed.withColumn("hour", F.hour("departure_time")), "message_id")
-    return append_stream(predicted.select(*_MESSAGE, "pred_sec", "level"), folder, "predictions", pace)
+    predictions = predicted.select(*_MESSAGE, "pred_sec", "level")
+    return append_stream(predictions, folder, "predictions", pace)
 
 
 def alert_on_slow_messages(

@@ -24,7 +24,7 @@ _DAILY_COLUMNS = {
 
 
 def track_forecast_errors(records: DataFrame, log: DataFrame, folder: str, pace: Pace) -> DataFrame:
-    """Match two streams by `row_id`, whichever side comes first, and score each predictor's days."""
+    """Match two streams by `row_id`, whichever comes first, and score each predictor's days."""
     measured = clean_traversals(records).selectExpr(
         "row_id", "date(departure_time) AS departure_date", TRAVEL_TIME
     )

@@ -87,7 +87,9 @@ def held(batch: DataFrame) -> Iterator[DataFrame]:
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _defaults(spark, STATE_OPTIONS):
+    # Every shuffle partition gets a state store of its own, so one per core is enough.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, {**STATE_OPTIONS, **one_per_core}):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()

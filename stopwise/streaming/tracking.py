@@ -27,35 +27,39 @@ def track_recent_means(
     records: DataFrame, folder: str, pace: Pace, recent_rows: int = RECENT_ROWS
 ) -> DataFrame:
     """Keep each segment's number of rows and the mean of its latest travel times current."""
-    table = KeyedTable(records.sparkSession, f"{folder}/segments", ["segment_id"], ddl(_RECENT_COLUMNS))
+    path = f"{folder}/segments"
+    table = KeyedTable(records.sparkSession, path, ["segment_id"], ddl(_RECENT_COLUMNS))
 
     def write(batch: DataFrame, label: str) -> None:
-        counts = batch.groupBy("segment_id").agg(F.count("*").alias("n_rows"))
-        newest = last_rows(batch, ["segment_id"], TIME_ORDER, recent_rows).select(
-            "segment_id", F.array(F.struct(*TIME_ORDER, TRAVEL_TIME)).alias("latest")
-        )
-        # At most twice `recent_rows` rows per segment: the stored ones and the batch's.
-        candidates = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-        merged = (
-            stack([table.lookup(counts), counts, newest])
-            .groupBy("segment_id")
-            .agg(F.sum("n_rows").alias("n_rows"), F.slice(candidates, 1, recent_rows).alias("latest"))
-        )
-        total = f"aggregate(latest.{TRAVEL_TIME}, 0D, (total, seconds) -> total + seconds)"
-        table.upsert(
-            merged.selectExpr(
-                "*",
-                "latest[0].row_id AS last_row_id",
-                "latest[0].departure_time AS last_departure",
-                f"{total} / size(latest) AS recent_mean_sec",
-            ),
-            label,
-        )
+        table.upsert(_add_recent(table.lookup(batch), batch, recent_rows), label)
 
-    run_stream(clean_traversals(records).select("segment_id", *TIME_ORDER, TRAVEL_TIME), write, folder, pace)
+    timed = clean_traversals(records).select("segment_id", *TIME_ORDER, TRAVEL_TIME)
+    run_stream(timed, write, folder, pace)
     return table.read().drop("latest")
 
 
+def _add_recent(stored: DataFrame, batch: DataFrame, recent_rows: int) -> DataFrame:
+    counts = batch.groupBy("segment_id").agg(F.count("*").alias("n_rows"))
+    newest = last_rows(batch, ["segment_id"], TIME_ORDER, recent_rows).select(
+        "segment_id", F.array(F.struct(*TIME_ORDER, TRAVEL_TIME)).alias("latest")
+    )
+    # At most twice `recent_rows` per segment: the stored ones and the batch's.
+    candidates = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
+    latest = F.slice(candidates, 1, recent_rows)
+    total = f"aggregate(latest.{TRAVEL_TIME}, 0D, (total, seconds) -> total + seconds)"
+    return (
+        stack([stored, counts, newest])
+        .groupBy("segment_id")
+        .agg(F.sum("n_rows").alias("n_rows"), latest.alias("latest"))
+        .selectExpr(
+            "*",
+            "latest[0].row_id AS last_row_id",
+            "latest[0].departure_time AS last_departure",
+            f"{total} / size(latest) AS recent_mean_sec",
+        )
+    )
+
+
 def track_loop_totals(records: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Keep each loop's size, gap flag, start and total driving time current.
 

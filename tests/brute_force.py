@@ -37,7 +37,8 @@ def tree_outputs(nodes: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
         return node.leaf_value
 
     roots = [node for node in by_place.values() if node.node_no == 0]
-    return np.array([sum(leaf_value(row, root) for root in roots) for row in rows.to_dict("records")])
+    records = rows.to_dict("records")
+    return np.array([sum(leaf_value(row, root) for root in roots) for row in records])
 
 
 def network_outputs(weights: pd.DataFrame, steps: np.ndarray) -> np.ndarray:
@@ -49,7 +50,7 @@ def network_outputs(weights: pd.DataFrame, steps: np.ndarray) -> np.ndarray:
     *layers, (_, head) = weights.sort_values("unit_no").groupby("layer_no")
     for _, layer in layers:
         gates = {
-            name: (np.stack(units.input_weights), np.stack(units.state_weights), units.bias.to_numpy())
+            name: (np.stack(units.input_weights), np.stack(units.state_weights), units.bias.values)
             for name, units in layer.groupby("gate")
         }
         hidden = cell = np.zeros(len(layer) // 4)

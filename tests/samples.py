@@ -92,7 +92,7 @@ def numbered(records: list[dict], first: int = 1) -> list[dict]:
 def message(message_id: int, received_at: datetime, version: dict) -> dict:
     """A numbered record as the feed sends it."""
     arrival = version["arrival_time"] and version["arrival_time"].isoformat()
-    return {**version, "message_id": message_id, "received_at": received_at, "arrival_time": arrival}
+    return dict(version, message_id=message_id, received_at=received_at, arrival_time=arrival)
 
 
 def as_arrow(name: str, rows: list[dict]) -> pa.Table:
@@ -164,7 +164,8 @@ def random_weights(dice: random.Random) -> list[dict]:
 
 def _starts(dice: random.Random, first_day: datetime, n_days: int, count: int) -> list[datetime]:
     hours = (5.95, 8, 8, 9.9, 12, 13.9, 17, 23.9)
-    return [first_day + timedelta(dice.randrange(n_days), hours=dice.choice(hours)) for _ in range(count)]
+    waits = (timedelta(dice.randrange(n_days), hours=dice.choice(hours)) for _ in range(count))
+    return [first_day + wait for wait in waits]
 
 
 def _messy_loops(dice: random.Random, starts: list[datetime]) -> list[dict]:
@@ -200,7 +201,8 @@ def _messy_feed(dice: random.Random, dump: list[dict]) -> list[dict]:
 
 def _messy_forecasts(dice: random.Random, dump: list[dict]) -> list[dict]:
     def forecast() -> float | None:
-        return dice.choice([None, math.nan, -1.0, 20.0]) if dice.random() < 0.03 else dice.gauss(5, 0.4)
+        is_wild = dice.random() < 0.03
+        return dice.choice([None, math.nan, -1.0, 20.0]) if is_wild else dice.gauss(5, 0.4)
 
     log = [
         {"row_id": row_id, "model_name": name, "pred_log": forecast()}

@@ -1,32 +1,51 @@
 """Every job whose result can be stated in SQL is compared with DuckDB on three kinds of input."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from stopwise.cli import jobs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, run_sql
 
 
-def _jobs_with_sql():
-    for name, job in jobs().items():
-        module = f"{job.__module__}_sql"
-        statement = find_spec(module) and getattr(import_module(module), name.upper(), None)
-        if statement:
-            yield pytest.param(job, statement, id=name)
+def statement_of(job):
+    module = f"{job.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
 
 
-pytestmark = pytest.mark.parametrize(("job", "statement"), list(_jobs_with_sql()))
+pytestmark = pytest.mark.parametrize("job", list(filter(statement_of, jobs().values())))
 
 
-def test_on_the_sample_tables(spark, small_dir, job, statement):
-    assert_matches_sql(job(spark, small_dir), statement, small_dir)
+@pytest.fixture(scope="module")
+def check(request, spark):
+    """Compares one job. On small tables jobs mostly wait, so those selected run side by side."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
 
-def test_on_messy_skewed_tables(spark, messy_dir, as_if_large, job, statement):
-    assert_matches_sql(job(spark, messy_dir), statement, messy_dir)
+    @cache
+    def results(data_dir):
+        with ThreadPoolExecutor(4) as pool:
+            return {job: pool.submit(run, job, data_dir) for job in selected}
 
+    def compare(job, data_dir):
+        assert_same_rows(results(data_dir)[job].result(), run_sql(statement_of(job), data_dir))
 
-def test_without_anything_to_learn_from(spark, untrained_dir, job, statement):
-    assert_matches_sql(job(spark, untrained_dir), statement, untrained_dir)
+    return compare
+
+
+def test_on_the_sample_tables(check, small_dir, job):
+    check(job, small_dir)
+
+
+def test_on_messy_skewed_tables(check, messy_dir, as_if_large, job):
+    check(job, messy_dir)
+
+
+def test_without_anything_to_learn_from(check, untrained_dir, job):
+    check(job, untrained_dir)

@@ -36,7 +36,8 @@ def test_of_the_network_wide_history_only_slice_totals_meet_in_one_task(spark, m
 
 def test_a_scan_reads_only_the_columns_that_it_needs(spark, medium_dir):
     plan = plan_of(profiling.approx_tail_quantiles(spark, medium_dir))
-    assert re.findall("ReadSchema: struct<(.*)>", plan) == ["route_code:string,traveling_time_sec:double"]
+    (read,) = re.findall("ReadSchema: struct<(.*)>", plan)
+    assert read == "route_code:string,traveling_time_sec:double"
 
 
 def test_key_filters_reach_the_scan_and_times_are_parsed_once(spark, medium_dir):

@@ -63,7 +63,8 @@ def test_quantile_scores_follow_the_ranks_among_train_rows(request, spark, folde
         np.testing.assert_allclose(rows.feature_value, matrix[name][rows.row_id], atol=1e-7)
         train = rows.feature_value[(matrix.split[rows.row_id] == "train").to_numpy()]
         below, up_to = (train.searchsorted(rows.feature_value, side) for side in ("left", "right"))
-        assert rows.uniform_score.between(below / len(train) - 0.003, up_to / len(train) + 0.003).all()
+        lowest, highest = below / len(train) - 0.003, up_to / len(train) + 0.003
+        assert rows.uniform_score.between(lowest, highest).all()
         assert rows.uniform_score.is_monotonic_increasing
         assert rows.groupby("feature_value").uniform_score.nunique().max() == 1
         normal = rows.uniform_score.clip(1e-7, 1 - 1e-7).map(NormalDist().inv_cdf)
@@ -72,7 +73,8 @@ def test_quantile_scores_follow_the_ranks_among_train_rows(request, spark, folde
 
 def test_quantile_scores_outside_and_without_a_train_range(spark, tmp_path):
     schema = "constant double, unknown double"
-    QuantileScaler.fit(listed(spark, schema, [(5.0, None)] * 3), ["constant", "unknown"], str(tmp_path))
+    train = listed(spark, schema, [(5.0, None)] * 3)
+    QuantileScaler.fit(train, train.columns, str(tmp_path))
     rows = listed(spark, schema, [(4.0, 1.0), (5.0, 1.0), (6.0, 1.0), (None, None)])
     scored = QuantileScaler.load(spark, str(tmp_path)).apply(rows).collect()
     assert [row.constant_uniform for row in scored] == [0, 0.5, 1, None]
