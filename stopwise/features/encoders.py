@@ -6,13 +6,15 @@ grow with the network. `fit` writes that table to a path, and `load` reads it fr
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import double, smoothed_mean
 from stopwise.operators.lookup import attach
+from stopwise.operators.summaries import stack
 from stopwise.operators.windows import OrderedGroups
 from stopwise.settings import SMOOTHING_ROWS, TRAVEL_TIME
 from stopwise.sources.scratch import materialize
@@ -52,25 +54,42 @@ class Fitted:
         return cls(Table(spark, path).read())
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Columns to add by key, and the values that they take where the key is null or unknown."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    fallbacks: Mapping[str, Column]
+
+    def together_with(self, other: Lookup) -> Lookup:
+        """Both lookups, which have the same keys, in one. The rows are then joined only once."""
+        fallbacks = {**self.fallbacks, **other.fallbacks}
+        both = stack([self.table, other.table]).groupBy(*self.keys)
+        return Lookup(both.agg(*(F.max(c).alias(c) for c in fallbacks)), self.keys, fallbacks)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        filled = {name: F.coalesce(name, value) for name, value in self.fallbacks.items()}
+        return attach(rows, self.table, self.keys).withColumns(filled)
+
+
 class TargetEncoding(Fitted):
     """Mean travel time per key, pulled towards the overall mean where rows are few."""
 
     def __init__(self, table: DataFrame) -> None:
         super().__init__(table)
-        self.keys = table.drop("n_rows", "total_sec").columns
         _, self.overall_mean = size_and_mean(table)
 
     @classmethod
     def fit(cls, train: DataFrame, keys: Sequence[str], path: str) -> TargetEncoding:
         return cls(publish(travel_time_totals(train, keys), path))
 
-    def apply(self, rows: DataFrame, name: str, prior_rows: int = SMOOTHING_ROWS) -> DataFrame:
-        """Add `n_train_rows` and the encoding. Null and unseen keys get the overall mean."""
-        known = self.table.withColumnsRenamed({"n_rows": "n_train_rows", "total_sec": "_total"})
-        prior = double(self.overall_mean)
-        encoded = smoothed_mean(F.col("_total"), F.col("n_train_rows"), prior, prior_rows)
-        added = {name: F.coalesce(encoded, prior), "n_train_rows": F.zeroifnull("n_train_rows")}
-        return attach(rows.drop("n_train_rows"), known, self.keys).withColumns(added).drop("_total")
+    def lookup(self, name: str, prior_rows: int = SMOOTHING_ROWS) -> Lookup:
+        """`n_train_rows` and the encoding. Null and unseen keys get the overall mean."""
+        keys, prior = self.table.drop("n_rows", "total_sec").columns, double(self.overall_mean)
+        encoded = smoothed_mean(F.col("total_sec"), F.col("n_rows"), prior, prior_rows)
+        known = self.table.select(*keys, F.col("n_rows").alias("n_train_rows"), encoded.alias(name))
+        return Lookup(known, keys, {"n_train_rows": F.lit(0), name: prior})
 
 
 class SegmentVolatility(Fitted):
@@ -89,11 +108,10 @@ class SegmentVolatility(Fitted):
         )
         return cls(publish(spreads, path))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `segment_volatility`. Segments with under two train rows get the overall spread."""
+    def lookup(self) -> Lookup:
+        """`segment_volatility`. Segments with under two train rows get the overall spread."""
         known = self.table.selectExpr("segment_id", "std_sec AS segment_volatility")
-        volatility = F.coalesce("segment_volatility", double(self.overall_std))
-        return attach(rows, known, ["segment_id"]).withColumn("segment_volatility", volatility)
+        return Lookup(known, ["segment_id"], {"segment_volatility": double(self.overall_std)})
 
 
 class Vocabulary(Fitted):
@@ -105,8 +123,7 @@ class Vocabulary(Fitted):
         numbered = OrderedGroups.of(values, [], [column]).numbered("position").rows()
         return cls(publish(numbered.selectExpr(column, f"int(position) AS {column}_code"), path))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `<column>_code`, which is -1 for null and unseen values."""
+    def lookup(self) -> Lookup:
+        """`<column>_code`, which is -1 for null and unseen values."""
         column, code = self.table.columns
-        coded = attach(rows, self.table, [column])
-        return coded.withColumn(code, F.coalesce(code, F.lit(UNSEEN_CODE)))
+        return Lookup(self.table, [column], {code: F.lit(UNSEEN_CODE)})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,34 +16,38 @@ from stopwise.settings import RECENT_ROWS, TIME_ORDER, TRAVEL_TIME
 
 EXPANDING_MEAN = "baseline_segment_hour"
 ROLLING_MEAN = "rolling_mean_segment_5"
+BOTH_MEANS = (EXPANDING_MEAN, ROLLING_MEAN)
 # The timelines that the means run along: the whole network's, and each segment's.
 HISTORY_GROUPINGS = ((), ("segment_id",))
 
 
-def with_history(clean: DataFrame, recent_rows: int = RECENT_ROWS) -> DataFrame:
-    """Add both means of `past_means`. The very first row gets the median of all rows."""
-    rows, median = concurrently(
+def with_history(
+    clean: DataFrame, means: Sequence[str] = BOTH_MEANS, recent_rows: int = RECENT_ROWS
+) -> DataFrame:
+    """Add the `past_means`. The very first row gets the median of all rows."""
+    timelines, median = concurrently(
         clean.sparkSession,
-        lambda: past_means(*OrderedGroups.each(clean, HISTORY_GROUPINGS, TIME_ORDER), recent_rows),
+        lambda: OrderedGroups.each(clean, HISTORY_GROUPINGS, TIME_ORDER),
         lambda: exact_quantile(clean, TRAVEL_TIME, 0.5),
     )
-    return fill_first_row(rows, median)
+    return fill_first_row(past_means(*timelines, means, recent_rows), median, means)
 
 
-def fill_first_row(rows: DataFrame, seconds: float | None) -> DataFrame:
-    """Give both means a value in the one row that has no past at all."""
-    return rows.withColumns(
-        {name: F.coalesce(name, double(seconds)) for name in (EXPANDING_MEAN, ROLLING_MEAN)}
-    )
+def fill_first_row(
+    rows: DataFrame, seconds: float | None, means: Sequence[str] = BOTH_MEANS
+) -> DataFrame:
+    """Give the means a value in the one row that has no past at all."""
+    return rows.withColumns({name: F.coalesce(name, double(seconds)) for name in means})
 
 
 def past_means(
     network: OrderedGroups,
     segments: OrderedGroups,
+    means: Sequence[str] = BOTH_MEANS,
     recent_rows: int = RECENT_ROWS,
     stands_for: tuple[str, str] = (TRAVEL_TIME, "1"),
 ) -> DataFrame:
-    """The rows of both timelines, with two means of the travel times that departed before each.
+    """The rows of both timelines, with means of the travel times that departed before each.
 
     `baseline_segment_hour` covers all of them on the same segment and hour of day, and
     `rolling_mean_segment_5` the last `recent_rows` on the segment. Without such rows each is the
@@ -54,16 +60,14 @@ def past_means(
     amounts = dict(zip(["_past_sec", "_past_rows"], map(F.expr, stands_for)))
     past_mean = F.try_divide(*amounts)
     with_fallback = network.sums_before(amounts).rows().withColumn("_fallback", past_mean)
-    windowed = (
-        segments.onto(with_fallback.drop(*amounts))
-        .look_back(recent_rows, [TRAVEL_TIME], recent)
-        .sums_before(amounts, within=["hour"])
-    )
-    means = {
-        EXPANDING_MEAN: F.coalesce(past_mean, "_fallback"),
-        ROLLING_MEAN: F.coalesce(ROLLING_MEAN, "_fallback"),
-    }
-    return windowed.rows().withColumns(means).drop("_fallback", *amounts)
+    segments = segments.onto(with_fallback.drop(*amounts))
+    if ROLLING_MEAN in means:
+        segments = segments.look_back(recent_rows, [TRAVEL_TIME], recent)
+    if EXPANDING_MEAN in means:
+        segments = segments.sums_before(amounts, within=["hour"])
+    on_segment = {EXPANDING_MEAN: past_mean, ROLLING_MEAN: F.col(ROLLING_MEAN)}
+    filled = {name: F.coalesce(on_segment[name], "_fallback") for name in means}
+    return segments.rows().withColumns(filled).drop("_fallback", *amounts)
 
 
 def history_state(
@@ -90,7 +94,7 @@ def continue_history(
 ) -> DataFrame:
     """Add both means to rows that come after everything that a `history_state` has seen."""
     timelines = OrderedGroups.each(_after(state, clean), HISTORY_GROUPINGS, TIME_ORDER)
-    rows = past_means(*timelines, recent_rows, stands_for=("summed_sec", "n_summed"))
+    rows = past_means(*timelines, BOTH_MEANS, recent_rows, stands_for=("summed_sec", "n_summed"))
     return rows.where("is_new").select(*clean.columns, EXPANDING_MEAN, ROLLING_MEAN)
 
 

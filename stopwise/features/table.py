@@ -91,9 +91,10 @@ class FeatureEncoders:
         )
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        for encoder in (self.volatility, self.segments, self.trips):
-            rows = encoder.apply(rows)
-        return self.buses.apply(rows, "bus_encoded").drop("n_train_rows")
+        per_segment = self.volatility.lookup().together_with(self.segments.lookup())
+        for lookup in (per_segment, self.trips.lookup(), self.buses.lookup("bus_encoded")):
+            rows = lookup.apply(rows)
+        return rows.drop("n_train_rows")
 
 
 def build_features(

@@ -24,7 +24,8 @@ def congestion_anomaly_analysis(
 
     Reports on rush hours, bottlenecks, the flagged share and the indicators are saved.
     """
-    clean = read_clean(spark, data_dir)
+    needed = ("row_id", "no_do", "segment_id", "hour", TRAVEL_TIME)
+    clean = materialize(read_clean(spark, data_dir).select(*needed), "clean")
     indicated = congestion.with_indicators(clean)
     publish_reports(
         spark,
@@ -77,7 +78,7 @@ def offpeak_congestion_index(
     """Express each row's past segment-and-hour mean as a multiple of the segment's midday time."""
     rows, offpeak = concurrently(
         spark,
-        lambda: with_history(read_clean(spark, data_dir)),
+        lambda: with_history(read_clean(spark, data_dir), [EXPANDING_MEAN]),
         lambda: congestion.offpeak_means(only_train(read_split(spark, data_dir, test_cut))),
     )
     indexed = congestion.with_offpeak_index(rows, offpeak)
@@ -121,6 +122,6 @@ def _rank_indicators(indicated: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _earlier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = with_history(read_clean(spark, data_dir))
+    rows = with_history(read_clean(spark, data_dir), [EXPANDING_MEAN])
     needed = rows.select("no_do", *STOP_ORDER, TRAVEL_TIME, EXPANDING_MEAN)
     return delays.with_earlier_delays(materialize(needed, "history"))
