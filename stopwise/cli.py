@@ -26,6 +26,7 @@ from stopwise.plans import (
     transforms,
 )
 from stopwise.session import build_session
+from stopwise.sources.files import all_within
 from stopwise.sources.tables import publish
 from stopwise.streaming.runner import Pace
 
@@ -68,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--output-dir", help="where to save; without it, first rows are shown")
+        command.add_argument("--output-dir", help="where to save; without it, nothing is kept")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -82,11 +83,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         del options["output_dir"]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stopwise").setLevel(logging.INFO)
-    result = job(build_session(f"stopwise {name}"), **options)
-    if output_dir:
-        publish(result, f"{output_dir}/results/{name}")
-    else:
-        result.show(truncate=False)
+    spark = build_session(f"stopwise {name}")
+    result = job(spark, **options)
+    if output_dir and not all_within(spark, result.inputFiles(), output_dir):
+        result = publish(result, f"{output_dir}/results/{name}")
+    result.show(truncate=False)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

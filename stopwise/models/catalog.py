@@ -17,7 +17,7 @@ from stopwise.models.recurrent.training import RecurrentSettings, fit_recurrent_
 from stopwise.models.trees import TreeEnsemble
 from stopwise.quality.loops import is_complete_loop
 from stopwise.session import concurrently
-from stopwise.settings import FEATURES, STOP_ORDER
+from stopwise.settings import FEATURES
 from stopwise.sources.literals import listed
 from stopwise.sources.tables import publish
 
@@ -69,8 +69,7 @@ class SequenceModel:
         scaler = Standardizer.load(spark, f"{folder}/scaling")
         return cls(scaler, RecurrentNetwork.load(spark, f"{folder}/weights"))
 
-    def predict(self, rows: DataFrame, name: str = "pred_sec") -> DataFrame:
-        """Add the prediction in seconds to the feature rows of whole loops."""
-        others = rows.drop("no_do", *STOP_ORDER).columns
-        predicted = predict_steps(self.network, as_steps(rows, self.scaler, others))
-        return predicted.drop("step_no").withColumnRenamed("pred_sec", name)
+    def predict(self, rows: DataFrame, keep: Sequence[str], name: str = "pred_sec") -> DataFrame:
+        """Predict the feature rows of whole loops, keeping their ids and the named columns."""
+        predicted = predict_steps(self.network, as_steps(rows, self.scaler, keep))
+        return predicted.selectExpr("row_id", "no_do", *keep, f"pred_sec AS {name}")

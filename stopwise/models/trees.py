@@ -85,6 +85,11 @@ class TreeEnsemble:
         return log_to_seconds(self.output())
 
 
+def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at flat positions that are known to be valid, which is faster unchecked."""
+    return values.take(positions, mode="wrap")
+
+
 class _Walk:
     """An ensemble as flat arrays, in which leaves lead back to themselves."""
 
@@ -126,7 +131,7 @@ class _Walk:
         for root, depth in zip(self.roots, self.depths):
             node = np.full(n_rows, root)
             for _ in range(depth):
-                goes_right = values.take(starts.take(node) + rows) >= self.threshold.take(node)
-                node = self.children.take(2 * node + goes_right)
-            total += self.value.take(node)
+                goes_right = pick(values, pick(starts, node) + rows) >= pick(self.threshold, node)
+                node = pick(self.children, 2 * node + goes_right)
+            total += pick(self.value, node)
         return total

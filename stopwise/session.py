@@ -15,6 +15,8 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their stages. The default of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # No session adds jars of its own, and compiling against a class loader per session is slow.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Lookup joins that are too large to broadcast need no sort if their partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

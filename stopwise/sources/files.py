@@ -1,5 +1,7 @@
 """The few file-system calls the jobs need, on whatever store Hadoop resolves a path to."""
 
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def all_within(spark: SparkSession, paths: Iterable[str], folder: str) -> bool:
+    """Whether there are paths, given as URIs, and all of them lie somewhere in a folder."""
+    store, location = _locate(spark, folder)
+    root = urlsplit(store.makeQualified(location).toUri().toString())
+    places = list(map(urlsplit, paths))
+    return bool(places) and all(
+        place[:2] == root[:2] and place.path.startswith(f"{root.path}/") for place in places
+    )
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, sorted."""
     store, location = _locate(spark, pattern)

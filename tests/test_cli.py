@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,11 +12,13 @@ from stopwise.streaming.runner import Pace
 from tests.compare import assert_same_rows
 
 
-def test_help_describes_every_job(capsys):
+def test_help_and_documentation_describe_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    shown = capsys.readouterr().out
-    assert all(name in shown and job.__doc__ for name, job in cli.jobs().items())
+    shown, listed = capsys.readouterr().out, Path(__file__).parents[1] / "docs" / "jobs.md"
+    for name, job in cli.jobs().items():
+        assert name in shown
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listed.read_text()
 
 
 def test_options_follow_the_parameters_of_the_job():
@@ -33,6 +36,11 @@ def test_a_result_is_saved_in_the_output_folder(spark, small_dir, tmp_path):
     assert_same_rows(saved, baseline_evaluation(spark, small_dir, date(2026, 2, 15)))
 
 
+def test_a_table_that_the_job_saves_is_not_saved_twice(spark, small_dir, tmp_path):
+    cli.main(["ingest_tracking_dump", small_dir, "--output-dir", f"{tmp_path}/new folder"])
+    assert [path.name for path in (tmp_path / "new folder").iterdir()] == ["dump"]
+
+
 def test_without_an_output_folder_the_result_is_shown(spark, small_dir, capsys):
     cli.main(["outlier_removal", small_dir, "--max-sec", "1234"])
     assert "1234" in capsys.readouterr().out
