@@ -150,12 +150,8 @@ def require_honest(features: Sequence[str]) -> None:
         raise LeakingFeatureError(f"These columns leak the travel time: {', '.join(leaking)}")
 
 
-def model_inputs(
-    table: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
-) -> DataFrame:
+def model_inputs(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The design matrix: row identity, the features as doubles in their order, and both labels."""
     require_honest(features)
     doubles = (f"double({name}) AS {name}" for name in features)
-    return table.selectExpr(
-        "row_id", "no_do", "split", *doubles, LOG_TRAVEL_TIME, TRAVEL_TIME, *keep
-    )
+    return table.selectExpr("row_id", "no_do", "split", *doubles, LOG_TRAVEL_TIME, TRAVEL_TIME)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.features.encoders import add_totals
 from stopwise.incremental.ledger import Ledger
-from stopwise.incremental.records import DUMP_LABEL, as_messages
+from stopwise.incremental.records import as_messages
 from stopwise.models.baseline import SegmentHourBaseline
 from stopwise.sources.schemas import ddl
 from stopwise.sources.scratch import materialize
@@ -27,7 +27,8 @@ class RefreshedBaseline:
 
     def start_from(self, dump: DataFrame) -> None:
         """Count a parsed dump, unless that was done before."""
-        self.apply(as_messages(dump), DUMP_LABEL)
+        if not self._totals.exists():
+            self.apply(as_messages(dump), "dump")
 
     def apply_daily(self, feed: DataFrame) -> None:
         """Apply a parsed feed one day of receipt at a time, skipping days with nothing new."""
@@ -42,7 +43,7 @@ class RefreshedBaseline:
         """Count one delivery and save the totals. A label that is known changes nothing."""
         self._ledger.post(messages.withColumn("hour", F.hour("departure_time")), label)
         # Usually just this delivery, but a run may have stopped between its two writes.
-        for pending in self._ledger.labels()[len(self._totals.labels()) :]:
+        for pending in self._ledger.labels_after(self._totals.last_label()):
             both = self._totals.read().unionByName(self._ledger.changes(pending))
             self._totals.replace(add_totals(both, _CELL).where("n_rows > 0"), pending)
 

@@ -35,8 +35,8 @@ class DailyHistory:
 
     def last_day(self) -> date | None:
         """The last day that the saved state covers."""
-        labels = self._state.labels()
-        return date.fromisoformat(labels[-1]) if labels else None
+        label = self._state.last_label()
+        return date.fromisoformat(label) if label else None
 
     def catch_up(self, clean: DataFrame, first_day: date) -> None:
         """Append every unfinished day from `first_day` on. Earlier rows only form the past."""

@@ -23,6 +23,9 @@ class KeyedTable:
         self.keys = list(keys)
         self._versions = Table(spark, path, f"{schema}, {_VERSION} int")
 
+    def exists(self) -> bool:
+        return self._versions.exists()
+
     def has(self, label: str) -> bool:
         """Whether an upsert with this label has finished."""
         return self._versions.has(label)
@@ -32,11 +35,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace rows with distinct, non-null keys, unless the label is already done."""
-        live = self._versions.live_commits()
-        version = live[-1].number + 1 if live else 0
-        self._versions.append(rows.withColumn(_VERSION, F.lit(version)), label)
-        if len(live) > MAX_PENDING_UPSERTS:
-            self._versions.replace(self.read().withColumn(_VERSION, F.lit(version)))
+        if label is not None and self.has(label):
+            return
+        if len(self._versions.live_commits()) > MAX_PENDING_UPSERTS:
+            self._versions.replace(self._as_next_version(self.read()))
+        self._versions.append(self._as_next_version(rows), label)
 
     def read(self) -> DataFrame:
         """All current rows. Those of the first write, usually the bulk, need no sorting."""
@@ -59,5 +62,9 @@ class KeyedTable:
         commits = [commit for commit in self._versions.commits() if commit.label == label]
         return self._versions.read(commits).drop(_VERSION)
 
+    def _as_next_version(self, rows: DataFrame) -> DataFrame:
+        last = max((commit.number for commit in self._versions.commits()), default=0)
+        return rows.withColumn(_VERSION, F.lit(last + 1))
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         return last_rows(versions, self.keys, [_VERSION]).drop(_VERSION)

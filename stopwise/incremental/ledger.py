@@ -38,9 +38,10 @@ class Ledger:
         )
         self._entries.upsert(entries, label)
 
-    def labels(self) -> list[str]:
-        """The deliveries entered so far, oldest first."""
-        return self._entries.labels()
+    def labels_after(self, label: str | None) -> list[str]:
+        """The deliveries that were entered after the given one, oldest first."""
+        labels = self._entries.labels()
+        return labels[labels.index(label) + 1 :] if label in labels else labels
 
     def changes(self, label: str) -> DataFrame:
         """What a delivery adds to `n_rows` and `total_sec` of each group. Both can be negative."""

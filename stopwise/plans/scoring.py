@@ -1,4 +1,7 @@
-"""Applying and examining models that were trained elsewhere and saved as tables."""
+"""Applying and examining saved models without retraining them.
+
+A job takes its model from the input folder, or from `model_path` if one of ours was saved there.
+"""
 
 from __future__ import annotations
 
@@ -21,34 +24,42 @@ from stopwise.settings import TEST_CUT
 from stopwise.sources.inputs import read_table
 from stopwise.sources.reports import publish_reports
 from stopwise.sources.scratch import materialize, output_folder
+from stopwise.sources.tables import Table
 
 
-def saved_tree_scoring(spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT) -> DataFrame:
+def saved_tree_scoring(
+    spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
+) -> DataFrame:
     """Score every clean traversal with the saved trees, in log space and in seconds."""
-    model = TreeEnsemble.from_table(read_table(spark, data_dir, "tree_nodes"))
+    model = TreeEnsemble.from_table(_model_table(spark, data_dir, "tree_nodes", model_path))
     rows = read_features(spark, data_dir, test_cut=test_cut)
     scored = rows.select("row_id", "no_do", "split", model.output().alias("pred_log"))
     return scored.withColumn("pred_sec", log_to_seconds(F.col("pred_log")))
 
 
 def saved_sequence_scoring(
-    spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT
+    spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Run the saved recurrent network along every complete loop, one prediction per traversal."""
-    network = RecurrentNetwork.from_table(read_table(spark, data_dir, "sequence_weights"))
+    weights = _model_table(spark, data_dir, "sequence_weights", model_path)
+    network = RecurrentNetwork.from_table(weights)
     rows, scaler = complete_loops_and_scaler(spark, data_dir, test_cut=test_cut)
     predicted = predict_steps(network, as_steps(rows, scaler))
     return predicted.select("row_id", "no_do", "step_no", "pred_sec")
 
 
 def saved_model_evaluation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_cut: date = TEST_CUT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_cut: date = TEST_CUT,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Compare the saved trees with the baseline on the complete test loops.
 
     Reports on the trees' residuals, errors by hour and feature importance are saved.
     """
-    nodes = read_table(spark, data_dir, "tree_nodes")
+    nodes = _model_table(spark, data_dir, "tree_nodes", model_path)
     model = TreeEnsemble.from_table(nodes)
     rows = read_features(spark, data_dir, output_dir, test_cut)
     predicted = fit_baseline(rows, output_dir).predict(with_actual(common_test_set(rows)))
@@ -69,15 +80,21 @@ def saved_model_evaluation(
     return reports["saved_model_scores"]
 
 
-def gain_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_feature_importance(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Rank the features by how much the splits of the saved trees gain from them."""
-    return importance.gain_importance(read_table(spark, data_dir, "tree_nodes"))
+    return importance.gain_importance(_model_table(spark, data_dir, "tree_nodes", model_path))
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT
+    spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Measure how much the saved trees' loop error grows when one feature is shuffled."""
-    model = TreeEnsemble.from_table(read_table(spark, data_dir, "tree_nodes"))
+    model = TreeEnsemble.from_table(_model_table(spark, data_dir, "tree_nodes", model_path))
     test = common_test_set(read_features(spark, data_dir, test_cut=test_cut))
     return importance.permutation_importance(with_actual(test), model)
+
+
+def _model_table(spark: SparkSession, data_dir: str, name: str, path: str | None) -> DataFrame:
+    return Table(spark, path).read() if path else read_table(spark, data_dir, name)

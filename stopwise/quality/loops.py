@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stopwise.operators.lookup import attach
 from stopwise.quality.cleaning import clean_traversals, is_clean
-from stopwise.settings import MAX_TRAVEL_SEC, TEST_CUT, TRAVEL_TIME, VALIDATION_CUT
+from stopwise.settings import MAX_TRAVEL_SEC, TEST_CUT, VALIDATION_CUT
 from stopwise.sources.scratch import materialize
 
 # Partial facts per loop and block of 64 stop numbers. `stops` has a bit for each number seen.
@@ -25,9 +25,7 @@ _SHAPE_PARTS = (
     "bit_or(shiftleft(1L, stop_sequence & 63)) AS stops",
 )
 _CLEAN_PARTS = (
-    "count_if(_is_clean) AS n_clean_rows",
     "min(departure_time) FILTER (WHERE _is_clean) AS loop_start",
-    f"sum({TRAVEL_TIME}) FILTER (WHERE _is_clean) AS total_sec",
     "max(stop_sequence) FILTER (WHERE _is_clean) AS last_clean_stop",
 )
 # A stop is skipped exactly when a loop has fewer distinct stop numbers than its range holds.
@@ -36,12 +34,7 @@ _SHAPE = (
     "coalesce(sum(bit_count(stops)) <= bigint(max(last_stop)) - min(first_stop), false)"
     " AS is_gap_suspected",
 )
-_CLEAN = (
-    "sum(n_clean_rows) AS n_clean_rows",
-    "min(loop_start) AS loop_start",
-    "sum(total_sec) AS total_sec",
-    "max(last_clean_stop) AS last_clean_stop",
-)
+_CLEAN = ("min(loop_start) AS loop_start", "max(last_clean_stop) AS last_clean_stop")
 
 
 class SplitLeakError(ValueError):
@@ -61,7 +54,7 @@ def loop_shapes(records: DataFrame) -> DataFrame:
 
 
 def loop_facts(traversals: DataFrame, max_sec: int = MAX_TRAVEL_SEC) -> DataFrame:
-    """Per loop of the uncleaned records: its shape, and start, size and total of its clean rows.
+    """Per loop of the uncleaned records: its shape, and the start and last stop of clean rows.
 
     The shape is taken before cleaning, so that a dropped outlier does not pass for a tracking gap.
     """

@@ -77,7 +77,7 @@ class Table:
         return commits[start:]
 
     def obsolete_folders(self) -> list[str]:
-        """The writes before the last full version. Their data files are no longer read."""
+        """The writes before the last full version. While no job runs, they may be deleted."""
         oldest_live = min((commit.number for commit in self.live_commits()), default=0)
         return [commit.path for commit in self._begun() if commit.number < oldest_live]
 
@@ -92,6 +92,9 @@ class Table:
         """The labels of the finished writes that have one, oldest first."""
         return [commit.label for commit in self.commits() if commit.label]
 
+    def last_label(self) -> str | None:
+        return next(reversed(self.labels()), None)
+
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the table as it is now, or those of some of its writes.
 

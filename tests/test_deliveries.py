@@ -1,13 +1,16 @@
 """Incremental jobs end the same however the feed is cut, repeated or interrupted."""
 
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
+from stopwise.incremental import keyed
 from stopwise.incremental.history import DailyHistory
 from stopwise.plans import deliveries, deliveries_sql
 from stopwise.sources.schemas import MissingColumnsError
+from stopwise.sources.tables import Table
 from tests import samples
 from tests.compare import assert_matches_sql
 
@@ -20,13 +23,19 @@ from tests.compare import assert_matches_sql
     ],
     ids=["records", "baseline"],
 )
-def test_older_messages_that_come_later_change_nothing_newer(spark, tmp_path, job, statement):
+def test_pieces_may_come_newest_first_with_housekeeping_between(
+    spark, tmp_path, monkeypatch, job, statement
+):
+    monkeypatch.setattr(keyed, "MAX_PENDING_UPSERTS", 1)
     tables = samples.messy_tables()
     newest_first = sorted(tables["traversal_feed"], key=lambda message: -message["message_id"])
     data_dir = samples.write_tables(tmp_path, {"traversals": tables["traversals"]})
     for piece in (newest_first[:70], newest_first[70:], newest_first[100:101]):
         samples.write_tables(tmp_path, {"traversal_feed": piece})
         assert_matches_sql(job(spark, data_dir, f"{tmp_path}/output"), statement, data_dir)
+        for table in {version.parent for version in tmp_path.glob("output/**/*-full*")}:
+            for folder in Table(spark, str(table)).obsolete_folders():
+                shutil.rmtree(folder.removeprefix("file:"))
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from stopwise.incremental import keyed
 from stopwise.incremental.keyed import KeyedTable
 from stopwise.sources.inputs import read_traversals
 from stopwise.sources.literals import listed
-from stopwise.sources.scratch import materialize, scratch_path
+from stopwise.sources.scratch import materialize, release_scratch, scratch_path
 from stopwise.sources.tables import Table
 from tests import samples
 
@@ -37,6 +37,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_releasing_scratch_spares_what_else_lies_in_the_checkpoint_folder(spark):
+    foreign = Path(spark.conf.get("spark.checkpoint.dir"), "another-application")
+    foreign.mkdir()
+    own = Path(scratch_path(spark, "anything")).parent
+    assert own.exists()
+    release_scratch()
+    assert foreign.exists() and not own.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
