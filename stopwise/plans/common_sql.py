@@ -61,7 +61,10 @@ def bins_of(values: str, name: str, count: str) -> str:
 
 
 SCORE_COLUMNS = "n_rows, mae_s, rmse_s, mape_pct, loop_mae_s, n_loops"
-PLACE_BY_LOOP_ERROR = "row_number() OVER (ORDER BY loop_mae_s NULLS LAST, model_name)::INT AS place"
+# Rounded, because DuckDB's threads can sum two identical models to different last digits.
+PLACE_BY_LOOP_ERROR = (
+    "row_number() OVER (ORDER BY round(loop_mae_s, 9) NULLS LAST, model_name)::INT AS place"
+)
 WITHOUT_NAN = (
     "if(isnan(traveling_time_sec), NULL, traveling_time_sec) AS traveling_time_sec,"
     " if(isnan(average_time_sec), NULL, average_time_sec) AS average_time_sec"
