@@ -1 +1 @@
-"""Judging predictions, predictors and features."""
+"""Assessing predictions, predictors and features."""

@@ -8,8 +8,8 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import PCA, PCAModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -135,27 +135,30 @@ class PrincipalComponents:
     """Projects standardized features onto the directions in which the train rows vary most."""
 
     scaler: Standardizer
-    # One unit vector per row, with its largest entry positive.
-    directions: np.ndarray
+    # Missing if there were too few rows to vary, in which case any directions will do.
+    model: PCAModel | None
+    # Per component, the factor that makes the largest entry of its direction positive.
+    signs: Sequence[float]
 
     @classmethod
     def fit(cls, train: DataFrame, scaler: Standardizer, n_components: int) -> PrincipalComponents:
         if len(train.select().head(2)) < 2:
-            return cls(scaler, np.eye(n_components, len(scaler.moments)))
-        vectors = train.select(array_to_vector(scaler.vector()).alias("scaled"))
-        directions = PCA(k=n_components, inputCol="scaled").fit(vectors).pc.toArray().T
-        largest = np.take_along_axis(directions, np.abs(directions).argmax(1, keepdims=True), 1)
-        return cls(scaler, directions * np.sign(largest))
+            return cls(scaler, None, [1.0] * n_components)
+        vectors = train.select(array_to_vector(scaler.vector()).alias("_scaled"))
+        model = PCA(k=n_components, inputCol="_scaled", outputCol="_projected").fit(vectors)
+        signs = [float(np.sign(max(direction, key=abs))) for direction in model.pc.toArray().T]
+        return cls(scaler, model, signs)
 
     @property
     def names(self) -> list[str]:
-        return [f"pc_{number}" for number in range(1, len(self.directions) + 1)]
+        return [f"pc_{number}" for number in range(1, len(self.signs) + 1)]
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the components as the columns `names`."""
-        projections = {
-            name: F.expr(" + ".join(f"_scaled[{i}] * {_sql_double(w)}" for i, w in enumerate(unit)))
-            for name, unit in zip(self.names, self.directions)
-        }
-        scaled = rows.withColumn("_scaled", self.scaler.vector())
-        return scaled.withColumns(projections).drop("_scaled")
+        projected = self.scaler.vector()
+        if self.model:
+            rows = self.model.transform(rows.withColumn("_scaled", array_to_vector(projected)))
+            projected = vector_to_array(F.col("_projected"))
+        signed = (F.col("_projected")[number] * sign for number, sign in enumerate(self.signs))
+        added = rows.withColumn("_projected", projected).withColumns(dict(zip(self.names, signed)))
+        return added.drop("_scaled", "_projected")

@@ -87,14 +87,14 @@ class OrderedGroups:
         part = [*self.keys, *within, SLICE]
         earlier = _all_earlier(part, self.order)
         summed = self.target.withColumns(
-            {name: _or_zero(F.sum(amount).over(earlier)) for name, amount in amounts.items()}
+            {name: F.zeroifnull(F.sum(amount).over(earlier)) for name, amount in amounts.items()}
         )
         if not self.hot.n_slices:
             return replace(self, target=summed)
         # One row per slice and value of `within`, and the number of slices is capped.
         carried = F.broadcast(self._sums_of_earlier_slices(amounts, part))
         joined = summed.join(carried, F.struct(*part) == F.col("_part"), "left")
-        complete = {name: F.col(name) + _or_zero(F.col(f"_carry.{name}")) for name in amounts}
+        complete = {name: F.col(name) + F.zeroifnull(F.col(f"_carry.{name}")) for name in amounts}
         return replace(self, target=joined.withColumns(complete).drop("_part", "_carry"))
 
     def numbered(self, name: str) -> OrderedGroups:
@@ -131,10 +131,6 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int
     return numbered.where(f"_from_end <= {n}").drop("_from_end")
 
 
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))
-
-
 def _all_earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -1,4 +1,4 @@
-"""Judging and combining the logged forecasts of outside predictors."""
+"""Assessing and combining the logged forecasts of outside predictors."""
 
 from __future__ import annotations
 

@@ -28,9 +28,9 @@ def ingest_tracking_dump(
 
     Returns both tables together, each row with the `verdict` of the timing rules.
     """
-    judged = with_verdict(read_traversals(spark, data_dir))
-    tables = InspectedRecords(spark, f"{output_folder(spark, output_dir)}/dump", judged.schema)
-    tables.replace(judged)
+    checked = with_verdict(read_traversals(spark, data_dir))
+    tables = InspectedRecords(spark, f"{output_folder(spark, output_dir)}/dump", checked.schema)
+    tables.replace(checked)
     return tables.read()
 
 

@@ -31,14 +31,14 @@ _HOURLY_COLUMNS = {
 
 def inspect_messages(messages: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Append each message once to the accepted or the quarantine table."""
-    judged = with_verdict(_each_once(messages))
-    tables = InspectedRecords(messages.sparkSession, folder, judged.schema)
+    checked = with_verdict(_each_once(messages))
+    tables = InspectedRecords(messages.sparkSession, folder, checked.schema)
 
     def write(batch: DataFrame, label: str) -> None:
         with held(batch):
             tables.append(batch, label)
 
-    run_stream(judged, write, folder, pace)
+    run_stream(checked, write, folder, pace)
     return tables.read()
 
 
