@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
@@ -19,6 +20,9 @@ Batches = Iterator[pa.RecordBatch]
 
 # Beside the work on this many rows, the cost of emitting a task's arrays no longer matters.
 LARGE_TASK_ROWS = 2_000_000
+# Stored rows can be large, and a reader holds a whole row group in memory.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+MANY_OBJECTS = 50_000
 
 _KEYED = StructType().add("key", "integer").add("payload", "binary")
 
@@ -73,7 +77,7 @@ class TrainingRows:
 
     def _store(self, rows: DataFrame) -> tuple[TemporaryFolder, DataFrame]:
         folder = scratch_folder(rows.sparkSession, "training-rows")
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder.path}/rows")
         stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
         return folder, stored.coalesce(self._n_tasks).persist()
 
@@ -82,13 +86,21 @@ class TrainingRows:
         self._folder.remove()
 
 
+def _unpack(steps: Broadcast) -> tuple[Callable, Callable]:
+    # A reused worker collects garbage after every task, which with pandas loaded takes as long as
+    # a short task. Exempting the objects of the loaded modules makes that quick.
+    if len(gc.get_objects()) > MANY_OBJECTS:
+        gc.freeze()
+    return cloudpickle.loads(steps.value)
+
+
 def _tally(steps: Broadcast, batches: Batches) -> Batches:
-    tally, _ = cloudpickle.loads(steps.value)
+    tally, _ = _unpack(steps)
     yield _keyed({key: part.astype(np.float32) for key, part in tally(batches).items()})
 
 
 def _conclude(steps: Broadcast, batches: Batches) -> Batches:
-    _, conclude = cloudpickle.loads(steps.value)
+    _, conclude = _unpack(steps)
     sums = {}
     for batch in batches:
         for key, payload in zip(batch["key"].to_pylist(), batch["payload"]):
