@@ -22,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 LARGE_TASK_ROWS = 2_000_000
 # Stored rows can be large, and a reader holds a whole row group in memory.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
+# More objects than this make a worker's garbage collection slow.
 MANY_OBJECTS = 50_000
 
 _KEYED = StructType().add("key", "integer").add("payload", "binary")

@@ -1,6 +1,6 @@
 """Applying and examining saved models without retraining them.
 
-A job takes its model from the input folder, or from `model_path` if one of ours was saved there.
+A job takes its model from the input folder, or from the `model_path` where a training job saved it.
 """
 
 from __future__ import annotations

@@ -77,7 +77,7 @@ def append_stream(rows: DataFrame, folder: str, name: str, pace: Pace) -> DataFr
 
 @contextmanager
 def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """A stateful micro-batch that is computed exactly once, however often it is then read."""
+    """Compute a micro-batch exactly once, as state stores need, however often it is then read."""
     batch.persist().count()
     try:
         yield batch
