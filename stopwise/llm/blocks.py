@@ -34,6 +34,11 @@ class Blocks(Stored):
     n_bytes: int
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """The `doc_id` and `text` of the documents that have an id, without nulls."""
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

@@ -36,6 +36,7 @@ from stopwise.llm.blocks import (
     block_bytes,
     each_block,
     n_groups,
+    named,
     numbered_blocks,
     parcel_offsets,
     texts_of,
@@ -109,13 +110,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     others = encoded.drop("ids", "decoded").columns
     # A struct must have a field, also where there is no other column.
-    fields = [F.lit(True), *(encoded[encoded.columns.index(name)] for name in others)]
+    fields = [F.lit(True), *map(named, others)]
     row = F.struct(*(field.alias(f"_{no}") for no, field in enumerate(fields)))
     tokens = encoded.select(row.alias("row"), "ids").select(
         "row", F.posexplode_outer("ids").alias("position", "id")
     )
     position = F.coalesce("position", F.lit(0))
-    missing = F.when(F.isnull("position"), F.lit(b"")).otherwise(F.lit("�".encode()))
+    missing = F.when(F.isnull("position"), F.lit(b"")).otherwise(F.lit("\ufffd".encode()))
     # A broadcast join leaves the tokens where and as they are, so nothing needs to be regrouped.
     joined = tokens.join(F.broadcast(vocabulary.table), "id", "left").select(
         F.when(position == 0, F.array("row")).alias("opens"),

@@ -41,6 +41,7 @@ from stopwise.llm.blocks import (
     block_number,
     each_block,
     n_groups,
+    named,
     parcel_offsets,
     store_blocks,
     texts_of,
@@ -72,7 +73,7 @@ def remove_repeated_passages(
     """
     if min_words < 2:
         raise ValueError("A passage has at least two words")
-    carried = [F.struct(*map(_quoted, carry)).alias("carried")] if carry else []
+    carried = [F.struct(*map(named, carry)).alias("carried")] if carry else []
     blocks = store_blocks(texts_of(docs, *carried))
     forest = _Forest(min_words, group_size)
     own = StructType.fromDDL(f"doc_id long, n_words long, removed {SPANS_TYPE}, text string")
@@ -290,7 +291,3 @@ def _bytes_of(spans: Spans, words: Words) -> Spans:
     closing = ~followed & (spans.starts > words.offsets[text])
     starts[closing] = words.ends[spans.starts[closing] - 1]
     return Spans(starts, ends, spans.offsets)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, repetitive_rows
 
 AWKWARD = [
     "it's they'LL   don't\n\n\n x \r\n<|endoftext|>  ",
-    "a\x1c\x1d b\x1f\x1f\x85\x85c   　　d᠎​ e﻿ ²³Ⅷ 12345 é",
+    "a\x1c\x1d b\x1f\x1f\x85\x85c\xa0 \u2028\u3000\u3000d\u180e\u200b e\ufeff ²³Ⅷ 12345 e\u0301",
     "z" * 20_000 + " " * 700 + "!?" * 255,
 ]
 
@@ -56,7 +56,7 @@ def test_corpora_without_text_have_no_ids(spark, vocabulary, texts):
 def test_unknown_ids_become_replacement_characters(spark, vocabulary):
     lists = [(None,), ([],), ([vocabulary.ranks[b"a"], None, 10**6],)]
     found = decode(listed(spark, "ids array<int>", lists), vocabulary).collect()
-    assert sorted(row.decoded for row in found) == [b"", b"", "a��".encode()]
+    assert sorted(row.decoded for row in found) == [b"", b"", "a\ufffd\ufffd".encode()]
 
 
 def test_a_vocabulary_must_cover_all_bytes(spark, tmp_path):
