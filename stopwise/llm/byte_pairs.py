@@ -118,8 +118,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     position = F.coalesce("position", F.lit(0))
     missing = F.when(F.isnull("position"), F.lit(b"")).otherwise(F.lit("\ufffd".encode()))
     # A broadcast join leaves the tokens where and as they are, so nothing needs to be regrouped.
+    # Later tokens carry an empty list, as Arrow is very slow to write long runs of null lists.
     joined = tokens.join(F.broadcast(vocabulary.table), "id", "left").select(
-        F.when(position == 0, F.array("row")).alias("opens"),
+        F.when(position == 0, F.array("row")).otherwise(F.array()).alias("opens"),
         position.alias("position"),
         F.coalesce("bytes", missing).alias("bytes"),
     )
