@@ -7,15 +7,45 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.llm.archives.reading import read_archives, resolve_revisits
+from stopwise.llm.archives.writing import PAGE_ID_FIELD, write_archives
 from stopwise.llm.byte_pairs import Vocabulary, decode, encode
+from stopwise.llm.decontamination import find_contamination
 from stopwise.llm.language_model import score_texts
+from stopwise.llm.licenses import scan_licenses
+from stopwise.llm.neighbours.graph import build_graph
+from stopwise.llm.neighbours.search import nearest_neighbours
+from stopwise.llm.resampling import classify_quality
+from stopwise.llm.similarity import near_duplicate_groups
 from stopwise.llm.suffix_array import remove_repeated_bytes
 from stopwise.llm.suffix_trees import remove_repeated_passages
 from stopwise.sources.inputs import read_table
+from stopwise.sources.scratch import output_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and report what is read back for each."""
+    pages = read_table(spark, data_dir, "pages")
+    archives = write_archives(pages, f"{output_folder(spark, output_dir)}/archives")
+    records = read_archives(archives).select(
+        "headers",
+        F.col("headers")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("size"),
+        F.sha1("payload").alias("sha1"),
+    )
+    return resolve_revisits(records, "page_id", "size", "sha1").select(
+        "page_id",
+        F.col("original.size").alias("payload_bytes"),
+        _base32(F.col("original.sha1")).alias("payload_digest"),
+        "record_type",
+        F.expr("IF(record_type = 'revisit', original.page_id, NULL) AS refers_to"),
+    )
+
+
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses and keeps when 100-byte strings may occur only once."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
@@ -38,13 +68,43 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weights, learned from `labels`, and whether to keep it."""
+    return classify_quality(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses and keeps when 20-word passages may occur only once."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    # All white space but a single blank, which needs no replacing.
     words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D](?:[ \x09-\x0D]+|(?<! ))", " "))
     return cut.select("doc_id", "n_words", _n_removed(), F.sha2(words, 256).alias("kept_sha256"))
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, its closest notice, and those in need of a look."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.selectExpr(
+        "doc_id",
+        "nullif(array_join(array_sort(filter(notices, n -> n.confirmed).license), ' AND '), '')"
+        " AS license",
+        "get(notices, 0).size_reduction AS size_reduction",
+        "array_join(get(notices, 0).differences, ' ') AS differences",
+        "size(filter(notices, n -> NOT n.confirmed)) AS n_unconfirmed",
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sharing three quarters of all 5-word shingles makes a link."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold an item of `benchmark`, exactly or slightly edited."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(*tables)
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +119,12 @@ def token_round_trip(
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of `query_every`."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(rows), rows.where(F.col("vec_id") % query_every == 0))
+
+
 def read_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
     """The 50k byte-level vocabulary from a folder, by default the one named by TOKENIZER_DIR."""
     return Vocabulary.read(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
@@ -66,3 +132,10 @@ def read_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vo
 
 def _n_removed() -> Column:
     return F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start) AS n_removed")
+
+
+def _base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in base32. Every ten of its digits make eight."""
+    parts = (F.lpad(F.conv(sha1.substr(at, 10), 16, 32), 8, "0") for at in range(1, 40, 10))
+    digits = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return F.translate(F.concat(*parts), *digits)
