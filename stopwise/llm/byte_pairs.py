@@ -15,22 +15,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopwise.llm.arrays import (
     nest,
     offsets_of,
     pack,
     ranges,
-    regroup,
     share_out,
     slices_of_size,
     unnest,
     unpack,
-    whole,
 )
 from stopwise.llm.blocks import (
     block_bytes,
@@ -56,7 +54,7 @@ class Vocabulary:
     """Tokens with their ids. A smaller id is merged earlier."""
 
     # `id` and `bytes` of each token.
-    table: DataFrame
+    table: pa.Table
     ranks: dict[bytes, int]
     pattern: str
 
@@ -73,7 +71,7 @@ class Vocabulary:
             raise ValueError(f"{path} lacks tokens for single bytes")
         if len(set(ranks.values())) < len(tokens):
             raise ValueError(f"{path} lists a token or an id twice")
-        return cls(table, ranks, pattern)
+        return cls(tokens.combine_chunks(), ranks, pattern)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -106,28 +104,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column `ids` by `decoded`, the bytes of its tokens. Other columns pass through.
 
+    This is a broadcast hash join of the exploded ids with the table of token bytes. It runs on
+    Arrow batches, where the tokens keep their positions, so no shuffle is needed to regroup them.
     A null list is an empty one. A null or unknown id gives the replacement character.
     """
-    others = encoded.drop("ids", "decoded").columns
-    # A struct must have a field, also where there is no other column.
-    fields = [F.lit(True), *map(named, others)]
-    row = F.struct(*(field.alias(f"_{no}") for no, field in enumerate(fields)))
-    tokens = encoded.select(row.alias("row"), "ids").select(
-        "row", F.posexplode_outer("ids").alias("position", "id")
-    )
-    position = F.coalesce("position", F.lit(0))
-    missing = F.when(F.isnull("position"), F.lit(b"")).otherwise(F.lit("\ufffd".encode()))
-    # A broadcast join leaves the tokens where and as they are, so nothing needs to be regrouped.
-    # Later tokens carry an empty list, as Arrow is very slow to write long runs of null lists.
-    joined = tokens.join(F.broadcast(vocabulary.table), "id", "left").select(
-        F.when(position == 0, F.array("row")).otherwise(F.array()).alias("opens"),
-        position.alias("position"),
-        F.coalesce("bytes", missing).alias("bytes"),
-    )
-    schema = StructType([tokens.schema["row"]]).add("decoded", "binary")
-    return joined.mapInArrow(_concatenate, schema).select(
-        *(F.col(f"row._{no}").alias(name) for no, name in enumerate(others, 1)), "decoded"
-    )
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.table)
+
+    @F.arrow_udf("binary")
+    def joined_bytes(lists: pa.Array) -> pa.Array:
+        table, sizes, texts = shared.value, pc.list_value_length(lists).fill_null(0).to_numpy(), []
+        for part in slices_of_size(sizes, 1 << 20):
+            matches = pc.index_in(lists[part].flatten(), table["id"])
+            data, offsets = unpack(table["bytes"].take(matches).fill_null("\ufffd".encode()))
+            texts.append(pack(data, offsets[offsets_of(sizes[part])]))
+        return pa.concat_arrays(texts)
+
+    return encoded.withColumn("decoded", joined_bytes("ids")).drop("ids")
 
 
 def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -241,27 +233,6 @@ def _lay_out(id_type: np.dtype, block: pa.Table, encoded: pa.Table) -> pa.Table:
     return pa.concat_tables(tables)
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of consecutive tokens. The first token of a list brings its row along."""
-    row, pieces, expected = None, [], 0
-    for tokens in regroup(batches, "bytes", 1 << 22):
-        position = tokens["position"].to_numpy()
-        if np.any((position != 0) & (np.diff(position, prepend=expected - 1) != 1)):
-            raise RuntimeError("The tokens of a text did not arrive in order")
-        expected, first = position[-1] + 1, np.flatnonzero(position == 0)
-        data, offsets = unpack(tokens["bytes"])
-        cuts = np.append(offsets[first], len(data))
-        pieces.append(data[: cuts[0]].tobytes())
-        if len(first):
-            if row is not None:
-                yield pa.record_batch({"row": row, "decoded": [b"".join(pieces)]})
-            rows = whole(tokens["opens"]).flatten()
-            yield pa.record_batch({"row": rows[:-1], "decoded": pack(data, cuts[:-1])})
-            row, pieces = rows[-1:], [data[cuts[-2] :].tobytes()]
-    if row is not None:
-        yield pa.record_batch({"row": row, "decoded": [b"".join(pieces)]})
-
-
 def _to_planes(numbers: np.ndarray) -> bytes:
     """All lowest bytes of some numbers, then all next ones and so on, which compresses well."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
