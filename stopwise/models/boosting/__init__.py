@@ -1,11 +1,11 @@
 """Gradient-boosted regression trees, trained by repeated aggregations over all rows.
 
-A pass is one Spark job: tasks count their rows into a histogram per tree, a shuffle by tree adds
-those up, and the receiving task picks the tree's next splits. Only the trees leave the executors.
+Trees are grown one after the other, each on the residuals of all before it. A step adds a level to
+a tree or fits its leaves, and needs one histogram: tasks count their rows into it, a shuffle adds
+up the parts, and the receiving task draws the conclusion. Only trees leave the executors. MLlib's
+boosting works alike, but has no Huber or quantile loss, no missing values and no limit on leaves.
 
-MLlib's boosting has no Huber or quantile loss, takes no missing values, and needs a job for each
-level of each tree: 2,800 for the default model. Here trees grow in waves. Each pass starts a wave,
-adds a level to the waves under way and fits the leaves of the oldest, so that model takes 41
-passes, and models that are trained together share them. The price is that a tree sees the
-residuals of the finished waves only. The setting `one_at_a_time` turns waves off.
+A Spark job per step is slow where the job costs more than its rows. So a bounded sample is used to
+guess the next steps, and one job gathers the histograms for all of them. The guesses count only as
+far as the conclusions from all rows confirm them: the model is the same with any sample or none.
 """

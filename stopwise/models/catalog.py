@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,12 +49,16 @@ class SequenceModel:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, folder: str, features: Sequence[str] = FEATURES
+        cls,
+        train: DataFrame,
+        folder: str,
+        features: Sequence[str] = FEATURES,
+        settings: RecurrentSettings = RecurrentSettings(),
     ) -> SequenceModel:
         """Learn from the complete loops. Scaling, weights and the loss per pass go to `folder`."""
         spark, complete = train.sparkSession, train.where(is_complete_loop())
         scaler = Standardizer.fit(complete, features, f"{folder}/scaling")
-        settings = RecurrentSettings(n_inputs=len(features))
+        settings = replace(settings, n_inputs=len(features))
         network, losses = fit_recurrent_network(as_steps(complete, scaler), settings)
         curve = listed(spark, "pass_no int, train_loss double, held_out_loss double", losses)
         concurrently(

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import gc
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from stopwise.session import parallelism
 from stopwise.sources.files import TemporaryFolder
@@ -22,10 +22,10 @@ Batches = Iterator[pa.RecordBatch]
 LARGE_TASK_ROWS = 2_000_000
 # Stored rows can be large, and a reader holds a whole row group in memory.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
-# More objects than this make a worker's garbage collection slow.
-MANY_OBJECTS = 50_000
 
-_KEYED = StructType().add("key", "integer").add("payload", "binary")
+_KEYED = "key int, payload binary"
+# An array of doubles as its length, a bit for each value that is not zero, and those values.
+_SPARSE = "key int, size long, filled binary, payload binary"
 
 
 def count_tasks(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
@@ -38,11 +38,12 @@ def count_tasks(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int
 class TrainingRows:
     """Rows that many passes read: cached on the executors, and backed by shared storage.
 
-    Tasks keep nothing between passes, so a lost executor only costs reading its part again.
+    Tasks keep nothing between passes, so a lost executor only costs reading its part again. With
+    an `order`, its first column is the number of a row's task and the others sort the task's rows.
     """
 
-    def __init__(self, rows: DataFrame, n_tasks: int) -> None:
-        self._n_tasks = n_tasks
+    def __init__(self, rows: DataFrame, n_tasks: int, order: Sequence[str] = ()) -> None:
+        self._n_tasks, self._order = n_tasks, order
         self._folder, self._rows = self._store(rows)
 
     def __enter__(self) -> TrainingRows:
@@ -57,10 +58,19 @@ class TrainingRows:
         self._release()
         self._folder, self._rows = changed
 
+    def each_task(self, function: Callable[[Batches], object]) -> list:
+        """The small result of a function of each task's rows."""
+
+        def call(batches: Batches) -> Batches:
+            yield _keyed(0, payload=cloudpickle.dumps(function(batches)))
+
+        return [cloudpickle.loads(row.payload) for row in self._rows.mapInArrow(call, _KEYED).collect()]
+
     def aggregate(
         self,
-        tally: Callable[[Batches], Mapping[int, np.ndarray]],
+        tally: Callable[[Batches], Iterable[tuple[int, np.ndarray]]],
         conclude: Callable[[int, np.ndarray], np.ndarray],
+        n_keys: int,
     ) -> dict[int, bytes]:
         """One pass. Each task tallies its rows into arrays, which are shuffled and summed by key.
 
@@ -68,11 +78,13 @@ class TrainingRows:
         """
         # The functions hold model state, whose size the model's settings bound and not the data.
         # Sent apart from the plan, it is serialized once and does not slow down the optimizer.
-        steps = self._rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps((tally, conclude)))
+        context = self._rows.sparkSession.sparkContext
+        steps = context.broadcast(cloudpickle.dumps((tally, conclude)))
         try:
-            parts = self._rows.mapInArrow(partial(_tally, steps), _KEYED)
-            by_key = parts.repartitionById(self._n_tasks, "key")
-            return dict(by_key.mapInArrow(partial(_conclude, steps), _KEYED).collect())
+            parts = self._rows.mapInArrow(partial(_tally, steps), _SPARSE)
+            by_key = parts.repartition(min(n_keys, context.defaultParallelism), "key")
+            sums = by_key.sortWithinPartitions("key").mapInArrow(partial(_conclude, steps), _KEYED)
+            return dict(sums.collect())
         finally:
             steps.destroy()
 
@@ -80,39 +92,36 @@ class TrainingRows:
         folder = scratch_folder(rows.sparkSession, "training-rows")
         rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder.path}/rows")
         stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
-        return folder, stored.coalesce(self._n_tasks).persist()
+        if not self._order:
+            return folder, stored.coalesce(self._n_tasks).persist()
+        dealt = stored.repartitionById(self._n_tasks, self._order[0])
+        return folder, dealt.sortWithinPartitions(*self._order).persist()
 
     def _release(self) -> None:
         self._rows.unpersist()
         self._folder.remove()
 
 
-def _unpack(steps: Broadcast) -> tuple[Callable, Callable]:
-    # A reused worker collects garbage after every task, which with pandas loaded takes as long as
-    # a short task. Exempting the objects of the loaded modules makes that quick.
-    if len(gc.get_objects()) > MANY_OBJECTS:
-        gc.freeze()
-    return cloudpickle.loads(steps.value)
-
-
 def _tally(steps: Broadcast, batches: Batches) -> Batches:
-    tally, _ = _unpack(steps)
-    yield _keyed({key: part.astype(np.float32) for key, part in tally(batches).items()})
+    tally, _ = cloudpickle.loads(steps.value)
+    for key, part in tally(batches):
+        values = np.asarray(part, np.float64).ravel()
+        filled = values != 0
+        packed = {"filled": np.packbits(filled), "payload": values.compress(filled)}
+        yield _keyed(key, size=len(values), **{name: a.tobytes() for name, a in packed.items()})
 
 
 def _conclude(steps: Broadcast, batches: Batches) -> Batches:
-    _, conclude = _unpack(steps)
-    sums = {}
-    for batch in batches:
-        for key, payload in zip(batch["key"].to_pylist(), batch["payload"]):
-            part = np.frombuffer(payload.as_buffer(), np.float32)
-            if key in sums:
-                sums[key] += part
-            else:
-                sums[key] = part.astype(np.float64)
-    yield _keyed({key: conclude(key, total) for key, total in sums.items()})
-
-
-def _keyed(arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    payloads = pa.array([array.tobytes() for array in arrays.values()], pa.binary())
-    return pa.record_batch({"key": pa.array(list(arrays), pa.int32()), "payload": payloads})
+    _, conclude = cloudpickle.loads(steps.value)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (key, size), parts in groupby(rows, itemgetter("key", "size")):
+        total = np.zeros(size)
+        for part in parts:
+            filled = np.unpackbits(np.frombuffer(part["filled"], np.uint8)).view(bool)
+            np.add.at(total, np.flatnonzero(filled), np.frombuffer(part["payload"]))
+        yield _keyed(key, payload=conclude(key, total).tobytes())
+
+
+def _keyed(key: int, **fields) -> pa.RecordBatch:
+    columns = {name: [value] for name, value in fields.items()}
+    return pa.record_batch({"key": pa.array([key], pa.int32()), **columns})

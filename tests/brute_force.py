@@ -64,8 +64,8 @@ def network_outputs(weights: pd.DataFrame, steps: np.ndarray) -> np.ndarray:
     return steps @ head.input_weights.iloc[0] + head.bias.iloc[0]
 
 
-def regression_tree(x: np.ndarray, y: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
-    """The leaf mean of each row in a tree that tries every split."""
+def best_split(x: np.ndarray, y: np.ndarray, min_rows: int) -> tuple[float, np.ndarray | None]:
+    """The gain and the left rows of the best of all splits."""
 
     def explained(part):
         return part.sum() ** 2 / (len(part) + 1)
@@ -73,14 +73,32 @@ def regression_tree(x: np.ndarray, y: np.ndarray, depth: int, min_rows: int) ->
     splits = [column < value for column in x.T for value in np.unique(column)]
     splits = [left for left in splits if min_rows <= left.sum() <= len(y) - min_rows]
     gains = [explained(y[left]) + explained(y[~left]) - explained(y) for left in splits]
-    means = np.full(len(y), y.mean())
-    if depth and max(gains, default=0) > 0:
-        best = splits[np.argmax(gains)]
-        for side in (best, ~best):
+    return (max(gains), splits[np.argmax(gains)]) if splits else (0, None)
+
+
+def regression_tree(x: np.ndarray, y: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
+    """The leaf mean of each row in a tree that tries every split."""
+    (gain, left), means = best_split(x, y, min_rows), np.full(len(y), y.mean())
+    if depth and gain > 0:
+        for side in (left, ~left):
             means[side] = regression_tree(x[side], y[side], depth - 1, min_rows)
     return means
 
 
+def best_first_tree(x: np.ndarray, y: np.ndarray, n_leaves: int, min_rows: int) -> tuple:
+    """The leaf mean of each row and the depth of a tree that splits one leaf at a time."""
+    leaves, means = [(np.arange(len(y)), 0)], np.empty(len(y))
+    while len(leaves) < n_leaves:
+        gains, lefts = zip(*(best_split(x[rows], y[rows], min_rows) for rows, _ in leaves))
+        if max(gains) <= 0:
+            break
+        (rows, depth), left = leaves.pop(np.argmax(gains)), lefts[np.argmax(gains)]
+        leaves += [(rows[left], depth + 1), (rows[~left], depth + 1)]
+    for rows, _ in leaves:
+        means[rows] = y[rows].mean()
+    return means, max(depth for _, depth in leaves)
+
+
 def isolation_scores(train: np.ndarray, rows: np.ndarray, n_trees: int) -> np.ndarray:
     random, size = np.random.default_rng(0), min(256, len(train))
 
