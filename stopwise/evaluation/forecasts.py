@@ -1,20 +1,15 @@
 """Logged forecasts of outside predictors, set against the measured traversals."""
 
 from collections.abc import Mapping
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.evaluation.scores import MODEL, evaluate_each, rank_models, with_actual
 from stopwise.functions.numeric import log_to_seconds
-from stopwise.operators.summaries import correlations
-from stopwise.sources.literals import listed
+from stopwise.functions.statistics import correlation
 from stopwise.sources.scratch import materialize
 
-# Correlating errors takes one column per predictor, and its result grows with their square.
-MAX_CORRELATED_MODELS = 100
-
 
 def usable_forecasts(log: DataFrame) -> DataFrame:
     """The forecasts that have a value, in seconds. Repeats are still in."""
@@ -48,23 +43,11 @@ def rank_on_common_rows(rows: DataFrame, log: DataFrame) -> DataFrame:
 
 def error_correlations(rows: DataFrame, log: DataFrame) -> DataFrame:
     """For each two predictors that share rows, the correlation of their signed errors."""
-    names = usable_forecasts(log).select(MODEL).distinct().limit(MAX_CORRELATED_MODELS + 1)
-    models = sorted(row[MODEL] for row in names.collect())
-    if len(models) > MAX_CORRELATED_MODELS:
-        raise ValueError(f"Choose at most {MAX_CORRELATED_MODELS} predictors to correlate.")
-    if len(models) < 2:
-        schema = "model_a string, model_b string, n_rows bigint, correlation double"
-        return listed(rows.sparkSession, schema)
-
-    columns = {f"forecast_{number}": model for number, model in enumerate(models)}
-    errors = forecasts_as_columns(rows, log, columns).selectExpr(
-        *(f"{column} - actual_sec AS {column}" for column in columns)
-    )
-    return (
-        correlations(errors, list(combinations(columns, 2)))
-        .where("n_pairs > 0")
-        .replace(columns, subset=["left", "right"])
-        .toDF("model_a", "model_b", "n_rows", "correlation")
+    errors = match_forecasts(rows, log).selectExpr("row_id", MODEL, "pred_sec - actual_sec")
+    first, second = (errors.toDF("row_id", f"model_{side}", side) for side in "ab")
+    pairs = first.join(second.hint("merge"), "row_id").where("model_a < model_b")
+    return pairs.groupBy("model_a", "model_b").agg(
+        F.count("*").alias("n_rows"), correlation(F.col("a"), F.col("b")).alias("correlation")
     )
 
 

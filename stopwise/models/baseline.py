@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.features.encoders import Fitted, add_totals, size_and_mean, travel_time_totals
 from stopwise.functions.numeric import double, smoothed_mean
-from stopwise.operators.lookup import attach
+from stopwise.operators.lookup import attach, fits_broadcast
 from stopwise.operators.summaries import tagged_union
 from stopwise.settings import SMOOTHING_ROWS
 from stopwise.sources.tables import publish
@@ -77,15 +77,21 @@ class SegmentHourBaseline(Fitted):
         predicted = {"pred_sec": self._best_mean(cell), "level": level}
         return self._with_segment(rows, id_column).withColumns(predicted).drop("_segment")
 
-    def predict_every_hour(self, rows: DataFrame, id_column: str = "row_id") -> DataFrame:
-        """Add `hourly_sec`: the segment's predictions for each hour and for `UNKNOWN_HOUR`."""
+    def predict_every_hour(self, rows: DataFrame, id_column: str, together: str) -> DataFrame:
+        """Add `hourly_sec`: the segment's predictions for each hour and for `UNKNOWN_HOUR`.
+
+        The rows end up partitioned by the column `together`, if possible before they are widened.
+        """
         hourly = F.transform(
             F.expr(f"sequence(0, {UNKNOWN_HOUR})"),
             lambda hour: self._best_mean(F.try_element_at("_segment.hours", hour)),
         )
         known = self._segments().select("segment_id", hourly.alias("hourly_sec"))
         unknown = F.array_repeat(double(self.overall_mean), UNKNOWN_HOUR + 1)
-        joined = attach(rows, known, ["segment_id"], spread_by=id_column)
+        if fits_broadcast(known):
+            joined = rows.repartition(together).join(F.broadcast(known), "segment_id", "left")
+        else:
+            joined = attach(rows, known, ["segment_id"], spread_by=id_column).repartition(together)
         return joined.withColumn("hourly_sec", F.coalesce("hourly_sec", unknown))
 
     def _segments(self) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import isnan, nan
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from stopwise.models.baseline import UNKNOWN_HOUR, SegmentHourBaseline
 from stopwise.operators.lookup import attach
 from stopwise.sources.scratch import materialize
 
+# More legs than a bus drives in an hour. A loop with more just takes another turn.
+_LEGS_PER_TURN = 128
 _ARRIVALS = (
     "leg_id bigint, no_do string, stop_sequence int,"
     " depart_offset_sec double, hour int, pred_sec double"
@@ -45,10 +47,10 @@ def roll_forward(legs: DataFrame, baseline: SegmentHourBaseline) -> DataFrame:
     starts = legs.groupBy("no_do").agg(F.min("planned_departure").alias("start"))
     second_of_day = seconds_between(F.expr("CAST(date(start) AS TIMESTAMP_NTZ)"), F.col("start"))
     starts = materialize(starts.select("no_do", second_of_day.alias("start_sec")), "loops")
+    timed = attach(legs, starts, ["no_do"], spread_by="leg_id")
     return (
-        baseline.predict_every_hour(attach(legs, starts, ["no_do"], spread_by="leg_id"), "leg_id")
+        baseline.predict_every_hour(timed, "leg_id", together="no_do")
         .select("leg_id", "no_do", "stop_sequence", "start_sec", "hourly_sec")
-        .repartition("no_do")
         .sortWithinPartitions("no_do", "stop_sequence", "leg_id")
         .mapInArrow(_drive_legs, _ARRIVALS)
         .withColumn("arrive_offset_sec", F.expr("depart_offset_sec + pred_sec"))
@@ -59,18 +61,13 @@ def _drive_legs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Missing starts and predictions are NaN in here, and carry over to what depends on them."""
     current_loop, offset = None, 0.0
     for batch in batches:
+        loops = batch["no_do"].dictionary_encode().indices.to_numpy()
+        firsts = np.flatnonzero(np.diff(loops, prepend=-1))
         hourly = batch["hourly_sec"].flatten().to_numpy(zero_copy_only=False)
-        starts = batch["start_sec"].fill_null(nan).to_pylist()
-        offsets, hours, predictions = [], [], []
-        for leg, (loop, start) in enumerate(zip(batch["no_do"].to_pylist(), starts)):
-            if loop != current_loop:
-                current_loop, offset = loop, 0.0
-            hour = (start + offset) // 3600 % 24
-            choice = UNKNOWN_HOUR if isnan(hour) else int(hour)
-            offsets.append(offset)
-            hours.append(hour)
-            predictions.append(hourly.item(leg * (UNKNOWN_HOUR + 1) + choice))
-            offset += predictions[-1]
+        starts = batch["start_sec"].to_numpy(zero_copy_only=False)
+        offset = offset if batch["no_do"][0].as_py() == current_loop else 0.0
+        offsets, hours, predictions = _drive(hourly.reshape(len(batch), -1), starts, firsts, offset)
+        current_loop, offset = batch["no_do"][-1].as_py(), offsets[-1] + predictions[-1]
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ("leg_id", "no_do", "stop_sequence")},
@@ -79,3 +76,27 @@ def _drive_legs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "pred_sec": pa.array(predictions, pa.float64(), from_pandas=True),
             }
         )
+
+
+def _drive(hourly: np.ndarray, starts: np.ndarray, firsts: np.ndarray, offset: float) -> np.ndarray:
+    """Departure offset, hour and prediction of each leg. The first loop is `offset` under way.
+
+    All loops advance together. Each sums up its next legs as if the hour stayed the same, and keeps
+    those that do depart in that hour, so a turn takes a loop through an hour.
+    """
+    result, n_legs = np.empty((3, len(starts))), len(starts)
+    at, ends = firsts, np.append(firsts[1:], n_legs)
+    elapsed = np.append(offset, np.zeros(len(firsts) - 1))
+    while len(at):
+        legs = at[:, None] + np.arange(min(_LEGS_PER_TURN, 2 * n_legs // len(at)))
+        hour = (starts[at] + elapsed)[:, None] // 3600 % 24
+        choice = np.nan_to_num(hour, nan=UNKNOWN_HOUR).astype(int)
+        seconds = hourly[legs.clip(max=n_legs - 1), choice]
+        offsets = np.column_stack([elapsed, seconds]).cumsum(axis=1)
+        same_hour = ((starts[at, None] + offsets[:, :-1]) // 3600 % 24 == hour) | np.isnan(hour)
+        kept = np.logical_and.accumulate(same_hour & (legs < ends[:, None]), axis=1)
+        n_kept = kept.sum(axis=1)
+        result[:, legs[kept]] = offsets[:, :-1][kept], hour.repeat(n_kept), seconds[kept]
+        at, elapsed = at + n_kept, offsets[np.arange(len(at)), n_kept]
+        at, ends, elapsed = [column[at < ends] for column in (at, ends, elapsed)]
+    return result

@@ -15,6 +15,7 @@ from stopwise.functions.numeric import log_to_seconds
 from stopwise.models.saved import InvalidModelError, collect_model
 from stopwise.settings import FEATURES
 from stopwise.sources.schemas import ddl
+from stopwise.sources.scratch import materialize
 from stopwise.sources.tables import Table, publish
 
 # Node 0 is a tree's root. A row goes left if its feature is below the threshold.
@@ -30,7 +31,7 @@ NODE_COLUMNS = {
     "gain": "double",
 }
 NO_CHILD = -1
-# Every task gets the whole model. This many nodes take about 400 MB.
+# Every task gets a whole ensemble. This many nodes take about 400 MB.
 MAX_NODES = 10_000_000
 
 
@@ -85,6 +86,22 @@ class TreeEnsemble:
         return log_to_seconds(self.output())
 
 
+def with_tree_output(rows: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Add the output of a table of nodes of any size, a group of trees at a time."""
+    first_trees, size = [], MAX_NODES
+    for tree_no, n_nodes in nodes.groupBy("tree_no").count().orderBy("tree_no").toLocalIterator():
+        size += n_nodes
+        if size > MAX_NODES:
+            first_trees.append(tree_no)
+            size = n_nodes
+    scored, remaining = rows.withColumn(name, F.lit(0.0)), nodes
+    for first in first_trees[1:]:
+        group = TreeEnsemble.from_table(remaining.where(F.col("tree_no") < first))
+        scored = materialize(scored.withColumn(name, F.col(name) + group.output()), "partial-scores")
+        remaining = nodes.where(F.col("tree_no") >= first)
+    return scored.withColumn(name, F.col(name) + TreeEnsemble.from_table(remaining).output())
+
+
 def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The values at flat positions that are known to be valid, which is faster unchecked."""
     return values.take(positions, mode="wrap")

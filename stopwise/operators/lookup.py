@@ -13,12 +13,21 @@ from stopwise.sources.scratch import estimated_bytes
 
 # A stream cannot be sampled in advance, so each of its keys is dealt out over this many tasks.
 STREAM_SALTS = 16
+# What a row of a broadcast counts for at least, and the size below which rows are not counted.
+MIN_ROW_BYTES = 8
+TINY_TABLE_BYTES = 256 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Size estimates come from compressed files, so all but tiny tables have their rows counted too.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    size = estimated_bytes(table)
+    if size > limit:
+        return False
+    return size <= TINY_TABLE_BYTES or table.count() * MIN_ROW_BYTES <= limit
 
 
 def attach(

@@ -6,6 +6,7 @@ grows for that reason lives in RocksDB or in tables, never on the heap.
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -87,9 +88,12 @@ def held(batch: DataFrame) -> Iterator[DataFrame]:
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    # Every shuffle partition gets a state store of its own, so one per core is enough.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, {**STATE_OPTIONS, **one_per_core}):
+    options, context = dict(STATE_OPTIONS), spark.sparkContext
+    # Every shuffle partition gets a state store of its own for good. On one machine, one per core
+    # is enough; a cluster may well have more cores later than it has now.
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        options["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _defaults(spark, options):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from stopwise.evaluation.importance import with_shuffled
+from stopwise.models import trees
 from stopwise.models.isolation import ISOLATION_FEATURES
 from stopwise.models.saved import InvalidModelError
 from stopwise.models.trees import NODE_COLUMNS, TreeEnsemble
@@ -32,6 +33,14 @@ def test_missing_values_and_exact_thresholds_take_their_ways(spark, nodes):
     np.testing.assert_allclose(found, brute_force.tree_outputs(nodes, rows))
 
 
+def test_a_model_too_large_to_hand_out_is_scored_in_groups(spark, nodes, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_NODES", 60)
+    rows = pd.DataFrame(np.random.default_rng(1).uniform(0, 40, (50, 17)), columns=list(FEATURES))
+    table = TreeEnsemble(nodes, FEATURES).to_table(spark)
+    found = trees.with_tree_output(spark.createDataFrame(rows), table, "output").toPandas()
+    np.testing.assert_allclose(found.output, brute_force.tree_outputs(nodes, found))
+
+
 def test_a_tree_may_be_very_deep(spark):
     chain = [(0, 3000, -1, -1, "", 0.0, False, -1.0, 0.0)]
     for step in range(1500):
