@@ -9,6 +9,11 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def checksum(*columns: str) -> Column:
+    """A short text that changes if any row of a group does, and not with the order of the rows."""
+    return F.hex(F.xxhash64(F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))))
+
+
 def pair_count(x: Column, y: Column) -> Column:
     """Number of rows that have both values."""
     return F.count_if(x.isNotNull() & y.isNotNull())

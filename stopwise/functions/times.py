@@ -1,5 +1,7 @@
 """Wall-clock time expressions whose results do not depend on the session time zone."""
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,11 +9,24 @@ from stopwise.settings import RUSH_HOURS
 
 # yyyy-MM-dd HH:mm:ss, with T allowed for the space, up to six fraction digits and outer spaces.
 TIME_TEXT = r"^ *(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})? *\z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def parse_time(text: Column, time_format: str | None = None) -> Column:
+    """Read time text as `timestamp_ntz`. Other shapes and impossible dates give null.
+
+    `time_format` is a Spark datetime pattern without a zone, for text of another shape.
+    """
+    if time_format is None:
+        return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
+    # Read as UTC, so that the session's daylight saving cannot move the time.
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{time_format} X"))
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 
-def parse_time(text: Column) -> Column:
-    """Read time text as `timestamp_ntz`. Other shapes and impossible dates give null."""
-    return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
+def epoch_minutes(time: Column) -> Column:
+    """A wall-clock time as a number of whole minutes."""
+    return F.floor(seconds_between(F.expr(_EPOCH), time) / 60)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.features.encoders import add_totals
+from stopwise.functions.statistics import checksum
 from stopwise.incremental.ledger import Ledger
 from stopwise.incremental.records import as_messages
 from stopwise.models.baseline import SegmentHourBaseline
@@ -31,9 +32,13 @@ class RefreshedBaseline:
             self.apply(as_messages(dump), "dump")
 
     def apply_daily(self, feed: DataFrame) -> None:
-        """Apply a parsed feed one day of receipt at a time, skipping days with nothing new."""
+        """Apply a parsed feed one day of receipt at a time, skipping days with nothing new.
+
+        A day's delivery is known by its message ids, so a second one on the same day counts too.
+        """
         dated, done = feed.withColumn("day", F.to_date("received_at")), self._totals.labels()
-        labels = {day: f"{day}_{size}" for day, size in dated.groupBy("day").count().collect()}
+        deliveries = dated.groupBy("day").agg(checksum("message_id")).collect()
+        labels = {day: f"{day}_{ids}" for day, ids in deliveries}
         days = sorted(day for day, label in labels.items() if label not in done)
         pending = materialize(dated.where(F.col("day").isin(days)), "feed", partition_by="day")
         for day in days:

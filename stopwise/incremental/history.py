@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.features.history import EXPANDING_MEAN, ROLLING_MEAN, continue_history, history_state
+from stopwise.functions.statistics import checksum
 from stopwise.session import concurrently
 from stopwise.settings import TIME_ORDER, TRAVEL_TIME
 from stopwise.sources.schemas import ddl
 from stopwise.sources.scratch import materialize
-from stopwise.sources.tables import Table
+from stopwise.sources.tables import Commit, Table
 
 _FEATURE_COLUMNS = {
     "row_id": "bigint",
@@ -23,10 +26,22 @@ _FEATURE_COLUMNS = {
 }
 
 
+class _Day(NamedTuple):
+    """A day, and a checksum of all clean rows up to its end."""
+
+    day: date
+    checksum: str
+
+    @property
+    def label(self) -> str:
+        return f"{self.day}_{self.checksum}"
+
+
 class DailyHistory:
     """A feature table with one part per day, and the state of the history after each day.
 
-    A day is finished once its state is saved, which happens after its features.
+    A late or corrected record changes the checksums of its day and all later ones. Those days are
+    then written again, and a day's new part withdraws the old parts from that day on.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -34,35 +49,55 @@ class DailyHistory:
         self._state = Table(spark, f"{folder}/state")
 
     def last_day(self) -> date | None:
-        """The last day that the saved state covers."""
-        label = self._state.last_label()
-        return date.fromisoformat(label) if label else None
+        """The last day whose features are written."""
+        return max((day for day, _ in self._parts()), default=None)
 
     def catch_up(self, clean: DataFrame, first_day: date) -> None:
-        """Append every unfinished day from `first_day` on. Earlier rows only form the past."""
-        rows = clean.select("segment_id", "hour", *TIME_ORDER, TRAVEL_TIME)
-        day = F.to_date("departure_time")
-        covered = self.last_day() or first_day - timedelta(days=1)
-        _, pending = concurrently(
+        """Append every unfinished or changed day from `first_day` on. Earlier rows are the past."""
+        eve = first_day - timedelta(days=1)
+        day = F.greatest(F.to_date("departure_time"), F.lit(eve)).alias("day")
+        rows = clean.select("segment_id", "hour", *TIME_ORDER, TRAVEL_TIME, day)
+        written = list(self._parts())
+        past, *days = _days(rows, {eve, *(day for day, _ in written if day > eve)})
+        n_done = sum(wanted == found for wanted, found in zip(days, written))
+        if n_done == len(days):
+            return
+        covered = [past, *days][n_done]
+        state, pending = concurrently(
             rows.sparkSession,
-            lambda: self.start_from(rows.where(day <= covered), covered),
-            lambda: materialize(rows.where(day > covered).withColumn("day", day), "days", "day"),
+            lambda: self._state_after(covered, rows),
+            lambda: materialize(rows.where(F.col("day") > covered.day), "days", "day"),
         )
-        for (next_day,) in sorted(pending.select("day").distinct().collect()):
-            self.append_day(pending.where(F.col("day") == next_day).drop("day"), next_day)
+        for position, due in enumerate(days[n_done:], n_done):
+            own = pending.where(F.col("day") == due.day).drop("day")
+            label = f"{due.label}_{position}_{len(self._features.commits())}"
+            self._features.append(continue_history(own, state).select(*_FEATURE_COLUMNS), label)
+            state = self._state.replace(history_state(own, state), due.label)
 
-    def start_from(self, past: DataFrame, last_day: date) -> None:
-        """Summarize the clean rows up to a day, unless there is a state already."""
-        if not self._state.exists():
-            self._state.replace(history_state(past), last_day.isoformat())
+    def read(self) -> DataFrame:
+        return self._features.read(list(self._parts().values()))
 
-    def append_day(self, rows: DataFrame, day: date) -> None:
-        """Add the clean rows that departed on one day, unless the state covers it already."""
-        if day <= self.last_day():
-            return
-        state, label = self._state.read(), day.isoformat()
-        self._features.append(continue_history(rows, state).select(*_FEATURE_COLUMNS), label)
-        self._state.replace(history_state(rows, state), label)
+    def _parts(self) -> dict[_Day, Commit]:
+        """The parts that make up the feature table now, in order."""
+        parts = []
+        for commit in self._features.commits():
+            day, summed, position, _ = commit.label.split("_")
+            parts[int(position) :] = [(_Day(date.fromisoformat(day), summed), commit)]
+        return dict(parts)
 
-    def read(self) -> DataFrame:
-        return self._features.read()
+    def _state_after(self, last: _Day, rows: DataFrame) -> DataFrame:
+        """The saved state after a day, or a new one from all rows up to it if there is none."""
+        if saved := [commit for commit in self._state.commits() if commit.label == last.label]:
+            return self._state.read(saved[-1:])
+        past = rows.where(F.col("day") <= last.day).drop("day")
+        return self._state.replace(history_state(past), last.label)
+
+
+def _days(rows: DataFrame, also: set[date]) -> list[_Day]:
+    """The days that have rows and some that may have none, in order."""
+    summed = rows.groupBy("day").agg(checksum("segment_id", *TIME_ORDER, TRAVEL_TIME))
+    own, running, days = dict.fromkeys(also, "") | dict(summed.collect()), sha256(), []
+    for day in sorted(own):
+        running.update(f"{day} {own[day]}".encode())
+        days.append(_Day(day, running.hexdigest()[:16]))
+    return days

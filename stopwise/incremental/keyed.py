@@ -1,4 +1,4 @@
-"""Tables with one row per key, in which changing some rows does not mean rewriting the rest."""
+"""Tables with one row per key, in which changing some rows does not mean reading all the rest."""
 
 from __future__ import annotations
 
@@ -8,20 +8,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.operators.windows import last_rows
+from stopwise.sources.scratch import estimated_bytes
 from stopwise.sources.tables import Table
 
-# Readers merge all upserts since the last full version. Beyond this many, a new one is written.
+# Readers merge all pending upserts. Beyond this many, they are merged into one.
 MAX_PENDING_UPSERTS = 64
+# The settled rows are only rewritten once the newer ones have reached this share of their size.
+SETTLING_SHARE = 0.125
+# A lookup reads at most so many ranges of places, which it finds on a grid of so many cells.
+MAX_RANGES, GRID_CELLS = 32, 4096
 
-_VERSION = "_version"
+_VERSION, _PLACE = "_version", "_place"
 
 
 class KeyedTable:
-    """A table that appends new versions of rows, and shows the latest one of each key."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> None:
-        self.keys = list(keys)
-        self._versions = Table(spark, path, f"{schema}, {_VERSION} int")
+    """A table that appends new versions of rows, and shows the latest one of each key.
+
+    `place` is a whole number that follows from the key and is close for rows that come together,
+    such as a record number or a time in minutes. Files are sorted by it, so that Parquet's
+    statistics let a lookup skip all others. They do not work for `timestamp_ntz` itself.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        place: Column | None = None,
+    ) -> None:
+        self.keys, self._place = list(keys), place
+        stored = f"{schema}, {_VERSION} int, {_PLACE} bigint"
+        self._versions = Table(spark, path, stored)
+        self._settled = Table(spark, f"{path}/settled", stored)
 
     def exists(self) -> bool:
         return self._versions.exists()
@@ -38,33 +57,69 @@ class KeyedTable:
         if label is not None and self.has(label):
             return
         if len(self._versions.live_commits()) > MAX_PENDING_UPSERTS:
-            self._versions.replace(self._as_next_version(self.read()))
-        self._versions.append(self._as_next_version(rows), label)
+            self._compact()
+        self._versions.append(self._as_next_version(rows).sortWithinPartitions(_PLACE), label)
 
     def read(self) -> DataFrame:
-        """All current rows. Those of the first write, usually the bulk, need no sorting."""
+        """All current rows. The settled ones, or else those of the first write, need no sorting."""
         live = self._versions.live_commits()
-        first = self._versions.read(live[:1]).drop(_VERSION)
-        if len(live) < 2:
-            return first
-        changes = self._versions.read(live[1:])
-        unchanged = first.join(changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        if self._settled.exists():
+            bulk = self._settled.read()
+        else:
+            bulk, live = self._versions.read(live[:1]), live[1:]
+        bulk, changes = bulk.drop(_VERSION, _PLACE), self._versions.read(live)
+        if not live:
+            return bulk
+        unchanged = bulk.join(changes.select(*self.keys).distinct(), self.keys, "left_anti")
         return self._latest(changes).unionByName(unchanged)
 
-    def lookup(self, probes: DataFrame, on: Sequence[str] | Column | None = None) -> DataFrame:
-        """The current rows that match a probe, by key or by a condition on key columns."""
-        if on is None:
-            probes, on = probes.select(*self.keys).distinct(), self.keys
-        return self._latest(self._versions.read().join(probes, on, "left_semi"))
+    def lookup(self, probes: DataFrame) -> DataFrame:
+        """The current rows that have the key of a probe."""
+        near, keys = self._all_versions(), probes.select(*self.keys).distinct()
+        if self._place is not None and self.exists():
+            near = near.where(_around(probes.select(self._place.alias(_PLACE))))
+        return self._latest(near.join(keys, self.keys, "left_semi"))
+
+    def lookup_from(self, first_place: int | None, probes: DataFrame, on: Column) -> DataFrame:
+        """The current rows from a place on that match a probe by a condition on key columns."""
+        later = self._all_versions().where(F.col(_PLACE) >= first_place)
+        return self._latest(later.join(probes, on, "left_semi"))
 
     def upserted(self, label: str) -> DataFrame:
         """The rows that were written under a label."""
         commits = [commit for commit in self._versions.commits() if commit.label == label]
-        return self._versions.read(commits).drop(_VERSION)
+        return self._versions.read(commits).drop(_VERSION, _PLACE)
+
+    def _compact(self) -> None:
+        pending = self._versions.read()
+        if estimated_bytes(pending) >= SETTLING_SHARE * estimated_bytes(self._settled.read()):
+            self._settled.replace(self._as_next_version(self.read()).orderBy(_PLACE))
+            pending = self._versions.read([])
+        self._versions.replace(self._as_next_version(self._latest(pending)).orderBy(_PLACE))
+
+    def _all_versions(self) -> DataFrame:
+        return self._versions.read().unionByName(self._settled.read())
 
     def _as_next_version(self, rows: DataFrame) -> DataFrame:
         last = max((commit.number for commit in self._versions.commits()), default=0)
-        return rows.withColumn(_VERSION, F.lit(last + 1))
+        place = F.xxhash64(*self.keys) if self._place is None else self._place.cast("bigint")
+        return rows.withColumns({_VERSION: F.lit(last + 1), _PLACE: place})
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return last_rows(versions, self.keys, [_VERSION]).drop(_VERSION)
+        return last_rows(versions, self.keys, [_VERSION]).drop(_VERSION, _PLACE)
+
+
+def _around(places: DataFrame) -> str:
+    """A condition that covers all places with a few ranges, leaving out the widest gaps."""
+    bounds = F.min(_PLACE), F.max(_PLACE)
+    low, high = places.agg(*bounds).first()
+    if low is None:
+        return "false"
+    cells = [(low, high)]
+    if high - low > GRID_CELLS:
+        grid = places.dropna().groupBy(F.expr(f"{_PLACE} DIV {(high - low) // GRID_CELLS + 1}"))
+        cells = sorted(cell[1:] for cell in grid.agg(*bounds).collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda no: cells[no - 1][1] - cells[no][0])
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(cells)]
+    spans = ((cells[first][0], cells[end - 1][1]) for first, end in zip(cuts, cuts[1:]))
+    return " OR ".join(f"{_PLACE} >= {start} AND {_PLACE} <= {end}" for start, end in spans)

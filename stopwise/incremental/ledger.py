@@ -26,7 +26,7 @@ class Ledger:
         self._groups = list(groups)
         amount = f"struct<{ddl(groups)}, {TRAVEL_TIME} double>"
         schema = f"row_id bigint, message_id bigint, counted {amount}, taken_back {amount}"
-        self._entries = KeyedTable(spark, path, ["row_id"], schema)
+        self._entries = KeyedTable(spark, path, ["row_id"], schema, F.col("row_id"))
 
     def post(self, messages: DataFrame, label: str) -> None:
         """Enter a delivery of parsed messages that have the group columns."""

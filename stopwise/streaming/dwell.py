@@ -1,7 +1,7 @@
 """Standing times per bus over a stream, revised when a late record falls between two others.
 
 Every stored row names its predecessor. So the rows from a bus's earliest new departure on, which
-Parquet's statistics find without reading older files, describe all the neighbours that the new
+the table finds without reading older files, describe all the neighbours that the new
 rows can have, except for the bus's very last row. That one is kept in a second, small table.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.features.dwell import BUS, bus_timelines, standing_time
+from stopwise.functions.times import epoch_minutes
 from stopwise.incremental.keyed import KeyedTable
 from stopwise.operators.summaries import stack
 from stopwise.operators.windows import last_rows
@@ -26,8 +27,8 @@ _LINKED = {**_RECORD, "previous": f"struct<{ddl(_PASSAGE)}>", "dwell_sec": "doub
 
 def track_dwell(records: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Keep the predecessor and the standing time of each clean record with a bus current."""
-    spark = records.sparkSession
-    linked = KeyedTable(spark, f"{folder}/dwell", [BUS, *TIME_ORDER], ddl(_LINKED))
+    spark, minute = records.sparkSession, epoch_minutes(F.col("departure_time"))
+    linked = KeyedTable(spark, f"{folder}/dwell", [BUS, *TIME_ORDER], ddl(_LINKED), minute)
     last_seen = KeyedTable(spark, f"{folder}/last_seen", [BUS], ddl(_RECORD))
 
     def write(batch: DataFrame, label: str) -> None:
@@ -45,8 +46,8 @@ def _predecessors(batch: DataFrame, linked: KeyedTable) -> DataFrame:
     """The predecessors of the stored rows that a new row of the same bus may come before."""
     earliest = F.min("departure_time")
     reach = batch.groupBy(F.col(BUS).alias("bus")).agg(earliest.alias("since"))
-    is_recent = F.col("departure_time") >= F.lit(batch.agg(earliest.cast("string")).first()[0])
-    reopened = linked.lookup(reach, F.expr(f"{BUS} = bus AND departure_time >= since") & is_recent)
+    first = batch.agg(epoch_minutes(earliest)).first()[0]
+    reopened = linked.lookup_from(first, reach, F.expr(f"{BUS} = bus AND departure_time >= since"))
     return reopened.where("previous IS NOT NULL").select(BUS, "previous.*")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.features.encoders import add_totals
-from stopwise.functions.times import start_of_hour
+from stopwise.functions.times import epoch_minutes, start_of_hour
 from stopwise.incremental.keyed import KeyedTable
 from stopwise.incremental.ledger import Ledger
 from stopwise.models.baseline import SegmentHourBaseline
@@ -72,7 +72,8 @@ def track_hourly_congestion(
     """
     spark = messages.sparkSession
     ledger = Ledger(spark, f"{folder}/ledger", _CLOCK_HOUR)
-    hours = KeyedTable(spark, f"{folder}/hours", _CLOCK_HOUR, ddl(_HOURLY_COLUMNS))
+    minute = epoch_minutes(F.col("hour_start"))
+    hours = KeyedTable(spark, f"{folder}/hours", _CLOCK_HOUR, ddl(_HOURLY_COLUMNS), minute)
 
     def write(batch: DataFrame, label: str) -> None:
         ledger.post(batch, label)

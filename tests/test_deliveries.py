@@ -1,7 +1,7 @@
 """Incremental jobs end the same however the feed is cut, repeated or interrupted."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,6 +57,38 @@ def test_a_crashed_job_is_finished_by_running_it_again(
     assert_matches_sql(job(spark, messy_dir, str(tmp_path)), statement, messy_dir)
 
 
+def test_a_growing_feed_ends_like_a_single_run(spark, tmp_path):
+    def sent(message_id, row_id, month, day, seconds):
+        departure = datetime(2026, month, day, 8) + timedelta(minutes=row_id)
+        version = {"row_id": row_id, **samples.record(departure, seconds)}
+        return samples.message(message_id, datetime(2026, 3, 5), version)
+
+    pieces = {
+        "half a day": [sent(1, 10, 3, 1, 70.0), sent(2, 12, 3, 2, 90.0)],
+        "the rest of it, and another": [sent(3, 11, 3, 2, 30.0), sent(4, 13, 3, 3, 55.0)],
+        "a correction that empties a day": [sent(5, 13, 3, 2, 55.0)],
+        "a late row from the past": [sent(6, 14, 2, 27, 500.0)],
+    }
+    dump = samples.numbered(samples.loop("L", datetime(2026, 2, 26, 8), [60.0, 80.0]))
+    data_dir, n_parts = samples.write_tables(tmp_path, {"traversals": dump}), []
+    for messages in pieces.values():
+        samples.write_tables(tmp_path, {"traversal_feed": messages})
+        found = deliveries.daily_history_append(spark, data_dir, f"{tmp_path}/output")
+        assert_matches_sql(found, deliveries_sql.DAILY_HISTORY_APPEND, data_dir)
+        n_parts.append(len(list(tmp_path.glob("output/daily_history/features/*"))))
+    assert n_parts == [2, 4, 6, 9]
+
+
+def test_two_deliveries_of_one_size_on_one_day_both_count(spark, tmp_path):
+    records = samples.numbered(samples.loop("L", datetime(2026, 3, 1, 8), [60.0, 80.0, 100.0]))
+    for number in (1, 2):
+        feed = [samples.message(number, datetime(2026, 3, 2), records[number])]
+        tables = {"traversals": records[:1], "traversal_feed": feed}
+        data_dir = samples.write_tables(tmp_path / str(number), tables)
+        cells = deliveries.incremental_baseline_refresh(spark, data_dir, f"{tmp_path}/output")
+    assert {(row.n_rows, row.global_mean_sec) for row in cells.collect()} == {(1, 80)}
+
+
 def test_finished_days_are_not_written_again(spark, messy_dir, tmp_path):
     deliveries.daily_history_append(spark, messy_dir, str(tmp_path))
     assert DailyHistory(spark, f"{tmp_path}/daily_history").last_day() >= date(2026, 3, 3)

@@ -7,7 +7,9 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from stopwise.functions.times import epoch_minutes
 from stopwise.incremental import keyed
 from stopwise.incremental.keyed import KeyedTable
 from stopwise.sources.inputs import read_traversals
@@ -98,3 +100,39 @@ def test_upserts_keep_the_latest_row_per_key_across_compactions(spark, tmp_path,
     assert list(tmp_path.glob("*-full"))
     assert dict(table.lookup(listed(spark, "id int", zip([1, 1, 9]))).collect()) == {1: 3}
     assert dict(table.upserted("step-2").collect()) == {1: 2, 2: 2}
+
+
+def rows_scanned(result):
+    """Collect a frame, and add up what its file scans have put out."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+
+
+def test_a_small_lookup_reads_no_more_once_the_table_has_grown(spark, tmp_path, set_options):
+    set_options({"spark.sql.adaptive.enabled": "false"})
+
+    def minutes(*bounds):
+        time = "TIMESTAMP_NTZ '2026-03-01' + make_dt_interval(0, 0, int(id)) AS time"
+        return spark.range(*bounds, numPartitions=1).selectExpr(time)
+
+    table = KeyedTable(spark, str(tmp_path), ["time"], "time timestamp_ntz", epoch_minutes(F.col("time")))
+    table.upsert(minutes(0, 5000))
+    before = rows_scanned(table.lookup(minutes(4990, 5010)))
+    for bounds in [(5000, 45_000), (45_000, 50_000)]:
+        table.upsert(minutes(*bounds))
+    assert before == rows_scanned(table.lookup(minutes(49_990, 50_010))) == 5000
+    both_ends = table.lookup(minutes(7, 50_000, 49_000))
+    assert (rows_scanned(both_ends), both_ends.count()) == (10_000, 2)
+
+
+def test_small_upserts_leave_the_settled_rows_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PENDING_UPSERTS", 1)
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, step bigint", F.col("id"))
+    table.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS step"))
+    for step in range(4):
+        table.upsert(listed(spark, "id bigint, step bigint", [(step // 2, step)]))
+    assert len(list(tmp_path.glob("settled/*"))) == 1 < len(list(tmp_path.glob("*-full")))
+    assert table.read().count() == 20_000
+    assert dict(table.read().where("id < 2").collect()) == {0: 1, 1: 3}
