@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from stopwise.plans import (
     intake,
     monthly,
     profiling,
+    releases,
     scoring,
     streams,
     traffic,
@@ -41,6 +44,7 @@ TOPICS = (
     scoring,
     training,
     experiments,
+    releases,
     monthly,
     deliveries,
     streams,
@@ -105,5 +109,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             default=parameter.default,
             help="keep running, and look for new files this often, such as '1 minute'",
         )
+    elif is_dataclass(parameter.default):
+        command.add_argument(
+            flag,
+            type=lambda changes: replace(parameter.default, **ast.literal_eval(changes)),
+            default=parameter.default,
+            help="changes to the defaults, such as \"{'seed': 7}\": %(default)s",
+        )
     elif kind in _PARSERS and parameter.name != "output_dir":
         command.add_argument(flag, type=_PARSERS[kind], **preset)

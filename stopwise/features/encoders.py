@@ -53,6 +53,9 @@ class Fitted:
     def load(cls, spark: SparkSession, path: str):
         return cls(Table(spark, path).read())
 
+    def save(self, path: str) -> None:
+        publish(self.table, path)
+
 
 @dataclass(frozen=True)
 class Lookup:

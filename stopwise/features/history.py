@@ -4,33 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import double
+from stopwise.operators.lookup import attach
 from stopwise.operators.quantiles import exact_quantile
 from stopwise.operators.summaries import stack
-from stopwise.operators.windows import OrderedGroups, last_rows
+from stopwise.operators.windows import OrderedGroups, last_rows, sums_before_marks
 from stopwise.session import concurrently
 from stopwise.settings import RECENT_ROWS, TIME_ORDER, TRAVEL_TIME
 
 EXPANDING_MEAN = "baseline_segment_hour"
 ROLLING_MEAN = "rolling_mean_segment_5"
 BOTH_MEANS = (EXPANDING_MEAN, ROLLING_MEAN)
-# The timelines that the means run along: the whole network's, and each segment's.
-HISTORY_GROUPINGS = ((), ("segment_id",))
+# The seconds and the traversals that an ordinary row adds to the past of later ones.
+_ITSELF = (TRAVEL_TIME, "1")
 
 
 def with_history(
     clean: DataFrame, means: Sequence[str] = BOTH_MEANS, recent_rows: int = RECENT_ROWS
 ) -> DataFrame:
     """Add the `past_means`. The very first row gets the median of all rows."""
-    timelines, median = concurrently(
+    segments, fallbacks, median = concurrently(
         clean.sparkSession,
-        lambda: OrderedGroups.each(clean, HISTORY_GROUPINGS, TIME_ORDER),
+        lambda: OrderedGroups.of(clean, ["segment_id"], TIME_ORDER),
+        lambda: cold_starts(clean),
         lambda: exact_quantile(clean, TRAVEL_TIME, 0.5),
     )
-    return fill_first_row(past_means(*timelines, means, recent_rows), median, means)
+    return fill_first_row(past_means(segments, fallbacks, means, recent_rows), median, means)
 
 
 def fill_first_row(
@@ -40,34 +42,40 @@ def fill_first_row(
     return rows.withColumns({name: F.coalesce(name, double(seconds)) for name in means})
 
 
+def cold_starts(rows: DataFrame, stands_for: tuple[str, str] = _ITSELF) -> DataFrame:
+    """The `row_id` that opens each segment and hour, with the mean of all rows before it."""
+    firsts = rows.groupBy("segment_id", "hour").agg(F.min(F.struct(*TIME_ORDER)).alias("first"))
+    amounts = _amounts(stands_for)
+    summed = sums_before_marks(rows, firsts.select("first.*").dropna(), TIME_ORDER, amounts)
+    return summed.select("row_id", F.try_divide(*amounts).alias("_fallback"))
+
+
 def past_means(
-    network: OrderedGroups,
     segments: OrderedGroups,
+    fallbacks: DataFrame,
     means: Sequence[str] = BOTH_MEANS,
     recent_rows: int = RECENT_ROWS,
-    stands_for: tuple[str, str] = (TRAVEL_TIME, "1"),
+    stands_for: tuple[str, str] = _ITSELF,
 ) -> DataFrame:
-    """The rows of both timelines, with means of the travel times that departed before each.
+    """The rows of all segments, with means of the travel times that departed before each.
 
     `baseline_segment_hour` covers all of them on the same segment and hour of day, and
     `rolling_mean_segment_5` the last `recent_rows` on the segment. Without such rows each is the
-    mean of all earlier rows. `stands_for` gives the seconds and traversals that a row adds.
+    mean of all earlier rows, from their `cold_starts`. `stands_for` gives what a row adds.
     """
 
     def recent(order: WindowSpec) -> dict:
         return {ROLLING_MEAN: F.avg(TRAVEL_TIME).over(order.rowsBetween(-recent_rows, -1))}
 
-    amounts = dict(zip(["_past_sec", "_past_rows"], map(F.expr, stands_for)))
-    past_mean = F.try_divide(*amounts)
-    with_fallback = network.sums_before(amounts).rows().withColumn("_fallback", past_mean)
-    segments = segments.onto(with_fallback.drop(*amounts))
+    amounts = _amounts(stands_for)
     if ROLLING_MEAN in means:
         segments = segments.look_back(recent_rows, [TRAVEL_TIME], recent)
     if EXPANDING_MEAN in means:
         segments = segments.sums_before(amounts, within=["hour"])
-    on_segment = {EXPANDING_MEAN: past_mean, ROLLING_MEAN: F.col(ROLLING_MEAN)}
+    on_segment = {EXPANDING_MEAN: F.try_divide(*amounts), ROLLING_MEAN: F.col(ROLLING_MEAN)}
     filled = {name: F.coalesce(on_segment[name], "_fallback") for name in means}
-    return segments.rows().withColumns(filled).drop("_fallback", *amounts)
+    rows = attach(segments.rows(), fallbacks, ["row_id"], like=segments.source)
+    return rows.withColumns(filled).drop("_fallback", *amounts)
 
 
 def history_state(
@@ -93,11 +101,20 @@ def continue_history(
     clean: DataFrame, state: DataFrame, recent_rows: int = RECENT_ROWS
 ) -> DataFrame:
     """Add both means to rows that come after everything that a `history_state` has seen."""
-    timelines = OrderedGroups.each(_after(state, clean), HISTORY_GROUPINGS, TIME_ORDER)
-    rows = past_means(*timelines, BOTH_MEANS, recent_rows, stands_for=("summed_sec", "n_summed"))
+    rows, stands_for = _after(state, clean), ("summed_sec", "n_summed")
+    segments, fallbacks = concurrently(
+        clean.sparkSession,
+        lambda: OrderedGroups.of(rows, ["segment_id"], TIME_ORDER),
+        lambda: cold_starts(rows, stands_for),
+    )
+    rows = past_means(segments, fallbacks, BOTH_MEANS, recent_rows, stands_for)
     return rows.where("is_new").select(*clean.columns, EXPANDING_MEAN, ROLLING_MEAN)
 
 
+def _amounts(stands_for: tuple[str, str]) -> dict[str, Column]:
+    return dict(zip(["_past_sec", "_past_rows"], map(F.expr, stands_for)))
+
+
 def _after(state: DataFrame | None, clean: DataFrame) -> DataFrame:
     rows = clean.selectExpr("*", f"{TRAVEL_TIME} AS summed_sec", "1L AS n_summed", "true AS is_new")
     return rows if state is None else stack([rows, state])

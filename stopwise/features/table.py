@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.features.dwell import BUS, typical_dwell, with_dwell, with_dwell_feature
-from stopwise.features.encoders import SegmentVolatility, TargetEncoding, Vocabulary
-from stopwise.features.history import HISTORY_GROUPINGS, fill_first_row, past_means
+from stopwise.features.encoders import Fitted, SegmentVolatility, TargetEncoding, Vocabulary
+from stopwise.features.history import cold_starts, fill_first_row, past_means
 from stopwise.features.rowwise import with_calendar, with_outcomes, with_trip_progress
 from stopwise.operators.lookup import attach
 from stopwise.operators.quantiles import exact_quantile
@@ -24,11 +26,15 @@ from stopwise.settings import (
     LEAKING_COLUMNS,
     LOG_TRAVEL_TIME,
     MAX_TRAVEL_SEC,
+    RECENT_ROWS,
+    SMOOTHING_ROWS,
     TEST_CUT,
     TIME_ORDER,
     TRAVEL_TIME,
 )
+from stopwise.sources.literals import listed
 from stopwise.sources.scratch import materialize
+from stopwise.sources.tables import publish
 
 # What the training table holds besides the columns of the parsed dump.
 DERIVED_COLUMNS = (
@@ -61,86 +67,124 @@ class LeakingFeatureError(ValueError):
     """A feature list names a column that gives the travel time away."""
 
 
-@dataclass(frozen=True)
-class FeatureEncoders:
-    """Everything in the feature table that is looked up from train rows."""
+class FeatureSettings(Fitted):
+    """One row with the typical standing time and the settings that features were made with."""
+
+    def __init__(self, table: DataFrame) -> None:
+        super().__init__(table)
+        self.values = table.first()
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, recent_rows: int, smoothing_rows: int, path: str
+    ) -> FeatureSettings:
+        columns = "dwell_sec double, recent_rows int, smoothing_rows int, features array<string>"
+        values = typical_dwell(train), recent_rows, smoothing_rows, FEATURES
+        return cls(publish(listed(train.sparkSession, columns, [values]), path))
+
+
+# The tables of `FeatureEncoders` in the order of its fields, and the classes that read them.
+_PARTS = {
+    "segment_volatility": SegmentVolatility,
+    "segment_codes": Vocabulary,
+    "trip_codes": Vocabulary,
+    "bus_encoding": TargetEncoding,
+    "feature_settings": FeatureSettings,
+}
+
+
+class FeatureEncoders(NamedTuple):
+    """Everything in the feature table that is learned from train rows."""
 
     volatility: SegmentVolatility
     segments: Vocabulary
     trips: Vocabulary
     buses: TargetEncoding
-
-    @classmethod
-    def fit(cls, train: DataFrame, folder: str) -> FeatureEncoders:
-        fitted = concurrently(
-            train.sparkSession,
-            lambda: SegmentVolatility.fit(train, f"{folder}/segment_volatility"),
-            lambda: Vocabulary.fit(train, "segment_id", f"{folder}/segment_codes"),
-            lambda: Vocabulary.fit(train, "trip_id", f"{folder}/trip_codes"),
-            lambda: TargetEncoding.fit(train, ["bus_body_no"], f"{folder}/bus_encoding"),
-        )
-        return cls(*fitted)
+    settings: FeatureSettings
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureEncoders:
-        return cls(
-            SegmentVolatility.load(spark, f"{folder}/segment_volatility"),
-            Vocabulary.load(spark, f"{folder}/segment_codes"),
-            Vocabulary.load(spark, f"{folder}/trip_codes"),
-            TargetEncoding.load(spark, f"{folder}/bus_encoding"),
-        )
+        loads = (partial(kind.load, spark, f"{folder}/{name}") for name, kind in _PARTS.items())
+        return cls(*concurrently(spark, *loads))
+
+    def save(self, folder: str) -> None:
+        saves = (partial(part.save, f"{folder}/{name}") for name, part in zip(_PARTS, self))
+        concurrently(self.settings.table.sparkSession, *saves)
+
+    @property
+    def dwell_sec(self) -> float | None:
+        return self.settings.values.dwell_sec
+
+    @property
+    def recent_rows(self) -> int:
+        return self.settings.values.recent_rows
+
+    @property
+    def smoothing_rows(self) -> int:
+        return self.settings.values.smoothing_rows
 
     def apply(self, rows: DataFrame) -> DataFrame:
         per_segment = self.volatility.lookup().together_with(self.segments.lookup())
-        for lookup in (per_segment, self.trips.lookup(), self.buses.lookup("bus_encoded")):
+        per_bus = self.buses.lookup("bus_encoded", self.smoothing_rows)
+        for lookup in (per_segment, self.trips.lookup(), per_bus):
             rows = lookup.apply(rows)
         return rows.drop("n_train_rows")
 
 
-def build_features(
-    traversals: DataFrame,
-    encoder_folder: str,
-    test_cut: date = TEST_CUT,
-    max_sec: int = MAX_TRAVEL_SEC,
-) -> DataFrame:
-    """The clean rows of a parsed dump with all features, outcomes and `split`.
+@dataclass(frozen=True)
+class OrderedFeatures:
+    """The clean rows of a parsed dump, stored with `split` and all that depends on row order.
 
-    Everything that depends on row order is computed in one job and stored. The encoders, which
-    are saved in `encoder_folder`, and two medians are fitted from narrow scans of that table. The
-    result joins them back onto it, so it is cheap to read many times.
+    Encoders are fitted from narrow scans of them, and any encoders can be joined onto them.
     """
-    ordered = _ordered_features(traversals, test_cut, max_sec)
-    train = only_train(ordered)
-    encoders, median_sec, dwell_sec = concurrently(
-        ordered.sparkSession,
-        lambda: FeatureEncoders.fit(train, encoder_folder),
-        lambda: exact_quantile(ordered, TRAVEL_TIME, 0.5),
-        lambda: typical_dwell(train),
-    )
-    return (
-        encoders.apply(ordered)
-        .transform(fill_first_row, median_sec)
-        .transform(with_dwell_feature, dwell_sec)
-        .transform(with_calendar)
-        .transform(with_trip_progress)
-        .transform(with_outcomes)
-        .drop("dwell_sec", "last_clean_stop")
-    )
-
-
-def _ordered_features(traversals: DataFrame, test_cut: date, max_sec: int) -> DataFrame:
-    clean = clean_traversals(traversals, max_sec)
-
-    def along_timelines() -> DataFrame:
-        *history, buses = OrderedGroups.each(clean, [*HISTORY_GROUPINGS, [BUS]], TIME_ORDER)
-        return with_dwell(buses.onto(past_means(*history)))
-
-    def per_loop() -> DataFrame:
-        split = split_of(F.col("loop_start"), test_cut).alias("split")
-        return materialize(loop_facts(traversals, max_sec).select(*_LOOP_FACTS, split), "loops")
 
-    rows, loops = concurrently(clean.sparkSession, along_timelines, per_loop)
-    return materialize(attach(rows, loops, ["no_do"], like=clean), "features")
+    rows: DataFrame
+    median_sec: float | None
+    recent_rows: int
+
+    @classmethod
+    def of(
+        cls,
+        traversals: DataFrame,
+        test_cut: date = TEST_CUT,
+        recent_rows: int = RECENT_ROWS,
+        max_sec: int = MAX_TRAVEL_SEC,
+    ) -> OrderedFeatures:
+        clean = clean_traversals(traversals, max_sec)
+        split = split_of(F.col("loop_start"), test_cut).alias("split")
+        facts = loop_facts(traversals, max_sec).select(*_LOOP_FACTS, split)
+        (segments, buses), fallbacks, loops, median_sec = concurrently(
+            clean.sparkSession,
+            lambda: OrderedGroups.each(clean, [["segment_id"], [BUS]], TIME_ORDER),
+            lambda: cold_starts(clean),
+            lambda: materialize(facts, "loops"),
+            lambda: exact_quantile(clean, TRAVEL_TIME, 0.5),
+        )
+        rows = with_dwell(buses.onto(past_means(segments, fallbacks, recent_rows=recent_rows)))
+        rows = materialize(attach(rows, loops, ["no_do"], like=clean), "features")
+        return cls(rows, median_sec, recent_rows)
+
+    def fit(self, folder: str, smoothing_rows: int = SMOOTHING_ROWS) -> FeatureEncoders:
+        """Fit the encoders on the train rows, and save them in a folder."""
+        train = only_train(self.rows)
+        arguments = [(), ("segment_id",), ("trip_id",), ([BUS],), (self.recent_rows, smoothing_rows)]
+        fits = (
+            partial(kind.fit, train, *own, f"{folder}/{name}")
+            for (name, kind), own in zip(_PARTS.items(), arguments)
+        )
+        return FeatureEncoders(*concurrently(train.sparkSession, *fits))
+
+    def encoded(self, encoders: FeatureEncoders) -> DataFrame:
+        """The rows with all features and outcomes, which are cheap to read many times."""
+        return (
+            encoders.apply(self.rows)
+            .transform(fill_first_row, self.median_sec)
+            .transform(with_dwell_feature, encoders.dwell_sec)
+            .transform(with_calendar)
+            .transform(with_trip_progress)
+            .transform(with_outcomes)
+            .drop("dwell_sec", "last_clean_stop")
+        )
 
 
 def require_honest(features: Sequence[str]) -> None:
@@ -150,8 +194,12 @@ def require_honest(features: Sequence[str]) -> None:
         raise LeakingFeatureError(f"These columns leak the travel time: {', '.join(leaking)}")
 
 
+def as_doubles(features: Sequence[str]) -> list[str]:
+    return [f"double({name}) AS {name}" for name in features]
+
+
 def model_inputs(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The design matrix: row identity, the features as doubles in their order, and both labels."""
     require_honest(features)
-    doubles = (f"double({name}) AS {name}" for name in features)
+    doubles = as_doubles(features)
     return table.selectExpr("row_id", "no_do", "split", *doubles, LOG_TRAVEL_TIME, TRAVEL_TIME)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stopwise.operators.skew import HotGroups, find_hot_groups, group_hash
+from stopwise.operators.skew import MAX_SLICES, HotGroups, find_hot_groups, group_hash
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -131,6 +132,31 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int
     return numbered.where(f"_from_end <= {n}").drop("_from_end")
 
 
+def sums_before_marks(
+    rows: DataFrame, marks: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """For some distinct positions in the `order` of all rows, the sums of amounts before them.
+
+    A limited number of marks cut the rows into slices, which are summed where the rows lie.
+    With more marks, just the order and the amounts of all rows are sorted.
+    """
+    narrow = rows.select(*order, *(amount.alias(name) for name, amount in amounts.items()))
+    cuts = marks.select(group_hash([]), *order).limit(MAX_SLICES + 1).toArrow()
+    if cuts.num_rows > MAX_SLICES:
+        totals = {f"{name}_before": F.col(name) for name in amounts}
+        summed = OrderedGroups.of(narrow, [], order).sums_before(totals).rows().drop(*amounts)
+        return summed.join(marks, list(order), "left_semi").toDF(*order, *amounts)
+    cuts = cuts.sort_by([(name, "ascending") for name in order])
+    slices = _with_slice(narrow, [], order, cuts).groupBy(SLICE)
+    slices = slices.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts)).toArrow()
+    found = cuts.select(order)
+    for name in amounts:
+        sums = np.bincount(slices[SLICE].to_numpy(), slices[name].to_numpy(), cuts.num_rows + 1)
+        found = found.append_column(name, [sums.cumsum(dtype=float)[:-1]])
+    schema = marks.select(*order, *(F.lit(0.0).alias(name) for name in amounts)).schema
+    return rows.sparkSession.createDataFrame(found, schema)
+
+
 def _all_earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.features.scaling import Standardizer
-from stopwise.features.table import build_features
+from stopwise.features.table import FeatureEncoders, OrderedFeatures
 from stopwise.quality.cleaning import clean_traversals
 from stopwise.quality.loops import is_complete_loop, only_train, with_split
 from stopwise.settings import FEATURES, TEST_CUT
@@ -16,11 +15,9 @@ from stopwise.sources.inputs import read_traversals
 from stopwise.sources.scratch import output_folder
 from stopwise.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 TRAINING_TABLE = "training_table"
 
-_MODELLED_COLUMNS = (
+MODELLED_COLUMNS = (
     "row_id",
     "no_do",
     "bus_body_no",
@@ -44,19 +41,51 @@ def read_split(spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT) ->
     return with_split(read_clean(spark, data_dir), test_cut)
 
 
+def read_modelled(spark: SparkSession, data_dir: str, time_format: str | None = None) -> DataFrame:
+    """The columns of the parsed dump that features are made from."""
+    return read_traversals(spark, data_dir, time_format).select(*MODELLED_COLUMNS)
+
+
 def read_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_cut: date = TEST_CUT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_cut: date = TEST_CUT,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """The clean records with all model features. The fitted encoders go to `output_dir`.
 
-    If `data_dir` holds a saved training table, that is used as it is, with its own split.
+    With `features_dir`, the training table saved there is read instead. It must have the same cut.
     """
-    saved = Table(spark, f"{data_dir}/{TRAINING_TABLE}")
-    if saved.exists():
-        log.info("Using the saved features in %s", saved.path)
-        return saved.read()
-    traversals = read_traversals(spark, data_dir).select(*_MODELLED_COLUMNS)
-    return build_features(traversals, encoder_folder(spark, output_dir), test_cut)
+    if features_dir:
+        saved = Table(spark, f"{features_dir}/{TRAINING_TABLE}")
+        rows = saved.read()
+        if saved.last_label() != cut_label(test_cut):
+            raise ValueError(f"{saved.path} has the {saved.last_label()}, not {test_cut}.")
+        return rows
+    ordered = OrderedFeatures.of(read_modelled(spark, data_dir), test_cut)
+    return ordered.encoded(ordered.fit(encoder_folder(spark, output_dir)))
+
+
+def read_features_for(
+    spark: SparkSession, data_dir: str, test_cut: date, model_path: str | None
+) -> DataFrame:
+    """The features as a released model knows them, from the encoders that were saved with it."""
+    if not model_path:
+        return read_features(spark, data_dir, test_cut=test_cut)
+    encoders = FeatureEncoders.load(spark, f"{model_path}/encoders")
+    ordered = OrderedFeatures.of(read_modelled(spark, data_dir), test_cut, encoders.recent_rows)
+    return ordered.encoded(encoders)
+
+
+def keep_encoders_with(spark: SparkSession, model_path: str, features_dir: str) -> None:
+    """Give a model its own copy of the encoders behind its features, which a rerun may replace."""
+    FeatureEncoders.load(spark, encoder_folder(spark, features_dir)).save(f"{model_path}/encoders")
+
+
+def cut_label(test_cut: date) -> str:
+    """The label under which a training table with this cut is saved."""
+    return f"cut-{test_cut}"
 
 
 def complete_loops_and_scaler(

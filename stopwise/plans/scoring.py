@@ -1,6 +1,7 @@
 """Applying and examining saved models without retraining them.
 
 A job takes its model from the input folder, or from the `model_path` where a training job saved it.
+A model from there brings the encoders and scaling that it was trained with.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from stopwise.evaluation import importance, scores
 from stopwise.evaluation.scores import MODEL, with_actual
 from stopwise.features.sequences import as_steps
 from stopwise.functions.numeric import log_to_seconds
+from stopwise.models.catalog import SequenceModel
 from stopwise.models.recurrent.network import RecurrentNetwork
 from stopwise.models.recurrent.scoring import predict_steps
-from stopwise.models.trees import TreeEnsemble
+from stopwise.models.trees import TreeEnsemble, with_tree_output
 from stopwise.plans.baseline import fit_baseline
-from stopwise.plans.common import complete_loops_and_scaler, read_features
-from stopwise.quality.loops import common_test_set
+from stopwise.plans.common import complete_loops_and_scaler, read_features_for
+from stopwise.quality.loops import common_test_set, is_complete_loop
 from stopwise.settings import TEST_CUT
 from stopwise.sources.inputs import read_table
 from stopwise.sources.reports import publish_reports
@@ -31,9 +33,9 @@ def saved_tree_scoring(
     spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Score every clean traversal with the saved trees, in log space and in seconds."""
-    model = TreeEnsemble.from_table(_model_table(spark, data_dir, "tree_nodes", model_path))
-    rows = read_features(spark, data_dir, test_cut=test_cut)
-    scored = rows.select("row_id", "no_do", "split", model.output().alias("pred_log"))
+    nodes = _tree_nodes(spark, data_dir, model_path)
+    rows = read_features_for(spark, data_dir, test_cut, model_path)
+    scored = with_tree_output(rows, nodes, "pred_log").select("row_id", "no_do", "split", "pred_log")
     return scored.withColumn("pred_sec", log_to_seconds(F.col("pred_log")))
 
 
@@ -41,10 +43,14 @@ def saved_sequence_scoring(
     spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Run the saved recurrent network along every complete loop, one prediction per traversal."""
-    weights = _model_table(spark, data_dir, "sequence_weights", model_path)
-    network = RecurrentNetwork.from_table(weights)
-    rows, scaler = complete_loops_and_scaler(spark, data_dir, test_cut=test_cut)
-    predicted = predict_steps(network, as_steps(rows, scaler))
+    if model_path:
+        model = SequenceModel.load(spark, model_path)
+        rows = read_features_for(spark, data_dir, test_cut, model_path).where(is_complete_loop())
+    else:
+        network = RecurrentNetwork.from_table(read_table(spark, data_dir, "sequence_weights"))
+        rows, scaler = complete_loops_and_scaler(spark, data_dir, test_cut=test_cut)
+        model = SequenceModel(scaler, network)
+    predicted = predict_steps(model.network, as_steps(rows, model.scaler))
     return predicted.select("row_id", "no_do", "step_no", "pred_sec")
 
 
@@ -59,9 +65,9 @@ def saved_model_evaluation(
 
     Reports on the trees' residuals, errors by hour and feature importance are saved.
     """
-    nodes = _model_table(spark, data_dir, "tree_nodes", model_path)
+    nodes = _tree_nodes(spark, data_dir, model_path)
     model = TreeEnsemble.from_table(nodes)
-    rows = read_features(spark, data_dir, output_dir, test_cut)
+    rows = read_features_for(spark, data_dir, test_cut, model_path)
     predicted = fit_baseline(rows, output_dir).predict(with_actual(common_test_set(rows)))
     identity = ("row_id", "no_do", "hour", "actual_sec")
     both = predicted.withColumns({"baseline": F.col("pred_sec"), "saved_trees": model.seconds()})
@@ -84,17 +90,17 @@ def gain_feature_importance(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Rank the features by how much the splits of the saved trees gain from them."""
-    return importance.gain_importance(_model_table(spark, data_dir, "tree_nodes", model_path))
+    return importance.gain_importance(_tree_nodes(spark, data_dir, model_path))
 
 
 def permutation_importance(
     spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Measure how much the saved trees' loop error grows when one feature is shuffled."""
-    model = TreeEnsemble.from_table(_model_table(spark, data_dir, "tree_nodes", model_path))
-    test = common_test_set(read_features(spark, data_dir, test_cut=test_cut))
+    model = TreeEnsemble.from_table(_tree_nodes(spark, data_dir, model_path))
+    test = common_test_set(read_features_for(spark, data_dir, test_cut, model_path))
     return importance.permutation_importance(with_actual(test), model)
 
 
-def _model_table(spark: SparkSession, data_dir: str, name: str, path: str | None) -> DataFrame:
-    return Table(spark, path).read() if path else read_table(spark, data_dir, name)
+def _tree_nodes(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    return Table(spark, path).read() if path else read_table(spark, data_dir, "tree_nodes")

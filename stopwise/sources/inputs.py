@@ -1,5 +1,7 @@
 """Readers for the input tables. Each table is a Parquet file or folder `<name>.parquet`."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def conform(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def conform(
+    frame: DataFrame, columns: Mapping[str, str], time_format: str | None = None
+) -> DataFrame:
     """Check for the columns and give them their types: time text is parsed, NaN becomes null.
 
     Other columns pass through.
@@ -30,23 +34,23 @@ def conform(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         if kind == "double":
             converted[name] = nan_to_null(F.col(name).cast(kind))
         elif kind == "timestamp_ntz" and found[name] == "string":
-            converted[name] = parse_time(F.col(name))
+            converted[name] = parse_time(F.col(name), time_format)
         elif found[name] != kind:
             converted[name] = F.col(name).cast(kind)
     return frame.withColumns(converted)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, time_format: str | None = None) -> DataFrame:
     """Conform tracking records, from a dump or the feed, and add their `departure_time`."""
-    departure = parse_time(F.col("from_arrival_time_str"))
+    departure = parse_time(F.col("from_arrival_time_str"), time_format)
     # Catalyst would copy a plain expression into each filter on the column and parse every text
     # again. A generator of one element is evaluated once, and other filters still pass below it.
-    return conform(records, schemas.TRACKING_COLUMNS).withColumn(
+    return conform(records, schemas.TRACKING_COLUMNS, time_format).withColumn(
         "departure_time", F.explode(F.array(departure))
     )
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
+def read_dump(spark: SparkSession, path: str, time_format: str | None = None) -> DataFrame:
     """Read and parse a tracking dump.
 
     A dump without `row_id` is numbered in the order in which it is read, and stored once so that
@@ -56,12 +60,14 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     if "row_id" not in dump.columns:
         numbered = dump.select(F.monotonically_increasing_id().alias("row_id"), "*")
         dump = materialize(numbered, "numbered-dump")
-    return parse_records(dump)
+    return parse_records(dump, time_format)
 
 
-def read_traversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_traversals(
+    spark: SparkSession, data_dir: str, time_format: str | None = None
+) -> DataFrame:
     """The parsed, uncleaned dump: one row per record of a bus driving a segment."""
-    return read_dump(spark, table_path(data_dir, "traversals"))
+    return read_dump(spark, table_path(data_dir, "traversals"), time_format)
 
 
 def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +75,10 @@ def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "traversals"), schemas.TRACKING_COLUMNS)
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, time_format: str | None = None) -> DataFrame:
     """The parsed feed: new, late and corrected records, with redeliveries still in it."""
     feed = read_table(spark, data_dir, "traversal_feed")
-    return parse_records(schemas.require_columns(feed, schemas.FEED_COLUMNS))
+    return parse_records(schemas.require_columns(feed, schemas.FEED_COLUMNS), time_format)
 
 
 def read_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,15 +87,15 @@ def medium_dir():
 
 @pytest.fixture(scope="session")
 def medium_table_dir(spark, medium_dir, tmp_path_factory):
-    """A folder with a saved training table, which model jobs accept in place of the dump."""
+    """A folder with a saved training table, which model jobs take as their `features_dir`."""
     folder = str(tmp_path_factory.mktemp("medium-table"))
     training_ready_table(spark, medium_dir, folder)
     return folder
 
 
 @pytest.fixture(scope="session")
-def medium_features(spark, medium_table_dir):
-    return read_features(spark, medium_table_dir)
+def medium_features(spark, medium_dir, medium_table_dir):
+    return read_features(spark, medium_dir, features_dir=medium_table_dir)
 
 
 @pytest.fixture(scope="session")

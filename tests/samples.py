@@ -220,6 +220,7 @@ def _messy_timetable(dice: random.Random) -> list[dict]:
         for place in range(dice.choice([1, 8, 40])):
             time = start + timedelta(minutes=3 * place) if start and dice.random() < 0.9 else None
             segment = dice.choice([*_SEGMENTS, None, "NEW"])
-            values = (1000 - len(legs), f"P-{number}", place // 2, segment, time)
+            bus_and_trip = (f"B-{number}", f"T-{number}") if number % 3 else (None, None)
+            values = (1000 - len(legs), f"P-{number}", place // 2, segment, time, *bus_and_trip)
             legs.append(dict(zip(schemas.PLANNED_LEG_COLUMNS, values)))
     return legs + dice.sample(legs, 20)

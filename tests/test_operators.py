@@ -9,7 +9,7 @@ from stopwise.operators import skew
 from stopwise.operators.lookup import attach
 from stopwise.operators.quantiles import exact_quantile, exact_quantiles
 from stopwise.operators.summaries import histogram
-from stopwise.operators.windows import OrderedGroups, last_rows
+from stopwise.operators.windows import OrderedGroups, last_rows, sums_before_marks
 from stopwise.sources.literals import listed
 from stopwise.sources.scratch import materialize
 from tests.compare import assert_same_rows, plan_of
@@ -139,3 +139,11 @@ def test_a_histogram_of_one_value_is_widened(spark):
     values = listed(spark, "name string, value double", [("a", 3.0), ("a", 3.0), ("b", None)])
     bins = sorted(map(tuple, histogram(values, "name", F.lit(2)).collect()))
     assert bins == [("a", 0, 2.5, 3.0, 0), ("a", 1, 3.0, 3.5, 2)]
+
+
+@pytest.mark.parametrize("most_marks", [2, 100])
+def test_sums_before_a_few_or_many_marks(spark, monkeypatch, most_marks):
+    monkeypatch.setattr("stopwise.operators.windows.MAX_SLICES", most_marks)
+    rows = spark.range(100)
+    found = sums_before_marks(rows, rows.where("id IN (0, 1, 10, 99)"), ["id"], {"sum": F.col("id")})
+    assert dict(found.collect()) == {0: 0, 1: 0, 10: 45, 99: 4851}

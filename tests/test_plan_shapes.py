@@ -27,11 +27,9 @@ def test_rows_stay_in_the_jvm_and_meet_only_by_key(spark, medium_dir, job):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan_of(job(spark, medium_dir)))
 
 
-def test_of_the_network_wide_history_only_slice_totals_meet_in_one_task(spark, medium_dir):
+def test_history_shuffles_rows_by_segment_only(spark, medium_dir):
     plan = plan_of(features.deviation_ratios(spark, medium_dir))
-    (gathered,) = re.findall(r"SinglePartition.*\n\W*(.*)", plan)
-    assert gathered.startswith("HashAggregate(keys=[_slice")
-    assert re.search(r"Exchange hashpartitioning\(_slice", plan)
+    assert set(re.findall(r" Exchange (\w+\(?\w*)", plan)) == {"hashpartitioning(segment_id"}
 
 
 def test_a_scan_reads_only_the_columns_that_it_needs(spark, medium_dir):
