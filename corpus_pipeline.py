@@ -34,10 +34,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 words or more that occurred earlier, and documents with nothing else."""
+    """Cut out 20-word passages that occurred earlier, and drop documents with nothing else."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     cut = remove_repeated_passages(docs, carry=others)
-    columns = {name: F.col("carried")[name] if name in others else F.col(name) for name in docs.columns}
+    carried = F.col("carried")
+    columns = {name: carried[name] if name in others else F.col(name) for name in docs.columns}
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(F.size("removed") > 0, length).otherwise(columns["n_chars"])

@@ -47,16 +47,18 @@ def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """`path`, `name`, `method`, `offset` and `size` of every member of the distinct archives."""
-    paths = archives.select("path").dropna().distinct().repartition(parallelism(archives.sparkSession))
+    n_tasks = parallelism(archives.sparkSession)
+    paths = archives.select("path").dropna().distinct().repartition(n_tasks)
     columns = "name string, method int, offset long, size long"
-    return store(_per_archive(paths, lambda source, _: list_members(source), columns), "members").rows
+    members = _per_archive(paths, lambda source, _: list_members(source), columns)
+    return store(members, "members").rows
 
 
 def record_places(members: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     """`path`, `url`, and `start` and `length` in the archive, of every record.
 
     They come from an archive's CDXJ indexes, which may be compressed. An archive without one has
-    its WARC files walked from record to record, and no URLs here. WARC files must be stored members.
+    its WARC files walked from record to record, and no URLs here. They must be stored members.
     """
     n_tasks = parallelism(members.sparkSession)
     indexes = members.where(F.col("name").rlike(r"\.cdxj?(\.gz)?$"))
@@ -96,7 +98,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Per record, its `record_type`, the given columns, and as `original` those of its response.
 
     For a revisit that is the record it refers to, or null if there is none; for any other record
-    it is the record itself. Only what is needed is stored and shuffled, and the records are read once.
+    it is the record itself. The records are read once, and only these columns are stored.
     """
     fields = {"record_id": "warc-record-id", "record_type": "warc-type", "target": "warc-refers-to"}
     named = (F.col("headers")[field].alias(name) for name, field in fields.items())

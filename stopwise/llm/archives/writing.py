@@ -26,7 +26,9 @@ from stopwise.sources.tables import publish
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
 
@@ -76,7 +78,7 @@ class _Writer:
     gzip_level: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = chain.from_iterable(part.to_pylist() for part in regroup(batches, "payload", 1 << 20))
+        pages = (page for part in regroup(batches, "payload", 1 << 20) for page in part.to_pylist())
         for first in pages:
             name = f"pages-{uuid4().hex}.wacz"
             files, folder = locate(self.folder)

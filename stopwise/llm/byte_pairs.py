@@ -34,7 +34,6 @@ from stopwise.llm.blocks import (
     block_bytes,
     each_block,
     n_groups,
-    named,
     numbered_blocks,
     parcel_offsets,
     texts_of,
@@ -187,8 +186,8 @@ def _word_order(coded: pa.DictionaryArray) -> np.ndarray:
 
 def _send_words(n_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for word_list in (row for batch in batches for row in batch.to_pylist()):
-        sizes, data = _from_planes(word_list["sizes"]), np.frombuffer(word_list["content"], np.uint8)
-        word_offsets = offsets_of(sizes)
+        sizes = _from_planes(word_list["sizes"])
+        data, word_offsets = np.frombuffer(word_list["content"], np.uint8), offsets_of(sizes)
         group = share_out(string_hashes(pack(data, word_offsets)), n_groups)
         offsets = parcel_offsets(group)
         yield pa.record_batch(
@@ -220,7 +219,8 @@ def _encode_words(parcels: pa.Table, ranks: dict[bytes, int], id_type: np.dtype)
 
 def _lay_out(id_type: np.dtype, block: pa.Table, encoded: pa.Table) -> pa.Table:
     (layout,), encoded = block.to_pylist(), encoded.sort_by("first")
-    word_sizes, word_ids = _unpack_sizes(encoded["sizes"])[0], unpack(encoded["content"], id_type)[0]
+    word_sizes = _unpack_sizes(encoded["sizes"])[0]
+    word_ids = unpack(encoded["content"], id_type)[0]
     word_starts, numbers = offsets_of(word_sizes), _from_planes(layout["content"])
     doc_ids, n_words = np.frombuffer(layout["doc_ids"], np.int64), _from_planes(layout["sizes"])
     text_offsets, tables = offsets_of(n_words), []

@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> Stored:
     edges = _stored(links, *map(F.col, links.columns))
     while True:
         roles = edges.rows.selectExpr("stack(2, node, parent, parent, NULL) AS (id, parent)")
-        nodes = roles.groupBy("id").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree"))
-        inner = store(nodes.where("lowest IS NOT NULL AND degree > 1").drop("degree"), "inner-nodes")
+        nodes = roles.groupBy("id").agg(F.min("parent").alias("lowest"), F.count("*").alias("n"))
+        inner = store(nodes.where("lowest IS NOT NULL AND n > 1").drop("n"), "inner-nodes")
         if inner.rows.isEmpty():
             release(inner)
             return edges

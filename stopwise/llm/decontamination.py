@@ -174,7 +174,7 @@ class ItemIndex:
         }
 
     def screen(self) -> np.ndarray:
-        """By the leading bits of a word pair's hash, one bit per length whose parts hold the pair."""
+        """By the first bits of a word pair's hash, a bit for each length whose parts hold it."""
         lengths_of = np.zeros(1 << _SCREEN_BITS, np.uint64)
         for length, table in self.tables.items():
             lengths_of[table.pair_slots] |= np.uint64(1 << length - 1)
@@ -276,7 +276,9 @@ def _edited(rows: np.ndarray, length: int, n_edits: int, random: np.random.Gener
     return words[row_starts[:, None] + np.arange(length)]
 
 
-def _scan(shared: Broadcast, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    shared: Broadcast, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     index: ItemIndex = shared.value
     screen, names = index.screen(), [column.split()[0] for column in _MATCH.split(",")]
     for block in regroup(batches, "text", size):

@@ -70,7 +70,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weights, learned from `labels`, and whether to keep it."""
-    return classify_quality(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    docs = read_table(spark, data_dir, "documents")
+    return classify_quality(docs, read_table(spark, data_dir, "labels"))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +102,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold an item of `benchmark`, exactly or slightly edited."""
-    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(*tables)
+    docs = read_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def token_round_trip(

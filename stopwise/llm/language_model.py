@@ -40,6 +40,9 @@ EM_TOLERANCE = 1e-7
 _KEPT, _DELETED, _UNUSED = range(3)
 # Stand-ins for the fingerprints of the marks before and after a text.
 _START, _END = np.uint64(1), np.uint64(2)
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -78,8 +81,8 @@ def score_texts(
     vocabulary = counted[0].rows.agg(F.sum("n_distinct")).first()[0] or 0
 
     columns = "".join(f", count_{n} long, context_{n} long" for n in range(order))
-    observed = each_block(blocks.rows, partial(_observe, order), f"role int, n long{columns}", counts)
-    observed = store(observed, "deleted-tokens")
+    observe, columns = partial(_observe, order), f"role int, n long{columns}"
+    observed = store(each_block(blocks.rows, observe, columns, counts), "deleted-tokens")
     sizes = observed.rows.where("role IS NOT NULL").groupBy("role").agg(F.count("*"), F.sum("n"))
     sizes = {role: _Size(*size) for role, *size in sizes.collect()}
     kept, gone = (sizes.get(role, _Size(0, 0)) for role in (_KEPT, _DELETED))
@@ -87,10 +90,7 @@ def score_texts(
     release(observed)
 
     trained = _Size(kept.texts + gone.texts, kept.tokens + gone.tokens)
-    columns = (
-        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    )
-    scores = each_block(blocks.rows, partial(_score, weights, trained, vocabulary), columns, counts)
+    scores = each_block(blocks.rows, partial(_score, weights, trained, vocabulary), _SCORES, counts)
     return ScoredCorpus(scores, trained.tokens, vocabulary, weights)
 
 
@@ -180,11 +180,9 @@ def _learn_weights(deleted: DataFrame, order: int, kept: _Size, vocabulary: int)
     weights, rows = [], deleted.withColumn("lower", F.lit(1 / (vocabulary + 1)))
     for n in range(order):
         context = F.coalesce(f"context_{n}", F.lit(kept.texts if n else kept.tokens))
-        rows = rows.withColumns(
-            {"bucket": F.floor(2 * F.log2(context) + 0.5), "own": F.try_divide(f"count_{n}", context)}
-        )
-        ratio = F.col("own") / F.col("lower")
-        pools = rows.where("own IS NOT NULL").groupBy("bucket", F.floor(RATIO_STEPS * F.log2(ratio)))
+        bucket, own = F.floor(2 * F.log2(context) + 0.5), F.try_divide(f"count_{n}", context)
+        rows, ratio = rows.withColumns({"bucket": bucket, "own": own}), F.expr("own / lower")
+        pools = rows.dropna(subset="own").groupBy("bucket", F.floor(RATIO_STEPS * F.log2(ratio)))
         pools = pools.agg(F.avg(ratio).alias("ratio"), F.count("*").alias("size")).toArrow()
         weights.append(mixture_weights(*(pools[c].to_numpy() for c in ("bucket", "ratio", "size"))))
         weight = F.get(F.lit(weights[-1]), F.col("bucket").cast("int"))
@@ -208,7 +206,8 @@ def _score(
         weight = bucket_weights[(2 * np.log2(seen) + 0.5).astype(np.int64)] * (context > 0)
         probability += weight * (count / seen - probability)
         context = tokens.previous(count, trained.texts)
-    base = (unigrams + BASELINE_SMOOTHING) / (trained.tokens + BASELINE_SMOOTHING * (vocabulary + 1))
+    smoothed_total = trained.tokens + BASELINE_SMOOTHING * (vocabulary + 1)
+    base = (unigrams + BASELINE_SMOOTHING) / smoothed_total
     return pa.table(
         {
             "doc_id": block["doc_id"],

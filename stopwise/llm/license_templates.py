@@ -1,4 +1,4 @@
-"""Wordings by which texts commonly state their license, under SPDX identifiers where there is one."""
+"""Wordings by which texts commonly state their license, named as in SPDX where that has one."""
 
 from __future__ import annotations
 
@@ -20,14 +20,19 @@ _NAMES = {
     "CC0-1.0": ["CC0 1.0"],
 }
 # The elements of Creative Commons licenses, and the combinations that exist.
-_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 # The sentence that makes the grant in each standard notice.
 _GNU_NOTICE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public"
-    " License as published by the Free Software Foundation, either version {} of the License, or"
-    " (at your option) any later version"
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}"
+    " Public License as published by the Free Software Foundation, either version {} of the"
+    " License, or (at your option) any later version"
 )
 _NOTICES = {
     "MIT": (
@@ -41,7 +46,7 @@ _NOTICES = {
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies"
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": "Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "GPL-2.0": _GNU_NOTICE.format("General", 2),
     "GPL-3.0": _GNU_NOTICE.format("General", 3),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", 2.1),

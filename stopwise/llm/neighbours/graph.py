@@ -2,7 +2,7 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from random acquaintances, each
 step joins the graph with its reverse to gather every node's neighbourhood, joins in the vectors,
-and introduces the members of each neighbourhood to one another. A node keeps the closest it has met.
+and introduces the members of each neighbourhood to one another. Each keeps the closest it has met.
 """
 
 from __future__ import annotations
@@ -86,7 +86,8 @@ def build_graph(
 
     reverse = _reverse(graph, degree, "link.distances").selectExpr("node", "links AS back")
     edges = "array_union(links, coalesce(back, array())) AS edges"
-    final = store(graph.join(reverse, "node", "left").selectExpr("node", "vector", "links", edges), "graph")
+    graph = graph.join(reverse, "node", "left").selectExpr("node", "vector", "links", edges)
+    final = store(graph, "graph")
     release(stored)
     return NeighbourGraph(final.rows, members, width)
 
@@ -120,7 +121,7 @@ class _Descent:
         block = F.pmod(F.xxhash64("node"), F.lit(self.n_blocks))
         hosted = neighbourhoods.withColumn("block", block)
         wanted = hosted.selectExpr("block AS host", "explode(links) AS node").distinct()
-        radius = F.coalesce(F.get("distances", self.degree - 1), F.lit(float("inf"))).alias("radius")
+        radius = F.coalesce(F.get("distances", self.degree - 1), F.lit(np.inf)).alias("radius")
         guests = wanted.join(graph.select("node", "vector", radius, block.alias("home")), "node")
 
         def introduce(neighbourhoods: pa.Table, guests: pa.Table) -> pa.Table:
@@ -163,7 +164,7 @@ class _Descent:
         guest, other, distance = self._best_of(found)
         order = np.argsort(guests["home"].to_numpy()[guest])
         homes = guests["home"].to_numpy()[guest[order]]
-        proposals = np.rec.fromarrays([nodes[guest[order]], other[order], distance[order]], _PROPOSAL)
+        proposals = np.rec.fromarrays([nodes[guest], other, distance], _PROPOSAL).take(order)
         offsets = parcel_offsets(homes)
         return pa.table({"home": homes[offsets[:-1]], "proposals": pack(proposals, offsets)})
 
@@ -171,7 +172,8 @@ class _Descent:
         (links, offsets), distances = unnest(graph["links"]), unnest(graph["distances"])[0]
         asked = np.searchsorted(graph["node"].to_numpy(), proposals["node"])
         owner = np.append(owners_of(offsets), asked)
-        other, distance = np.append(links, proposals["other"]), np.append(distances, proposals["distance"])
+        other = np.append(links, proposals["other"])
+        distance = np.append(distances, proposals["distance"])
         kept = self._closest(owner, other, distance)
         offsets = np.searchsorted(owner[kept], np.arange(len(offsets)))
         return pa.table(
@@ -184,10 +186,11 @@ class _Descent:
             }
         )
 
-    def _members(self, neighbourhoods: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _members(self, neighbourhoods: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         """A row per neighbourhood of its members' places in `nodes`, or -1, and which are fresh."""
         links, offsets = unnest(neighbourhoods["links"])
-        row = np.unique(neighbourhoods["node"].to_numpy(), return_inverse=True)[1][owners_of(offsets)]
+        centres = neighbourhoods["node"].to_numpy()
+        row = np.unique(centres, return_inverse=True)[1][owners_of(offsets)]
         stale = ~unnest(neighbourhoods["fresh"])[0].astype(bool)
         entries = np.sort(row << 33 | np.searchsorted(nodes, links) << 1 | stale)
         entries = entries[run_heads(entries >> 1)]

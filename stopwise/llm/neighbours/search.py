@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 # A query enters the graph at so many nodes out of a random pool, so that no entry is crowded.
 N_ENTRIES, ENTRY_POOL = 16, 1024
 
+# The columns of a beam, nearest node first.
+_BEAM = {"nodes": "long", "distances": "double", "expanded": "boolean"}
+
 
 def nearest_neighbours(
     graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 256
@@ -42,7 +45,8 @@ def nearest_neighbours(
     pool = graph.nodes.orderBy(F.xxhash64("node")).select("node", F.size("edges")).take(ENTRY_POOL)
     search = _Search(max(beam, k + 1), max(width, graph.width))
     n_fetched = n_queries * search.n_expanded * max((n_edges for _, n_edges in pool), default=0)
-    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks(queries.sparkSession, n_fetched * search.width)))
+    n_hosts = n_blocks(queries.sparkSession, n_fetched * search.width)
+    block = F.pmod(F.xxhash64("id"), F.lit(n_hosts))
 
     first_entry = F.pmod(F.hash("id"), F.lit(max(1, len(pool) - N_ENTRIES + 1))) + 1
     entries = F.slice(F.lit(np.array([node for node, _ in pool], np.int64)), first_entry, N_ENTRIES)
@@ -94,10 +98,6 @@ def measure_recall(
     return hits.selectExpr("coalesce(sum(hits) / sum(n), 1D)").first()[0]
 
 
-# The columns of a beam, nearest node first.
-_BEAM = {"nodes": "long", "distances": "double", "expanded": "boolean"}
-
-
 @dataclass(frozen=True)
 class _Search:
     beam: int
@@ -112,8 +112,8 @@ class _Search:
         walking = walks.where("size(frontier) > 0")
         frontier = walking.selectExpr("block AS host", "explode(frontier) AS node").distinct()
         frontier = frontier.join(nodes.select("node", "edges"), "node")
-        reached = frontier.selectExpr("host", "explode(array_append(edges, node)) AS node").distinct()
-        reached = reached.join(nodes, "node").selectExpr("host", "node", "array()", "vector")
+        reached = frontier.selectExpr("host", "explode(array_append(edges, node)) AS node")
+        reached = reached.distinct().join(nodes, "node").select("host", "node", F.array(), "vector")
         fetched = frontier.selectExpr("host", "node", "edges", "array() AS point").union(reached)
 
         def advance(walks: pa.Table, fetched: pa.Table) -> pa.Table:
@@ -129,9 +129,10 @@ class _Search:
         ids, points = reached["node"].to_numpy(), as_matrix(reached["point"], self.width)
         edges, offsets = unnest(frontier["edges"])
         edges, sources = np.searchsorted(ids, edges), frontier["node"].to_numpy()
-        lists = [np.split(v, at[1:-1]) for v, at in (unnest(walks[c]) for c in ("frontier", *_BEAM))]
-        results = []
-        for query, due, nodes, distances, expanded in zip(as_matrix(walks["vector"], self.width), *lists):
+        columns = (unnest(walks[name]) for name in ("frontier", *_BEAM))
+        lists = (np.split(values, bounds[1:-1]) for values, bounds in columns)
+        queries, results = as_matrix(walks["vector"], self.width), []
+        for query, due, nodes, distances, expanded in zip(queries, *lists):
             at = np.searchsorted(sources, due)
             seen = edges[ranges(offsets[at], offsets[at + 1] - offsets[at])]
             seen = sorted_distinct(np.append(seen, np.searchsorted(ids, due)))

@@ -13,7 +13,8 @@ from stopwise.llm.arrays import unnest
 def usable(rows: DataFrame) -> DataFrame:
     """The `id` and `vector` of the rows (`vec_id`, `embedding`) that can take part."""
     kind = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
-    return rows.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS array<{kind}>) AS vector").where(
+    vectors = rows.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS array<{kind}>) AS vector")
+    return vectors.where(
         F.col("id").isNotNull()
         & F.forall("vector", lambda value: F.abs(value) < float("inf"))
         & F.exists("vector", lambda value: value != 0)

@@ -1,4 +1,4 @@
-"""Select documents by importance resampling (Xie et al., "Data Selection for Language Models", 2023).
+"""Select documents by importance resampling (Xie, Santurkar, Ma and Liang, 2023).
 
 Target and raw text each get a generative model: a bag of hashed words and word pairs. A document's
 importance weight is the ratio of its likelihoods under the two. Adding Gumbel noise to the log
@@ -79,7 +79,7 @@ def importance_weights(
 
 
 def gumbel_key(log_weight: str, seed: int = 0) -> Column:
-    """A log weight plus Gumbel noise. The noise follows from `doc_id`, so a retry draws the same."""
+    """A log weight plus Gumbel noise. That follows from `doc_id`, so a retry draws the same."""
     bits = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(f"{log_weight} {seed}")), 12)
     return F.col(log_weight) - F.log(-F.log((bits + 0.5) / (1 << 52)))
 
@@ -110,8 +110,8 @@ def classify_quality(
     Returns per document `doc_id`, `log_weight`, `toxic_log_weight` and `keep`. Repeated rows share
     one decision, and of conflicting labels the 1 counts.
     """
-    marks = labels.selectExpr("doc_id", "quality = 1 AS log_weight", "toxic = 1 AS toxic_log_weight")
     targets = {"log_weight": 1.0, "toxic_log_weight": TOXIC_MIN_RATIO}
+    marks = labels.selectExpr("doc_id", "quality = 1", "toxic = 1").toDF("doc_id", *targets)
     weights = store(importance_weights(docs, marks, targets, settings), "weights").rows
     good, toxic = (gumbel_key(name, settings.seed) for name in targets)
     known = _sample(marks, list(targets), settings).toDF("doc_id", "is_good", "is_toxic")

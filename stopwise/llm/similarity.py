@@ -83,7 +83,8 @@ class Jaccard:
         linkable, sets = n_prefix > 0, pack(shingles[members], offsets).to_pylist()
 
         used, members = np.unique(members[is_shared & linkable.repeat(sizes)], return_inverse=True)
-        shingles, frequency, offsets = shingles[used], frequency[used], offsets_of(n_shared * linkable)
+        shingles, frequency = shingles[used], frequency[used]
+        offsets = offsets_of(n_shared * linkable)
         commonness = sum_by_piece(np.log(frequency[members]), offsets) / np.maximum(sizes, 1)
         columns = {
             "doc_id": block["doc_id"],
@@ -115,7 +116,7 @@ class Jaccard:
         found = gram_hashes(padded, self.shingle_words)[starts]
         shingles, numbers = np.unique(found, return_inverse=True)
         entries = sorted_distinct(owners_of(np.searchsorted(starts, offsets)) << 32 | numbers)
-        return shingles, entries & 0xFFFFFFFF, np.searchsorted(entries, np.arange(len(offsets)) << 32)
+        return shingles, entries & 0xFFFFFFFF, entries.searchsorted(np.arange(len(offsets)) << 32)
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
@@ -192,12 +193,14 @@ def _open_lists(index: DataFrame) -> DataFrame:
     one made of the commonest shingles, which tends to be the original of the others.
     """
     entry = F.struct("priority", "doc_id", "size", "rest", "component")
-    parts = index.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max(entry).alias("e"))
+    parts = index.groupBy("shingle", "component").agg(
+        F.count("*").alias("n"), F.max(entry).alias("entry")
+    )
     lists = parts.groupBy("shingle").agg(
         F.sum("n").alias("n_entries"),
         F.expr("(pow(sum(n), 2) - sum(pow(n, 2))) / 2 AS n_pairs"),
         F.max(F.struct("n", "component")).alias("largest"),
-        F.max(F.struct(-F.col("n"), "e"))["e"].alias("pivot"),
+        F.max(F.struct(-F.col("n"), "entry"))["entry"].alias("pivot"),
     )
     return lists.where("largest.n < n_entries")
 
@@ -221,14 +224,15 @@ def _pairs_across(entries: DataFrame, rule: Jaccard) -> DataFrame:
     every_cell = F.explode(F.sequence(F.lit(0), n_cells - 1)).alias("cell")
     outsiders = entries.where("NOT inside").select("shingle", every_cell, entry.alias("a"))
     own_cell = F.pmod(F.xxhash64("doc_id"), n_cells).alias("cell")
-    pairs = outsiders.join(entries.select("shingle", own_cell, entry.alias("b")), ["shingle", "cell"])
+    everyone = entries.select("shingle", own_cell, entry.alias("b"))
+    pairs = outsiders.join(everyone, ["shingle", "cell"])
     reachable = rule.suffices(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"))
     across = F.expr("a.component != b.component AND (b.inside OR a.doc_id < b.doc_id)")
     return pairs.where(across & reachable).selectExpr("b.doc_id", "a.doc_id AS other").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
-    """The pairs whose prefixes meet under the other orders too, and whose sets then prove similar."""
+    """The pairs whose prefixes meet under the other orders too, and whose sets are similar."""
 
     def passing(candidates: Stored, columns: list[str], condition: Column) -> Stored:
         rows = candidates.rows

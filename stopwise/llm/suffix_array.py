@@ -203,7 +203,8 @@ class _Search:
         crowded = runs.only(is_crowded)
         starts, hashes = ranges(crowded.starts, crowded.sizes), [np.zeros(0, np.uint64)]
         for _, text, text_offsets in self._texts_under(data, crowded):
-            hashes.append(_string_hashes(text, self.window)[window_starts(text_offsets, self.window)])
+            windows = window_starts(text_offsets, self.window)
+            hashes.append(_string_hashes(text, self.window)[windows])
         single = Runs(starts, np.ones_like(starts), np.concatenate(hashes))
         return runs.only((counts > 1) & ~is_crowded), single
 

@@ -51,7 +51,7 @@ from stopwise.llm.spans import SPANS_TYPE, Spans, cut_out, merge_spans
 from stopwise.llm.storage import release, store, store_bucketed
 from stopwise.llm.words import Words, gram_hashes, split_words, window_starts
 
-# The prefixes that are tried, in words. A suffix for which none is rare enough goes by all its words.
+# The prefixes that are tried, in words. If none is rare enough, a suffix goes by all its words.
 PREFIX_LENGTHS = (1, 2, 4, 8)
 # The group of a suffix that its own block has already found to be a copy.
 _SETTLED = -1
@@ -199,7 +199,8 @@ class _Forest:
         group[settled] = _SETTLED
         offsets = offsets_of(stretches["n_suffixes"].to_numpy())
         copies = pack(places[settled, 2], np.searchsorted(settled, offsets))
-        return stretches.append_column("groups", pack(group, offsets)).append_column("starts", copies)
+        routed = stretches.append_column("groups", pack(group, offsets))
+        return routed.append_column("starts", copies)
 
     def suffixes(
         self, turn: int, n_turns: int, batches: Iterator[pa.RecordBatch]
@@ -283,7 +284,7 @@ def _are_copies(labels: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _bytes_of(spans: Spans, words: Words) -> Spans:
-    """The bytes under spans of words, with the white space after them, or at a text's end before."""
+    """The bytes of spans of words with the white space after them, or before at a text's end."""
     text = owners_of(spans.offsets)
     starts, ends = words.starts[spans.starts], words.ends[spans.ends - 1]
     followed = spans.ends < words.offsets[text + 1]

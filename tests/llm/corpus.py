@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from stopwise.sources.literals import listed
 
 DOCUMENTS = "doc_id long, text string"
@@ -69,4 +71,4 @@ def repetitive_rows(seed=1):
 def documents(spark, rows, n_partitions=3):
     """A frame of the rows and one without an id, with clashing columns."""
     frame = listed(spark, DOCUMENTS, [*rows, (None, "a row without an id")] if rows else [])
-    return frame.selectExpr("*", *(f"'x' AS `{name}`" for name in CLASHING)).repartition(n_partitions)
+    return frame.withColumns(dict.fromkeys(CLASHING, F.lit("x"))).repartition(n_partitions)

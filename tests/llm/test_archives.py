@@ -30,9 +30,9 @@ def resource(number):
 
 
 def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, as_if_large):
-    htmls = [None, "", "<p>größe 漢</p>", "a\r\n\r\nWARC/1.1\r\n\r\n", "x" * 3_000_000] + ["same"] * 40
+    htmls = [None, "", "<p>größe 漢</p>", "a\r\n\r\nWARC/1.1\r\n\r\n", "x" * 3_000_000]
     urls = [None, "", "http://example.org/a b\r\nWARC-Type: fake", "http://example.org/ü"] * 12
-    pages = list(zip(range(-2, 100), urls, htmls))
+    pages = list(zip(range(-2, 100), urls, htmls + ["same"] * 40))
     pages += [pages[2], pages[-1], pages[-2]]
     frame = listed(spark, PAGES, [*pages, (None, None, "no id")])
     frame.selectExpr("*", "1 AS payload", "2 AS digest").write.parquet(f"{tmp_path}/pages.parquet")
@@ -56,7 +56,8 @@ def test_archives_are_valid_packages_and_roll_over(spark, tmp_path):
     for archive in map(zipfile.ZipFile, paths):
         for item in json.loads(archive.read("datapackage.json"))["resources"]:
             assert item["hash"] == f"sha256:{sha256(archive.read(item['path'])).hexdigest()}"
-        lines, data = archive.read("indexes/index.cdxj").splitlines(), archive.read(archive.namelist()[0])
+        lines = archive.read("indexes/index.cdxj").splitlines()
+        data = archive.read("archive/data.warc.gz")
         assert lines == sorted(lines) and lines[0].startswith(b"org,example)/")
         for entry in (json.loads(line.split(b" ", 2)[2]) for line in lines):
             record = gzip.decompress(data[entry["offset"] :][: entry["length"]])
@@ -91,7 +92,8 @@ def test_foreign_archives_with_any_kind_of_index(spark, tmp_path):
         with zipfile.ZipFile(tmp_path / f"archive {number}.wacz", "w") as archive:
             if index:
                 content = b"".join(map(gzip.compress, lines) if index.endswith(".gz") else lines)
-                archive.writestr(f"indexes/i{index}", content, zipfile.ZIP_DEFLATED * (index == ".cdx"))
+                method = zipfile.ZIP_DEFLATED if index == ".cdx" else zipfile.ZIP_STORED
+                archive.writestr(f"indexes/i{index}", content, method)
             archive.writestr(f"archive/w{suffix}", b"".join(records))
     members = archive_members(find_archives(spark, f"{tmp_path}/*.wacz"))
     found = fetch_records(record_places(members, split_bytes=13), split_bytes=500).collect()

@@ -69,6 +69,7 @@ def test_job_reports_digests_of_ids_and_text(spark, small_dir, library):
     expected = []
     for row in read_table(spark, small_dir, "documents").collect():
         ids = library.encode_ordinary(row.text)
-        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row.text))
+        texts = " ".join(map(str, ids)), row.text
+        digests = (sha256(text.encode()).hexdigest() for text in texts)
         expected.append((row.doc_id, len(ids), *digests))
     assert sorted(jobs.token_round_trip(spark, small_dir).collect()) == sorted(expected)

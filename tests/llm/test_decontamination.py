@@ -51,7 +51,8 @@ def test_odd_documents_and_items(spark):
     item = prose.text(20)
     half = " ".join(item.split()[:10]), " ".join(item.split()[10:])
     shouted = item.encode().upper().decode().replace(" ", ",\n")
-    rows = list(enumerate([f"{prose.text(100_000)} {item}", shouted, f"{item} " * 3, *half, *ODD_TEXTS]))
+    texts = [f"{prose.text(100_000)} {item}", shouted, f"{item} " * 3, *half, *ODD_TEXTS]
+    rows = list(enumerate(texts))
     items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "one"), (None, item)]
     found = find_contamination(documents(spark, rows + rows[1:2], 1), listed(spark, ITEMS, items))
     assert sorted(found.collect()) == sorted(
@@ -68,7 +69,7 @@ def test_empty_tables(spark, rows, items):
 
 def test_job_finds_every_verbatim_item(spark, medium_dir):
     docs, items = (read_table(spark, medium_dir, n).collect() for n in ("documents", "benchmark"))
-    verbatim = {(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text}
+    verbatim = {(doc.doc_id, number) for doc in docs for number, text in items if text in doc.text}
     found = jobs.contamination_report(spark, medium_dir).collect()
     assert verbatim and verbatim <= {row[:2] for row in found if row.edits == 0}
     assert len(found) <= 1.2 * len(verbatim)

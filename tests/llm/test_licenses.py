@@ -57,7 +57,7 @@ def test_odd_documents(spark):
     texts = [*ODD_TEXTS, f"{Prose(1).text(200_000)} All rights reserved. " * 2]
     rows = [*enumerate(texts), (6, texts[6])]
     found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "notices.license").collect()
-    assert sorted(found) == [(doc_id, ["All-Rights-Reserved"] * (doc_id == 6)) for doc_id, _ in rows]
+    assert sorted(found) == [(no, ["All-Rights-Reserved"] if no == 6 else []) for no, _ in rows]
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
@@ -73,4 +73,5 @@ def test_job_finds_the_stated_licenses(spark, medium_dir):
     found = jobs.license_report(spark, medium_dir).join(docs, "doc_id").collect()
     assert len(found) == docs.count() and any(row.license for row in found)
     for row in found:
-        assert (row.license or "") == " AND ".join(n for n, mark in marks.items() if mark in row.text)
+        stated = [name for name, mark in marks.items() if mark in row.text]
+        assert (row.license or "") == " AND ".join(stated)

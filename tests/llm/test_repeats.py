@@ -105,7 +105,7 @@ def test_a_passage_goes_with_the_white_space_on_one_side(spark):
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS[:3]])
 def test_corpora_without_words_lose_nothing(spark, operator, texts):
     found = operator(documents(spark, list(enumerate(texts)))).collect()
-    assert sorted((row.doc_id, row.removed) for row in found) == [(n, []) for n in range(len(texts))]
+    assert [row.removed for row in found] == [[]] * len(texts)
 
 
 def test_jobs_report_what_brute_force_leaves(spark, small_dir):

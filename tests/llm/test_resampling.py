@@ -74,7 +74,9 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     assert kept[1] >= 0.97 and kept[0] <= 0.15
 
 
-@pytest.mark.parametrize("texts, k, n_kept", [([], None, 0), (ODD_TEXTS, None, 6), (ODD_TEXTS, 2, 2)])
+@pytest.mark.parametrize(
+    "texts, k, n_kept", [([], None, 0), (ODD_TEXTS, None, len(ODD_TEXTS)), (ODD_TEXTS, 2, 2)]
+)
 def test_without_labels_only_a_given_k_rejects(spark, texts, k, n_kept):
     found = classify_quality(documents(spark, list(enumerate(texts))), listed(spark, LABELS), k)
-    assert sorted(row.keep for row in found.collect()) == sorted(n < n_kept for n in range(len(texts)))
+    assert (found.count(), found.where("keep").count()) == (len(texts), n_kept)
