@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -53,11 +54,11 @@ TOPICS = (
 _PARSERS = {"date": date.fromisoformat, "int": int, "str | None": str}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(topics: Sequence[ModuleType] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the topic modules that take a session and an input folder."""
     return {
         name: member
-        for topic in TOPICS
+        for topic in topics
         for name, member in vars(topic).items()
         if inspect.isfunction(member)
         and member.__module__ == topic.__name__
@@ -66,10 +67,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stopwise", description="Travel-time jobs on Spark.")
+def build_parser(topics: Sequence[ModuleType] = TOPICS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stopwise", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(topics).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -79,10 +80,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, topics: Sequence[ModuleType] = TOPICS) -> None:
+    options = vars(build_parser(topics).parse_args(arguments))
     name, output_dir = options.pop("job"), options["output_dir"]
-    job = jobs()[name]
+    job = jobs(topics)[name]
     if "output_dir" not in inspect.signature(job).parameters:
         del options["output_dir"]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -166,8 +166,8 @@ class OrderedFeatures:
 
     def fit(self, folder: str, smoothing_rows: int = SMOOTHING_ROWS) -> FeatureEncoders:
         """Fit the encoders on the train rows, and save them in a folder."""
-        train = only_train(self.rows)
-        arguments = [(), ("segment_id",), ("trip_id",), ([BUS],), (self.recent_rows, smoothing_rows)]
+        train, settings = only_train(self.rows), (self.recent_rows, smoothing_rows)
+        arguments = [(), ("segment_id",), ("trip_id",), ([BUS],), settings]
         fits = (
             partial(kind.fit, train, *own, f"{folder}/{name}")
             for (name, kind), own in zip(_PARTS.items(), arguments)

@@ -64,7 +64,8 @@ class TrainingRows:
         def call(batches: Batches) -> Batches:
             yield _keyed(0, payload=cloudpickle.dumps(function(batches)))
 
-        return [cloudpickle.loads(row.payload) for row in self._rows.mapInArrow(call, _KEYED).collect()]
+        results = self._rows.mapInArrow(call, _KEYED).collect()
+        return [cloudpickle.loads(row.payload) for row in results]
 
     def aggregate(
         self,

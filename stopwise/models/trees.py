@@ -97,7 +97,7 @@ def with_tree_output(rows: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
     scored, remaining = rows.withColumn(name, F.lit(0.0)), nodes
     for first in first_trees[1:]:
         group = TreeEnsemble.from_table(remaining.where(F.col("tree_no") < first))
-        scored = materialize(scored.withColumn(name, F.col(name) + group.output()), "partial-scores")
+        scored = materialize(scored.withColumn(name, F.col(name) + group.output()), "scores")
         remaining = nodes.where(F.col("tree_no") >= first)
     return scored.withColumn(name, F.col(name) + TreeEnsemble.from_table(remaining).output())
 

@@ -35,8 +35,8 @@ def saved_tree_scoring(
     """Score every clean traversal with the saved trees, in log space and in seconds."""
     nodes = _tree_nodes(spark, data_dir, model_path)
     rows = read_features_for(spark, data_dir, test_cut, model_path)
-    scored = with_tree_output(rows, nodes, "pred_log").select("row_id", "no_do", "split", "pred_log")
-    return scored.withColumn("pred_sec", log_to_seconds(F.col("pred_log")))
+    scored, seconds = with_tree_output(rows, nodes, "pred_log"), log_to_seconds(F.col("pred_log"))
+    return scored.select("row_id", "no_do", "split", "pred_log", seconds.alias("pred_sec"))
 
 
 def saved_sequence_scoring(

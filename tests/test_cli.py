@@ -25,6 +25,7 @@ def test_options_follow_the_parameters_of_the_job():
     parse = cli.build_parser().parse_args
     assert parse(["validate_tracking_dump", "in", "--strict"]).strict
     assert parse(["blend_evaluation", "in", "--members", "a", "b"]).members == ["a", "b"]
+    assert parse(["recurrent_loop_model", "in", "--settings", "{'seed': 7}"]).settings.seed == 7
     assert parse(["stream_bus_dwell", "in"]).pace == Pace()
     assert parse(["stream_bus_dwell", "in", "--every", "1 hour"]).pace.interval == "1 hour"
 

@@ -144,6 +144,6 @@ def test_a_histogram_of_one_value_is_widened(spark):
 @pytest.mark.parametrize("most_marks", [2, 100])
 def test_sums_before_a_few_or_many_marks(spark, monkeypatch, most_marks):
     monkeypatch.setattr("stopwise.operators.windows.MAX_SLICES", most_marks)
-    rows = spark.range(100)
-    found = sums_before_marks(rows, rows.where("id IN (0, 1, 10, 99)"), ["id"], {"sum": F.col("id")})
+    marks = spark.range(100).where("id IN (0, 1, 10, 99)")
+    found = sums_before_marks(spark.range(100), marks, ["id"], {"sum": F.col("id")})
     assert dict(found.collect()) == {0: 0, 1: 0, 10: 45, 99: 4851}

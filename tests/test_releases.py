@@ -58,7 +58,8 @@ def merged_dir(messy_dir, tmp_path_factory):
 
 def test_a_new_dump_is_scored_with_what_was_fitted(spark, messy_dir, merged_dir, tmp_path):
     releases.fit_for_new_dumps(spark, messy_dir, str(tmp_path), smoothing_rows=7)
-    found = releases.new_dump_scoring(spark, messy_dir, str(tmp_path)).toPandas().set_index("row_id")
+    scored = releases.new_dump_scoring(spark, messy_dir, str(tmp_path))
+    found = scored.toPandas().set_index("row_id")
     train, new = clean_rows(messy_dir).query("split == 'train'"), clean_rows(merged_dir)
     assert sorted(found.index) == sorted(new.index[new.loop_start >= "2026-03-01"])
     new = new.loc[found.index]
@@ -71,7 +72,8 @@ def test_a_new_dump_is_scored_with_what_was_fitted(spark, messy_dir, merged_dir,
     np.testing.assert_allclose(found.trees_sec, tree_seconds(messy_dir, found))
 
     cells, mean = train.groupby(["segment_id", "hour"]).y, train.y.mean()
-    hourly = new.join(((cells.sum() + 7 * mean) / (cells.size() + 7)).rename("p"), ["segment_id", "hour"])
+    smoothed = (cells.sum() + 7 * mean) / (cells.size() + 7)
+    hourly = new.join(smoothed.rename("p"), ["segment_id", "hour"])
     usual = hourly.p.fillna(new.segment_id.map(train.groupby("segment_id").y.mean())).fillna(mean)
     np.testing.assert_allclose(found.baseline_sec, usual)
 
@@ -80,7 +82,8 @@ def test_a_new_dump_is_scored_with_what_was_fitted(spark, messy_dir, merged_dir,
     old = old.loc[train.index[train.is_complete], list(FEATURES)]
     old[FITTED] = fitted_columns(train, train[train.is_complete], smoothing=7)
     weights = pd.read_parquet(f"{messy_dir}/sequence_weights.parquet")
-    for _, steps in found[new.is_complete].sort_values(["stop_sequence", "row_id"]).groupby("no_do"):
+    complete = found[new.is_complete].sort_values(["stop_sequence", "row_id"])
+    for _, steps in complete.groupby("no_do"):
         scaled = (steps[list(FEATURES)] - old.mean()) / old.std(ddof=0).replace(0, 1)
         outputs = brute_force.network_outputs(weights, scaled.fillna(0).to_numpy())
         np.testing.assert_allclose(steps.recurrent_sec, brute_force.in_seconds(outputs))
@@ -93,11 +96,12 @@ def test_a_missing_part_is_never_refitted(spark, messy_dir, medium_table_dir):
 
 def test_planned_legs_continue_the_history(spark, messy_dir):
     found = releases.timetable_model_forecast(spark, messy_dir).toPandas().set_index("leg_id")
-    legs = pd.read_parquet(f"{messy_dir}/planned_legs.parquet").drop_duplicates().set_index("leg_id")
-    assert sorted(found.index) == sorted(legs.index)
-    legs, past = legs.loc[found.index], clean_rows(messy_dir)
+    legs = pd.read_parquet(f"{messy_dir}/planned_legs.parquet").drop_duplicates()
+    assert sorted(found.index) == sorted(legs.leg_id)
+    legs, past = legs.set_index("leg_id").loc[found.index], clean_rows(messy_dir)
     train, hour = past.query("split == 'train'"), legs.planned_departure.dt.hour
-    stops, hourly = legs.groupby("no_do").stop_sequence, past.groupby(["segment_id", "hour"]).y.mean()
+    stops = legs.groupby("no_do").stop_sequence
+    hourly = past.groupby(["segment_id", "hour"]).y.mean()
     recent = past.groupby("segment_id").tail(5).groupby("segment_id").y.mean()
     expected = {
         "hour": hour,
@@ -124,7 +128,8 @@ def test_only_a_lower_loop_error_promotes(spark, messy_dir, merged_dir, tmp_path
     current, retrained, live = attempt(settings=SMALL)
     merged = clean_rows(merged_dir)
     is_new = merged.loop_start >= "2026-03-01"
-    assert (current.n_train_rows, retrained.n_train_rows) == (None, (~is_new & (merged.y > -1)).sum())
+    assert current.n_train_rows is None
+    assert retrained.n_train_rows == (~is_new & (merged.y > -1)).sum()
     assert current.n_rows == retrained.n_rows == (is_new & merged.is_complete).sum()
     assert retrained.is_live == (retrained.loop_mae_s < current.loop_mae_s) != current.is_live
     assert live.model_name == ("retrained" if retrained.is_live else "current")
@@ -158,8 +163,9 @@ def test_released_models_score_a_later_dump_with_their_own_encoders(spark, messy
     np.testing.assert_allclose(found.pred_log, expected)
 
     path = f"{folder}/models/recurrent"
-    found = scoring.saved_sequence_scoring(spark, later, model_path=path).orderBy("row_id").toPandas()
-    weights, scaling = (Table(spark, f"{path}/{n}").read().toPandas() for n in ("weights", "scaling"))
+    scored = scoring.saved_sequence_scoring(spark, later, model_path=path).orderBy("row_id")
+    saved = (Table(spark, f"{path}/{name}").read() for name in ("weights", "scaling"))
+    found, weights, scaling = (table.toPandas() for table in (scored, *saved))
     inputs, scaling = known_to(past[past.loop_start < "2026-02-08"]), scaling.set_index("feature")
     scaled = ((inputs[list(FEATURES)] - scaling["mean"]) / scaling["scale"])[list(FEATURES)]
     expected = brute_force.network_outputs(weights, scaled.to_numpy())

@@ -106,8 +106,8 @@ def rows_scanned(result):
     """Collect a frame, and add up what its file scans have put out."""
     result.collect()
     leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(number) for number in range(leaves.size()))
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    scans = (s for s in map(leaves.apply, range(leaves.size())) if "parquet" in s.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def test_a_small_lookup_reads_no_more_once_the_table_has_grown(spark, tmp_path, set_options):
@@ -117,7 +117,8 @@ def test_a_small_lookup_reads_no_more_once_the_table_has_grown(spark, tmp_path,
         time = "TIMESTAMP_NTZ '2026-03-01' + make_dt_interval(0, 0, int(id)) AS time"
         return spark.range(*bounds, numPartitions=1).selectExpr(time)
 
-    table = KeyedTable(spark, str(tmp_path), ["time"], "time timestamp_ntz", epoch_minutes(F.col("time")))
+    place = epoch_minutes(F.col("time"))
+    table = KeyedTable(spark, str(tmp_path), ["time"], "time timestamp_ntz", place)
     table.upsert(minutes(0, 5000))
     before = rows_scanned(table.lookup(minutes(4990, 5010)))
     for bounds in [(5000, 45_000), (45_000, 50_000)]:
