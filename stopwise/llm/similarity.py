@@ -16,6 +16,7 @@ import logging
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,30 @@ class Jaccard:
         return shingles, entries & 0xFFFFFFFF, entries.searchsorted(np.arange(len(offsets)) << 32)
 
 
+class SimilarPairs(NamedTuple):
+    """All links of a corpus. Documents with the same set are represented by their least id."""
+
+    # `doc_id`, a smaller `other`, and their Jaccard `similarity`, for every two linked originals.
+    pairs: DataFrame
+    # `doc_id` and `original` of each document that another one represents.
+    copies: DataFrame
+
+
+def similar_pairs(docs: DataFrame, rule: Jaccard = Jaccard()) -> SimilarPairs:
+    """List every link, with sets and odd texts as in `near_duplicate_groups`.
+
+    A group of n near copies can have n * (n - 1) / 2 links, so prefer that where groups suffice.
+    """
+    distinct, copies = _collapse(_describe(docs, rule).rows)
+    index = _prefix_index(distinct.rows)
+    lists = store(_open_lists(index.rows), "lists")
+    entries = attach(index.rows, lists.rows, ["shingle"], "inner", "doc_id")
+    pairs = _verified(_pairs_across(entries, rule), distinct.rows, rule)
+    release(index, lists)
+    ends = "greatest(doc_id, other) AS doc_id", "least(doc_id, other) AS other"
+    return SimilarPairs(pairs.selectExpr(*ends, "similarity").distinct(), copies)
+
+
 def near_duplicate_groups(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
     """Per document `doc_id`, `n_shingles` and `component_id`, the least id that its links reach.
 
@@ -127,15 +152,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFra
     text without words, or null, has none and no link. Rows with the same id share a component.
     """
     sets = _describe(docs, rule)
-    described = ["size", "commonness", "shared", *rule.prefix_names]
-    linkable = sets.rows.where("digest IS NOT NULL")
-    distinct = linkable.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in described)
-    )
-    distinct = store(distinct, "distinct-sets")
-    originals = distinct.rows.selectExpr("digest", "doc_id AS original")
-    copies = attach(linkable.select("doc_id", "digest"), originals, ["digest"], "inner", "doc_id")
-    stars = connected_components(copies.drop("digest").union(_spanning_links(distinct.rows, rule)))
+    distinct, copies = _collapse(sets.rows)
+    stars = connected_components(copies.union(_spanning_links(distinct.rows, rule)))
 
     groups = sets.rows.join(stars.rows, F.col("doc_id") == F.col("node"), "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(parent, doc_id) AS component_id"
@@ -155,12 +173,33 @@ def _describe(docs: DataFrame, rule: Jaccard) -> Stored:
     return sets
 
 
-def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
-    """Pairs of ids that connect exactly those of the distinct sets that links connect."""
+def _collapse(sets: DataFrame) -> tuple[Stored, DataFrame]:
+    """The distinct sets that can have links, and the `original` of each further document."""
+    linkable, described = sets.where("digest IS NOT NULL"), sets.drop("doc_id", "digest").columns
+    distinct = linkable.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in described)
+    )
+    distinct = store(distinct, "distinct-sets")
+    originals = distinct.rows.selectExpr("digest", "doc_id AS original")
+    copies = attach(linkable.select("doc_id", "digest"), originals, ["digest"], "inner", "doc_id")
+    return distinct, copies.where("doc_id != original").drop("digest")
+
+
+def _prefix_index(sets: DataFrame) -> Stored:
+    """An entry for each shingle in a prefix under the first order."""
     index = sets.select("*", F.posexplode("prefix_0").alias("place", "shingle")).selectExpr(
         "shingle", "doc_id", "size", "size(shared) - place AS rest", "commonness AS priority"
     )
-    index = store(index.withColumn("component", F.col("doc_id")), "index")
+    return store(index.withColumn("component", F.col("doc_id")), "index")
+
+
+def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
+    """Pairs of ids that connect exactly those of the distinct sets that links connect."""
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, sets, rule).drop("similarity")
+
+    index = _prefix_index(sets)
     found, n_before = listed(sets.sparkSession, "node long, parent long"), float("inf")
     for attempt in count(1):
         lists = store(_open_lists(index.rows), "lists")
@@ -171,10 +210,10 @@ def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
         entries = attach(index.rows, lists.rows.drop("n_pairs"), ["shingle"], "inner", "doc_id")
         # Pivots that no longer halve the open pairs show that most of those are not links.
         if n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before:
-            found = found.union(_verified(_pairs_across(entries, rule), sets, rule))
+            found = found.union(links(_pairs_across(entries, rule)))
             break
-        links = _verified(_pivot_pairs(entries, rule), sets, rule)
-        found, n_before = connected_components(found.union(links)).rows, n_pairs
+        found = connected_components(found.union(links(_pivot_pairs(entries, rule)))).rows
+        n_before = n_pairs
         moved = entries.join(found, F.col("doc_id") == F.col("node"), "left").select(
             *("shingle", "doc_id", "size", "rest"),
             F.xxhash64("doc_id", F.lit(attempt)).alias("priority"),
@@ -234,13 +273,13 @@ def _pairs_across(entries: DataFrame, rule: Jaccard) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
     """The pairs whose prefixes meet under the other orders too, and whose sets are similar."""
 
-    def passing(candidates: Stored, columns: list[str], condition: Column) -> Stored:
+    def passing(candidates: Stored, columns: list[str], test: Column, *more: Column) -> Stored:
         rows = candidates.rows
         for key, side in (("doc_id", "a"), ("other", "b")):
             table = sets.select(F.col("doc_id").alias(key), F.struct(*columns).alias(side))
             spread_by = "other" if key == "doc_id" else "doc_id"
             rows = attach(rows, table, [key], "inner", spread_by, like=candidates.rows)
-        passed = store(rows.where(condition).select("doc_id", "other"), "pairs")
+        passed = store(rows.where(test).select("doc_id", "other", *more), "pairs")
         release(candidates)
         return passed
 
@@ -248,6 +287,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
     if others:
         meet = " AND ".join(f"arrays_overlap(a.{name}, b.{name})" for name in others)
         candidates = passing(candidates, others, F.expr(meet))
-    overlap = F.size(F.array_intersect("a.shared", "b.shared"))
-    similar = rule.suffices(overlap, F.col("a.size") + F.col("b.size"))
-    return passing(candidates, ["size", "shared"], similar).rows
+    overlap, total = F.expr("size(array_intersect(a.shared, b.shared))"), F.expr("a.size + b.size")
+    similarity = (overlap / (total - overlap)).alias("similarity")
+    return passing(candidates, ["size", "shared"], rule.suffices(overlap, total), similarity).rows

@@ -5,7 +5,7 @@ import pytest
 
 from stopwise.llm import jobs, similarity
 from stopwise.llm.components import connected_components
-from stopwise.llm.similarity import Jaccard, near_duplicate_groups
+from stopwise.llm.similarity import Jaccard, near_duplicate_groups, similar_pairs
 from stopwise.sources.inputs import read_table
 from stopwise.sources.literals import listed
 from tests.llm.corpus import Prose, documents, lower_ascii, repetitive_rows, words_of
@@ -20,12 +20,13 @@ def smallest_reachable(nodes, links):
     return component
 
 
-def brute_force(rows, percent=75, n=5):
-    def shingles(text):
-        words = tuple(words_of(lower_ascii(text)))
-        return {words[at : at + n] for at in range(max(1, len(words) - n + 1))} - {()}
+def shingles(text, n=5):
+    words = tuple(words_of(lower_ascii(text)))
+    return frozenset(words[at : at + n] for at in range(max(1, len(words) - n + 1))) - {()}
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def brute_force(rows, percent=75, n=5):
+    sets = [(doc_id, shingles(text, n)) for doc_id, text in rows]
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(sets, 2)
@@ -60,6 +61,19 @@ def test_other_thresholds_and_shingles(spark):
     assert sorted(found.collect()) == brute_force(rows, 90, 2)
 
 
+def test_all_pairs_between_different_texts_are_listed(spark):
+    rows = sorted(varied_rows(), key=lambda row: -row[0])
+    original = {shingles(text): doc_id for doc_id, text in rows if shingles(text)}
+    pairs, copies = similar_pairs(documents(spark, rows))
+    assert sorted(pairs.collect()) == sorted(
+        (max(original[a], original[b]), min(original[a], original[b]), len(a & b) / len(a | b))
+        for a, b in combinations(original, 2)
+        if 7 * len(a & b) >= 3 * (len(a) + len(b))
+    )
+    represented = {(doc_id, original.get(shingles(text), doc_id)) for doc_id, text in rows}
+    assert set(copies.collect()) == {pair for pair in represented if pair[0] != pair[1]}
+
+
 def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     verify, n_pairs = similarity._verified, []
 
