@@ -124,7 +124,7 @@ class _Search:
         corpus holds. It goes without its bytes, and to any group, so that copies crowd none.
         """
         data, offsets = unpack(block["text"])
-        usual, single = self._suspects(data, offsets, totals_in(counts, 0))
+        usual, single, copies = self._suspects(data, offsets, totals_in(counts, 0))
         single = single.only(single.spread(totals_in(counts, 1)) > 1)
         doc_ids = block["doc_id"].to_numpy()
 
@@ -140,16 +140,18 @@ class _Search:
                 }
             )
 
-        tables = [rows(usual.anchors[:0], offsets[:0], offsets[:0])]
+        def settled(runs: Runs) -> pa.Table:
+            spans = merge_spans(runs.starts, runs.starts + runs.sizes + self.window - 1, offsets)
+            anywhere = mix((spans.starts + block_number(block, 1)).view(np.uint64))
+            return rows(anywhere, spans.starts, spans.ends)
+
+        tables = [settled(copies)]
         for suspects in (usual, single):
             for runs, text, text_offsets in self._texts_under(data, suspects):
-                encoded = pack(text, text_offsets).dictionary_encode()
-                new = run_heads(np.maximum.accumulate(encoded.indices.to_numpy()))
+                new, distinct = _first_of_each(text, text_offsets)
                 starts, ends = runs.starts, runs.starts + np.diff(text_offsets)
-                tables.append(rows(runs.anchors[new], starts[new], ends[new], encoded.dictionary))
-                copies = merge_spans(starts[~new], ends[~new], offsets)
-                anywhere = mix((copies.starts + block_number(block, 1)).view(np.uint64))
-                tables.append(rows(anywhere, copies.starts, copies.ends))
+                tables.append(rows(runs.anchors[new], starts[new], ends[new], distinct))
+                tables.append(settled(runs.only(~new)))
         return pa.concat_tables(tables)
 
     def repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,22 +193,25 @@ class _Search:
 
     def _suspects(
         self, data: np.ndarray, offsets: np.ndarray, totals: np.ndarray
-    ) -> tuple[Runs, Runs]:
-        """The runs whose anchor repeats, and apart from them the windows of crowded anchors.
+    ) -> tuple[Runs, Runs, Runs]:
+        """The runs whose anchor repeats: usual ones, single windows, and copies within the block.
 
-        An anchor is crowded if its stretches would overfill a group. Each of its windows then
-        becomes a run by itself, with the hash of the whole window for an anchor.
+        An anchor is crowded if its stretches would overfill a group. Of those that are no mere
+        copies, each window becomes a run by itself, with the hash of all its bytes for an anchor.
         """
         runs = self._runs(data, offsets)
         counts = runs.spread(totals)
         is_crowded = counts > max(1, self.group_bytes // self.window)
         crowded = runs.only(is_crowded)
+        parts = (_first_of_each(*part[1:])[0] for part in self._texts_under(data, crowded))
+        is_new = np.concatenate([np.zeros(0, bool), *parts])
+        crowded, copies = crowded.only(is_new), crowded.only(~is_new)
         starts, hashes = ranges(crowded.starts, crowded.sizes), [np.zeros(0, np.uint64)]
         for _, text, text_offsets in self._texts_under(data, crowded):
             windows = window_starts(text_offsets, self.window)
             hashes.append(_string_hashes(text, self.window)[windows])
         single = Runs(starts, np.ones_like(starts), np.concatenate(hashes))
-        return runs.only((counts > 1) & ~is_crowded), single
+        return runs.only((counts > 1) & ~is_crowded), single, copies
 
     def _texts_under(
         self, data: np.ndarray, runs: Runs
@@ -217,6 +222,12 @@ class _Search:
             yield runs.only(part), text, offsets_of(sizes[part])
 
 
+def _first_of_each(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Which of some strings have no equal before them, and those strings."""
+    encoded = pack(data, offsets).dictionary_encode()
+    return run_heads(np.maximum.accumulate(encoded.indices.to_numpy())), encoded.dictionary
+
+
 def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of each string of `size` bytes, which are at least eight."""
     eights = eight_bytes(data).copy()
