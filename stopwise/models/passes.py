@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.session import parallelism
+from stopwise.session import dropping_shuffles, parallelism
 from stopwise.sources.files import TemporaryFolder
 from stopwise.sources.scratch import scratch_folder
 
@@ -79,13 +79,14 @@ class TrainingRows:
         """
         # The functions hold model state, whose size the model's settings bound and not the data.
         # Sent apart from the plan, it is serialized once and does not slow down the optimizer.
-        context = self._rows.sparkSession.sparkContext
-        steps = context.broadcast(cloudpickle.dumps((tally, conclude)))
+        spark = self._rows.sparkSession
+        steps = spark.sparkContext.broadcast(cloudpickle.dumps((tally, conclude)))
+        n_receivers = min(n_keys, spark.sparkContext.defaultParallelism)
         try:
-            parts = self._rows.mapInArrow(partial(_tally, steps), _SPARSE)
-            by_key = parts.repartition(min(n_keys, context.defaultParallelism), "key")
-            sums = by_key.sortWithinPartitions("key").mapInArrow(partial(_conclude, steps), _KEYED)
-            return dict(sums.collect())
+            with dropping_shuffles(spark):
+                parts = self._rows.mapInArrow(partial(_tally, steps), _SPARSE)
+                by_key = parts.repartition(n_receivers, "key").sortWithinPartitions("key")
+                return dict(by_key.mapInArrow(partial(_conclude, steps), _KEYED).collect())
         finally:
             steps.destroy()
 
