@@ -66,7 +66,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    shard_bytes: int = 1 << 20,
+    shard_bytes: int = 4 << 20,
 ) -> DataFrame:
     """One row per document and benchmark item (`item_id`, `text`) that it holds.
 

@@ -24,7 +24,6 @@ from stopwise.llm.arrays import (
     ranges,
     regroup,
     run_heads,
-    run_offsets,
     share_out,
     slices_of_size,
     sum_by_piece,
