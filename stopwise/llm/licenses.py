@@ -25,17 +25,18 @@ from pyspark.sql.types import StructType
 from stopwise.llm.blocks import texts_of
 from stopwise.llm.license_templates import standard_templates
 
-# A sentence is a candidate if it holds one of these, in any case.
-CUES = ("licens", "licenc", "under", "permission", "reserved", "domain", "redistribut")
+# Verbs that all make the same grant as "licensed".
+_GRANTS = ("licenced", "released", "distributed", "published", "available", "provided")
+# A sentence is a candidate if its lower case matches this.
+CUE = rf"licen[cs]|(?:{'|'.join(_GRANTS)})\W+under|permission|rights\W+reserved|public\W+domain"
 # So many of the templates that save most are compared word by word.
 N_WINNERS = 8
 # The share of a template's words that may differ in a confirmed notice, and in any reported one.
 # A short statement must therefore match in every word.
 CONFIRMED_DIFFERENCE, REPORTED_DIFFERENCE = 0.1, 0.5
 
-# Words that are dropped before comparing, and verbs that all make the same grant.
+# Words that are dropped before comparing.
 _FILLERS = {"the", "a", "an", "of", "terms", "version", "v", "gnu"}
-_GRANTS = {"licenced", "released", "distributed", "published", "available", "provided"}
 # Words that never differ harmlessly. Nor do numbers.
 _NEGATIONS = {"not", "no", "non", "never", "neither", "nor", "except"}
 _QUALIFIERS = {"general", "lesser", "library", "affero", "noncommercial", "only", "without", "sell"}
@@ -55,22 +56,22 @@ class Notice(NamedTuple):
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, cues: Sequence[str] = CUES
+    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, cue: str = CUE
 ) -> DataFrame:
     """Per document `doc_id` and its `notices`, one per license, the confirmed and closest first.
 
-    `templates` are pairs of license and wording, each one sentence. A notice that resembles a
-    template but departs from it is listed as unconfirmed, for a person to read. A null or empty
-    text has no notices.
+    `templates` are pairs of license and wording, each one sentence that matches the pattern `cue`.
+    A notice that resembles a template but departs from it is listed as unconfirmed, for a person
+    to read. A null or empty text has no notices, and repeated rows are scanned each.
     """
     templates = standard_templates() if templates is None else list(templates)
     schema = StructType.fromDDL(f"doc_id long, notices array<struct<{_NOTICE}>>")
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(templates, cues)
+        scanner = LicenseScanner(templates, cue)
         for batch in batches:
-            cued = pc.match_substring_regex(batch["text"], scanner.cue.pattern, ignore_case=True)
+            cued = pc.match_substring_regex(batch["text"], cue, ignore_case=True)
             notices = [[]] * len(batch)
             for row in np.flatnonzero(cued):
                 notices[row] = scanner.notices(batch["text"][row].as_buffer().to_pybytes())
@@ -82,8 +83,8 @@ def scan_licenses(
 class LicenseScanner:
     """The templates with a compressor for each."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], cues: Sequence[str] = CUES) -> None:
-        self.cue = re.compile("|".join(re.escape(cue.lower()) for cue in cues))
+    def __init__(self, templates: Sequence[tuple[str, str]], cue: str = CUE) -> None:
+        self._cue = re.compile(cue)
         self._templates = [(name, _words(wording)) for name, wording in templates]
         self._plain = _compressor([])
         self._primed = [_compressor(words) for _, words in self._templates]
@@ -101,7 +102,7 @@ class LicenseScanner:
 
     def _blocks(self, text: str) -> Iterator[str]:
         """The sentence around each cue, as far as any template could reach from there."""
-        for cue in self.cue.finditer(text):
+        for cue in self._cue.finditer(text):
             before = text[max(0, cue.start() - self._reach) : cue.start()]
             after = text[cue.start() : cue.start() + self._reach]
             yield _SENTENCE_END.split(before)[-1] + _SENTENCE_END.split(after, maxsplit=1)[0]
