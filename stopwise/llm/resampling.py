@@ -153,11 +153,14 @@ def _log_ratios(raw: np.ndarray, folds: np.ndarray, min_ratio: float, prior: flo
 
 
 def _features(block: pa.Table, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its bucket and that of the pair that it ends, and the offsets of the texts."""
+    """For each word its bucket and that of the pair that it ends, and the offsets of the texts.
+
+    All pairs of a word with itself share a bucket. Each alone is too rare to be learned.
+    """
     words = split_words(block["text"])
     previous = np.append(np.uint64(0), words.hashes)
     previous[words.offsets] = 0
-    pairs = mix(previous[:-1] * GOLDEN + words.hashes)
+    pairs = mix(previous[:-1] * GOLDEN + words.hashes) * (previous[:-1] != words.hashes)
     buckets = [share_out(words.hashes, n_buckets), n_buckets + share_out(pairs, n_buckets)]
     return np.stack(buckets), words.offsets
 

@@ -21,7 +21,7 @@ LABELS = "doc_id long, quality int, toxic int"
 
 def grams(text):
     words = words_of(text)
-    return [*words, *zip([None, *words], words)]
+    return [*words, *((a, b) if a != b else () for a, b in zip([None, *words], words))]
 
 
 def test_weights_are_the_ratio_of_two_bags_of_ngrams(spark, small_blocks):
@@ -56,7 +56,7 @@ def test_made_up_junk_and_insults_are_rejected(spark):
     for doc_id in range(1500):
         words, kind = prose.words(150), doc_id % 10
         if kind == 0:
-            words = [f"{word.upper()}!!" for word in words]
+            words = [f"{word.upper()}!!" if doc_id % 20 else f"spam{doc_id}" for word in words]
         if kind == 1:
             words[::30] = prose.random.choices(["grumblewort", "snarfle", "blarg"], k=5)
         rows.append((doc_id, " ".join(words)))
