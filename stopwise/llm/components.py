@@ -9,18 +9,20 @@ from stopwise.llm.storage import Stored, release, store
 from stopwise.operators.lookup import attach
 
 
-def connected_components(links: DataFrame) -> Stored:
+def connected_components(links: DataFrame, like: DataFrame | None = None) -> Stored:
     """From a frame of two id columns to `node` and `parent`, the smallest id that it can reach.
 
     The smallest ids themselves get no row. Every link points to its smaller end. In each step it
     jumps over that end to the end's lowest parent, and a node with several parents hands all but
-    the lowest over to the lowest, until only stars are left. Paths halve with every step.
+    the lowest over to the lowest, until only stars are left. Paths halve with every step. `like`
+    is as in `store`.
     """
-    edges = _stored(links, *map(F.col, links.columns))
+    edges = _stored(links, *map(F.col, links.columns), like)
     while True:
         roles = edges.rows.selectExpr("stack(2, node, parent, parent, NULL) AS (id, parent)")
         nodes = roles.groupBy("id").agg(F.min("parent").alias("lowest"), F.count("*").alias("n"))
-        inner = store(nodes.where("lowest IS NOT NULL AND n > 1").drop("n"), "inner-nodes")
+        inner = nodes.where("lowest IS NOT NULL AND n > 1").drop("n")
+        inner = store(inner, "inner-nodes", edges.rows)
         if inner.rows.isEmpty():
             release(inner)
             return edges
@@ -28,10 +30,10 @@ def connected_components(links: DataFrame) -> Stored:
         above = inner.rows.toDF("parent", "above")
         moved = attach(moved, above, ["parent"], "left", "node", like=edges.rows)
         start = F.when(F.col("parent") != F.col("lowest"), F.col("lowest")).otherwise(F.col("node"))
-        before, edges = edges, _stored(moved, start, F.coalesce("above", "parent"))
+        before, edges = edges, _stored(moved, start, F.coalesce("above", "parent"), edges.rows)
         release(before, inner)
 
 
-def _stored(rows: DataFrame, one: Column, other: Column) -> Stored:
+def _stored(rows: DataFrame, one: Column, other: Column, like: DataFrame | None) -> Stored:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    return store(rows.where(one != other).select(*ends).distinct(), "edges")
+    return store(rows.where(one != other).select(*ends).distinct(), "edges", like)

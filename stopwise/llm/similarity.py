@@ -136,7 +136,7 @@ def similar_pairs(docs: DataFrame, rule: Jaccard = Jaccard()) -> SimilarPairs:
     """
     distinct, copies = _collapse(_describe(docs, rule).rows)
     index = _prefix_index(distinct.rows)
-    lists = store(_open_lists(index.rows), "lists")
+    lists = store(_open_lists(index.rows), "lists", index.rows)
     entries = attach(index.rows, lists.rows, ["shingle"], "inner", "doc_id")
     pairs = _verified(_pairs_across(entries, rule), distinct.rows, rule)
     release(index, lists)
@@ -153,12 +153,12 @@ def near_duplicate_groups(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFra
     """
     sets = _describe(docs, rule)
     distinct, copies = _collapse(sets.rows)
-    stars = connected_components(copies.union(_spanning_links(distinct.rows, rule)))
+    stars = connected_components(copies.union(_spanning_links(distinct.rows, rule)), sets.rows)
 
     groups = sets.rows.join(stars.rows, F.col("doc_id") == F.col("node"), "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(parent, doc_id) AS component_id"
     )
-    groups = store(groups, "groups")
+    groups = store(groups, "groups", sets.rows)
     release(sets, distinct, stars)
     return groups.rows
 
@@ -179,7 +179,7 @@ def _collapse(sets: DataFrame) -> tuple[Stored, DataFrame]:
     distinct = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in described)
     )
-    distinct = store(distinct, "distinct-sets")
+    distinct = store(distinct, "distinct-sets", sets)
     originals = distinct.rows.selectExpr("digest", "doc_id AS original")
     copies = attach(linkable.select("doc_id", "digest"), originals, ["digest"], "inner", "doc_id")
     return distinct, copies.where("doc_id != original").drop("digest")
@@ -190,7 +190,7 @@ def _prefix_index(sets: DataFrame) -> Stored:
     index = sets.select("*", F.posexplode("prefix_0").alias("place", "shingle")).selectExpr(
         "shingle", "doc_id", "size", "size(shared) - place AS rest", "commonness AS priority"
     )
-    return store(index.withColumn("component", F.col("doc_id")), "index")
+    return store(index.withColumn("component", F.col("doc_id")), "index", sets)
 
 
 def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
@@ -202,7 +202,7 @@ def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
     index = _prefix_index(sets)
     found, n_before = listed(sets.sparkSession, "node long, parent long"), float("inf")
     for attempt in count(1):
-        lists = store(_open_lists(index.rows), "lists")
+        lists = store(_open_lists(index.rows), "lists", index.rows)
         n_entries, n_pairs = lists.rows.agg(F.sum("n_entries"), F.sum("n_pairs")).first()
         log.info("The index has %s entries with %s pairs across components", n_entries, n_pairs)
         if not n_entries:
@@ -212,14 +212,14 @@ def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
         if n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before:
             found = found.union(links(_pairs_across(entries, rule)))
             break
-        found = connected_components(found.union(links(_pivot_pairs(entries, rule)))).rows
+        found = connected_components(found.union(links(_pivot_pairs(entries, rule))), sets).rows
         n_before = n_pairs
         moved = entries.join(found, F.col("doc_id") == F.col("node"), "left").select(
             *("shingle", "doc_id", "size", "rest"),
             F.xxhash64("doc_id", F.lit(attempt)).alias("priority"),
             F.coalesce("parent", "doc_id").alias("component"),
         )
-        before, index = index, store(moved, "index")
+        before, index = index, store(moved, "index", index.rows)
         release(before, lists)
     release(index, lists)
     return found
@@ -279,11 +279,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
             table = sets.select(F.col("doc_id").alias(key), F.struct(*columns).alias(side))
             spread_by = "other" if key == "doc_id" else "doc_id"
             rows = attach(rows, table, [key], "inner", spread_by, like=candidates.rows)
-        passed = store(rows.where(test).select("doc_id", "other", *more), "pairs")
+        passed = store(rows.where(test).select("doc_id", "other", *more), "pairs", sets)
         release(candidates)
         return passed
 
-    candidates, others = store(pairs, "pairs"), rule.prefix_names[1:]
+    candidates, others = store(pairs, "pairs", sets), rule.prefix_names[1:]
     if others:
         meet = " AND ".join(f"arrays_overlap(a.{name}, b.{name})" for name in others)
         candidates = passing(candidates, others, F.expr(meet))

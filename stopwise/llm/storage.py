@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 from stopwise.session import dropping_shuffles, parallelism
 from stopwise.sources.files import TemporaryFolder
-from stopwise.sources.scratch import scratch_folder
+from stopwise.sources.scratch import estimated_bytes, scratch_folder
 
+# The share of a stored table that is worth a task of its own.
+_TASK_BYTES = 4 << 20
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -37,8 +39,16 @@ def release(*tables: Stored) -> None:
         table.folder.remove()
 
 
-def store(rows: DataFrame, purpose: str) -> Stored:
+def store(rows: DataFrame, purpose: str, like: DataFrame | None = None) -> Stored:
+    """Compute rows into a scratch table.
+
+    Shuffles are sized for the whole corpus. For a step on much less, `like` names a stored table to
+    which its work is in proportion, so that it does not write a tiny file per shuffle partition.
+    """
     spark = rows.sparkSession
+    if like is not None:
+        n_cores = spark.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(n_cores, estimated_bytes(like) // _TASK_BYTES))
     folder = scratch_folder(spark, purpose)
     path = f"{folder.path}/rows"
     with dropping_shuffles(spark):
