@@ -44,7 +44,7 @@ from stopwise.sources.literals import listed
 
 log = logging.getLogger(__name__)
 
-# Pivots are tried until the index holds no more than so many open pairs per entry.
+# Pivots are tried again until the index holds no more than so many open pairs per entry.
 PAIRS_PER_ENTRY = 8
 # A long list of the index is cut into cells of this many entries, which different tasks pair up.
 CELL_SIZE = 512
@@ -200,7 +200,7 @@ def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
         return _verified(pairs, sets, rule).drop("similarity")
 
     index = _prefix_index(sets)
-    found, n_before = listed(sets.sparkSession, "node long, parent long"), float("inf")
+    found, n_before = listed(sets.sparkSession, "node long, parent long"), [np.inf, np.inf]
     for attempt in count(1):
         lists = store(_open_lists(index.rows), "lists", index.rows)
         n_entries, n_pairs = lists.rows.agg(F.sum("n_entries"), F.sum("n_pairs")).first()
@@ -208,12 +208,12 @@ def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
         if not n_entries:
             break
         entries = attach(index.rows, lists.rows.drop("n_pairs"), ["shingle"], "inner", "doc_id")
-        # Pivots that no longer halve the open pairs show that most of those are not links.
-        if n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before:
+        # If two attempts do not halve the open pairs, most of those are not links.
+        if attempt > 1 and (n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before[-2]):
             found = found.union(links(_pairs_across(entries, rule)))
             break
         found = connected_components(found.union(links(_pivot_pairs(entries, rule))), sets).rows
-        n_before = n_pairs
+        n_before.append(n_pairs)
         moved = entries.join(found, F.col("doc_id") == F.col("node"), "left").select(
             *("shingle", "doc_id", "size", "rest"),
             F.xxhash64("doc_id", F.lit(attempt)).alias("priority"),
