@@ -32,7 +32,6 @@ from stopwise.llm.arrays import (
     ranges,
     regroup,
     run_heads,
-    run_offsets,
     share_out,
     unpack,
 )
@@ -55,6 +54,7 @@ from stopwise.llm.words import Words, gram_hashes, split_words, window_starts
 PREFIX_LENGTHS = (1, 2, 4, 8)
 # The group of a suffix that its own block has already found to be a copy.
 _SETTLED = -1
+_SUFFIXES_AT_ONCE = 1 << 16
 
 
 def remove_repeated_passages(
@@ -124,13 +124,14 @@ def _find_copies(blocks: Blocks, forest: _Forest) -> DataFrame:
     columns = f"{stretch}, groups binary, starts binary"
     routed = each_block(suspects.rows, partial(forest.route, groups), columns, prefixes.rows)
     routed = store(routed, "routed")
+    n_sent = n_suffixes - (routed.rows.agg(F.sum(F.length("starts"))).first()[0] or 0) // 8
     release(anchors, suspects, prefixes)
 
     # A suffix travels with all its words, so the groups take turns: no shuffle is much larger
     # than the corpus, and each is gone before the next.
     suffix_bytes = 8 * (forest.depth + 3)
     turn_bytes = max(blocks.n_bytes, 64 * forest.group_size * suffix_bytes)
-    n_turns = -(-n_suffixes * suffix_bytes // turn_bytes)
+    n_turns = -(-n_sent * suffix_bytes // turn_bytes)
     found = [store(routed.rows.where("length(starts) > 0").select("block", "starts"), "copies")]
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,17 +187,18 @@ class _Forest:
     def route(self, n_groups: int, stretches: pa.Table, counts: pa.Table) -> pa.Table:
         """Choose each suffix's prefix and thereby its group. Small subtrees share a group.
 
-        No prefix can divide the copies of a very common passage. The block settles those among
-        themselves and sends only its earliest.
+        No prefix can divide the copies of a very common passage. So the block first builds small
+        trees of its own suffixes, and sends only the earliest leaf of each node.
         """
         words, at, places = self._read(stretches)
         prefixes = self._prefixes(words, at)
         fits = totals_in(counts)[np.unique(prefixes, return_inverse=True)[1]] <= self.group_size
         chosen = np.select(list(fits), list(prefixes), gram_hashes(words, self.depth)[at])
         group = share_out(chosen, n_groups).astype(np.int32)
-        common = np.flatnonzero(~fits.any(axis=0))
-        settled = common[_are_copies(self._labels(words, at[common]), places[common])]
-        group[settled] = _SETTLED
+        for first in range(0, len(at), _SUFFIXES_AT_ONCE):
+            some = slice(first, first + _SUFFIXES_AT_ONCE)
+            group[some][_are_copies(self._labels(words, at[some]), places[some])] = _SETTLED
+        settled = np.flatnonzero(group == _SETTLED)
         offsets = offsets_of(stretches["n_suffixes"].to_numpy())
         copies = pack(places[settled, 2], np.searchsorted(settled, offsets))
         routed = stretches.append_column("groups", pack(group, offsets))
