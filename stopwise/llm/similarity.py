@@ -200,7 +200,7 @@ def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
         return _verified(pairs, sets, rule).drop("similarity")
 
     index = _prefix_index(sets)
-    found, n_before = listed(sets.sparkSession, "node long, parent long"), [np.inf, np.inf]
+    found, n_before = listed(sets.sparkSession, "node long, parent long"), float("inf")
     for attempt in count(1):
         lists = store(_open_lists(index.rows), "lists", index.rows)
         n_entries, n_pairs = lists.rows.agg(F.sum("n_entries"), F.sum("n_pairs")).first()
@@ -208,12 +208,12 @@ def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
         if not n_entries:
             break
         entries = attach(index.rows, lists.rows.drop("n_pairs"), ["shingle"], "inner", "doc_id")
-        # If two attempts do not halve the open pairs, most of those are not links.
-        if attempt > 1 and (n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before[-2]):
+        # Pivots that no longer halve the open pairs show that most of those are not links.
+        if attempt > 1 and (n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before):
             found = found.union(links(_pairs_across(entries, rule)))
             break
         found = connected_components(found.union(links(_pivot_pairs(entries, rule))), sets).rows
-        n_before.append(n_pairs)
+        n_before = n_pairs
         moved = entries.join(found, F.col("doc_id") == F.col("node"), "left").select(
             *("shingle", "doc_id", "size", "rest"),
             F.xxhash64("doc_id", F.lit(attempt)).alias("priority"),
@@ -276,7 +276,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
     def passing(candidates: Stored, columns: list[str], test: Column, *more: Column) -> Stored:
         rows = candidates.rows
         for key, side in (("doc_id", "a"), ("other", "b")):
-            table = sets.select(F.col("doc_id").alias(key), F.struct(*columns).alias(side))
+            table = paired.select(F.col("doc_id").alias(key), F.struct(*columns).alias(side))
             spread_by = "other" if key == "doc_id" else "doc_id"
             rows = attach(rows, table, [key], "inner", spread_by, like=candidates.rows)
         passed = store(rows.where(test).select("doc_id", "other", *more), "pairs", sets)
@@ -284,6 +284,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
         return passed
 
     candidates, others = store(pairs, "pairs", sets), rule.prefix_names[1:]
+    ids = candidates.rows.selectExpr("explode(array(doc_id, other)) AS doc_id").distinct()
+    paired = sets.join(store(ids, "paired-ids", candidates.rows).rows, "doc_id", "left_semi")
     if others:
         meet = " AND ".join(f"arrays_overlap(a.{name}, b.{name})" for name in others)
         candidates = passing(candidates, others, F.expr(meet))
