@@ -17,28 +17,28 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.arrays import GOLDEN, mix, regroup, share_out, sum_by_piece
+from stopwise.llm.arrays import ranges, regroup, sum_by_piece
 from stopwise.llm.blocks import block_bytes, texts_of
-from stopwise.llm.storage import store
-from stopwise.llm.words import split_words
+from stopwise.llm.ngram_models import Counts, MarkerModel, NgramModel, StyleModel
+from stopwise.llm.storage import release, store
 from stopwise.operators.quantiles import exact_quantile
 
 # Each text is weighed by a model of the examples in the other folds, and so never by itself.
 N_FOLDS = 4
-# Toxic text differs from the rest in a handful of words. Weaker ratios would drown those in noise.
-TOXIC_MIN_RATIO = 4.0
+
+# A bucket is counted in all texts, and by fold in the target's examples and in the other examples.
+_TARGET, _OTHER = ([f"{side}_{fold}" for fold in range(N_FOLDS)] for side in ("target", "other"))
+_TALLIES = ["raw", *_TARGET, *_OTHER]
+# The bucket number under which the sums over all buckets travel. It sorts first.
+_TOTALS = -1
 
 
 @dataclass(frozen=True)
 class Resampling:
     """How the models are made and the documents drawn."""
 
-    # Hash buckets for words, and as many for pairs.
-    n_buckets: int = 1 << 17
-    # The count that pulls the ratio of a rare bucket towards 1.
-    prior_count: float = 3.0
-    # Weights are those of a passage of so many words, so that length alone decides nothing.
-    passage_words: int = 256
+    good: NgramModel = StyleModel()
+    toxic: NgramModel = MarkerModel()
     # The bound on the labelled rows that are used. It also bounds what is broadcast and collected.
     max_examples: int = 500_000
     seed: int = 0
@@ -47,35 +47,36 @@ class Resampling:
 def importance_weights(
     docs: DataFrame,
     examples: DataFrame,
-    targets: Mapping[str, float],
-    settings: Resampling = Resampling(),
+    targets: Mapping[str, NgramModel],
+    max_examples: int = Resampling.max_examples,
 ) -> DataFrame:
     """Per document, `doc_id` and under the name of each target the log of its importance weight.
 
-    `examples` has a `doc_id` and, for each target, a boolean column that marks its texts. `targets`
-    gives for each the factor within which the ratio of an n-gram counts as 1. The raw model is
-    counted from all documents. A text without words, and any text for a target without examples,
-    has log weight 0.
+    `examples` has a `doc_id` and, for each target, a boolean column that says whether the text
+    belongs to it, or null. `targets` gives the kind of model for each. The raw model is counted
+    from all documents. A text without words, and any text for a target without examples, has log
+    weight 0.
     """
-    spark, names = docs.sparkSession, list(targets)
+    spark, names, models = docs.sparkSession, list(targets), list(targets.values())
     size = block_bytes(spark)
     texts = texts_of(docs).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)))
-    marks = _sample(examples, names, settings).select("doc_id", F.array(*names).alias("marks"))
+    marks = _sample(examples, names, max_examples).select("doc_id", F.array(*names).alias("marks"))
+    own_tallies = (
+        F.expr(f"CASE marks[{no}] WHEN true THEN 1 WHEN false THEN {1 + N_FOLDS} END + fold")
+        for no in range(len(names))
+    )
     marked = texts.join(F.broadcast(marks), "doc_id", "left").select(
-        "text", "fold", *(F.expr(f"marks[{no}] <=> true AS in_{no}") for no in range(len(names)))
+        "text", *(F.zeroifnull(tally).alias(f"tally_{no}") for no, tally in enumerate(own_tallies))
     )
-    models = [f"model_{no}" for no in range(1 + len(names) * N_FOLDS)]
-    columns = ", ".join(f"{name} long" for name in ["bucket", *models])
-    tallies = marked.mapInArrow(partial(_count, models, settings.n_buckets, size), columns)
-    summed = tallies.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in models)).toArrow()
-    counts = np.zeros((len(models), 2 * settings.n_buckets))
-    counts[:, summed["bucket"].to_numpy()] = [summed[name].to_numpy() for name in models]
-
-    by_target = zip(counts[1:].reshape(len(names), N_FOLDS, -1), targets.values())
-    ratios = [_log_ratios(counts[0], *target, settings.prior_count) for target in by_target]
-    shared = spark.sparkContext.broadcast(dict(zip(names, ratios)))
+    columns = ", ".join(f"{name} long" for name in ["model", "bucket", *_TALLIES])
+    counted = marked.mapInArrow(partial(_count, models, size), columns).groupBy("model", "bucket")
+    summed = store(counted.agg(*(F.sum(name).alias(name) for name in _TALLIES)), "tallies")
+    ratios = [_fit(model, summed.rows.where(f"model = {no}")) for no, model in enumerate(models)]
+    release(summed)
+
+    weigh = partial(_weigh, dict(targets), spark.sparkContext.broadcast(ratios), size)
     columns = ", ".join(["doc_id long", *(f"`{name}` double" for name in names)])
-    return texts.mapInArrow(partial(_weigh, shared, settings, size), columns)
+    return texts.mapInArrow(weigh, columns)
 
 
 def gumbel_key(log_weight: str, seed: int = 0) -> Column:
@@ -110,12 +111,13 @@ def classify_quality(
     Returns per document `doc_id`, `log_weight`, `toxic_log_weight` and `keep`. Repeated rows share
     one decision, and of conflicting labels the 1 counts.
     """
-    targets = {"log_weight": 1.0, "toxic_log_weight": TOXIC_MIN_RATIO}
+    targets = {"log_weight": settings.good, "toxic_log_weight": settings.toxic}
     marks = labels.selectExpr("doc_id", "quality = 1", "toxic = 1").toDF("doc_id", *targets)
-    weights = store(importance_weights(docs, marks, targets, settings), "weights").rows
+    weights = store(importance_weights(docs, marks, targets, settings.max_examples), "weights").rows
     good, toxic = (gumbel_key(name, settings.seed) for name in targets)
-    known = _sample(marks, list(targets), settings).toDF("doc_id", "is_good", "is_toxic")
-    known = weights.join(F.broadcast(known), "doc_id").groupBy("doc_id", "is_good", "is_toxic")
+    known = _sample(marks, list(targets), settings.max_examples)
+    known = F.broadcast(known.toDF("doc_id", "is_good", "is_toxic"))
+    known = weights.join(known, "doc_id").groupBy("doc_id", "is_good", "is_toxic")
     known = known.agg(F.max(good).alias("good"), F.max(-toxic).alias("harmless"))
     known = known.withColumn("is_harmless", ~F.col("is_toxic")).toArrow()
 
@@ -126,11 +128,11 @@ def classify_quality(
     return weights.withColumn("keep", drawn & ~in_top_k(weights, toxic, sizes[1]))
 
 
-def _sample(examples: DataFrame, names: list[str], settings: Resampling) -> DataFrame:
+def _sample(examples: DataFrame, names: list[str], max_examples: int) -> DataFrame:
     """One row per example, for no more examples than the bound."""
     identified = examples.dropna(subset="doc_id").groupBy("doc_id")
     merged = identified.agg(*(F.max(name).alias(name) for name in names))
-    return merged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples)
+    return merged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
 
 def _best_cut(labelled: pa.Table, rejection_cost: float) -> float:
@@ -144,53 +146,53 @@ def _best_cut(labelled: pa.Table, rejection_cost: float) -> float:
     return float(keys[order[last : last + 2]].mean())
 
 
-def _log_ratios(raw: np.ndarray, folds: np.ndarray, min_ratio: float, prior: float) -> np.ndarray:
-    """By fold and bucket, the log of target over raw probability."""
-    target = folds.sum(axis=0) - folds
-    expected = raw * target.sum(axis=1, keepdims=True) / max(1, raw.sum())
-    ratios = np.log((target + prior) / (expected + prior))
-    return np.where(np.abs(ratios) >= np.log(min_ratio), ratios, 0).astype(np.float32)
+def _fit(model: NgramModel, tallies: DataFrame) -> np.ndarray:
+    """The log ratios by fold and bucket. Only the buckets that can have one are collected."""
 
+    def reaches_share(fold: int) -> Column:
+        target, other = (sum(map(F.col, side)) - F.col(side[fold]) for side in (_TARGET, _OTHER))
+        return target >= model.min_share * F.greatest(target + other, F.lit(1))
 
-def _features(block: pa.Table, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its bucket and that of the pair that it ends, and the offsets of the texts.
+    wanted = F.greatest(F.col("bucket") == _TOTALS, *map(reaches_share, range(N_FOLDS)))
+    found = tallies.where(wanted).drop("model").toArrow().sort_by("bucket")
+    ratios = np.zeros((N_FOLDS, model.n_buckets), np.float32)
+    totals, buckets = found[:1], found[1:]
+    ratios[:, buckets["bucket"].to_numpy()] = model.log_ratios(_counts(buckets), _counts(totals))
+    return ratios
 
-    All pairs of a word with itself share a bucket. Each alone is too rare to be learned.
-    """
-    words = split_words(block["text"])
-    previous = np.append(np.uint64(0), words.hashes)
-    previous[words.offsets] = 0
-    pairs = mix(previous[:-1] * GOLDEN + words.hashes) * (previous[:-1] != words.hashes)
-    buckets = [share_out(words.hashes, n_buckets), n_buckets + share_out(pairs, n_buckets)]
-    return np.stack(buckets), words.offsets
+
+def _counts(tallies: pa.Table) -> Counts:
+    sides = (np.stack([tallies[name].to_numpy() for name in side]) for side in (_TARGET, _OTHER))
+    return Counts(tallies["raw"].to_numpy(), *(folds.sum(axis=0) - folds for folds in sides))
 
 
 def _count(
-    models: list[str], n_buckets: int, size: int, batches: Iterator[pa.RecordBatch]
+    models: list[NgramModel], size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's n-gram counts: in all its texts, then in each fold of each target's examples."""
-    width = 2 * n_buckets
-    counts = np.zeros((len(models), width), np.int64)
+    """The tallies of a task's texts, for the buckets that they use."""
+    tallies = [np.zeros((len(_TALLIES), model.n_buckets), np.int64) for model in models]
     for block in regroup(batches, "text", size):
-        features, offsets = _features(block, n_buckets)
-        counts[0] += np.bincount(features.ravel(), minlength=width)
-        fold = block["fold"].to_numpy().repeat(np.diff(offsets))
-        for no, folds in enumerate(counts[1:].reshape(-1, N_FOLDS * width)):
-            marked = np.flatnonzero(block[f"in_{no}"].to_numpy().repeat(np.diff(offsets)))
-            np.add.at(folds, (features[:, marked] + width * fold[marked]).ravel(), 1)
-    used = np.flatnonzero(counts[0])
-    yield pa.record_batch([used, *(model[used] for model in counts)], ["bucket", *models])
+        for no, (model, counts) in enumerate(zip(models, tallies)):
+            buckets, offsets, _ = model.grams(block["text"])
+            np.add.at(counts[0], buckets, 1)
+            tally = block[f"tally_{no}"].to_numpy()
+            sizes = np.diff(offsets) * (tally > 0)
+            cells = buckets[ranges(offsets[:-1], sizes)] + model.n_buckets * tally.repeat(sizes)
+            np.add.at(counts.reshape(-1), cells, 1)
+    for no, counts in enumerate(tallies):
+        used = np.flatnonzero(counts[0])
+        keys = [np.full(len(used) + 1, no), np.append(used, _TOTALS)]
+        sums = [np.append(row, row.sum()) for row in counts.take(used, axis=1)]
+        yield from pa.table([*keys, *sums], ["model", "bucket", *_TALLIES]).to_batches(1 << 16)
 
 
 def _weigh(
-    ratios: Broadcast, settings: Resampling, size: int, batches: Iterator[pa.RecordBatch]
+    targets: dict[str, NgramModel], ratios: Broadcast, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in regroup(batches, "text", size):
-        features, offsets = _features(block, settings.n_buckets)
-        features += 2 * settings.n_buckets * block["fold"].to_numpy().repeat(np.diff(offsets))
-        scale = settings.passage_words / np.maximum(np.diff(offsets), 1)
-        weights = {
-            name: scale * sum_by_piece(table.take(features).sum(axis=0), offsets)
-            for name, table in ratios.value.items()
-        }
-        yield pa.record_batch({"doc_id": block["doc_id"].to_numpy(), **weights})
+        weights = {"doc_id": block["doc_id"].to_numpy()}
+        for (name, model), table in zip(targets.items(), ratios.value):
+            buckets, offsets, scale = model.grams(block["text"])
+            buckets += (model.n_buckets * block["fold"].to_numpy()).repeat(np.diff(offsets))
+            weights[name] = scale * sum_by_piece(table.take(buckets), offsets)
+        yield pa.record_batch(weights)

@@ -30,6 +30,8 @@ class Words:
     ends: np.ndarray
     # Where each text's words begin among all words.
     offsets: np.ndarray
+    # The translated bytes of all texts, and eight blanks.
+    data: np.ndarray
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, translation: bytes | None = None) -> Words:
@@ -43,7 +45,13 @@ def split_words(texts: pa.Array | pa.ChunkedArray, translation: bytes | None = N
     starts = np.flatnonzero(inside & ~continues)
     ends = np.flatnonzero(inside[:-1] & ~continues[1:]) + 1
     hashes = _fingerprints(padded, starts, ends - starts)
-    return Words(hashes, starts, ends, np.searchsorted(starts, text_offsets))
+    return Words(hashes, starts, ends, np.searchsorted(starts, text_offsets), padded)
+
+
+def stem_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of at least `size` bytes, up to 8, and a fingerprint of those first bytes."""
+    long_enough = np.flatnonzero(words.ends - words.starts >= size)
+    return long_enough, mix(eight_bytes(words.data)[words.starts[long_enough]] & _LOW_BYTES[size])
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:

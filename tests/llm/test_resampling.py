@@ -4,9 +4,9 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.llm.ngram_models import MarkerModel, StyleModel
 from stopwise.llm.resampling import (
     N_FOLDS,
-    Resampling,
     classify_quality,
     gumbel_key,
     importance_weights,
@@ -25,7 +25,7 @@ def grams(text):
 
 
 def test_weights_are_the_ratio_of_two_bags_of_ngrams(spark, small_blocks):
-    prose, settings = Prose(1, n_words=8), Resampling()
+    prose, settings = Prose(1, n_words=8), StyleModel()
     texts = [prose.text(prose.random.randint(1, 90)) for _ in range(40)]
     rows = list(enumerate([*texts, *ODD_TEXTS, prose.text(20_000)]))
     rows += rows[:1]
@@ -34,7 +34,7 @@ def test_weights_are_the_ratio_of_two_bags_of_ngrams(spark, small_blocks):
     fold = dict(docs.selectExpr("doc_id", f"pmod(xxhash64(ifnull(text, '')), {N_FOLDS})").collect())
     raw = Counter(gram for _, text in rows for gram in grams(text))
 
-    found = sorted(importance_weights(docs, examples, {"target": 1}).collect())
+    found = sorted(importance_weights(docs, examples, {"target": settings}).collect())
     for row, (doc_id, text) in zip(found, sorted(rows), strict=True):
         others = (t for n, t in rows if n < 15 and fold[n] != fold[doc_id])
         target, prior = Counter(gram for t in others for gram in grams(t)), settings.prior_count
@@ -44,6 +44,21 @@ def test_weights_are_the_ratio_of_two_bags_of_ngrams(spark, small_blocks):
         assert row == (doc_id, pytest.approx(expected, abs=1e-3))
 
 
+def test_markers_are_found_in_new_forms_and_in_long_texts(spark, small_blocks):
+    # "grumbl" is an insult made up for this test. No two texts give it the same ending.
+    prose = Prose(3, n_words=300)
+    rows = [(n, prose.text(100) + (f" grumbl{n}" if n % 10 == 0 else "")) for n in range(400)]
+    rows += [(1000, f"{prose.text(20_000)} GRUMBLING!"), (1001, prose.text(20_000))]
+    rows += enumerate(ODD_TEXTS, 2001)
+    examples = listed(spark, "doc_id long, rude boolean", [(n, n % 10 == 0) for n in range(400)])
+    found = dict(
+        importance_weights(documents(spark, rows), examples, {"rude": MarkerModel()}).collect()
+    )
+    rude = {*range(0, 400, 10), 1000}
+    assert found.keys() == dict(rows).keys()
+    assert all(weight > 0 if n in rude else weight == 0 for n, weight in found.items())
+
+
 def test_top_k_draws_in_proportion_to_the_weights(spark):
     rows = spark.range(40_000).selectExpr("id AS doc_id", "ln(IF(id % 2 = 0, 3, 1)) AS log_weight")
     drawn = rows.where(in_top_k(rows, gumbel_key("log_weight"), 1000)).collect()
@@ -72,6 +87,8 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     held_out = decided.join(labels.where("doc_id % 3 = 0 AND toxic = 0"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] >= 0.97 and kept[0] <= 0.15
+    toxic = decided.join(labels.where("doc_id % 3 = 0 AND toxic = 1 AND quality = 1"), "doc_id")
+    assert toxic.where("keep").count() <= toxic.count() / 2
 
 
 @pytest.mark.parametrize(
