@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.evaluation.scores import evaluate_each
-from stopwise.models.trees import NO_CHILD, TreeEnsemble
+from stopwise.models.trees import NO_CHILD, with_tree_seconds
 from stopwise.operators.summaries import with_place
 from stopwise.operators.windows import OrderedGroups
 from stopwise.settings import FEATURES, SEED
@@ -28,18 +28,17 @@ def gain_importance(nodes: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return with_place(gains.withColumn("importance", share), F.desc("importance"), "feature")
 
 
-def permutation_importance(rows: DataFrame, model: TreeEnsemble, seed: int = SEED) -> DataFrame:
-    """Per feature, the model's whole-loop error before and after shuffling it across all rows."""
-    features = model.features
-    own = rows.select("row_id", "no_do", "actual_sec", *features)
-    variants = with_shuffled(own, features, "shuffled", seed).withColumn(
-        "feature", F.explode(F.lit([_INTACT, *features]))
+def permutation_importance(rows: DataFrame, nodes: DataFrame, seed: int = SEED) -> DataFrame:
+    """Per feature, the trees' whole-loop error before and after shuffling it across all rows."""
+    own = rows.select("row_id", "no_do", "actual_sec", *FEATURES)
+    variants = with_shuffled(own, FEATURES, "shuffled", seed).withColumn(
+        "feature", F.explode(F.lit([_INTACT, *FEATURES]))
     )
     swapped = {
-        name: F.expr(f"IF(feature = '{name}', shuffled.{name}, {name})") for name in features
+        name: F.expr(f"IF(feature = '{name}', shuffled.{name}, {name})") for name in FEATURES
     }
-    scored = variants.withColumns(swapped).withColumn("pred_sec", model.seconds())
-    names = listed(rows.sparkSession, "feature string", zip([_INTACT, *features]))
+    scored = with_tree_seconds(variants.withColumns(swapped).drop("shuffled"), nodes, "pred_sec")
+    names = listed(rows.sparkSession, "feature string", zip([_INTACT, *FEATURES]))
     scores = evaluate_each(scored, names)
     intact = f"max(IF(feature = '{_INTACT}', loop_mae_s, NULL)) OVER ()"
     return scores.selectExpr(

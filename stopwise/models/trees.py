@@ -102,6 +102,11 @@ def with_tree_output(rows: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
     return scored.withColumn(name, F.col(name) + TreeEnsemble.from_table(remaining).output())
 
 
+def with_tree_seconds(rows: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Add the prediction in seconds of a table of nodes that models ln(1 + seconds)."""
+    return with_tree_output(rows, nodes, name).withColumn(name, log_to_seconds(F.col(name)))
+
+
 def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The values at flat positions that are known to be valid, which is faster unchecked."""
     return values.take(positions, mode="wrap")

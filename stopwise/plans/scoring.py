@@ -18,7 +18,7 @@ from stopwise.functions.numeric import log_to_seconds
 from stopwise.models.catalog import SequenceModel
 from stopwise.models.recurrent.network import RecurrentNetwork
 from stopwise.models.recurrent.scoring import predict_steps
-from stopwise.models.trees import TreeEnsemble, with_tree_output
+from stopwise.models.trees import with_tree_output, with_tree_seconds
 from stopwise.plans.baseline import fit_baseline
 from stopwise.plans.common import complete_loops_and_scaler, read_features_for
 from stopwise.quality.loops import common_test_set, is_complete_loop
@@ -66,12 +66,11 @@ def saved_model_evaluation(
     Reports on the trees' residuals, errors by hour and feature importance are saved.
     """
     nodes = _tree_nodes(spark, data_dir, model_path)
-    model = TreeEnsemble.from_table(nodes)
     rows = read_features_for(spark, data_dir, test_cut, model_path)
     predicted = fit_baseline(rows, output_dir).predict(with_actual(common_test_set(rows)))
     identity = ("row_id", "no_do", "hour", "actual_sec")
-    both = predicted.withColumns({"baseline": F.col("pred_sec"), "saved_trees": model.seconds()})
-    both = materialize(both.select(*identity, "baseline", "saved_trees"), "predictions")
+    both = with_tree_seconds(predicted.withColumn("baseline", F.col("pred_sec")), nodes, "trees")
+    both = materialize(both.selectExpr(*identity, "baseline", "trees AS saved_trees"), "scores")
     trees = both.selectExpr(f"'saved_trees' AS {MODEL}", *identity, "saved_trees AS pred_sec")
     compared = scores.evaluate_columns(both, ["baseline", "saved_trees"])
     reports = publish_reports(
@@ -97,9 +96,9 @@ def permutation_importance(
     spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Measure how much the saved trees' loop error grows when one feature is shuffled."""
-    model = TreeEnsemble.from_table(_tree_nodes(spark, data_dir, model_path))
+    nodes = _tree_nodes(spark, data_dir, model_path)
     test = common_test_set(read_features_for(spark, data_dir, test_cut, model_path))
-    return importance.permutation_importance(with_actual(test), model)
+    return importance.permutation_importance(with_actual(test), nodes)
 
 
 def _tree_nodes(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:

@@ -41,6 +41,14 @@ def test_a_model_too_large_to_hand_out_is_scored_in_groups(spark, nodes, monkeyp
     np.testing.assert_allclose(found.output, brute_force.tree_outputs(nodes, found))
 
 
+@pytest.mark.parametrize("job", [scoring.saved_model_evaluation, scoring.permutation_importance])
+def test_reports_on_a_model_do_not_depend_on_its_grouping(spark, messy_dir, monkeypatch, job):
+    at_once = job(spark, messy_dir)
+    sizes = pd.read_parquet(f"{messy_dir}/tree_nodes.parquet").groupby("tree_no").size()
+    monkeypatch.setattr(trees, "MAX_NODES", int(max(sizes.max(), sizes.sum() // 2)))
+    assert_same_rows(job(spark, messy_dir), at_once)
+
+
 def test_a_tree_may_be_very_deep(spark):
     chain = [(0, 3000, -1, -1, "", 0.0, False, -1.0, 0.0)]
     for step in range(1500):
