@@ -14,7 +14,7 @@ from stopwise.llm.decontamination import find_contamination
 from stopwise.llm.language_model import score_texts
 from stopwise.llm.licenses import scan_licenses
 from stopwise.llm.neighbours.graph import build_graph
-from stopwise.llm.neighbours.search import nearest_neighbours
+from stopwise.llm.neighbours.search import calibrated_neighbours
 from stopwise.llm.resampling import classify_quality
 from stopwise.llm.similarity import near_duplicate_groups
 from stopwise.llm.suffix_array import remove_repeated_bytes
@@ -120,10 +120,16 @@ def token_round_trip(
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
-    """The ten nearest of all embeddings for each one whose id is a multiple of `query_every`."""
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, query_every: int = 100, beam: int = 256
+) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of `query_every`.
+
+    The search starts with `beam` and widens it until the measured recall is safely above 0.9.
+    """
     rows = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_graph(rows), rows.where(F.col("vec_id") % query_every == 0))
+    queries = rows.where(F.col("vec_id") % query_every == 0)
+    return calibrated_neighbours(build_graph(rows), rows, queries, beam=beam)
 
 
 def read_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:

@@ -3,11 +3,14 @@
 Each query keeps a beam of the closest nodes it has seen. A step joins the closest of them that were
 not yet expanded with their edges, joins in the vectors at the other ends, and updates the beam.
 A query is done when its whole beam is expanded. Neither graph nor queries are broadcast.
+
+The beam that a given recall takes grows with the table, so `calibrated_neighbours` measures it.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,11 +29,51 @@ log = logging.getLogger(__name__)
 
 # A query enters the graph at so many nodes out of a random pool, so that no entry is crowded.
 N_ENTRIES, ENTRY_POOL = 16, 1024
+# A wider beam has an entry for so many of its places, to reach parts that no edge leads to.
+BEAM_PER_ENTRY = 16
+# The beam is calibrated on so many queries.
+N_PROBES = 1000
 
 # The columns of a beam, nearest node first.
 _BEAM = {"nodes": "long", "distances": "double", "expanded": "boolean"}
 
 
+def calibrated_neighbours(
+    graph: NeighbourGraph,
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int = 256,
+    min_recall: float = 0.9,
+) -> DataFrame:
+    """`nearest_neighbours` in the graph of `rows`, with a beam wide enough for `min_recall`.
+
+    The `beam` is doubled until the recall of a sample of the queries, against brute force, is three
+    standard errors above `min_recall`. All queries are then answered with that beam.
+    """
+    if not 0 <= min_recall <= 1:
+        raise ValueError(f"Out of range: min_recall={min_recall}")
+    wanted = min(1, min_recall + 3 * math.sqrt(min_recall * (1 - min_recall) / N_PROBES))
+    asked = usable(queries).dropDuplicates(["id"]).toDF("vec_id", "embedding")
+    probes = store(asked.orderBy(F.xxhash64("vec_id")).limit(N_PROBES), "probes")
+    beam, n_nodes = max(beam, k + 1), graph.nodes.count()
+    while True:
+        found = store(nearest_neighbours(graph, probes.rows, k, beam), "neighbours")
+        recall = measure_recall(rows, probes.rows, found.rows, k, N_PROBES)
+        log.info("A beam of %d has a recall of %.4f", beam, recall)
+        # Once every node is an entry, the search is exhaustive.
+        if recall >= wanted or beam // BEAM_PER_ENTRY >= n_nodes:
+            break
+        release(found)
+        beam *= 2
+    answers = found.rows
+    if probes.rows.count() == N_PROBES:
+        others = asked.join(probes.rows.select("vec_id"), "vec_id", "anti")
+        answers = answers.union(nearest_neighbours(graph, others, k, beam))
+    release(probes)
+    return answers
+
+
 def nearest_neighbours(
     graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 256
 ) -> DataFrame:
@@ -42,14 +85,16 @@ def nearest_neighbours(
     """
     asked = usable(queries).dropDuplicates(["id"])
     n_queries, width = asked.agg(F.count("*"), F.max(F.size("vector"))).fillna(1).first()
-    pool = graph.nodes.orderBy(F.xxhash64("node")).select("node", F.size("edges")).take(ENTRY_POOL)
+    n_entries = max(N_ENTRIES, beam // BEAM_PER_ENTRY)
+    shuffled = graph.nodes.orderBy(F.xxhash64("node")).select("node", F.size("edges"))
+    pool = shuffled.take(ENTRY_POOL * n_entries // N_ENTRIES)
     search = _Search(max(beam, k + 1), max(width, graph.width))
     n_fetched = n_queries * search.n_expanded * max((n_edges for _, n_edges in pool), default=0)
     n_hosts = n_blocks(queries.sparkSession, n_fetched * search.width)
     block = F.pmod(F.xxhash64("id"), F.lit(n_hosts))
 
-    first_entry = F.pmod(F.hash("id"), F.lit(max(1, len(pool) - N_ENTRIES + 1))) + 1
-    entries = F.slice(F.lit(np.array([node for node, _ in pool], np.int64)), first_entry, N_ENTRIES)
+    first_entry = F.pmod(F.hash("id"), F.lit(max(1, len(pool) - n_entries + 1))) + 1
+    entries = F.slice(F.lit(np.array([node for node, _ in pool], np.int64)), first_entry, n_entries)
     walks = asked.join(graph.members, "id", "left").select(
         *("id", "vector", block.alias("block")),
         F.array_compact(F.array_append(entries, F.col("node"))).alias("frontier"),
