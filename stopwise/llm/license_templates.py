@@ -46,6 +46,11 @@ _NOTICES = {
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies"
     ),
+    # All BSD licenses make the same grant, so it names only the family.
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are"
+        " permitted"
+    ),
     "MPL-2.0": "Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "GPL-2.0": _GNU_NOTICE.format("General", 2),
     "GPL-3.0": _GNU_NOTICE.format("General", 3),
@@ -59,11 +64,25 @@ _NOTICES = {
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of license and wording."""
+    names = _all_names()
+    statements = [(key, f"licensed under {name}") for key, forms in names.items() for name in forms]
+    tags = [(key, f"SPDX-License-Identifier: {key}") for key in [*names, "Unlicense"]]
+    return statements + tags + list(_NOTICES.items())
+
+
+def bare_names() -> list[tuple[str, str]]:
+    """Pairs of license and a name that states it by standing alone, as in a heading or a credit."""
+    names = [(key, name) for key, forms in _all_names().items() for name in [*forms, key]]
+    # Without a label, initials such as MIT mostly mean something else.
+    labelled = [(key, f"License: {name}" if name.isalpha() else name) for key, name in names]
+    return [*dict.fromkeys(labelled), ("Unlicense", "The Unlicense")]
+
+
+def _all_names() -> dict[str, list[str]]:
     names = dict(_NAMES)
     for kind in _CC_KINDS:
         spelled = "-".join(_CC_ELEMENTS[element] for element in kind.split("-"))
         for version in ("3.0", "4.0"):
             forms = [f"CC {kind} {version}", f"Creative Commons {spelled} {version}"]
             names[f"CC-{kind}-{version}"] = forms
-    statements = [(key, f"licensed under {name}") for key, forms in names.items() for name in forms]
-    return statements + list(_NOTICES.items())
+    return names

@@ -2,15 +2,18 @@
 
 A sentence that quotes a template compresses much better when Zstandard is given that template as
 a raw dictionary. The templates are ranked by the bytes they save. Compression cannot tell that
-"Lesser" or "not" changes everything, so each winner is then aligned with the sentence word by word
+"Lesser" or "not" changes everything, so each is then aligned with the sentence word by word
 and confirmed only if the differences are few and harmless. The corpus is scanned once, unshuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,14 +26,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopwise.llm.blocks import texts_of
-from stopwise.llm.license_templates import standard_templates
+from stopwise.llm.license_templates import bare_names, standard_templates
 
 # Verbs that all make the same grant as "licensed".
 _GRANTS = ("licenced", "released", "distributed", "published", "available", "provided")
-# A sentence is a candidate if its lower case matches this.
-CUE = rf"licen[cs]|(?:{'|'.join(_GRANTS)})\W+under|permission|rights\W+reserved|public\W+domain"
-# So many of the templates that save most are compared word by word.
-N_WINNERS = 8
 # The share of a template's words that may differ in a confirmed notice, and in any reported one.
 # A short statement must therefore match in every word.
 CONFIRMED_DIFFERENCE, REPORTED_DIFFERENCE = 0.1, 0.5
@@ -40,9 +39,12 @@ _FILLERS = {"the", "a", "an", "of", "terms", "version", "v", "gnu"}
 # Words that never differ harmlessly. Nor do numbers.
 _NEGATIONS = {"not", "no", "non", "never", "neither", "nor", "except"}
 _QUALIFIERS = {"general", "lesser", "library", "affero", "noncommercial", "only", "without", "sell"}
+# Words that do not point to a license. Nor do numbers.
+_COMMON = set("all and any are as at by can for in is it or that this to use with you your".split())
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+?(?=v\d)|[^\W\d_]+")
 _SENTENCE_END = re.compile(r"[.!?](?<!\bv\.)\s|\n\s*\n")
+_CLAUSE_END = re.compile(r"""[\n,;:()\[\]<>|"“”–—]|\s[-/]\s""")
 _NOTICE = "license: string, confirmed: boolean, size_reduction: double, differences: array<string>"
 
 
@@ -55,14 +57,41 @@ class Notice(NamedTuple):
     differences: list[str]
 
 
+class _Template(NamedTuple):
+    license: str
+    words: tuple[str, ...]
+    is_bare_name: bool
+
+    @property
+    def max_edits(self) -> int:
+        return math.ceil(REPORTED_DIFFERENCE * len(self.words)) - 1
+
+    @property
+    def cues(self) -> Sequence[str]:
+        """The most distinctive words, and so many that every reported notice has one of them."""
+        if self.is_bare_name and self.max_edits:
+            return self.words[:1]
+        ranked = sorted(self.words, key=lambda word: (not _is_distinctive(word), -len(word)))
+        return ranked[: self.max_edits + 1]
+
+    def is_hinted_at(self, words: Sequence[str]) -> bool:
+        """Whether words that depart from the template share more with it than any text might."""
+        if self.is_bare_name:
+            return self.words[0] in words
+        distinctive = set(filter(_is_distinctive, self.words))
+        return len(distinctive.intersection(words)) >= min(2, len(distinctive))
+
+
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, cue: str = CUE
+    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, cue: str | None = None
 ) -> DataFrame:
     """Per document `doc_id` and its `notices`, one per license, the confirmed and closest first.
 
-    `templates` are pairs of license and wording, each one sentence that matches the pattern `cue`.
-    A notice that resembles a template but departs from it is listed as unconfirmed, for a person
-    to read. A null or empty text has no notices, and repeated rows are scanned each.
+    `templates` are pairs of license and wording, each one sentence. Standard licenses among them
+    are also known by their bare names. Sentences are read if they match the pattern `cue`, which by
+    default is derived from the templates. A notice that departs from its template, or a name that
+    is only mentioned in running text, is listed as unconfirmed, for a person to read. A null or
+    empty text has no notices, and repeated rows are scanned each.
     """
     templates = standard_templates() if templates is None else list(templates)
     schema = StructType.fromDDL(f"doc_id long, notices array<struct<{_NOTICE}>>")
@@ -71,7 +100,7 @@ def scan_licenses(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = LicenseScanner(templates, cue)
         for batch in batches:
-            cued = pc.match_substring_regex(batch["text"], cue, ignore_case=True)
+            cued = pc.match_substring_regex(batch["text"], scanner.cue, ignore_case=True)
             notices = [[]] * len(batch)
             for row in np.flatnonzero(cued):
                 notices[row] = scanner.notices(batch["text"][row].as_buffer().to_pybytes())
@@ -83,12 +112,21 @@ def scan_licenses(
 class LicenseScanner:
     """The templates with a compressor for each."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], cue: str = CUE) -> None:
-        self._cue = re.compile(cue)
-        self._templates = [(name, _words(wording)) for name, wording in templates]
+    def __init__(self, templates: Sequence[tuple[str, str]], cue: str | None = None) -> None:
+        licenses = {name for name, _ in templates}
+        wordings = [(name, wording, False) for name, wording in templates]
+        wordings += [(name, wording, True) for name, wording in bare_names() if name in licenses]
+        parsed = (_Template(name, tuple(_words(wording)), bare) for name, wording, bare in wordings)
+        self._templates = list(dict.fromkeys(parsed))
+        self.cue = _cue_pattern(self._templates) if cue is None else cue
+        self._cue = re.compile(self.cue)
+        self._holders = {}
+        for number, template in enumerate(self._templates):
+            for word in template.words:
+                self._holders.setdefault(word, []).append(number)
         self._plain = _compressor([])
-        self._primed = [_compressor(words) for _, words in self._templates]
-        self._reach = 2 * max((len(wording) for _, wording in templates), default=0)
+        self._primed = [_compressor(template.words) for template in self._templates]
+        self._reach = 2 * max((len(wording) for _, wording, _ in wordings), default=0)
         # The same few notices recur throughout a corpus.
         self._judged = lru_cache(1 << 12)(self._judge)
 
@@ -108,31 +146,50 @@ class LicenseScanner:
             yield _SENTENCE_END.split(before)[-1] + _SENTENCE_END.split(after, maxsplit=1)[0]
 
     def _judge(self, block: str) -> list[Notice]:
-        """The confirmed notices in a block, or else the nearest miss if there is one."""
-        notices, unread = [], [_words(block)]
+        """The confirmed notices and the mentions in a block, or else the nearest miss if any."""
+        clauses = [_words(clause) for clause in _CLAUSE_END.split(block)]
+        words, breaks = sum(clauses, []), {0, *accumulate(map(len, clauses))}
+        notices, unread = [], [range(len(words))]
         while unread:
-            words = unread.pop()
-            *_, notice, span = min(self._matches(words), key=itemgetter(0, 1), default=(None, None))
-            if notice and (notice.confirmed or not notices):
+            part = unread.pop()
+            matches = self._matches(words, part, breaks)
+            *_, notice, span = min(matches, key=itemgetter(0, 1), default=(None, None))
+            if notice and (notice.confirmed or not notice.differences or not notices):
                 notices.append(notice)
-                unread += [words[: span.start], words[span.stop :]]
+                unread += [range(part.start, span.start), range(span.stop, part.stop)]
         return notices
 
-    def _matches(self, words: list[str]) -> Iterator[tuple[bool, int, Notice, range]]:
-        """The winners that the words resemble, in a form that sorts the best first."""
-        data = _spelled(words)
-        sizes = np.array([len(compressor.compress(data)) for compressor in self._primed])
-        reductions = 1 - sizes / len(self._plain.compress(data))
-        for winner in np.argsort(sizes, kind="stable")[: min(N_WINNERS, np.sum(reductions > 0))]:
-            name, template = self._templates[winner]
-            span, n_edits, differences = align(template, words)
-            negations = _NEGATIONS.intersection(words[max(0, span.start - 2) : span.start])
-            differences = [f"+{word}" for word in sorted(negations)] + differences
-            close = n_edits <= CONFIRMED_DIFFERENCE * len(template)
+    def _matches(
+        self, sentence: list[str], part: range, breaks: set[int]
+    ) -> Iterator[tuple[bool, int, Notice, range]]:
+        """The templates that part of a sentence resembles, in a form that sorts the best first."""
+        words = sentence[part.start : part.stop]
+        for template, reduction in self._ranked(words):
+            span, n_edits, differences = align(template.words, words)
+            before, quoted = words[: span.start], words[span.start : span.stop]
+            if n_edits > template.max_edits or not template.is_hinted_at(quoted):
+                continue
+            span, against = part[span.start : span.stop], _NEGATIONS.intersection(before[-2:])
+            close = n_edits <= CONFIRMED_DIFFERENCE * len(template.words)
+            if template.is_bare_name:
+                against = _NEGATIONS.intersection(sentence[: span.start])
+                against |= _QUALIFIERS.intersection(before[-1:])
+                close = close and {span.start, span.stop} <= breaks
+            differences = [f"+{word}" for word in sorted(against)] + differences
             confirmed = close and not any(_is_decisive(change[1:]) for change in differences)
-            if n_edits < REPORTED_DIFFERENCE * len(template):
-                notice = Notice(name, confirmed, float(reductions[winner]), differences)
-                yield not confirmed, 2 * n_edits - len(template), notice, span
+            notice = Notice(template.license, confirmed, reduction, differences)
+            yield not confirmed, 2 * n_edits - len(template.words), notice, span
+
+    def _ranked(self, words: list[str]) -> list[tuple[_Template, float]]:
+        """The templates that lack few enough words to match, by the share of bytes they save."""
+        shared = Counter(number for word in set(words) for number in self._holders.get(word, ()))
+        data, sizes = _spelled(words), []
+        for number, n_shared in shared.items():
+            template = self._templates[number]
+            if len(template.words) - n_shared <= template.max_edits:
+                sizes.append((len(self._primed[number].compress(data)), number))
+        plain = len(self._plain.compress(data)) if sizes else 1
+        return [(self._templates[number], 1 - size / plain) for size, number in sorted(sizes)]
 
 
 def align(template: Sequence[str], words: Sequence[str]) -> tuple[range, int, list[str]]:
@@ -159,6 +216,21 @@ def align(template: Sequence[str], words: Sequence[str]) -> tuple[range, int, li
     return range(at, end), n_edits, differences[::-1]
 
 
+def _cue_pattern(templates: Sequence[_Template]) -> str:
+    """Matches the cues in any spelling, also next to a version as in "GPLv3"."""
+    spellings = {"licensed": _GRANTS, "license": ("licence",), "not": (r"\w*n't",)}
+    cues = {word for template in templates for word in template.cues}
+    cues.update(other for word in cues & spellings.keys() for other in spellings[word])
+    # Arrow's word boundaries know only ASCII, so other words are looked for without them.
+    bounded = "|".join(sorted(filter(str.isascii, cues))) or r"\b\B"
+    others = sorted(word for word in cues if not word.isascii())
+    return "|".join([rf"(?:\b|[\d_])(?:{bounded})(?:\b|_|v?\d)", *others])
+
+
+def _is_distinctive(word: str) -> bool:
+    return word not in _COMMON and not word[0].isdigit()
+
+
 def _is_decisive(word: str) -> bool:
     return word in _NEGATIONS or word in _QUALIFIERS or word[0].isdigit()
 

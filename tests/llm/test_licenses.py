@@ -3,7 +3,7 @@
 import pytest
 
 from stopwise.llm import jobs
-from stopwise.llm.license_templates import standard_templates
+from stopwise.llm.license_templates import bare_names, standard_templates
 from stopwise.llm.licenses import LicenseScanner, align, scan_licenses
 from stopwise.sources.inputs import read_table
 from tests.llm.corpus import ODD_TEXTS, Prose, documents
@@ -40,6 +40,44 @@ def test_wording_decides(text, licenses):
     assert confirmed(text) == licenses
 
 
+SHORT_FORMS = {
+    "CC BY-SA 4.0": "CC-BY-SA-4.0",
+    "Photo of a bus (CC BY-NC 3.0), cropped": "CC-BY-NC-3.0",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are"
+    " permitted provided that the following conditions are met:": "BSD",
+    "// SPDX-License-Identifier: MIT\nint main": "MIT",
+    "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+    "License: MIT": "MIT",
+    "License: GPLv3": "GPL-3.0",
+    "# MIT License\nCopyright 2020 Example": "MIT",
+}
+
+
+def test_tags_headings_credits_and_the_bsd_grant_are_found(spark):
+    scanned = scan_licenses(documents(spark, list(enumerate(SHORT_FORMS))))
+    found = [[notice[:2] for notice in row.notices] for row in sorted(scanned.collect())]
+    assert found == [[(name, True)] for name in SHORT_FORMS.values()]
+
+
+@pytest.mark.parametrize("name, wording", bare_names())
+def test_a_bare_name_is_confirmed_only_if_it_stands_alone(name, wording):
+    assert confirmed(f"A title\n{wording}\nSome text") == [name]
+    for mention in (f"We read {wording} twice.", f"This is not covered by\n{wording}."):
+        assert [notice[:2] for notice in SCANNER.notices(mention.encode())] == [(name, False)]
+
+
+@pytest.mark.parametrize("text", ["Studied at MIT.", "Free, provided by 3 inns", "Tee mit Eis"])
+def test_everyday_text_has_no_notices(text):
+    assert SCANNER.notices(text.encode()) == []
+
+
+def test_cues_follow_the_templates(spark):
+    templates = [("Beerware", "You can buy me a beer in return"), ("Free", "Копирование разрешено")]
+    docs = documents(spark, list(enumerate(wording for _, wording in templates)))
+    found = scan_licenses(docs, templates).selectExpr("doc_id", "notices.license").collect()
+    assert sorted(found) == [(0, ["Beerware"]), (1, ["Free"])]
+
+
 def test_an_altered_notice_is_listed_with_its_differences():
     grant = dict(standard_templates())["MIT"]
     (harmless,) = SCANNER.notices(grant.replace("any person", "any party").encode())
