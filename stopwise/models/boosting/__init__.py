@@ -4,8 +4,4 @@ Trees are grown one after the other, each on the residuals of all before it. A s
 a tree or fits its leaves, and needs one histogram: tasks count their rows into it, a shuffle adds
 up the parts, and the receiving task draws the conclusion. Only trees leave the executors. MLlib's
 boosting works alike, but has no Huber or quantile loss, no missing values and no limit on leaves.
-
-A Spark job per step is slow where the job costs more than its rows. So a bounded sample is used to
-guess the next steps, and one job gathers the histograms for all of them. The guesses count only as
-far as the conclusions from all rows confirm them: the model is the same with any sample or none.
 """

@@ -58,15 +58,6 @@ class TrainingRows:
         self._release()
         self._folder, self._rows = changed
 
-    def each_task(self, function: Callable[[Batches], object]) -> list:
-        """The small result of a function of each task's rows."""
-
-        def call(batches: Batches) -> Batches:
-            yield _keyed(0, payload=cloudpickle.dumps(function(batches)))
-
-        results = self._rows.mapInArrow(call, _KEYED).collect()
-        return [cloudpickle.loads(row.payload) for row in results]
-
     def aggregate(
         self,
         tally: Callable[[Batches], Iterable[tuple[int, np.ndarray]]],
