@@ -7,14 +7,16 @@ distance. Sampling a few coordinates of the embedding is then a locality-sensiti
 repeated until it reaches the target recall. Windows of a document that collide with an item of
 their size are verified by exact edit distance, so nothing is reported wrongly.
 
-The index of the items is broadcast and the corpus is only scanned.
+Tasks embed the items. The hashes of a small benchmark are broadcast and the corpus is only scanned.
+Those of a large one are joined with the hashes of the windows, and each block of the corpus gets
+back the items that it collides with. Both ways give the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +25,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.arrays import mix, ranges, regroup, run_heads, run_offsets, sorted_distinct
-from stopwise.llm.blocks import block_bytes, texts_of
-from stopwise.llm.storage import store
+from stopwise.llm.arrays import (
+    mix,
+    nest,
+    offsets_of,
+    owners_of,
+    ranges,
+    regroup,
+    run_heads,
+    run_offsets,
+    sorted_distinct,
+    unnest,
+)
+from stopwise.llm.blocks import block_bytes, block_number, each_block, store_blocks, texts_of
+from stopwise.llm.storage import release, store
 from stopwise.llm.words import PLAIN_WORDS, Words, gram_hashes, split_words
 
 # A longer item is indexed in parts. Wherever it occurs, one of them has no more than its share of
@@ -39,6 +52,12 @@ HASHES_PER_STEP = 16
 
 _SCREEN_BITS = 22
 _WINDOWS_AT_ONCE = 256
+# A block sends out each hash once for so many windows.
+_WINDOWS_PER_BATCH = 4096
+# So much of the items' text is embedded at a time.
+_ITEM_BYTES_AT_ONCE = 1 << 18
+_PART = "item long, length long, hashes array<long>, slots array<long>"
+_WINDOW = "block long, length long, hash long, starts array<long>"
 _MATCH = "doc_id long, item_id long, item_words long, edits long, end_word long"
 
 
@@ -73,19 +92,63 @@ def find_contamination(
     Words are compared without regard to ASCII case and punctuation. A row has `doc_id`, `item_id`,
     `item_words`, the least number of `edits`, and `end_word`, the number of the document's words up
     to the end of that match. Null and empty texts match nothing, and a repeated item counts once.
-    About `shard_bytes` of items are indexed at a time; a larger benchmark takes several scans.
+    Up to `shard_bytes` of items are broadcast, and more are joined. The documents are read once.
     """
-    context, texts = docs.sparkSession.sparkContext, texts_of(docs)
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = items.dropna().distinct()
-    n_shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // shard_bytes + 1
-    shard_of, found = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)), []
-    for shard in range(n_shards):
-        index = context.broadcast(ItemIndex(items.where(shard_of == shard).toArrow(), matching))
-        scan = partial(_scan, index, block_bytes(docs.sparkSession))
-        found.append(store(texts.mapInArrow(scan, _MATCH), "contamination").rows)
-        index.destroy()
-    return reduce(DataFrame.union, found)
+    listed = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    listed = listed.dropna().distinct().withColumn("item", F.monotonically_increasing_id())
+    items = store(listed, "items")
+    n_bytes = items.rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    lengths = items.rows.mapInArrow(partial(_part_lengths, matching), "length long").distinct()
+    functions = {length: calibrated_hashes(length, matching) for (length,) in lengths.collect()}
+
+    dealt = items.rows.repartition(n_bytes // _ITEM_BYTES_AT_ONCE + 1)
+    parts = store(dealt.mapInArrow(partial(_embed, matching, functions), _PART), "parts")
+    bits = parts.rows.selectExpr("explode(slots) AS slot", "shiftleft(1L, int(length) - 1) AS bit")
+    screen = bits.groupBy("slot").agg(F.bit_or("bit").alias("lengths")).toArrow()
+    windows = _Windows(matching, functions, screen["slot"].to_numpy(), screen["lengths"].to_numpy())
+    find = _find_by_broadcast if n_bytes <= shard_bytes else _find_by_join
+    found = find(texts_of(docs), items.rows, parts.rows, windows)
+    release(items, parts)
+    return found
+
+
+def _find_by_broadcast(
+    texts: DataFrame, items: DataFrame, parts: DataFrame, windows: _Windows
+) -> DataFrame:
+    spark, hashed = texts.sparkSession, parts.drop("slots").toArrow()
+    tables = {
+        length: _Table.of(hashed.filter(hashed["length"].to_numpy() == length), functions)
+        for length, functions in windows.functions.items()
+    }
+    index = spark.sparkContext.broadcast((windows, tables, items.toArrow()))
+    scanned = texts.mapInArrow(partial(_scan, index, block_bytes(spark)), _MATCH)
+    found = store(scanned, "contamination")
+    index.destroy()
+    return found.rows
+
+
+def _find_by_join(
+    texts: DataFrame, items: DataFrame, parts: DataFrame, windows: _Windows
+) -> DataFrame:
+    blocks, matching = store_blocks(texts), windows.matching
+    shared = texts.sparkSession.sparkContext.broadcast(windows)
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from shared.value.hashed(pa.Table.from_batches(batches).sort_by("row"))
+
+    def verify(block: pa.Table, hits: pa.Table) -> pa.Table:
+        words = split_words(block["text"], PLAIN_WORDS)
+        return _Items(hits, matching).matches(block, words, _collisions_in(hits))
+
+    asked = blocks.rows.groupBy("block").applyInArrow(hash_windows, _WINDOW)
+    known = parts.selectExpr("item", "length", "explode(hashes) AS hash")
+    hits = asked.join(known.hint("merge"), ["length", "hash"])
+    hits = hits.withColumn("start", F.explode("starts")).groupBy("block", "item", "length")
+    hits = hits.agg(F.sort_array(F.collect_set("start")).alias("starts")).join(items, "item")
+    found = store(each_block(blocks.rows, verify, _MATCH, hits), "contamination")
+    shared.destroy()
+    release(blocks)
+    return found.rows
 
 
 class WalkHashes(NamedTuple):
@@ -156,49 +219,43 @@ def best_match(item: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
-class ItemIndex:
-    """Benchmark items, and for each length the hash tables of the parts that have it."""
+class _Collisions(NamedTuple):
+    """Items and the starts of the windows of one length that collide with them, item by item."""
+
+    length: int
+    items: np.ndarray
+    starts: np.ndarray
+
+
+class _Items:
+    """The words of benchmark items, by their numbers, to verify collisions with."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
-        words = split_words(items["text"], PLAIN_WORDS)
-        self.matching, self.item_ids = matching, items["item_id"].to_numpy()
-        self.items = np.split(words.hashes, words.offsets[1:-1])
-        by_length = {}
-        for number, item in enumerate(self.items):
-            if len(item) >= matching.min_words:
-                for part in np.array_split(item, -(-len(item) // PART_WORDS)):
-                    by_length.setdefault(len(part), []).append((number, part))
-        self.tables = {
-            length: _Table.of(*map(np.array, zip(*parts)), calibrated_hashes(length, matching))
-            for length, parts in by_length.items()
-        }
-
-    def screen(self) -> np.ndarray:
-        """By the first bits of a word pair's hash, a bit for each length whose parts hold it."""
-        lengths_of = np.zeros(1 << _SCREEN_BITS, np.uint64)
-        for length, table in self.tables.items():
-            lengths_of[table.pair_slots] |= np.uint64(1 << length - 1)
-        return lengths_of
-
-    def matches(self, words: Words, screen: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
-        """For each text and item that it holds, by their numbers, the edits and the end."""
-        best = {}
-        for text, item, low, high in self._regions(words, screen):
+        words, numbers = split_words(items["text"], PLAIN_WORDS), items["item"].to_pylist()
+        self.matching, self.item_ids = matching, dict(zip(numbers, items["item_id"].to_pylist()))
+        self.items = dict(zip(numbers, np.split(words.hashes, words.offsets[1:-1])))
+
+    def matches(self, block: pa.Table, words: Words, collisions: Iterable[_Collisions]) -> pa.Table:
+        """A row for each text of a block and item that it holds."""
+        best, doc_ids = {}, block["doc_id"].to_numpy()
+        for text, item, low, high in self._regions(words, collisions):
             wanted = self.items[item]
             edits, end = best_match(wanted.tolist(), words.hashes[low:high].tolist())
             if edits <= self.matching.max_edits(len(wanted)):
                 match = edits, low + end - words.offsets[text]
                 best[text, item] = min(best.get((text, item), match), match)
-        return best
+        rows = [
+            (doc_ids[text], self.item_ids[item], len(self.items[item]), *match)
+            for (text, item), match in best.items()
+        ]
+        names = [column.split()[0] for column in _MATCH.split(",")]
+        return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
-    def _regions(self, words: Words, screen: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def _regions(
+        self, words: Words, collisions: Iterable[_Collisions]
+    ) -> Iterator[tuple[int, int, int, int]]:
         """Text, item and the stretch of words around windows that collide with a part of it."""
-        lengths_at = screen[_pair_slots(words.hashes)]
-        known = np.flatnonzero(lengths_at)
-        lengths_at = lengths_at[known]
-        for length, table in self.tables.items():
-            shared = known[lengths_at & np.uint64(1 << length - 1) != 0]
-            item, start = table.collisions(words, self._windows(words, shared, length))
+        for length, item, start in collisions:
             text = np.searchsorted(words.offsets, start, "right") - 1
             heads = run_heads(item, text) | (np.diff(start, prepend=0) > length)
             bounds = run_offsets(heads)
@@ -209,7 +266,48 @@ class ItemIndex:
                 high = min(start[last] + length + reach, words.offsets[text[first] + 1])
                 yield text[first], item[first], low, high
 
-    def _windows(self, words: Words, shared: np.ndarray, length: int) -> np.ndarray:
+
+@dataclass(frozen=True)
+class _Windows:
+    """Chooses and hashes the windows of texts. Its size is bounded whatever the benchmark's."""
+
+    matching: Matching
+    functions: dict[int, WalkHashes]
+    # The first bits of the hashes of word pairs, and for each a bit per length whose parts hold it.
+    slots: np.ndarray
+    lengths: np.ndarray
+
+    def chosen(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
+        """Each length, and the starts of its windows."""
+        screen = np.zeros(1 << _SCREEN_BITS, np.uint64)
+        screen[self.slots] = self.lengths.view(np.uint64)
+        lengths_at = screen[_pair_slots(words.hashes)]
+        known = np.flatnonzero(lengths_at)
+        lengths_at = lengths_at[known]
+        for length in self.functions:
+            shared = known[lengths_at & np.uint64(1 << length - 1) != 0]
+            yield length, self._starts(words, shared, length)
+
+    def hashed(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The hashes of a block's windows, each with the starts of the windows that have it."""
+        words = split_words(block["text"], PLAIN_WORDS)
+        for length, starts in self.chosen(words):
+            for begin in range(0, len(starts), _WINDOWS_PER_BATCH):
+                some = starts[begin : begin + _WINDOWS_PER_BATCH]
+                hashes = _window_hashes(self.functions[length], words, some)
+                order = np.argsort(hashes)
+                offsets = run_offsets(run_heads(hashes[order]))
+                distinct = hashes[order[offsets[:-1]]]
+                yield pa.record_batch(
+                    {
+                        "block": block_number(block, len(distinct)),
+                        "length": np.full(len(distinct), length),
+                        "hash": distinct,
+                        "starts": nest(some[order % len(some)], offsets),
+                    }
+                )
+
+    def _starts(self, words: Words, shared: np.ndarray, length: int) -> np.ndarray:
         """Where the windows start that are worth embedding.
 
         An edit spoils at most two pairs of neighbouring words. So a window with too few `shared`
@@ -230,32 +328,38 @@ class _Table(NamedTuple):
 
     functions: WalkHashes
     hashes: np.ndarray
+    # Per hash, the place of its item in `items`.
+    owners: np.ndarray
     items: np.ndarray
-    pair_slots: np.ndarray
 
     @classmethod
-    def of(cls, items: np.ndarray, parts: np.ndarray, functions: WalkHashes) -> _Table:
-        hashes = functions(parts).ravel()
+    def of(cls, parts: pa.Table, functions: WalkHashes) -> _Table:
+        hashes, offsets = unnest(parts["hashes"])
+        items, places = np.unique(parts["item"].to_numpy(), return_inverse=True)
         order = np.argsort(hashes)
-        slots = np.concatenate([_pair_slots(part) for part in parts])
-        return cls(functions, hashes[order], items[order % len(items)], slots)
+        return cls(functions, hashes[order], places[owners_of(offsets)[order]], items)
 
     def collisions(self, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of item and window start that share a hash, in that order."""
-        length, n_words = len(self.functions.coins) // 2, max(1, len(words.hashes))
-        pairs = [np.zeros(0, np.int64)]
+        pairs, n_words = [np.zeros(0, np.int64)], max(1, len(words.hashes))
         for begin in range(0, len(starts), _WINDOWS_AT_ONCE):
             some = starts[begin : begin + _WINDOWS_AT_ONCE]
-            at = some[:, None] + np.arange(length)
-            text_end = words.offsets[np.searchsorted(words.offsets, some, "right")]
-            windows = words.hashes.take(at, mode="clip") * (at < text_end[:, None])
-            hashes = self.functions(windows).ravel()
+            hashes = _window_hashes(self.functions, words, some)
             low = np.searchsorted(self.hashes, hashes)
             hit = np.flatnonzero(self.hashes.take(low, mode="clip") == hashes)
             n_items = np.searchsorted(self.hashes, hashes[hit], "right") - low[hit]
-            items = self.items[ranges(low[hit], n_items)]
-            pairs.append(sorted_distinct(items * n_words + some[hit % len(some)].repeat(n_items)))
-        return np.divmod(np.sort(np.concatenate(pairs)), n_words)
+            owners = self.owners[ranges(low[hit], n_items)]
+            pairs.append(sorted_distinct(owners * n_words + some[hit % len(some)].repeat(n_items)))
+        owners, starts = np.divmod(np.sort(np.concatenate(pairs)), n_words)
+        return self.items[owners], starts
+
+
+def _window_hashes(functions: WalkHashes, words: Words, starts: np.ndarray) -> np.ndarray:
+    """The hashes of the windows at these starts, function by function."""
+    at = starts[:, None] + np.arange(len(functions.coins) // 2)
+    text_end = words.offsets[np.searchsorted(words.offsets, starts, "right")]
+    windows = words.hashes.take(at, mode="clip") * (at < text_end[:, None])
+    return functions(windows).ravel().view(np.int64)
 
 
 def _pair_slots(words: np.ndarray) -> np.ndarray:
@@ -276,16 +380,58 @@ def _edited(rows: np.ndarray, length: int, n_edits: int, random: np.random.Gener
     return words[row_starts[:, None] + np.arange(length)]
 
 
+def _parts(items: pa.Table, matching: Matching) -> dict[int, list[tuple[int, np.ndarray]]]:
+    """By length, the parts of the items, each with its item's number."""
+    words, by_length = split_words(items["text"], PLAIN_WORDS), {}
+    for number, item in zip(items["item"].to_pylist(), np.split(words.hashes, words.offsets[1:-1])):
+        if len(item) >= matching.min_words:
+            for part in np.array_split(item, -(-len(item) // PART_WORDS)):
+                by_length.setdefault(len(part), []).append((number, part))
+    return by_length
+
+
+def _part_lengths(
+    matching: Matching, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for items in regroup(batches, "text", _ITEM_BYTES_AT_ONCE):
+        yield pa.record_batch({"length": np.array(list(_parts(items, matching)), np.int64)})
+
+
+def _embed(
+    matching: Matching, functions: dict[int, WalkHashes], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def listed(rows: np.ndarray) -> pa.ListArray:
+        return nest(rows.ravel().view(np.int64), offsets_of(np.full(len(rows), rows.shape[1])))
+
+    for items in regroup(batches, "text", _ITEM_BYTES_AT_ONCE):
+        for length, numbered in _parts(items, matching).items():
+            numbers, parts = map(np.array, zip(*numbered))
+            yield pa.record_batch(
+                {
+                    "item": numbers,
+                    "length": np.full(len(parts), length),
+                    "hashes": listed(functions[length](parts).T),
+                    "slots": listed(np.array([_pair_slots(part) for part in parts])),
+                }
+            )
+
+
+def _collisions_in(hits: pa.Table) -> Iterator[_Collisions]:
+    starts, offsets = unnest(hits["starts"])
+    items, lengths = (hits[name].to_numpy()[owners_of(offsets)] for name in ("item", "length"))
+    for length in np.unique(lengths):
+        yield _Collisions(length, items[lengths == length], starts[lengths == length])
+
+
 def _scan(
-    shared: Broadcast, size: int, batches: Iterator[pa.RecordBatch]
+    index: Broadcast, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    index: ItemIndex = shared.value
-    screen, names = index.screen(), [column.split()[0] for column in _MATCH.split(",")]
+    windows, tables, listed = index.value
+    items = _Items(listed, windows.matching)
     for block in regroup(batches, "text", size):
-        doc_ids = block["doc_id"].to_numpy()
-        found = index.matches(split_words(block["text"], PLAIN_WORDS), screen)
-        rows = [
-            (doc_ids[text], index.item_ids[item], len(index.items[item]), *match)
-            for (text, item), match in found.items()
-        ]
-        yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
+        words = split_words(block["text"], PLAIN_WORDS)
+        collisions = (
+            _Collisions(length, *tables[length].collisions(words, starts))
+            for length, starts in windows.chosen(words)
+        )
+        yield from items.matches(block, words, collisions).to_batches()

@@ -46,6 +46,24 @@ def test_edited_items_are_found_and_nothing_else(spark, small_blocks):
     assert len(found) >= matching.target_recall * len(expected)
 
 
+def test_a_large_benchmark_gives_the_same_matches_from_one_read(spark, small_blocks):
+    prose, n_read = Prose(8), spark.sparkContext.accumulator(0)
+    items = [prose.text(size) for size in (6, 12, 12, 128)]
+    texts = [f"{prose.text(150)} {prose.edited(items[no % 4], no % 3)}" for no in range(60)]
+    rows = [*enumerate([*texts, *ODD_TEXTS, prose.text(9000), prose.text(9000)]), (0, texts[0])]
+    docs, benchmark = documents(spark, rows), listed(spark, ITEMS, enumerate(items))
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    joined = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark, shard_bytes=400)
+    expected = sorted(find_contamination(docs, benchmark).collect())
+    assert len(expected) > 50 and sorted(joined.collect()) == expected
+    assert n_read.value == docs.count()
+
+
 def test_odd_documents_and_items(spark):
     prose = Prose(6)
     item = prose.text(20)
