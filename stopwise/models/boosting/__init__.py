@@ -1,7 +1,9 @@
 """Gradient-boosted regression trees, trained by repeated aggregations over all rows.
 
 Trees are grown one after the other, each on the residuals of all before it. A step adds a level to
-a tree or fits its leaves, and needs one histogram: tasks count their rows into it, a shuffle adds
-up the parts, and the receiving task draws the conclusion. Only trees leave the executors. MLlib's
-boosting works alike, but has no Huber or quantile loss, no missing values and no limit on leaves.
+a tree or fits its leaves, and needs one histogram, into which every task counts its rows. Models
+that are trained together share the binned rows and the steps. MLlib's boosting works alike, but
+has no Huber or quantile loss, no missing values and no limit on leaves.
+
+Histograms hold complex numbers, so that a row adds its value and its count in one operation.
 """

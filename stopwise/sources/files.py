@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from urllib.parse import urlsplit
 from uuid import uuid4
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the operating system can open a path, as opposed to one on HDFS or in a bucket."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def all_within(spark: SparkSession, paths: Iterable[str], folder: str) -> bool:
     """Whether there are paths, given as URIs, and all of them lie somewhere in a folder."""
     store, location = _locate(spark, folder)
@@ -43,6 +49,23 @@ class TemporaryFolder:
         self._store.mkdirs(self._location)
         self._store.deleteOnExit(self._location)
 
+    @property
+    def mounted_path(self) -> str:
+        """The folder's name for the operating system, if it `is_mounted`."""
+        return self._store.makeQualified(self._location).toUri().getPath()
+
     def remove(self) -> None:
         self._store.cancelDeleteOnExit(self._location)
         self._store.delete(self._location, True)
+
+
+class Checkpoint:
+    """The files that cut the lineage of an RDD. They are written here, and removed on request."""
+
+    def __init__(self, spark: SparkSession, rdd: RDD) -> None:
+        rdd.checkpoint()
+        rdd.count()
+        self._store, self._location = _locate(spark, rdd.getCheckpointFile())
+
+    def remove(self) -> None:
+        self._store.delete(self._location, True)

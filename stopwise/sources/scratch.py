@@ -6,9 +6,10 @@ import tempfile
 import threading
 from uuid import uuid4
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.sources.files import TemporaryFolder
+from stopwise.sources.files import Checkpoint, TemporaryFolder, is_mounted
 
 _run_folders: dict[str, TemporaryFolder] = {}
 _lock = threading.Lock()
@@ -50,6 +51,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _run_folder(spark), purpose)
 
 
+def scratch_is_mounted(spark: SparkSession) -> bool:
+    """Whether tasks can open scratch files without going through Spark."""
+    return is_mounted(spark, _run_folder(spark))
+
+
+def checkpoint_rdd(spark: SparkSession, rdd: RDD) -> Checkpoint:
+    """Compute an RDD that no job has used yet into the shared folder."""
+    with _lock:
+        root = _checkpoint_root(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    return Checkpoint(spark, rdd)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder a job was told to write to, or else a throwaway one."""
     return output_dir or scratch_path(spark, "output")
