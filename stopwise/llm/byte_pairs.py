@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,10 @@ from stopwise.llm.blocks import (
     parcel_offsets,
     texts_of,
 )
+from stopwise.llm.splitting import SPLIT_PATTERN, character_classes, word_offsets
 from stopwise.llm.storage import store, store_bucketed
 from stopwise.llm.words import string_hashes
 
-# The split pattern of the public 50k vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A vocabulary is sent to every executor. Published ones stay far below this size.
 MAX_VOCABULARY_BYTES = 64 << 20
 WORDS_PER_GROUP = 1 << 17
@@ -81,7 +81,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    split = partial(_split, vocabulary.pattern, block_bytes(spark))
+    classes = spark.sparkContext.broadcast(character_classes())
+    split = partial(_split, vocabulary.pattern, classes, block_bytes(spark))
     columns = "block long, row long, n_words long, doc_ids binary, sizes binary, content binary"
     blocks = store_bucketed(texts.mapInArrow(split, columns), "block", "split-texts").rows
     word_lists, layouts = blocks.where("doc_ids IS NULL"), blocks.where("doc_ids IS NOT NULL")
@@ -150,26 +151,36 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
-def _split(pattern: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words_of(texts: pa.ChunkedArray, pattern: str, classes: np.ndarray) -> pa.ListArray:
+    if pattern != SPLIT_PATTERN:
+        found = map(regex.compile(pattern).findall, texts.to_pylist())
+        return pa.array(list(found), pa.list_(pa.string()))
+    data, text_offsets = unpack(texts)
+    offsets = word_offsets(data, text_offsets, classes)
+    return nest(pack(data, offsets), offsets.searchsorted(text_offsets))
+
+
+def _split(
+    pattern: str, classes: Broadcast, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Two rows per block: its distinct words, and the layout of its texts in numbers of words."""
-    find_words = regex.compile(pattern).findall
     for number, block in numbered_blocks(batches, size):
         parts = [
-            pa.array(list(map(find_words, block["text"][part].to_pylist())), pa.list_(pa.string()))
-            for part in slices_of_size(np.diff(unpack(block["text"])[1]), 1 << 16)
+            _words_of(block["text"][part], pattern, classes.value)
+            for part in slices_of_size(np.diff(unpack(block["text"])[1]), 1 << 18)
         ]
         found = pa.concat_arrays(parts)
         coded = found.flatten().dictionary_encode()
         order = _word_order(coded)
         numbers = np.argsort(order)[coded.indices.to_numpy()]
-        words, word_offsets = unpack(coded.dictionary.take(order))
+        words, bounds = unpack(coded.dictionary.take(order))
         yield pa.record_batch(
             {
                 "block": [number, number],
                 "row": [0, 1],
                 "n_words": [len(order), 0],
                 "doc_ids": [None, block["doc_id"].to_numpy().tobytes()],
-                "sizes": [_to_planes(np.diff(word_offsets)), _to_planes(np.diff(found.offsets))],
+                "sizes": [_to_planes(np.diff(bounds)), _to_planes(np.diff(found.offsets))],
                 "content": [words.tobytes(), _to_planes(numbers)],
             }
         )
@@ -187,8 +198,8 @@ def _word_order(coded: pa.DictionaryArray) -> np.ndarray:
 def _send_words(n_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for word_list in (row for batch in batches for row in batch.to_pylist()):
         sizes = _from_planes(word_list["sizes"])
-        data, word_offsets = np.frombuffer(word_list["content"], np.uint8), offsets_of(sizes)
-        group = share_out(string_hashes(pack(data, word_offsets)), n_groups)
+        data, bounds = np.frombuffer(word_list["content"], np.uint8), offsets_of(sizes)
+        group = share_out(string_hashes(pack(data, bounds)), n_groups)
         offsets = parcel_offsets(group)
         yield pa.record_batch(
             {
@@ -196,7 +207,7 @@ def _send_words(n_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "block": np.full(len(offsets) - 1, word_list["block"]),
                 "first": offsets[:-1],
                 "sizes": _pack_sizes(sizes, offsets),
-                "content": pack(data, word_offsets[offsets]),
+                "content": pack(data, bounds[offsets]),
             }
         )
 
