@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.llm.archives.reading import read_archives, resolve_revisits
 from stopwise.llm.archives.writing import PAGE_ID_FIELD, write_archives
+from stopwise.llm.arrays import unnest
 from stopwise.llm.byte_pairs import Vocabulary, decode, encode
+from stopwise.llm.conversations.repair import repair_conversations
 from stopwise.llm.decontamination import find_contamination
+from stopwise.llm.hard_negatives import MiningSettings, mine_hard_negatives
 from stopwise.llm.language_model import score_texts
 from stopwise.llm.licenses import scan_licenses
 from stopwise.llm.neighbours.graph import build_graph
@@ -19,10 +24,13 @@ from stopwise.llm.resampling import classify_quality
 from stopwise.llm.similarity import near_duplicate_groups
 from stopwise.llm.suffix_array import remove_repeated_bytes
 from stopwise.llm.suffix_trees import remove_repeated_passages
+from stopwise.llm.token_automaton import coding
+from stopwise.llm.token_automaton.automaton import TokenAutomaton
 from stopwise.sources.inputs import read_table
 from stopwise.sources.scratch import output_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def archive_round_trip(
@@ -132,9 +140,50 @@ def embedding_neighbours(
     return calibrated_neighbours(build_graph(rows), rows, queries, beam=beam)
 
 
+def hard_negative_triples(
+    spark: SparkSession,
+    data_dir: str,
+    anchor_every: int = 100,
+    settings: MiningSettings = MiningSettings(),
+) -> DataFrame:
+    """Positives and hard negatives of each embedding whose id is a multiple of `anchor_every`."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(rows, F.col("vec_id") % anchor_every == 0, settings)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make the roles alternate."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
+def automaton_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of each document's path through the tokenization automaton, and of its labels."""
+    automaton = TokenAutomaton.read(spark, _tokenizer_path(tokenizer_dir, TOKENIZER_FILE))
+
+    @F.arrow_udf("string")
+    def packed_digest(lists: pa.Array) -> pa.Array:
+        ids, offsets = unnest(lists)
+        parts = (ids[start:end].astype("<u4") for start, end in zip(offsets, offsets[1:]))
+        return pa.array([sha256(part).hexdigest() for part in parts], pa.string())
+
+    encoded = coding.encode(read_table(spark, data_dir, "documents"), automaton)
+    return coding.decode(encoded, automaton).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        packed_digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def read_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
     """The 50k byte-level vocabulary from a folder, by default the one named by TOKENIZER_DIR."""
-    return Vocabulary.read(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
+    return Vocabulary.read(spark, _tokenizer_path(tokenizer_dir, RANK_FILE))
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
 
 
 def _n_removed() -> Column:
