@@ -16,9 +16,11 @@ from stopwise.quality.loops import loop_shapes, with_loop_columns
 from stopwise.settings import TIME_ORDER, TRAVEL_TIME
 from stopwise.sources.scratch import materialize
 
+_CELL = ["segment_id", "hour"]
 
-def planned_features(legs: DataFrame, history: DataFrame, encoders: FeatureEncoders) -> DataFrame:
-    """Give distinct legs the features that they would have if they came right after the history.
+
+def planned_features(legs: DataFrame, means: list[Lookup], encoders: FeatureEncoders) -> DataFrame:
+    """Give distinct legs the features that they would have right after the history behind `means`.
 
     A leg without a time has no calendar features. A segment or hour without history gets the mean
     of all of it, and the standing time, which no plan knows, is the typical one.
@@ -26,7 +28,7 @@ def planned_features(legs: DataFrame, history: DataFrame, encoders: FeatureEncod
     last_stops = legs.groupBy("no_do").agg(F.max("stop_sequence").alias("last_clean_stop"))
     rows = legs.selectExpr("*", "leg_id AS row_id", "planned_departure AS departure_time")
     rows = with_calendar(with_loop_columns(rows, loop_shapes(legs).join(last_stops, "no_do")))
-    for lookup in _past_means(history, encoders.recent_rows):
+    for lookup in means:
         rows = lookup.apply(rows)
     unplanned = {
         "is_rush_hour": F.when(F.isnotnull("hour"), F.col("is_rush_hour")),
@@ -35,14 +37,19 @@ def planned_features(legs: DataFrame, history: DataFrame, encoders: FeatureEncod
     return with_trip_progress(encoders.apply(rows)).withColumns(unplanned).drop("last_clean_stop")
 
 
-def _past_means(history: DataFrame, recent_rows: int) -> list[Lookup]:
-    cell = ["segment_id", "hour"]
-    totals = materialize(travel_time_totals(history, cell), "history-totals")
-    hourly = totals.selectExpr(*cell, f"total_sec / n_rows AS {EXPANDING_MEAN}")
+def latest_means(history: DataFrame, recent_rows: int) -> list[Lookup]:
+    """The two history features as they stand after some clean rows."""
     latest = last_rows(history, ["segment_id"], TIME_ORDER, recent_rows).groupBy("segment_id")
-    recent = materialize(latest.agg(F.avg(TRAVEL_TIME).alias(ROLLING_MEAN)), "recent-means")
+    recent = latest.agg(F.avg(TRAVEL_TIME).alias(ROLLING_MEAN))
+    return means_from(travel_time_totals(history, _CELL), recent)
+
+
+def means_from(totals: DataFrame, recent: DataFrame) -> list[Lookup]:
+    """The same from the totals per segment and hour, and the recent mean per segment."""
+    totals, recent = materialize(totals, "history-totals"), materialize(recent, "recent-means")
+    hourly = totals.selectExpr(*_CELL, f"total_sec / n_rows AS {EXPANDING_MEAN}")
     overall = double(size_and_mean(totals)[1])
     return [
-        Lookup(hourly, cell, {EXPANDING_MEAN: overall}),
+        Lookup(hourly, _CELL, {EXPANDING_MEAN: overall}),
         Lookup(recent, ["segment_id"], {ROLLING_MEAN: overall}),
     ]

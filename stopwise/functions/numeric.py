@@ -48,3 +48,8 @@ def smoothed_mean(
 ) -> Column:
     """A group's mean, pulled towards `prior` as if it had `prior_rows` more rows of that value."""
     return (total + prior * prior_rows) / (n_rows + prior_rows)
+
+
+def mean_of(values: Column) -> Column:
+    """The mean of an array of doubles, or null if it is empty."""
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), F.size(values))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,14 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, groups: Mapping[str, str]) -> None:
         self._groups = list(groups)
-        amount = f"struct<{ddl(groups)}, {TRAVEL_TIME} double>"
+        self.record_type = amount = f"struct<{ddl(groups)}, {TRAVEL_TIME} double>"
         schema = f"row_id bigint, message_id bigint, counted {amount}, taken_back {amount}"
         self._entries = KeyedTable(spark, path, ["row_id"], schema, F.col("row_id"))
 
     def post(self, messages: DataFrame, label: str) -> None:
         """Enter a delivery of parsed messages that have the group columns."""
+        if self._entries.has(label):
+            return
         entries = superseding(messages, self._entries).select(
             "row_id",
             "message_id",
@@ -43,12 +45,17 @@ class Ledger:
         labels = self._entries.labels()
         return labels[labels.index(label) + 1 :] if label in labels else labels
 
-    def changes(self, label: str) -> DataFrame:
+    def counted(self) -> DataFrame:
+        """Every `record` that counts now, as its group columns and travel time."""
+        return self._entries.read().selectExpr("counted AS record").dropna()
+
+    def movements(self, label: str) -> DataFrame:
+        """Each `record` that a delivery adds, with `n_rows` 1, or takes back, with -1."""
+        signed = "stack(2, 1L, counted, -1L, taken_back) AS (n_rows, record)"
+        return self._entries.upserted(label).selectExpr(signed).dropna()
+
+    def changes(self, label: str, by: Sequence[str] | None = None) -> DataFrame:
         """What a delivery adds to `n_rows` and `total_sec` of each group. Both can be negative."""
-        signed = self._entries.upserted(label).selectExpr(
-            "stack(2, 1L, counted, -1L, taken_back) AS (n_rows, amount)"
-        )
-        amounts = signed.where("amount IS NOT NULL").selectExpr(
-            "amount.*", "n_rows", f"n_rows * amount.{TRAVEL_TIME} AS total_sec"
-        )
-        return add_totals(amounts, self._groups)
+        seconds = f"n_rows * record.{TRAVEL_TIME} AS total_sec"
+        amounts = self.movements(label).selectExpr("record.*", "n_rows", seconds)
+        return add_totals(amounts, by or self._groups)

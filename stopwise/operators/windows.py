@@ -2,8 +2,8 @@
 
 A plain window sends each group to one task. Here a hot group is cut into consecutive slices along
 its order, the window runs per slice, and the little that a slice has to know about the ones
-before it is handed over: their totals, or their last few rows. Without hot groups the plan is
-the plain window.
+before it is handed over: their totals, their last few rows or their greatest values. Without hot
+groups the plan is the plain window.
 """
 
 from __future__ import annotations
@@ -98,6 +98,22 @@ class OrderedGroups:
         complete = {name: F.col(name) + F.zeroifnull(F.col(f"_carry.{name}")) for name in amounts}
         return replace(self, target=joined.withColumns(complete).drop("_part", "_carry"))
 
+    def greatest_before(self, n: int, value: Column, name: str) -> OrderedGroups:
+        """Add the `n` greatest of the distinct, non-null values of the group's earlier rows."""
+        part = [*self.keys, SLICE]
+        own = _with_greatest(self.target, _all_earlier(part, self.order), n, value, name)
+        if not self.hot.n_slices:
+            return replace(self, target=own)
+        # At most `n` values per slice, and the number of slices is capped.
+        best = last_rows(self.hot_rows().select(*part, value.alias("_value")), part, ["_value"], n)
+        earlier = _all_earlier(self.keys, [SLICE, "_value"])
+        slices = _with_greatest(best, earlier, n, F.col("_value"), name)
+        carry = F.min_by(name, F.struct("_value")).alias("_carry")
+        carried = F.broadcast(slices.groupBy(F.struct(*part).alias("_part")).agg(carry))
+        joined = own.join(carried, F.struct(*part) == F.col("_part"), "left")
+        both = F.slice(F.sort_array(F.coalesce(F.concat(name, "_carry"), name), asc=False), 1, n)
+        return replace(self, target=joined.withColumn(name, both).drop("_part", "_carry"))
+
     def numbered(self, name: str) -> OrderedGroups:
         """Add each row's position in its group, from 0."""
         return self.sums_before({name: F.lit(1)})
@@ -161,6 +177,17 @@ def _all_earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _with_greatest(
+    rows: DataFrame, earlier: WindowSpec, n: int, value: Column, name: str
+) -> DataFrame:
+    """The running second greatest is the running greatest of what loses to the first, and so on."""
+    places, contender = [f"_place_{number}" for number in range(n)], value
+    for place in places:
+        rows = rows.withColumn(place, F.max(contender).over(earlier))
+        contender = F.when(value.isNotNull() & F.isnotnull(place), F.least(value, place))
+    return rows.withColumn(name, F.array_compact(F.array(*places))).drop(*places)
+
+
 def _with_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
 ) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.features.scaling import Standardizer
 from stopwise.features.table import FeatureEncoders, OrderedFeatures
+from stopwise.models.trees import TreeEnsemble
 from stopwise.quality.cleaning import clean_traversals
 from stopwise.quality.loops import is_complete_loop, only_train, with_split
 from stopwise.settings import FEATURES, TEST_CUT
-from stopwise.sources.inputs import read_traversals
+from stopwise.sources.inputs import read_table, read_traversals
+from stopwise.sources.releases import ReleaseStore, release_folder
 from stopwise.sources.scratch import output_folder
 from stopwise.sources.tables import Table
 
@@ -68,19 +70,40 @@ def read_features(
 
 
 def read_features_for(
-    spark: SparkSession, data_dir: str, test_cut: date, model_path: str | None
+    spark: SparkSession, data_dir: str, test_cut: date, release: str | None
 ) -> DataFrame:
-    """The features as a released model knows them, from the encoders that were saved with it."""
-    if not model_path:
-        return read_features(spark, data_dir, test_cut=test_cut)
-    encoders = FeatureEncoders.load(spark, f"{model_path}/encoders")
-    ordered = OrderedFeatures.of(read_modelled(spark, data_dir), test_cut, encoders.recent_rows)
+    """The features as the model in a release's folder knows them, from its own encoders."""
+    ordered, encoders = read_ordered_for(spark, data_dir, test_cut, release)
     return ordered.encoded(encoders)
 
 
-def keep_encoders_with(spark: SparkSession, model_path: str, features_dir: str) -> None:
-    """Give a model its own copy of the encoders behind its features, which a rerun may replace."""
-    FeatureEncoders.load(spark, encoder_folder(spark, features_dir)).save(f"{model_path}/encoders")
+def read_ordered_for(
+    spark: SparkSession, data_dir: str, test_cut: date, release: str | None
+) -> tuple[OrderedFeatures, FeatureEncoders]:
+    """The dump and a release's encoders. Without one, they are fitted on the dump's train rows."""
+    records = read_modelled(spark, data_dir)
+    if release:
+        encoders = FeatureEncoders.load(spark, f"{release}/encoders")
+        return OrderedFeatures.of(records, test_cut, encoders.recent_rows), encoders
+    ordered = OrderedFeatures.of(records, test_cut)
+    return ordered, ordered.fit(encoder_folder(spark, None))
+
+
+def read_saved_trees(
+    spark: SparkSession, data_dir: str, test_cut: date, model_path: str | None
+) -> tuple[DataFrame, FeatureEncoders]:
+    """A released model and its own encoders, or the input's and those of the dump's train rows."""
+    if release := release_folder(spark, model_path):
+        return Table(spark, release).read(), FeatureEncoders.load(spark, f"{release}/encoders")
+    ordered = OrderedFeatures.of(read_modelled(spark, data_dir), test_cut)
+    return read_table(spark, data_dir, "tree_nodes"), ordered.fit(encoder_folder(spark, None))
+
+
+def publish_trees(store: ReleaseStore, model: TreeEnsemble, encoders: FeatureEncoders) -> None:
+    """Make trees live together with their own copy of the encoders behind their features."""
+    with store.publishing() as release:
+        model.save(store.spark, release)
+        encoders.save(f"{release}/encoders")
 
 
 def cut_label(test_cut: date) -> str:

@@ -85,3 +85,25 @@ BUS_VARIATION = f"""{WITH_CLEAN}
 SELECT count(*) AS n_buses, avg(m) AS mean_sec, stddev_samp(m) AS std_sec, min(m) AS min_sec,
     max(m) AS max_sec, max_sec - min_sec AS range_sec, std_sec / nullif(mean_sec, 0) AS variation
 FROM (SELECT avg(y) AS m FROM clean WHERE bus_body_no IS NOT NULL GROUP BY bus_body_no)"""
+
+TRIP_STOPS = """located AS (
+    FROM traversals WHERE no_do IS NOT NULL AND stop_sequence IS NOT NULL
+), stops AS (
+    SELECT trip_id, stop_sequence, first(segment_id ORDER BY n DESC, segment_id) AS segment_id,
+        count(DISTINCT no_do) AS n_recorded
+    FROM (
+        SELECT *, count(segment_id) OVER (PARTITION BY trip_id, stop_sequence, segment_id) AS n
+        FROM located WHERE trip_id IS NOT NULL
+    ) GROUP BY trip_id, stop_sequence
+)"""
+
+MISSED_STOP_REPORT = f"""WITH {TRIP_STOPS}, misses AS (
+    SELECT trip_id, stop_sequence, count(*) AS n
+    FROM stops JOIN (
+        SELECT trip_id, no_do, min(stop_sequence) AS low, max(stop_sequence) AS high
+        FROM located GROUP BY ALL
+    ) USING (trip_id) ANTI JOIN located USING (no_do, stop_sequence)
+    WHERE low < stop_sequence AND stop_sequence < high GROUP BY ALL
+)
+SELECT stops.*, coalesce(n, 0) AS n_missed, 100 * n_missed / (n_recorded + n_missed) AS pct_missed
+FROM stops LEFT JOIN misses USING (trip_id, stop_sequence)"""

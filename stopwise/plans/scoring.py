@@ -1,7 +1,7 @@
 """Applying and examining saved models without retraining them.
 
-A job takes its model from the input folder, or from the `model_path` where a training job saved it.
-A model from there brings the encoders and scaling that it was trained with.
+A job takes its model from the input folder, or from the `model_path` where a training job released
+it. A model from there brings the encoders and scaling that it was trained with.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stopwise.evaluation import importance, scores
 from stopwise.evaluation.scores import MODEL, with_actual
+from stopwise.features.foresight import as_of_loop_start
 from stopwise.features.sequences import as_steps
 from stopwise.functions.numeric import log_to_seconds
 from stopwise.models.catalog import SequenceModel
@@ -20,11 +21,12 @@ from stopwise.models.recurrent.network import RecurrentNetwork
 from stopwise.models.recurrent.scoring import predict_steps
 from stopwise.models.trees import with_tree_output, with_tree_seconds
 from stopwise.plans.baseline import fit_baseline
-from stopwise.plans.common import complete_loops_and_scaler, read_features_for
-from stopwise.quality.loops import common_test_set, is_complete_loop
+from stopwise.plans.common import complete_loops_and_scaler, read_features_for, read_ordered_for
+from stopwise.quality.loops import common_test_set, is_complete_loop, with_loop_columns
 from stopwise.settings import TEST_CUT
 from stopwise.sources.inputs import read_table
-from stopwise.sources.reports import publish_reports
+from stopwise.sources.releases import release_folder
+from stopwise.sources.reports import publish_report, publish_reports
 from stopwise.sources.scratch import materialize, output_folder
 from stopwise.sources.tables import Table
 
@@ -33,8 +35,9 @@ def saved_tree_scoring(
     spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Score every clean traversal with the saved trees, in log space and in seconds."""
-    nodes = _tree_nodes(spark, data_dir, model_path)
-    rows = read_features_for(spark, data_dir, test_cut, model_path)
+    release = release_folder(spark, model_path)
+    nodes = _tree_nodes(spark, data_dir, release)
+    rows = read_features_for(spark, data_dir, test_cut, release)
     scored, seconds = with_tree_output(rows, nodes, "pred_log"), log_to_seconds(F.col("pred_log"))
     return scored.select("row_id", "no_do", "split", "pred_log", seconds.alias("pred_sec"))
 
@@ -43,9 +46,9 @@ def saved_sequence_scoring(
     spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Run the saved recurrent network along every complete loop, one prediction per traversal."""
-    if model_path:
-        model = SequenceModel.load(spark, model_path)
-        rows = read_features_for(spark, data_dir, test_cut, model_path).where(is_complete_loop())
+    if release := release_folder(spark, model_path):
+        model = SequenceModel.load(spark, release)
+        rows = read_features_for(spark, data_dir, test_cut, release).where(is_complete_loop())
     else:
         network = RecurrentNetwork.from_table(read_table(spark, data_dir, "sequence_weights"))
         rows, scaler = complete_loops_and_scaler(spark, data_dir, test_cut=test_cut)
@@ -65,8 +68,9 @@ def saved_model_evaluation(
 
     Reports on the trees' residuals, errors by hour and feature importance are saved.
     """
-    nodes = _tree_nodes(spark, data_dir, model_path)
-    rows = read_features_for(spark, data_dir, test_cut, model_path)
+    release = release_folder(spark, model_path)
+    nodes = _tree_nodes(spark, data_dir, release)
+    rows = read_features_for(spark, data_dir, test_cut, release)
     predicted = fit_baseline(rows, output_dir).predict(with_actual(common_test_set(rows)))
     identity = ("row_id", "no_do", "hour", "actual_sec")
     both = with_tree_seconds(predicted.withColumn("baseline", F.col("pred_sec")), nodes, "trees")
@@ -85,19 +89,55 @@ def saved_model_evaluation(
     return reports["saved_model_scores"]
 
 
+def loop_start_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_cut: date = TEST_CUT,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Forecast each complete test loop with the saved trees from what was known when it set out.
+
+    The usual evaluation lets every segment see the traffic up to its own departure, which flatters
+    a forecast of the whole loop. The mean loop errors of baseline, hindsight and forecast are saved.
+    """
+    folder, release = output_folder(spark, output_dir), release_folder(spark, model_path)
+    nodes = _tree_nodes(spark, data_dir, release)
+    ordered, encoders = read_ordered_for(spark, data_dir, test_cut, release)
+    test = with_actual(common_test_set(ordered.encoded(encoders)))
+    facts = F.min("departure_time").alias("loop_start"), F.count("*").alias("n_rows")
+    loops = common_test_set(ordered.rows).groupBy("no_do").agg(*facts)
+    test = with_loop_columns(test, loops.where(F.col("n_rows") >= scores.MIN_LOOP_ROWS), "inner")
+    test = fit_baseline(ordered.rows, folder).predict(test)
+    test = with_tree_seconds(test.withColumnRenamed("pred_sec", "baseline"), nodes, "hindsight")
+    test = as_of_loop_start(materialize(test, "test-loops"), ordered.rows, encoders)
+    test = with_tree_seconds(test, nodes, "forecast")
+
+    kinds = ("baseline", "hindsight", "forecast")
+    totals = test.groupBy(*loops.columns).agg(
+        F.sum("actual_sec").alias("actual_sec"), *(F.sum(k).alias(f"{k}_sec") for k in kinds)
+    )
+    totals = publish_report(totals, folder, "loop_start_forecasts")
+    errors = (f"avg(abs({kind}_sec - actual_sec)) AS {kind}_loop_mae_s" for kind in kinds)
+    publish_report(totals.selectExpr("count(*) AS n_loops", *errors), folder, "loop_start_errors")
+    return totals
+
+
 def gain_feature_importance(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Rank the features by how much the splits of the saved trees gain from them."""
-    return importance.gain_importance(_tree_nodes(spark, data_dir, model_path))
+    release = release_folder(spark, model_path)
+    return importance.gain_importance(_tree_nodes(spark, data_dir, release))
 
 
 def permutation_importance(
     spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT, model_path: str | None = None
 ) -> DataFrame:
     """Measure how much the saved trees' loop error grows when one feature is shuffled."""
-    nodes = _tree_nodes(spark, data_dir, model_path)
-    test = common_test_set(read_features_for(spark, data_dir, test_cut, model_path))
+    release = release_folder(spark, model_path)
+    nodes = _tree_nodes(spark, data_dir, release)
+    test = common_test_set(read_features_for(spark, data_dir, test_cut, release))
     return importance.permutation_importance(with_actual(test), nodes)
 
 

@@ -8,6 +8,33 @@ from stopwise.plans.common_sql import (
     scores_of,
 )
 from stopwise.plans.features_sql import WITH_FEATURES
+from stopwise.settings import FEATURES
+
+
+def calendar_of(time: str) -> str:
+    """The six calendar features of a time."""
+    hour = f"hour({time})"
+    return f"""{hour} AS hour, isodow({time}) - 1 AS day_of_week, isodow({time}) >= 6 AS is_weekend,
+        {hour} BETWEEN 6 AND 9 OR {hour} BETWEEN 16 AND 19 AS is_rush_hour,
+        sin(2 * pi() * {hour} / 24) AS hour_sin, cos(2 * pi() * {hour} / 24) AS hour_cos"""
+
+
+def forecasts_of(rows: str, key: str) -> str:
+    """Defines `forecasts`: the saved trees' `forecast_sec` per key of some rows with features."""
+    values = " ".join(f"WHEN '{name}' THEN {name}::DOUBLE" for name in FEATURES)
+    return f"""descent AS (
+        SELECT {key}, unnest((SELECT list(DISTINCT tree_no) FROM tree_nodes)) AS tree_no, 0 node_no
+        FROM {rows}
+        UNION ALL
+        SELECT {key}, tree_no, if(
+            coalesce(CASE feature_name {values} END < threshold, null_goes_left), left_no, right_no)
+        FROM descent JOIN tree_nodes USING (tree_no, node_no) JOIN {rows} USING ({key})
+        WHERE left_no != -1
+    ), forecasts AS (
+        SELECT {key}, {in_seconds("sum(leaf_value)")} AS forecast_sec
+        FROM descent JOIN tree_nodes USING (tree_no, node_no) WHERE left_no = -1 GROUP BY {key}
+    )"""
+
 
 WITH_TREE_OUTPUTS = f"""{WITH_FEATURES}, walk AS (
     SELECT row_id, unnest((SELECT list(DISTINCT tree_no) FROM tree_nodes)) AS tree_no, 0 AS node_no
@@ -35,6 +62,30 @@ SELECT *, 100 * (1 - loop_mae_s / nullif(first(loop_mae_s) OVER (ORDER BY model_
     AS lift_pct
 FROM ({scores_of(_BOTH_MODELS, "predictions")})"""
 
+LOOP_START_BACKTEST = f"""{WITH_TREE_OUTPUTS}, {BASELINE_MEANS}, tested AS (
+    FROM features WHERE split = 'test' AND is_complete
+), known AS (
+    SELECT t.row_id, avg(k.y) AS overall,
+        avg(k.y) FILTER (k.segment_id = t.segment_id AND k.hour = hour(t.loop_start)) AS hourly,
+        list(k.y ORDER BY k.departure_time DESC, k.row_id DESC)
+            FILTER (k.segment_id = t.segment_id) AS latest
+    FROM tested t JOIN clean k ON k.departure_time < t.loop_start AND k.arrival_time < t.loop_start
+    GROUP BY t.row_id
+), foreseen AS MATERIALIZED (
+    SELECT tested.* REPLACE ({calendar_of("loop_start")},
+        coalesce(hourly, overall) AS baseline_segment_hour,
+        coalesce(list_avg(latest[:5]), overall) AS rolling_mean_segment_5,
+        if(departure_time = loop_start, time_since_prev_arrival_sec,
+            (SELECT median(dwell_sec) FROM stood WHERE split = 'train')
+        ) AS time_since_prev_arrival_sec)
+    FROM tested LEFT JOIN known USING (row_id)
+), {forecasts_of("foreseen", "row_id")}
+SELECT no_do, loop_start, count(*) AS n_rows, sum(y) AS actual_sec,
+    sum({BASELINE_SECONDS}) AS baseline_sec, sum(pred_sec) AS hindsight_sec,
+    sum(forecast_sec) AS forecast_sec
+FROM tested JOIN outputs USING (row_id) JOIN forecasts USING (row_id) {JOIN_BASELINE}
+GROUP BY no_do, loop_start HAVING count(*) >= 2"""
+
 GAIN_FEATURE_IMPORTANCE = f"""{WITH_FEATURES}, gains AS (
     SELECT feature, count(gain) AS n_splits, coalesce(avg(gain), 0) AS mean_gain
     FROM feature_names LEFT JOIN tree_nodes ON feature = feature_name AND left_no != -1

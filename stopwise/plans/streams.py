@@ -10,16 +10,27 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopwise.models.baseline import SegmentHourBaseline
-from stopwise.plans.common import read_clean, read_split
+from stopwise.models.trees import TreeEnsemble
+from stopwise.plans.common import (
+    publish_trees,
+    read_clean,
+    read_modelled,
+    read_saved_trees,
+    read_split,
+)
 from stopwise.quality.loops import only_train
-from stopwise.settings import TEST_CUT
+from stopwise.quality.stops import usual_segments
+from stopwise.settings import FEED_START, TEST_CUT
 from stopwise.sources import schemas
 from stopwise.sources.inputs import conform, parse_records
+from stopwise.sources.releases import ReleaseStore
 from stopwise.sources.scratch import output_folder
 from stopwise.sources.tables import Table, publish_once
 from stopwise.streaming import feed, tracking
+from stopwise.streaming.board import Forecaster, track_arrivals
 from stopwise.streaming.dwell import track_dwell
 from stopwise.streaming.monitor import track_forecast_errors
 from stopwise.streaming.runner import Pace, read_stream
@@ -106,6 +117,33 @@ def stream_forecast_monitor(
     return track_forecast_errors(_records(spark, data_dir, pace), log, folder, pace)
 
 
+def stream_arrival_board(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    first_day: date = FEED_START,
+    test_cut: date = TEST_CUT,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Keep a forecast for the remaining stops of every bus, from the saved trees and the feed.
+
+    The stops of the trips come from the dump when the stream first starts, and so do the encoders
+    unless `model_path` names a released model.
+    """
+    folder, dump = _folder(spark, output_dir, "arrival_board"), read_modelled(spark, data_dir)
+    own = ReleaseStore(spark, f"{folder}/model")
+    if not model_path and not own.exists():
+        nodes, encoders = read_saved_trees(spark, data_dir, test_cut, None)
+        publish_trees(own, TreeEnsemble.from_table(nodes), encoders)
+    model = read_saved_trees(spark, data_dir, test_cut, model_path or own.path)
+    stops = F.collect_list(F.struct("stop_sequence", "segment_id")).alias("stops")
+    by_trip = usual_segments(dump).groupBy("trip_id")
+    trips = publish_once(spark, f"{folder}/trips", lambda: by_trip.agg(stops))
+    forecaster = Forecaster(*model, trips, first_day)
+    return track_arrivals(dump, _messages(spark, data_dir, pace), forecaster, folder, pace)
+
+
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_folder(spark, output_dir)}/streams/{name}"
 

@@ -11,6 +11,8 @@ from stopwise.plans.common_sql import (
 from stopwise.plans.deliveries_sql import IS_CLEAN, WITH_FEED
 from stopwise.plans.features_sql import WITH_FEATURES
 from stopwise.plans.forecasts_sql import WITH_FORECASTS
+from stopwise.plans.profiling_sql import TRIP_STOPS
+from stopwise.plans.scoring_sql import calendar_of, forecasts_of
 
 STREAM_FEED_INGEST = f"{WITH_FEED} SELECT *, {VERDICT} AS verdict FROM messages"
 
@@ -57,3 +59,40 @@ STREAM_FORECAST_MONITOR = f"""{WITH_FORECASTS}
 SELECT model_name, departure_time::DATE AS departure_date, count(*) AS n_rows,
     avg(abs(y - p)) AS mae_s, sqrt(avg((y - p) ** 2)) AS rmse_s, avg(p - y) AS bias_s
 FROM matched GROUP BY ALL"""
+
+STREAM_ARRIVAL_BOARD = f"""{WITH_FEATURES}, {TRIP_STOPS}, past AS (
+    {WITH_FEED} FROM merged_clean
+), positions AS (
+    FROM past WHERE bus_body_no IS NOT NULL AND departure_time >= '2026-03-01'
+    QUALIFY rank() OVER (PARTITION BY bus_body_no ORDER BY departure_time DESC, row_id DESC) = 1
+), legs AS (
+    SELECT bus_body_no, no_do, row_id AS last_row_id, positions.stop_sequence AS reached, stops.*,
+        {calendar_of("arrival_time")}
+    FROM positions JOIN stops USING (trip_id)
+), trips AS (
+    SELECT trip_id, count(*) AS loop_n_segments, max(stop_sequence) AS last_stop,
+        count(*) <= last_stop::BIGINT - min(stop_sequence) AS is_gap_suspected
+    FROM stops GROUP BY trip_id
+), hours AS (
+    SELECT segment_id, hour, avg(y) AS hourly FROM past GROUP BY ALL
+), lately AS (
+    SELECT segment_id, list_avg(list(y ORDER BY departure_time DESC, row_id DESC)[:5]) AS recent
+    FROM past GROUP BY segment_id
+), ahead AS MATERIALIZED (
+    SELECT legs.*, loop_n_segments, is_gap_suspected,
+        if(last_stop = 0, NULL, least(greatest(stop_sequence / last_stop, 0), 1)) AS trip_progress,
+        coalesce(hourly, (SELECT avg(y) FROM past)) AS baseline_segment_hour,
+        coalesce(recent, (SELECT avg(y) FROM past)) AS rolling_mean_segment_5,
+        (SELECT median(dwell_sec) FROM stood WHERE split = 'train') AS time_since_prev_arrival_sec,
+        coalesce(spread, (SELECT stddev_samp(y) FROM train)) AS segment_volatility,
+        coalesce(segment_rank - 1, -1) AS segment_id_code,
+        coalesce(trip_rank - 1, -1) AS trip_id_code,
+        coalesce(bus_mean, (SELECT avg(y) FROM train)) AS bus_encoded
+    FROM legs JOIN trips USING (trip_id) LEFT JOIN hours USING (segment_id, hour)
+        LEFT JOIN lately USING (segment_id) LEFT JOIN known_segments USING (segment_id)
+        LEFT JOIN known_trips USING (trip_id) LEFT JOIN known_buses USING (bus_body_no)
+    WHERE stop_sequence > reached
+), {forecasts_of("ahead", "bus_body_no, stop_sequence")}
+SELECT bus_body_no, stop_sequence, no_do, last_row_id, segment_id, forecast_sec AS pred_sec,
+    sum(forecast_sec) OVER (PARTITION BY bus_body_no ORDER BY stop_sequence) AS arrive_offset_sec
+FROM ahead JOIN forecasts USING (bus_body_no, stop_sequence)"""

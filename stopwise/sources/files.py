@@ -40,6 +40,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
+def names_below(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths of all files in a folder and its sub-folders."""
+    store, location = _locate(spark, folder)
+
+    def walk(parent) -> Iterable[str]:
+        for status in store.listStatus(parent):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                yield from (f"{name}/{rest}" for rest in walk(status.getPath()))
+            else:
+                yield name
+
+    return sorted(walk(location)) if store.exists(location) else []
+
+
 class TemporaryFolder:
     """A new folder with a random name, removed on request or when the application ends."""
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,10 +16,12 @@ from stopwise.models.recurrent.training import RecurrentSettings
 from stopwise.models.trees import TreeEnsemble
 from stopwise.plans import common_sql, deliveries_sql, features_sql, releases, scoring, training
 from stopwise.plans.common import read_features
+from stopwise.session import concurrently
 from stopwise.settings import FEATURES
-from stopwise.sources.tables import Table
+from stopwise.sources.releases import ReleaseError, ReleaseStore, release_folder
+from stopwise.sources.tables import Table, publish
 from tests import brute_force, samples
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 SMALL = replace(catalog.ABSOLUTE_TREES, n_trees=8, max_depth=3, learning_rate=0.3)
 FITTED = ["segment_volatility", "segment_id_code", "trip_id_code", "bus_encoded"]
@@ -159,12 +162,14 @@ def test_released_models_score_a_later_dump_with_their_own_encoders(spark, messy
     found = scoring.saved_tree_scoring(spark, later, model_path=path).orderBy("row_id").toPandas()
     # Thresholds are train values, so a last digit that pandas rounds down would change sides.
     inputs = known_to(past.query("split == 'train'"))[list(FEATURES)] + 1e-9
-    expected = brute_force.tree_outputs(TreeEnsemble.load(spark, path).nodes, inputs)
+    nodes = TreeEnsemble.load(spark, release_folder(spark, path)).nodes
+    expected = brute_force.tree_outputs(nodes, inputs)
     np.testing.assert_allclose(found.pred_log, expected)
 
     path = f"{folder}/models/recurrent"
     scored = scoring.saved_sequence_scoring(spark, later, model_path=path).orderBy("row_id")
-    saved = (Table(spark, f"{path}/{name}").read() for name in ("weights", "scaling"))
+    live = release_folder(spark, path)
+    saved = (Table(spark, f"{live}/{name}").read() for name in ("weights", "scaling"))
     found, weights, scaling = (table.toPandas() for table in (scored, *saved))
     inputs, scaling = known_to(past[past.loop_start < "2026-02-08"]), scaling.set_index("feature")
     scaled = ((inputs[list(FEATURES)] - scaling["mean"]) / scaling["scale"])[list(FEATURES)]
@@ -172,6 +177,71 @@ def test_released_models_score_a_later_dump_with_their_own_encoders(spark, messy
     np.testing.assert_allclose(found.pred_sec, brute_force.in_seconds(expected))
 
 
+def test_a_store_goes_back_only_to_whole_releases(spark, tmp_path, crash_before_write):
+    store = ReleaseStore(spark, str(tmp_path))
+
+    def release(number):
+        with store.publishing() as folder:
+            for part in ("model", "encoder"):
+                publish(spark.range(number, number + 1), f"{folder}/{part}")
+
+    def live():
+        folder = ReleaseStore(spark, str(tmp_path)).live_folder()
+        return {Table(spark, f"{folder}/{part}").read().first().id for part in ("model", "encoder")}
+
+    with pytest.raises(ReleaseError, match="no release"):
+        live()
+    release(1)
+    first = {file: file.read_bytes() for file in tmp_path.glob("releases/*/*/*/*")}
+    for stop in ("model", "encoder", "published"):
+        crash_before_write(stop)
+        with pytest.raises(OSError, match="simulated crash"):
+            release(2)
+        assert live() == {1}
+    release(3)
+    release(4)
+    releases.roll_back_release(spark, str(tmp_path))
+    assert live() == {3}
+    release(5)
+    next(Path(store.live_folder()).glob("encoder/*/part-*")).unlink()
+    with pytest.raises(ReleaseError, match="lacks encoder/"):
+        live()
+    for expected in (3, 1):
+        store.roll_back()
+        assert live() == {expected}
+    with pytest.raises(ReleaseError, match="no release"):
+        store.roll_back()
+    assert live() == {1} and all(file.read_bytes() == content for file, content in first.items())
+
+
+def test_a_crash_never_pairs_new_trees_with_old_encoders(
+    spark, messy_dir, tmp_path, crash_before_write
+):
+    folder, path = str(tmp_path), f"{tmp_path}/models/final_trees"
+    released = training.final_model_release(spark, messy_dir, folder, settings=SMALL)
+    expected = released.select("row_id", "pred_sec").toArrow()
+    crash_before_write("bus_encoding", skip=1)
+    with pytest.raises(OSError, match="simulated crash"):
+        training.final_model_release(spark, messy_dir, folder, date(2026, 2, 8), SMALL)
+    assert Table(spark, f"{path}/releases/000002").exists()
+    scored = scoring.saved_tree_scoring(spark, messy_dir, model_path=path)
+    assert_same_rows(scored.where("split = 'test'").select("row_id", "pred_sec"), expected)
+
+
+def test_full_size_retraining_is_promoted_released_and_rolled_back(spark, medium_dir):
+    jobs = releases.atomic_model_release, releases.new_dump_scoring, releases.retrain_and_promote
+    runs = (lambda job=job: job(spark, medium_dir).toPandas() for job in jobs)
+    phases, scored, promotion = concurrently(spark, *runs)
+    rows = phases.merge(scored, on=["row_id", "no_do", "actual_sec"])
+    assert len(rows) == len(phases) == len(scored)
+    for phase in ("first_sec", "interrupted_sec", "rolled_back_sec"):
+        np.testing.assert_allclose(rows[phase], rows.trees_sec)
+    assert rows.second_sec.equals(rows.trained_sec) and rows.second_sec.notna().all()
+    errors = rows[["trees_sec", "second_sec", "baseline_sec"]].sub(rows.actual_sec, 0).abs().mean()
+    assert errors.second_sec < errors.baseline_sec
+    np.testing.assert_allclose(promotion.sort_values("model_name").mae_s, errors[:2], rtol=0.02)
+
+
 def test_a_saved_table_with_another_cut_is_refused(spark, medium_dir, medium_table_dir):
     with pytest.raises(ValueError, match="2026-02-22, not 2026-02-15"):
         read_features(spark, medium_dir, test_cut=date(2026, 2, 15), features_dir=medium_table_dir)
