@@ -9,14 +9,15 @@ their size are verified by exact edit distance, so nothing is reported wrongly.
 
 Tasks embed the items. The hashes of a small benchmark are broadcast and the corpus is only scanned.
 Those of a large one are joined with the hashes of the windows, and each block of the corpus gets
-back the items that it collides with. Both ways give the same result.
+back the items that it collides with. Both ways give the same result. The more items there are, the
+more coordinates a hash samples, so that chance collisions do not grow with the benchmark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -44,8 +45,9 @@ from stopwise.llm.words import PLAIN_WORDS, Words, gram_hashes, split_words
 # A longer item is indexed in parts. Wherever it occurs, one of them has no more than its share of
 # the edits.
 PART_WORDS = 64
-# Coordinates of the embedding per hash.
-N_SAMPLES = 2
+# A hash samples two coordinates of the embedding, and one more for each of these numbers that the
+# parts of its length exceed.
+CROWDS = (300, 30_000)
 # Recall is measured on so many edited items per length, and hashes are added so many at a time.
 N_PROBES = 400
 HASHES_PER_STEP = 16
@@ -69,16 +71,21 @@ class Matching:
     max_edit_rate: float = 0.2
     # The chance to find an occurrence with all allowed edits. An exact copy is always found.
     target_recall: float = 0.99
-    # Shorter items, such as "yes", occur by chance and match nothing.
+    # Shorter items, such as "yes", can occur by chance. They match only exactly, and are flagged.
     min_words: int = 5
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_edit_rate <= 0.3 and 0 < self.target_recall < 1 < self.min_words):
+        rates_fit = 0 <= self.max_edit_rate <= 0.3 and 0 < self.target_recall < 1
+        if not (rates_fit and 1 <= self.min_words <= PART_WORDS // 2):
             raise ValueError(f"Out of range: {self}")
 
     def max_edits(self, n_words: int) -> int:
-        return int(self.max_edit_rate * n_words + 1e-9)
+        return int(self.max_edit_rate * n_words + 1e-9) if n_words >= self.min_words else 0
+
+    def piece_words(self, n_words: int) -> int:
+        """The size of pieces of which a sequence has more than it may have edits."""
+        return n_words // (self.max_edits(n_words) + 1)
 
 
 def find_contamination(
@@ -90,26 +97,29 @@ def find_contamination(
     """One row per document and benchmark item (`item_id`, `text`) that it holds.
 
     Words are compared without regard to ASCII case and punctuation. A row has `doc_id`, `item_id`,
-    `item_words`, the least number of `edits`, and `end_word`, the number of the document's words up
-    to the end of that match. Null and empty texts match nothing, and a repeated item counts once.
-    Up to `shard_bytes` of items are broadcast, and more are joined. The documents are read once.
+    `item_words`, the least number of `edits`, `end_word`, the number of the document's words up to
+    the end of that match, and `is_short` for an item that may be there by chance. Null and empty
+    texts match nothing, and a repeated item counts once. Up to `shard_bytes` of items, with at most
+    as many hashes, are broadcast, and more are joined. The documents are read once.
     """
     listed = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     listed = listed.dropna().distinct().withColumn("item", F.monotonically_increasing_id())
     items = store(listed, "items")
     n_bytes = items.rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    lengths = items.rows.mapInArrow(partial(_part_lengths, matching), "length long").distinct()
-    functions = {length: calibrated_hashes(length, matching) for (length,) in lengths.collect()}
+    lengths = items.rows.mapInArrow(_count_parts, "length long, n_parts long")
+    counts = dict(lengths.groupBy("length").sum("n_parts").collect())
+    functions = {length: calibrated_hashes(length, n, matching) for length, n in counts.items()}
+    n_hashes = sum(n * functions[length].coins.shape[1] for length, n in counts.items())
 
     dealt = items.rows.repartition(n_bytes // _ITEM_BYTES_AT_ONCE + 1)
     parts = store(dealt.mapInArrow(partial(_embed, matching, functions), _PART), "parts")
     bits = parts.rows.selectExpr("explode(slots) AS slot", "shiftleft(1L, int(length) - 1) AS bit")
     screen = bits.groupBy("slot").agg(F.bit_or("bit").alias("lengths")).toArrow()
     windows = _Windows(matching, functions, screen["slot"].to_numpy(), screen["lengths"].to_numpy())
-    find = _find_by_broadcast if n_bytes <= shard_bytes else _find_by_join
+    find = _find_by_broadcast if max(n_bytes, n_hashes) <= shard_bytes else _find_by_join
     found = find(texts_of(docs), items.rows, parts.rows, windows)
     release(items, parts)
-    return found
+    return found.withColumn("is_short", F.col("item_words") < matching.min_words)
 
 
 def _find_by_broadcast(
@@ -160,11 +170,13 @@ class WalkHashes(NamedTuple):
     sampled: np.ndarray
 
     @classmethod
-    def draw(cls, length: int, count: int, random: np.random.Generator) -> WalkHashes:
+    def draw(cls, length: int, n_samples: int, random: np.random.Generator) -> WalkHashes:
         # A walk moves at every other step, so later coordinates would mostly be padding.
-        n_steps = 2 * length
+        n_steps, count = 2 * length, HASHES_PER_STEP
         coins = random.integers(0, 1 << 64, (n_steps, count), np.uint64) | np.uint64(1)
-        return cls(coins, random.integers(0, n_steps, (N_SAMPLES, count)))
+        # Each sample has a stretch of the walk to itself, as close ones would read the same word.
+        places = (np.arange(n_samples)[:, None] + random.random((n_samples, count)) / 2) / n_samples
+        return cls(coins, (places * n_steps).astype(int))
 
     def __call__(self, sequences: np.ndarray) -> np.ndarray:
         """The hashes, by function and row. Past the end of a row, a walk reads zeros."""
@@ -181,15 +193,15 @@ class WalkHashes(NamedTuple):
         return hashes
 
 
-def calibrated_hashes(length: int, matching: Matching) -> WalkHashes:
+def calibrated_hashes(length: int, n_parts: int, matching: Matching) -> WalkHashes:
     """As many hash functions as it takes for the target recall on fully edited sequences."""
     random = np.random.default_rng([matching.seed, length])
-    n_edits = matching.max_edits(length)
+    n_edits, n_samples = matching.max_edits(length), 2 + sum(n_parts > crowd for crowd in CROWDS)
     with_context = random.integers(1, 1 << 64, (N_PROBES, length + n_edits), np.uint64)
     originals, edited = with_context[:, :length], _edited(with_context, length, n_edits, random)
     drawn = []
     while len(originals) > (1 - matching.target_recall) * N_PROBES:
-        drawn.append(WalkHashes.draw(length, HASHES_PER_STEP, random))
+        drawn.append(WalkHashes.draw(length, n_samples, random))
         before, after = np.hsplit(drawn[-1](np.vstack([originals, edited])), 2)
         missed = (before != after).all(axis=0)
         originals, edited = originals[missed], edited[missed]
@@ -273,7 +285,7 @@ class _Windows:
 
     matching: Matching
     functions: dict[int, WalkHashes]
-    # The first bits of the hashes of word pairs, and for each a bit per length whose parts hold it.
+    # The slots of word pairs and pieces, and for each a bit per length whose parts hold it.
     slots: np.ndarray
     lengths: np.ndarray
 
@@ -281,12 +293,23 @@ class _Windows:
         """Each length, and the starts of its windows."""
         screen = np.zeros(1 << _SCREEN_BITS, np.uint64)
         screen[self.slots] = self.lengths.view(np.uint64)
-        lengths_at = screen[_pair_slots(words.hashes)]
-        known = np.flatnonzero(lengths_at)
-        lengths_at = lengths_at[known]
+
+        @cache
+        def known(size: int) -> tuple[np.ndarray, np.ndarray]:
+            first, second = _slots(words.hashes, size)
+            places = np.flatnonzero(screen[first])
+            return places, screen[first[places]] & screen[second[places]]
+
+        def shared(size: int, length: int) -> np.ndarray:
+            places, lengths = known(size)
+            return places[lengths & np.uint64(1 << length - 1) != 0]
+
         for length in self.functions:
-            shared = known[lengths_at & np.uint64(1 << length - 1) != 0]
-            yield length, self._starts(words, shared, length)
+            pieces = shared(self.matching.piece_words(length), length)
+            if self.matching.max_edits(length):
+                yield length, self._starts(words, shared(2, length), pieces, length)
+            else:
+                yield length, pieces
 
     def hashed(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
         """The hashes of a block's windows, each with the starts of the windows that have it."""
@@ -307,11 +330,14 @@ class _Windows:
                     }
                 )
 
-    def _starts(self, words: Words, shared: np.ndarray, length: int) -> np.ndarray:
+    def _starts(
+        self, words: Words, shared: np.ndarray, pieces: np.ndarray, length: int
+    ) -> np.ndarray:
         """Where the windows start that are worth embedding.
 
         An edit spoils at most two pairs of neighbouring words. So a window with too few `shared`
-        pairs, those that occur in any part of its length, cannot be where one of them begins.
+        pairs, those that occur in any part of its length, cannot be where one of them begins. Nor
+        can one that is not followed by any of the `pieces`, of which the edits must spare one.
         """
         needed = length - 1 - 2 * self.matching.max_edits(length)
         first, last = shared[: max(0, len(shared) - needed + 1)], shared[needed - 1 :]
@@ -320,7 +346,9 @@ class _Windows:
         text = np.searchsorted(words.offsets, first, "right") - 1
         earliest = np.maximum(last + 2 - length, words.offsets[text])
         within = last + 2 <= words.offsets[text + 1]
-        return sorted_distinct(ranges(earliest[within], (first - earliest + 1)[within]))
+        starts = sorted_distinct(ranges(earliest[within], (first - earliest + 1)[within]))
+        reach = length + self.matching.max_edits(length) - self.matching.piece_words(length)
+        return starts[pieces.searchsorted(starts) < pieces.searchsorted(starts + reach, "right")]
 
 
 class _Table(NamedTuple):
@@ -362,8 +390,10 @@ def _window_hashes(functions: WalkHashes, words: Words, starts: np.ndarray) -> n
     return functions(windows).ravel().view(np.int64)
 
 
-def _pair_slots(words: np.ndarray) -> np.ndarray:
-    return (gram_hashes(words, 2) >> np.uint64(64 - _SCREEN_BITS)).view(np.int64)
+def _slots(words: np.ndarray, size: int) -> np.ndarray:
+    """Two places in the screen for the `size` words from each position on."""
+    hashes = (gram_hashes(words, size) >> np.uint64(64 - 2 * _SCREEN_BITS)).view(np.int64)
+    return np.stack([hashes >> _SCREEN_BITS, hashes & (1 << _SCREEN_BITS) - 1])
 
 
 def _edited(rows: np.ndarray, length: int, n_edits: int, random: np.random.Generator) -> np.ndarray:
@@ -380,21 +410,20 @@ def _edited(rows: np.ndarray, length: int, n_edits: int, random: np.random.Gener
     return words[row_starts[:, None] + np.arange(length)]
 
 
-def _parts(items: pa.Table, matching: Matching) -> dict[int, list[tuple[int, np.ndarray]]]:
+def _parts(items: pa.Table) -> dict[int, list[tuple[int, np.ndarray]]]:
     """By length, the parts of the items, each with its item's number."""
     words, by_length = split_words(items["text"], PLAIN_WORDS), {}
     for number, item in zip(items["item"].to_pylist(), np.split(words.hashes, words.offsets[1:-1])):
-        if len(item) >= matching.min_words:
+        if len(item):
             for part in np.array_split(item, -(-len(item) // PART_WORDS)):
                 by_length.setdefault(len(part), []).append((number, part))
     return by_length
 
 
-def _part_lengths(
-    matching: Matching, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for items in regroup(batches, "text", _ITEM_BYTES_AT_ONCE):
-        yield pa.record_batch({"length": np.array(list(_parts(items, matching)), np.int64)})
+        for length, parts in _parts(items).items():
+            yield pa.record_batch({"length": [length], "n_parts": [len(parts)]})
 
 
 def _embed(
@@ -404,14 +433,16 @@ def _embed(
         return nest(rows.ravel().view(np.int64), offsets_of(np.full(len(rows), rows.shape[1])))
 
     for items in regroup(batches, "text", _ITEM_BYTES_AT_ONCE):
-        for length, numbered in _parts(items, matching).items():
+        for length, numbered in _parts(items).items():
             numbers, parts = map(np.array, zip(*numbered))
+            size, n_pieces = matching.piece_words(length), matching.max_edits(length) + 1
+            slots = np.hstack([_slots(parts.T, 2), _slots(parts.T, size)[:, ::size][:, :n_pieces]])
             yield pa.record_batch(
                 {
                     "item": numbers,
                     "length": np.full(len(parts), length),
                     "hashes": listed(functions[length](parts).T),
-                    "slots": listed(np.array([_pair_slots(part) for part in parts])),
+                    "slots": listed(slots.reshape(-1, len(parts)).T),
                 }
             )
 

@@ -1,8 +1,9 @@
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stopwise.llm import jobs
+from stopwise.llm import decontamination, jobs
 from stopwise.llm.decontamination import Matching, best_match, find_contamination
 from stopwise.sources.inputs import read_table
 from stopwise.sources.literals import listed
@@ -39,7 +40,7 @@ def test_edited_items_are_found_and_nothing_else(spark, small_blocks):
         rows.append((doc_id, f" {prose.edited(items[item_id], n_edits)} ".join(around)))
         edits, end = by_table(item, rows[-1][1].split())
         if edits <= limit:
-            expected.add((doc_id, item_id, len(item), edits, end))
+            expected.add((doc_id, item_id, len(item), edits, end, False))
     benchmark = listed(spark, ITEMS, enumerate(items))
     found = set(find_contamination(documents(spark, rows), benchmark, shard_bytes=2000).collect())
     assert {match for match in expected if match[3] == 0} <= found <= expected
@@ -64,6 +65,34 @@ def test_a_large_benchmark_gives_the_same_matches_from_one_read(spark, small_blo
     assert n_read.value == docs.count()
 
 
+def test_chance_collisions_stay_few_and_recall_high_with_many_items(spark, monkeypatch):
+    prose, n_hits, join = Prose(11), [], decontamination._find_by_join
+    items = [" ".join(words) for words in np.reshape(prose.words(25 * 20_000), (-1, 25)).tolist()]
+    planted = [f"{prose.text(60)} {prose.edited(item, 5)} {prose.text(60)}" for item in items[:400]]
+
+    def counting(texts, listed_items, parts, windows):
+        block = texts.selectExpr("text", "0L AS block").toArrow()
+        known = np.sort(parts.selectExpr("explode(hashes)").toArrow()[0].to_numpy())
+        for asked in (batch["hash"].to_numpy() for batch in windows.hashed(block)):
+            n_hits.append(np.sum(known.searchsorted(asked, "right") - known.searchsorted(asked)))
+        return join(texts, listed_items, parts, windows)
+
+    monkeypatch.setattr(decontamination, "_find_by_join", counting)
+    docs = documents(spark, list(enumerate(planted)))
+    found = find_contamination(docs, listed(spark, ITEMS, enumerate(items)), shard_bytes=0)
+    assert found.where("doc_id = item_id").count() >= 0.99 * len(planted)
+    assert 0 < sum(n_hits) < sum(len(text.split()) for text in planted)
+
+
+@pytest.mark.parametrize("shard_bytes", [0, 4000])
+def test_short_items_match_exactly_and_are_flagged(spark, shard_bytes):
+    texts = ["It is Paris, France.", "Paris in France", "paris", "france 42", "one two six four"]
+    items = listed(spark, ITEMS, enumerate(["Paris France", "42", "one two three four", "?"]))
+    docs = documents(spark, list(enumerate(texts)), 1)
+    found = find_contamination(docs, items, Matching(max_edit_rate=0.3), shard_bytes)
+    assert sorted(found.collect()) == [(0, 0, 2, 0, 4, True), (3, 1, 1, 0, 2, True)]
+
+
 def test_odd_documents_and_items(spark):
     prose = Prose(6)
     item = prose.text(20)
@@ -73,8 +102,9 @@ def test_odd_documents_and_items(spark):
     rows = list(enumerate(texts))
     items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "one"), (None, item)]
     found = find_contamination(documents(spark, rows + rows[1:2], 1), listed(spark, ITEMS, items))
-    assert sorted(found.collect()) == sorted(
-        (doc_id, item_id, 20, 0, end)
+    assert found.where("is_short").collect() == [(texts.index("one"), 5, 1, 0, 1, True)]
+    assert sorted(found.where("NOT is_short").collect()) == sorted(
+        (doc_id, item_id, 20, 0, end, False)
         for doc_id, end in [(0, 100_020), (1, 20), (1, 20), (2, 20)]
         for item_id in (1, 2)
     )
