@@ -61,13 +61,51 @@ _NOTICES = {
     "All-Rights-Reserved": "All rights reserved",
 }
 
+# The whole texts of the short permissive licenses.
+_MIT_REST = (
+    ", and to permit persons to whom the Software is furnished to do so, subject to the following"
+    " conditions: The above copyright notice and this permission notice shall be included in all"
+    ' copies or substantial portions of the Software. The software is provided "as is", without'
+    " warranty of any kind, express or implied, including but not limited to the warranties of"
+    " merchantability, fitness for a particular purpose and noninfringement. In no event shall the"
+    " authors or copyright holders be liable for any claim, damages or other liability, whether in"
+    " an action of contract, tort or otherwise, arising from, out of or in connection with the"
+    " software or the use or other dealings in the software"
+)
+_BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions"
+    " and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided"
+    " with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written"
+    " permission.",
+)
+_BSD_REST = (
+    " provided that the following conditions are met: {} This software is provided by the copyright"
+    ' holders and contributors "as is" and any express or implied warranties, including, but not'
+    " limited to, the implied warranties of merchantability and fitness for a particular purpose"
+    " are disclaimed. In no event shall the copyright holder or contributors be liable for any"
+    " direct, indirect, incidental, special, exemplary, or consequential damages (including, but"
+    " not limited to, procurement of substitute goods or services; loss of use, data, or profits;"
+    " or business interruption) however caused and on any theory of liability, whether in contract,"
+    " strict liability, or tort (including negligence or otherwise) arising in any way out of the"
+    " use of this software, even if advised of the possibility of such damage"
+)
+FULL_TEXTS = {
+    "MIT": _NOTICES["MIT"] + _MIT_REST,
+    "BSD-2-Clause": _NOTICES["BSD"] + _BSD_REST.format(" ".join(_BSD_CONDITIONS[:2])),
+    "BSD-3-Clause": _NOTICES["BSD"] + _BSD_REST.format(" ".join(_BSD_CONDITIONS)),
+}
+
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of license and wording."""
     names = _all_names()
     statements = [(key, f"licensed under {name}") for key, forms in names.items() for name in forms]
     tags = [(key, f"SPDX-License-Identifier: {key}") for key in [*names, "Unlicense"]]
-    return statements + tags + list(_NOTICES.items())
+    return [*statements, *tags, *FULL_TEXTS.items(), *_NOTICES.items()]
 
 
 def bare_names() -> list[tuple[str, str]]:

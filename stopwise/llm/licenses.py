@@ -1,20 +1,21 @@
 """Recognise license notices by conditional compression.
 
-A sentence that quotes a template compresses much better when Zstandard is given that template as
-a raw dictionary. The templates are ranked by the bytes they save. Compression cannot tell that
-"Lesser" or "not" changes everything, so each is then aligned with the sentence word by word
-and confirmed only if the differences are few and harmless. The corpus is scanned once, unshuffled.
+A block of text that quotes a template compresses much better when Zstandard is given that template
+as a raw dictionary. The templates are ranked by the bytes they save, and the first that the block
+resembles wins: a whole license over its opening sentence, three clauses over two. Compression
+cannot tell that "Lesser" or "not" changes everything, so the winner is aligned with the block word
+by word and confirmed only if the differences are few and harmless. The corpus is scanned once,
+unshuffled.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -33,25 +34,37 @@ _GRANTS = ("licenced", "released", "distributed", "published", "available", "pro
 # The share of a template's words that may differ in a confirmed notice, and in any reported one.
 # A short statement must therefore match in every word.
 CONFIRMED_DIFFERENCE, REPORTED_DIFFERENCE = 0.1, 0.5
+# So many words more than the template has are a clause of their own.
+ADDED_CLAUSE_WORDS = 5
+# Savings that differ by no more than this are rounding, and count as a tie.
+TIE_BYTES = 3
 
 # Words that are dropped before comparing.
 _FILLERS = {"the", "a", "an", "of", "terms", "version", "v", "gnu"}
 # Words that never differ harmlessly. Nor do numbers.
-_NEGATIONS = {"not", "no", "non", "never", "neither", "nor", "except"}
+_NEGATIONS = {"not", "no", "non", "never", "neither", "nor", "none", "nothing", "except"}
 _QUALIFIERS = {"general", "lesser", "library", "affero", "noncommercial", "only", "without", "sell"}
+# A template of several sentences is looked for where a sentence has most of its first words.
+_OPENING_WORDS = 12
 # Words that do not point to a license. Nor do numbers.
 _COMMON = set("all and any are as at by can for in is it or that this to use with you your".split())
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+?(?=v\d)|[^\W\d_]+")
 _SENTENCE_END = re.compile(r"[.!?](?<!\bv\.)\s|\n\s*\n")
 _CLAUSE_END = re.compile(r"""[\n,;:()\[\]<>|"“”–—]|\s[-/]\s""")
+_LIST_NUMBER = re.compile(r"(?<=[.:;])(?<!\bv\.)[\s*#/]+\(?\d[.)](?=\s+[a-z])")
+# An SPDX tag, whose expression joins the ids of licenses and exceptions by operators.
+_ID = r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?"
+_OPERATOR = r"[ )]+(?:and|or|with)[ (]+"
+_TAG = re.compile(rf"spdx-license-identifier:[\s*#(]*({_ID}(?:{_OPERATOR}{_ID})*)", re.IGNORECASE)
+_TAG_WORDS = ("spdx", "license", "identifier")
 _NOTICE = "license: string, confirmed: boolean, size_reduction: double, differences: array<string>"
 
 
 class Notice(NamedTuple):
     license: str
     confirmed: bool
-    # The share of the sentence's compressed size that the template saves.
+    # The share of the block's compressed size that the template saves.
     size_reduction: float
     # Words of the template that are missing, as -word, and words that were put in, as +word.
     differences: list[str]
@@ -62,6 +75,15 @@ class _Template(NamedTuple):
     words: tuple[str, ...]
     is_bare_name: bool
 
+    @classmethod
+    def of(cls, name: str, wording: str, is_bare_name: bool) -> _Template:
+        tag = _TAG.fullmatch(wording)
+        return cls(name, _tag_words(tag[1]) if tag else tuple(_words(wording)), is_bare_name)
+
+    @property
+    def is_tag(self) -> bool:
+        return self.words[:-1] == _TAG_WORDS
+
     @property
     def max_edits(self) -> int:
         return math.ceil(REPORTED_DIFFERENCE * len(self.words)) - 1
@@ -82,16 +104,36 @@ class _Template(NamedTuple):
         return len(distinctive.intersection(words)) >= min(2, len(distinctive))
 
 
+class _Block:
+    """The words of a block, and the numbers of those at which its sentences and clauses start."""
+
+    def __init__(self, text: str) -> None:
+        self.words, self.sentences, self.clauses = [], [], [0]
+        for sentence in _SENTENCE_END.split(_LIST_NUMBER.sub("", text)):
+            self.sentences.append(len(self.words))
+            for clause in _CLAUSE_END.split(sentence):
+                self.words += _words(clause)
+                self.clauses.append(len(self.words))
+
+    def negations(self, span: range) -> set[str]:
+        """Those before a span in its sentence, since any "but", and after it in its clause."""
+        start = self.sentences[bisect_right(self.sentences, span.start) - 1]
+        before = " ".join(["", *self.words[start : span.start], ""]).split(" but ")[-1].split()
+        after = self.words[span.stop : self.clauses[bisect_left(self.clauses, span.stop)]]
+        return _NEGATIONS.intersection(before) | {"not", "never"}.intersection(after)
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, cue: str | None = None
 ) -> DataFrame:
     """Per document `doc_id` and its `notices`, one per license, the confirmed and closest first.
 
-    `templates` are pairs of license and wording, each one sentence. Standard licenses among them
-    are also known by their bare names. Sentences are read if they match the pattern `cue`, which by
-    default is derived from the templates. A notice that departs from its template, or a name that
-    is only mentioned in running text, is listed as unconfirmed, for a person to read. A null or
-    empty text has no notices, and repeated rows are scanned each.
+    `templates` are pairs of license and wording. Standard licenses among them are also known by
+    their bare names. A block starts with a sentence that matches the pattern `cue`, which by default
+    is derived from the templates. A notice that departs from its template or is negated, a name that
+    is only mentioned, and an unknown id in an SPDX tag are listed as unconfirmed, for a person to
+    read. Of templates that save equally much, a confirmed one wins, then the closest and longest,
+    then the first by license. A null or empty text has no notices; repeated rows are scanned each.
     """
     templates = standard_templates() if templates is None else list(templates)
     schema = StructType.fromDDL(f"doc_id long, notices array<struct<{_NOTICE}>>")
@@ -116,9 +158,15 @@ class LicenseScanner:
         licenses = {name for name, _ in templates}
         wordings = [(name, wording, False) for name, wording in templates]
         wordings += [(name, wording, True) for name, wording in bare_names() if name in licenses]
-        parsed = (_Template(name, tuple(_words(wording)), bare) for name, wording, bare in wordings)
-        self._templates = list(dict.fromkeys(parsed))
-        self.cue = _cue_pattern(self._templates) if cue is None else cue
+        self._templates = list(dict.fromkeys(_Template.of(*wording) for wording in wordings))
+        # How far a block goes on after each opening of a template of several sentences.
+        self._extents, openers = {}, []
+        for name, wording, is_bare_name in sorted(wordings, key=lambda entry: len(entry[1])):
+            first, *more = _SENTENCE_END.split(wording, maxsplit=1)
+            openers.append(_Template.of(name, first, is_bare_name))
+            if more:
+                self._extents[frozenset(openers[-1].words[:_OPENING_WORDS])] = 2 * len(wording)
+        self.cue = _cue_pattern(openers) if cue is None else cue
         self._cue = re.compile(self.cue)
         self._holders = {}
         for number, template in enumerate(self._templates):
@@ -126,70 +174,109 @@ class LicenseScanner:
                 self._holders.setdefault(word, []).append(number)
         self._plain = _compressor([])
         self._primed = [_compressor(template.words) for template in self._templates]
-        self._reach = 2 * max((len(wording) for _, wording, _ in wordings), default=0)
+        self._reach = 20 * max((len(opener.words) for opener in openers), default=0)
         # The same few notices recur throughout a corpus.
         self._judged = lru_cache(1 << 12)(self._judge)
 
     def notices(self, text: bytes) -> list[Notice]:
-        blocks = self._blocks(text.decode(errors="replace").lower())
+        parts = _TAG.split(text.decode(errors="replace"))
+        blocks = (block for prose in parts[::2] for block in self._blocks(prose.lower()))
         found = [notice for block in blocks for notice in self._judged(block)]
+        ids = (name for tag in parts[1::2] for name in re.split(f"(?i){_OPERATOR}", tag))
+        found += map(self._judge_id, ids)
         best = {}
         for notice in sorted(found, key=lambda n: (not n.confirmed, -n.size_reduction, n.license)):
             best.setdefault(notice.license, notice)
         return list(best.values())
 
+    def ranked(self, words: Sequence[str]) -> list[tuple[_Template, int, float]]:
+        """The templates that lack few enough words to match, with the bytes and share they save."""
+        shared = Counter(number for word in set(words) for number in self._holders.get(word, ()))
+        data, sizes = _spelled(words), []
+        for number, n_shared in shared.items():
+            template = self._templates[number]
+            if len(template.words) - n_shared <= template.max_edits:
+                sizes.append((len(self._primed[number].compress(data)), template))
+        plain = len(self._plain.compress(data)) if sizes else 1
+        return [(template, plain - size, 1 - size / plain) for size, template in sorted(sizes)]
+
     def _blocks(self, text: str) -> Iterator[str]:
-        """The sentence around each cue, as far as any template could reach from there."""
+        """The sentence around each cue. One that opens a longer template takes in what follows."""
+        opened, open_until, last = None, 0, None
         for cue in self._cue.finditer(text):
             before = text[max(0, cue.start() - self._reach) : cue.start()]
             after = text[cue.start() : cue.start() + self._reach]
-            yield _SENTENCE_END.split(before)[-1] + _SENTENCE_END.split(after, maxsplit=1)[0]
-
-    def _judge(self, block: str) -> list[Notice]:
+            start = cue.start() - len(_SENTENCE_END.split(before)[-1])
+            end = cue.start() + len(_SENTENCE_END.split(after, maxsplit=1)[0])
+            if (start, end) == last:
+                continue
+            last, words = (start, end), set(_words(text[start:end]))
+            openings = (first for first in self._extents if 4 * len(first - words) < len(first))
+            extents = [self._extents[first] for first in openings]
+            if opened is not None and (start >= open_until or extents and start >= opened[1]):
+                yield text[opened[0] : min(start, open_until)]
+                opened = None
+            if opened is None and not extents:
+                yield text[start:end]
+            elif opened is None:
+                opened, open_until = last, end + max(extents)
+            elif end > open_until:
+                yield text[start:end]
+        if opened is not None:
+            yield text[opened[0] : open_until]
+
+    def _judge(self, text: str) -> list[Notice]:
         """The confirmed notices and the mentions in a block, or else the nearest miss if any."""
-        clauses = [_words(clause) for clause in _CLAUSE_END.split(block)]
-        words, breaks = sum(clauses, []), {0, *accumulate(map(len, clauses))}
-        notices, unread = [], [range(len(words))]
+        block, notices = _Block(text), []
+        unread = [range(len(block.words))]
         while unread:
             part = unread.pop()
-            matches = self._matches(words, part, breaks)
-            *_, notice, span = min(matches, key=itemgetter(0, 1), default=(None, None))
+            notice, span = self._winner(block, part)
             if notice and (notice.confirmed or not notice.differences or not notices):
                 notices.append(notice)
                 unread += [range(part.start, span.start), range(span.stop, part.stop)]
         return notices
 
-    def _matches(
-        self, sentence: list[str], part: range, breaks: set[int]
-    ) -> Iterator[tuple[bool, int, Notice, range]]:
-        """The templates that part of a sentence resembles, in a form that sorts the best first."""
-        words = sentence[part.start : part.stop]
-        for template, reduction in self._ranked(words):
-            span, n_edits, differences = align(template.words, words)
-            before, quoted = words[: span.start], words[span.start : span.stop]
-            if n_edits > template.max_edits or not template.is_hinted_at(quoted):
-                continue
-            span, against = part[span.start : span.stop], _NEGATIONS.intersection(before[-2:])
-            close = n_edits <= CONFIRMED_DIFFERENCE * len(template.words)
-            if template.is_bare_name:
-                against = _NEGATIONS.intersection(sentence[: span.start])
-                against |= _QUALIFIERS.intersection(before[-1:])
-                close = close and {span.start, span.stop} <= breaks
-            differences = [f"+{word}" for word in sorted(against)] + differences
-            confirmed = close and not any(_is_decisive(change[1:]) for change in differences)
-            notice = Notice(template.license, confirmed, reduction, differences)
-            yield not confirmed, 2 * n_edits - len(template.words), notice, span
-
-    def _ranked(self, words: list[str]) -> list[tuple[_Template, float]]:
-        """The templates that lack few enough words to match, by the share of bytes they save."""
-        shared = Counter(number for word in set(words) for number in self._holders.get(word, ()))
-        data, sizes = _spelled(words), []
-        for number, n_shared in shared.items():
-            template = self._templates[number]
-            if len(template.words) - n_shared <= template.max_edits:
-                sizes.append((len(self._primed[number].compress(data)), number))
-        plain = len(self._plain.compress(data)) if sizes else 1
-        return [(self._templates[number], 1 - size / plain) for size, number in sorted(sizes)]
+    def _winner(self, block: _Block, part: range) -> tuple[Notice | None, range | None]:
+        """Go down the ranking to the first template that part of a block resembles, and its ties."""
+        tied, enough = [], -math.inf
+        for template, saved, reduction in self.ranked(block.words[part.start : part.stop]):
+            if saved < enough:
+                break
+            if not template.is_tag and (match := _compare(template, block, part)):
+                span, n_edits, confirmed, differences = match
+                order = not confirmed, 2 * n_edits - len(template.words), template.license
+                notice = Notice(template.license, confirmed, reduction, differences)
+                tied.append((order, notice, span))
+                enough = max(enough, saved - TIE_BYTES)
+        return min(tied, key=lambda entry: entry[0], default=(None, None, None))[1:]
+
+    def _judge_id(self, name: str) -> Notice:
+        """An id counts only as a whole. One without a template is listed as it is written."""
+        words = _tag_words(name)
+        for template, _, reduction in self.ranked(words):
+            if template.words == words:
+                return Notice(template.license, True, reduction, [])
+        return Notice(name, False, 0.0, [f"+{words[-1]}"])
+
+
+def _compare(
+    template: _Template, block: _Block, part: range
+) -> tuple[range, int, bool, list[str]] | None:
+    """Where part of a block resembles a template, the edits, the verdict and the differences."""
+    span, n_edits, differences = align(template.words, block.words[part.start : part.stop])
+    span = part[span.start : span.stop]
+    quoted = block.words[span.start : span.stop]
+    if n_edits > template.max_edits or not template.is_hinted_at(quoted):
+        return None
+    against, close = block.negations(span), n_edits <= CONFIRMED_DIFFERENCE * len(template.words)
+    close = close and len(quoted) - len(template.words) < ADDED_CLAUSE_WORDS
+    if template.is_bare_name:
+        against |= _QUALIFIERS.intersection(block.words[part.start : span.start][-1:])
+        close = close and {span.start, span.stop}.issubset(block.clauses)
+    differences = [f"+{word}" for word in sorted(against)] + differences
+    is_harmless = not any(_is_decisive(change[1:]) for change in differences)
+    return span, n_edits, close and is_harmless, differences
 
 
 def align(template: Sequence[str], words: Sequence[str]) -> tuple[range, int, list[str]]:
@@ -236,11 +323,15 @@ def _is_decisive(word: str) -> bool:
 
 
 def _words(text: str) -> list[str]:
-    found = _WORD.findall(text.lower().replace("n't", " not"))
+    found = _WORD.findall(re.sub(r"n['’ʼ]t\b|(?<=\bcan)not\b", " not", text.lower()))
     found = ("licensed" if word in _GRANTS else word.removesuffix(".0") for word in found)
     return ["license" if word == "licence" else word for word in found if word not in _FILLERS]
 
 
+def _tag_words(name: str) -> tuple[str, ...]:
+    return *_TAG_WORDS, re.sub(r"(-only|-or-later|\+)$", "", name.lower())
+
+
 def _spelled(words: Sequence[str]) -> bytes:
     # Zstandard looks for no match in the last few bytes, nor in a very short dictionary.
     return " ".join(words).encode() + b" 01234567"

@@ -1,9 +1,11 @@
 """License scans. The notices here are made up or altered for the tests."""
 
+import textwrap
+
 import pytest
 
-from stopwise.llm import jobs
-from stopwise.llm.license_templates import bare_names, standard_templates
+from stopwise.llm import jobs, licenses
+from stopwise.llm.license_templates import FULL_TEXTS, bare_names, standard_templates
 from stopwise.llm.licenses import LicenseScanner, align, scan_licenses
 from stopwise.sources.inputs import read_table
 from tests.llm.corpus import ODD_TEXTS, Prose, documents
@@ -24,7 +26,7 @@ def test_each_template_is_told_from_all_others(name, wording):
 
 
 @pytest.mark.parametrize(
-    "text, licenses",
+    "text, names",
     [
         ("Distributed under the terms of the GNU GPLv3.", ["GPL-3.0"]),
         ("Code is released under MIT and text is available under CC BY 4.0", ["CC-BY-4.0", "MIT"]),
@@ -32,12 +34,81 @@ def test_each_template_is_told_from_all_others(name, wording):
         ("It isn't released under the Apache License, Version 2.0.", []),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("Licensed under the Example Public License 2.0.", []),
+        ("This code cannot be distributed under the MIT License.", []),
+        ("This work is not, and never will be, licensed under the MIT License.", []),
+        ("It isn’t released under the Apache License, Version 2.0.", []),
+        ("No part of this work is licensed under the MIT License.", []),
+        ("Code licensed under the MIT License is not accepted.", []),
+        ("Do not ask. It is not licensed under GPL v3 but released under MIT.", ["MIT"]),
+        ("Licensed under Apache 2.0; you may not use it except in compliance.", ["Apache-2.0"]),
         ("Some rights reserved.", []),
         ("A driving license lay under the table.", []),
     ],
 )
-def test_wording_decides(text, licenses):
-    assert confirmed(text) == licenses
+def test_wording_decides(text, names):
+    assert confirmed(text) == names
+
+
+@pytest.mark.parametrize(
+    "expression, notices",
+    [
+        ("MIT AND GPL-3.0-only", [("GPL-3.0", True), ("MIT", True)]),
+        ("(ISC OR GPL-2.0+) WITH Some-1", [("GPL-2.0", True), ("ISC", True), ("Some-1", False)]),
+        ("MIT-0", [("MIT-0", False)]),
+        ("BUSL-1.1", [("BUSL-1.1", False)]),
+    ],
+)
+def test_every_id_of_a_tag_counts_as_a_whole(expression, notices):
+    found = SCANNER.notices(f"/* SPDX-License-Identifier: {expression} */".encode())
+    assert sorted(notice[:2] for notice in found) == notices
+
+
+def as_printed(name):
+    """A whole license with numbered clauses, in a comment of short lines."""
+    text = FULL_TEXTS[name].replace("name of the copyright holder", "name of Example")
+    for number, start in enumerate(["Redistributions of", "Redistributions in", "Neither"], 1):
+        text = text.replace(f" {start}", f"\n\n{number}. {start}")
+    lines = (line for part in f"{text}.".split("\n") for line in textwrap.wrap(part) or [""])
+    return "".join(f" * {line}\n" for line in lines)
+
+
+def test_whole_licenses_are_told_apart_also_in_a_row():
+    for name in FULL_TEXTS:
+        assert [notice[:2] for notice in SCANNER.notices(as_printed(name).encode())] == [(name, True)]
+    assert confirmed("".join(map(as_printed, FULL_TEXTS))) == sorted(FULL_TEXTS)
+
+
+def test_a_clause_added_after_the_grant_is_seen():
+    clause = "Users owe the author a yearly fee."
+    text = FULL_TEXTS["MIT"].replace("The software is provided", f"{clause} The software is provided")
+    (notice,) = SCANNER.notices(text.encode())
+    assert notice[:2] == ("MIT", False)
+    assert notice.differences == ["+users", "+owe", "+author", "+yearly", "+fee"]
+
+
+def test_the_ranking_by_compression_picks_the_winner():
+    class Scrambled(LicenseScanner):
+        def ranked(self, words):
+            return [(template, -saved, 0.0) for template, saved, _ in super().ranked(words)[::-1]]
+
+    found = Scrambled(standard_templates()).notices(as_printed("BSD-3-Clause").encode())
+    assert "BSD-3-Clause" not in [notice.license for notice in found]
+
+
+def test_aligning_whole_texts_with_every_template_finds_the_same():
+    prose = Prose(7)
+    templates = [(name, licenses._words(wording)) for name, wording in standard_templates()]
+    for _, wording in prose.random.sample(standard_templates(), 30) + list(FULL_TEXTS.items()):
+        text = f"{prose.text(15)}. {wording}.\n{prose.text(15)}"
+        words = licenses._words(text)
+        exact = [(len(wanted), name) for name, wanted in templates if not align(wanted, words)[1]]
+        assert confirmed(text) == [max(exact)[1]]
+
+
+def test_equally_good_templates_go_to_the_first_license():
+    wording = "You can buy me a beer in return"
+    scanner = LicenseScanner([("Zeta", wording), ("Alpha", wording)])
+    assert [notice.license for notice in scanner.notices(wording.encode())] == ["Alpha"]
 
 
 SHORT_FORMS = {
