@@ -8,11 +8,16 @@ Scalable Processing of String Similarity Join", 2013).
 A group of a million near copies has too many links to list, and its component needs only a tree of
 them. So documents are first tried against a single pivot each, and after that only pairs from
 different components are looked at. No link that would join two components is missed.
+
+Texts assembled from common paragraphs share prefixes under every order without being similar. Each
+entry of the index therefore carries a parity bitmap of its set (Sandes et al., "Bitmap Filter",
+2020), which rules such pairs out within the join, before they are shuffled or stored.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import count
@@ -48,6 +53,8 @@ log = logging.getLogger(__name__)
 PAIRS_PER_ENTRY = 8
 # A long list of the index is cut into cells of this many entries, which different tasks pair up.
 CELL_SIZE = 512
+# The bitmap of a set, in 64-bit words. It tells sets of up to a hundred shingles per word apart.
+PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -66,6 +73,12 @@ class Jaccard:
         """Whether two sets with this overlap and sum of sizes are linked."""
         return overlap.cast("long") * (100 + self.percent) >= total_size * self.percent
 
+    def may_suffice(self, a: Column, b: Column) -> Column:
+        """Whether two bitmaps allow a link. Each bit that differs is a shingle of only one set."""
+        bits = (a["parity"][no].bitwiseXOR(b["parity"][no]) for no in range(PARITY_WORDS))
+        twice_overlap = a["n_shared"] + b["n_shared"] - sum(map(F.bit_count, bits))
+        return self.suffices(twice_overlap, 2 * (a["size"] + b["size"]))
+
     def tally(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         shingles, members, _ = self._sets(block)
         return shingles, np.bincount(members, minlength=len(shingles))
@@ -87,12 +100,16 @@ class Jaccard:
         shingles, frequency = shingles[used], frequency[used]
         offsets = offsets_of(n_shared * linkable)
         commonness = sum_by_piece(np.log(frequency[members]), offsets) / np.maximum(sizes, 1)
+        bits = (shingles % np.uint64(64 * PARITY_WORDS)).view(np.int64)[members]
+        parity = np.zeros((len(sizes), PARITY_WORDS), np.int64)
+        np.bitwise_xor.at(parity, (owners_of(offsets), bits >> 6), 1 << (bits & 63))
         columns = {
             "doc_id": block["doc_id"],
             "size": sizes,
             "digest": pa.array([blake2b(s).digest()[:16] for s in sets], pa.binary(), ~linkable),
             "commonness": commonness,
             "shared": nest(shingles[members].view(np.int64), offsets),
+            "parity": nest(parity[linkable].ravel(), offsets_of(linkable * PARITY_WORDS)),
         }
         owner, in_prefix = owners_of(offsets) << 32, ranges(offsets[:-1], n_prefix)
         for order, name in enumerate(self.prefix_names):
@@ -138,7 +155,7 @@ def similar_pairs(docs: DataFrame, rule: Jaccard = Jaccard()) -> SimilarPairs:
     index = _prefix_index(distinct.rows)
     lists = store(_open_lists(index.rows), "lists", index.rows)
     entries = attach(index.rows, lists.rows, ["shingle"], "inner", "doc_id")
-    pairs = _verified(_pairs_across(entries, rule), distinct.rows, rule)
+    pairs = _verified(_pairs_across(entries, distinct.rows, rule), distinct.rows, rule)
     release(index, lists)
     ends = "greatest(doc_id, other) AS doc_id", "least(doc_id, other) AS other"
     return SimilarPairs(pairs.selectExpr(*ends, "similarity").distinct(), copies)
@@ -166,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFra
 def _describe(docs: DataFrame, rule: Jaccard) -> Stored:
     blocks = store_blocks(texts_of(docs))
     frequencies = count_keys(blocks.rows, rule.tally, blocks.n_bytes // 8)
-    lists = ", ".join(f"{name} array<long>" for name in ["shared", *rule.prefix_names])
+    lists = ", ".join(f"{name} array<long>" for name in ["shared", "parity", *rule.prefix_names])
     columns = f"doc_id long, size long, digest binary, commonness double, {lists}"
     sets = store(each_block(blocks.rows, rule.describe, columns, frequencies.rows), "sets")
     release(blocks, frequencies)
@@ -196,8 +213,8 @@ def _prefix_index(sets: DataFrame) -> Stored:
 def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
     """Pairs of ids that connect exactly those of the distinct sets that links connect."""
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, sets, rule).drop("similarity")
+    def links(pairs: DataFrame, orders: Sequence[str] = ()) -> DataFrame:
+        return _verified(pairs, sets, rule, orders).drop("similarity")
 
     index = _prefix_index(sets)
     found, n_before = listed(sets.sparkSession, "node long, parent long"), float("inf")
@@ -210,9 +227,10 @@ def _spanning_links(sets: DataFrame, rule: Jaccard) -> DataFrame:
         entries = attach(index.rows, lists.rows.drop("n_pairs"), ["shingle"], "inner", "doc_id")
         # Pivots that no longer halve the open pairs show that most of those are not links.
         if attempt > 1 and (n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before):
-            found = found.union(links(_pairs_across(entries, rule)))
+            found = found.union(links(_pairs_across(entries, sets, rule)))
             break
-        found = connected_components(found.union(links(_pivot_pairs(entries, rule))), sets).rows
+        to_pivots = links(_pivot_pairs(entries, rule), rule.prefix_names[1:])
+        found = connected_components(found.union(to_pivots), sets).rows
         n_before = n_pairs
         moved = entries.join(found, F.col("doc_id") == F.col("node"), "left").select(
             *("shingle", "doc_id", "size", "rest"),
@@ -251,15 +269,20 @@ def _pivot_pairs(entries: DataFrame, rule: Jaccard) -> DataFrame:
     return possible.groupBy("doc_id").agg(F.max_by("pivot.doc_id", "pivot.priority").alias("other"))
 
 
-def _pairs_across(entries: DataFrame, rule: Jaccard) -> DataFrame:
-    """The pairs from different components that share a prefix shingle early enough to be linked.
+def _pairs_across(entries: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
+    """The pairs from different components whose bitmaps and prefixes of all orders allow a link.
 
     `rest` counts a set's shingles from the entry on, so at their first common one it bounds the
     overlap of two sets. One end of each pair lies outside the largest component of its list.
     """
+    others = rule.prefix_names[1:]
+    filters = sets.selectExpr("doc_id", "parity", "size(shared) AS n_shared", *others)
+    filters = filters.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
+    filters = store(filters, "filters", sets).rows
+    entries = attach(entries, filters.drop(*others), ["doc_id"], "inner", "shingle")
     n_cells = F.ceil(F.col("n_entries") / CELL_SIZE)
     entries = entries.withColumn("inside", F.col("component") == F.col("largest.component"))
-    entry = F.struct("doc_id", "size", "rest", "component", "inside")
+    entry = F.struct("doc_id", "size", "rest", "component", "inside", "parity", "n_shared")
     every_cell = F.explode(F.sequence(F.lit(0), n_cells - 1)).alias("cell")
     outsiders = entries.where("NOT inside").select("shingle", every_cell, entry.alias("a"))
     own_cell = F.pmod(F.xxhash64("doc_id"), n_cells).alias("cell")
@@ -267,11 +290,24 @@ def _pairs_across(entries: DataFrame, rule: Jaccard) -> DataFrame:
     pairs = outsiders.join(everyone, ["shingle", "cell"])
     reachable = rule.suffices(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"))
     across = F.expr("a.component != b.component AND (b.inside OR a.doc_id < b.doc_id)")
-    return pairs.where(across & reachable).selectExpr("b.doc_id", "a.doc_id AS other").distinct()
+    pairs = pairs.where(across & reachable & rule.may_suffice(F.col("a"), F.col("b")))
+    pairs = pairs.selectExpr("b.doc_id", "a.doc_id AS other").distinct()
+    if not others:
+        return pairs
+    for key, side in (("doc_id", "a"), ("other", "b")):
+        prefixes = filters.select(F.col("doc_id").alias(key), F.struct(*others).alias(side))
+        pairs = pairs.join(prefixes, key)
+    return pairs.where(_prefixes_meet(others)).select("doc_id", "other")
+
+
+def _prefixes_meet(orders: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"arrays_overlap(a.{name}, b.{name})" for name in orders))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
-    """The pairs whose prefixes meet under the other orders too, and whose sets are similar."""
+def _verified(
+    pairs: DataFrame, sets: DataFrame, rule: Jaccard, orders: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs whose prefixes meet under the orders not yet tried, and whose sets are similar."""
 
     def passing(candidates: Stored, columns: list[str], test: Column, *more: Column) -> Stored:
         rows = candidates.rows
@@ -283,12 +319,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
         release(candidates)
         return passed
 
-    candidates, others = store(pairs, "pairs", sets), rule.prefix_names[1:]
+    candidates = store(pairs, "pairs", sets)
     ids = candidates.rows.selectExpr("explode(array(doc_id, other)) AS doc_id").distinct()
     paired = sets.join(store(ids, "paired-ids", candidates.rows).rows, "doc_id", "left_semi")
-    if others:
-        meet = " AND ".join(f"arrays_overlap(a.{name}, b.{name})" for name in others)
-        candidates = passing(candidates, others, F.expr(meet))
+    if orders:
+        candidates = passing(candidates, list(orders), _prefixes_meet(orders))
     overlap, total = F.expr("size(array_intersect(a.shared, b.shared))"), F.expr("a.size + b.size")
     similarity = (overlap / (total - overlap)).alias("similarity")
     return passing(candidates, ["size", "shared"], rule.suffices(overlap, total), similarity).rows

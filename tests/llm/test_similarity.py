@@ -55,6 +55,22 @@ def test_groups_match_brute_force(spark, small_blocks, as_if_large, monkeypatch)
     assert sorted(near_duplicate_groups(documents(spark, rows)).collect()) == brute_force(rows)
 
 
+def test_texts_made_of_common_paragraphs_leave_few_candidates(spark, monkeypatch):
+    prose, n_stored, verified = Prose(12), [], similarity._verified
+    paragraphs = [prose.text(50) for _ in range(24)]
+    rows = [(no, " ".join(prose.random.sample(paragraphs, 6))) for no in range(400)]
+
+    def counting(pairs, *more):
+        n_stored.append(pairs.count())
+        return verified(pairs, *more)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    sets = [shingles(text) for _, text in rows]
+    n_links = sum(4 * len(a & b) >= 3 * len(a | b) for a, b in combinations(set(sets), 2))
+    assert similar_pairs(documents(spark, rows)).pairs.count() == n_links
+    assert sum(n_stored) < len(rows) / 2
+
+
 def test_other_thresholds_and_shingles(spark):
     rows = varied_rows()
     found = near_duplicate_groups(documents(spark, rows), Jaccard(90, 2, n_orders=1))
