@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, remove duplicates and benchmark text, and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder with
-the tables `labels` and `benchmark`. All but the last return the columns that they were given. Rows
-without a `doc_id` are dropped, a null text counts as empty, and no documents give no documents.
+the tables `documents`, `labels` and `benchmark`. All but the last return the columns that they were
+given, whatever their names. Rows without a `doc_id` are dropped, a null text counts as empty, texts
+of any length are read whole, and no documents give no documents.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm.blocks import named
+from stopwise.llm.blocks import texts_of
 from stopwise.llm.byte_pairs import encode
 from stopwise.llm.decontamination import find_contamination
+from stopwise.llm.filtering import once_each, without_documents
 from stopwise.llm.jobs import read_vocabulary
 from stopwise.llm.resampling import classify_quality
 from stopwise.llm.similarity import near_duplicate_groups
@@ -22,19 +24,21 @@ from stopwise.sources.inputs import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what importance resampling rejects as junk or as toxic."""
+    """Drop what importance resampling rejects as junk or as toxic. Rows of one id go together."""
     decisions = classify_quality(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, decisions.where("NOT keep"))
+    return without_documents(docs, decisions.where("NOT keep"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the smallest id, and that only once."""
-    duplicates = near_duplicate_groups(docs).where("doc_id != component_id")
-    return _without(docs, duplicates).dropDuplicates(["doc_id"])
+    """Of each group of near duplicates keep the smallest id, and of its rows the greatest text."""
+    return once_each(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out 20-word passages that occurred earlier, and drop documents with nothing else."""
+    """Cut out 20-word passages that occurred earlier, and drop documents with nothing else.
+
+    Of repeated rows, one counts as the earliest.
+    """
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     cut = remove_repeated_passages(docs, carry=others)
     carried = F.col("carried")
@@ -46,13 +50,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return remains.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+def drop_benchmark_text(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, drop_for_short_items: bool = True
+) -> DataFrame:
+    """Drop the documents that hold a benchmark item, or did so before passages were cut from them.
+
+    A cut can leave too little of an item to be recognised and yet enough to give it away, so the
+    uncut texts are searched as well. Rows of one id go together. Items of a few words can occur by
+    chance; turn `drop_for_short_items` off for a benchmark that has such.
+    """
+    both = texts_of(docs).union(texts_of(read_table(spark, sf_dir, "documents")))
+    found = find_contamination(both, read_table(spark, sf_dir, "benchmark"))
+    return without_documents(docs, found if drop_for_short_items else found.where("NOT is_short"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return `doc_id`, the token `ids` and `n_tokens` of every document."""
+    """Return `doc_id`, the token `ids` and `n_tokens` of every row."""
     return encode(docs, read_vocabulary(spark)).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -73,8 +86,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         docs, written = result.rows, [result]
     return docs
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    kept = docs.where("doc_id IS NOT NULL").join(rejected.select("doc_id"), "doc_id", "anti")
-    return kept.select(*map(named, docs.columns))
