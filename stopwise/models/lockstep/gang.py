@@ -16,6 +16,7 @@ from functools import partial
 from itertools import count
 from typing import Any
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
@@ -70,6 +71,8 @@ def _work(
     given: Broadcast, folder: str, n_tasks: int, seconds: float, task: int, blocks: Iterable[Block]
 ) -> Iterable[tuple[int, Learner]]:
     """Take steps until no task has an order left to give, and return this task's learners."""
+    # Once the allocator has freed so large a buffer, it keeps the memory of smaller ones for reuse.
+    np.empty(30 << 20, np.uint8)
     own, versions = {}, {}
     for model, entry in list(enumerate(cloudpickle.loads(given.value)))[task::n_tasks]:
         own[model], versions[model] = entry

@@ -11,6 +11,7 @@ from stopwise.features.table import FeatureEncoders, OrderedFeatures
 from stopwise.models.trees import TreeEnsemble
 from stopwise.quality.cleaning import clean_traversals
 from stopwise.quality.loops import is_complete_loop, only_train, with_split
+from stopwise.session import concurrently
 from stopwise.settings import FEATURES, TEST_CUT
 from stopwise.sources.inputs import read_table, read_traversals
 from stopwise.sources.releases import ReleaseStore, release_folder
@@ -102,8 +103,11 @@ def read_saved_trees(
 def publish_trees(store: ReleaseStore, model: TreeEnsemble, encoders: FeatureEncoders) -> None:
     """Make trees live together with their own copy of the encoders behind their features."""
     with store.publishing() as release:
-        model.save(store.spark, release)
-        encoders.save(f"{release}/encoders")
+        concurrently(
+            store.spark,
+            lambda: model.save(store.spark, release),
+            lambda: encoders.save(f"{release}/encoders"),
+        )
 
 
 def cut_label(test_cut: date) -> str:

@@ -99,7 +99,7 @@ def loop_start_backtest(
     """Forecast each complete test loop with the saved trees from what was known when it set out.
 
     The usual evaluation lets every segment see the traffic up to its own departure, which flatters
-    a forecast of the whole loop. The mean loop errors of baseline, hindsight and forecast are saved.
+    a forecast of the whole loop. The mean loop error of all three predictions is saved.
     """
     folder, release = output_folder(spark, output_dir), release_folder(spark, model_path)
     nodes = _tree_nodes(spark, data_dir, release)
