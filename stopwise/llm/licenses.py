@@ -129,8 +129,8 @@ def scan_licenses(
     """Per document `doc_id` and its `notices`, one per license, the confirmed and closest first.
 
     `templates` are pairs of license and wording. Standard licenses among them are also known by
-    their bare names. A block starts with a sentence that matches the pattern `cue`, which by default
-    is derived from the templates. A notice that departs from its template or is negated, a name that
+    their bare names. A block starts with a sentence that matches the pattern `cue`, by default
+    derived from the templates. A notice that departs from its template or is negated, a name that
     is only mentioned, and an unknown id in an SPDX tag are listed as unconfirmed, for a person to
     read. Of templates that save equally much, a confirmed one wins, then the closest and longest,
     then the first by license. A null or empty text has no notices; repeated rows are scanned each.
@@ -238,7 +238,7 @@ class LicenseScanner:
         return notices
 
     def _winner(self, block: _Block, part: range) -> tuple[Notice | None, range | None]:
-        """Go down the ranking to the first template that part of a block resembles, and its ties."""
+        """Go down the ranking to the first template that the part resembles, and its ties."""
         tied, enough = [], -math.inf
         for template, saved, reduction in self.ranked(block.words[part.start : part.stop]):
             if saved < enough:

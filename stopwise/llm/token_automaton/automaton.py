@@ -80,7 +80,7 @@ class TokenAutomaton:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> TokenAutomaton:
-        """Compile a JSON file of the `tokenizers` library. Its truncation and padding are unused."""
+        """Compile a JSON file of the `tokenizers` library, without truncation or padding."""
         file = spark.read.format("binaryFile").load(path)
         if file.select("length").first()[0] > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to be a tokenizer")

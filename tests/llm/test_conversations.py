@@ -19,7 +19,7 @@ ROLES = ("user", "assistant")
 
 
 def cheapest(rows):
-    """Cost, audit and lines of the best repair of (role, text, fault) rows, by a best-first search."""
+    """Cost, audit and lines of the best repair of (role, text, fault) rows, searched best first."""
     queue, seen = [(0, "", 0, "", ())], set()
     while True:
         cost, audit, at, initials, lines = heapq.heappop(queue)

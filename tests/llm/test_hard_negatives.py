@@ -18,7 +18,7 @@ def by_brute_force(rows, anchor_every):
     usable = {
         vec_id: (label, [floor(256 * x) for x in vector])
         for vec_id, vector, label in rows
-        if None not in (vec_id, label, vector) and all(x is not None and isfinite(x) for x in vector)
+        if None not in (vec_id, label, vector) and None not in vector and all(map(isfinite, vector))
     }
     triples = []
     for anchor, (label, vector) in usable.items():

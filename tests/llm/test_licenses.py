@@ -74,13 +74,14 @@ def as_printed(name):
 
 def test_whole_licenses_are_told_apart_also_in_a_row():
     for name in FULL_TEXTS:
-        assert [notice[:2] for notice in SCANNER.notices(as_printed(name).encode())] == [(name, True)]
+        (notice,) = SCANNER.notices(as_printed(name).encode())
+        assert notice[:2] == (name, True)
     assert confirmed("".join(map(as_printed, FULL_TEXTS))) == sorted(FULL_TEXTS)
 
 
 def test_a_clause_added_after_the_grant_is_seen():
     clause = "Users owe the author a yearly fee."
-    text = FULL_TEXTS["MIT"].replace("The software is provided", f"{clause} The software is provided")
+    text = FULL_TEXTS["MIT"].replace("The software is", f"{clause} The software is")
     (notice,) = SCANNER.notices(text.encode())
     assert notice[:2] == ("MIT", False)
     assert notice.differences == ["+users", "+owe", "+author", "+yearly", "+fee"]

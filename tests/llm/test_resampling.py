@@ -1,9 +1,10 @@
 from collections import Counter
-from math import log
+from math import log, sqrt
 
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.llm import jobs
 from stopwise.llm.ngram_models import MarkerModel, StyleModel
 from stopwise.llm.resampling import (
     N_FOLDS,
@@ -59,6 +60,40 @@ def test_markers_are_found_in_new_forms_and_in_long_texts(spark, small_blocks):
     assert all(weight > 0 if n in rude else weight == 0 for n, weight in found.items())
 
 
+def test_marker_weights_are_the_ratios_of_the_telling_words(spark):
+    # Made-up words that are too short to have stems. Only "zz" tells the examples apart.
+    texts = [f"aa {n} {'zz zz' * (n % 4 == 0)}" for n in range(120)] + ["zz" + " aa" * 1023]
+    docs, model = documents(spark, list(enumerate(texts))), MarkerModel()
+    examples = listed(spark, "doc_id long, rude boolean", [(n, n % 4 == 0) for n in range(100)])
+    fold = dict(docs.selectExpr("doc_id", f"pmod(xxhash64(text), {N_FOLDS})").collect())
+    raw = Counter(word for text in texts for word in set(text.split()))
+    for doc_id, weight in importance_weights(docs, examples, {"rude": model}).collect():
+        n_rude = sum(fold[n] != fold[doc_id] for n in range(0, 100, 4))
+        ratio = log((n_rude + 1) / (raw["zz"] * 3 * n_rude / raw.total() + 1))
+        damping = model.temperature * sqrt(max(1, len(texts[doc_id].split()) / 256))
+        assert weight == pytest.approx(("zz" in texts[doc_id]) * ratio / damping, abs=1e-4)
+
+
+def test_the_job_cuts_both_draws_where_the_labels_are_served_best(spark, medium_dir):
+    keys = {"good": gumbel_key("log_weight"), "harmless": -gumbel_key("toxic_log_weight")}
+    rows = jobs.quality_decisions(spark, medium_dir).withColumns(keys)
+    rows = rows.join(read_table(spark, medium_dir, "labels"), "doc_id", "left").toPandas()
+    known, expected = rows.dropna(), True
+    for key, wanted in {"good": known.quality == 1, "harmless": known.toxic == 0}.items():
+        costs = {
+            cut: 4 * (wanted & (known[key] <= cut)).sum() + (~wanted & (known[key] > cut)).sum()
+            for cut in known[key].sort_values().rolling(2).mean().dropna()
+        }
+        expected &= rows[key] > min(costs, key=costs.get)
+    assert list(rows.keep) == list(expected) and 0.5 < rows.keep.mean() < 1
+
+
+def test_repeated_rows_that_tie_at_the_cut_are_kept_together(spark):
+    docs = documents(spark, [(doc_id, "one text") for doc_id in range(4)] * 3)
+    kept = classify_quality(docs, listed(spark, LABELS), k=4).where("keep").collect()
+    assert list(Counter(row.doc_id for row in kept).values()) == [3, 3]
+
+
 def test_top_k_draws_in_proportion_to_the_weights(spark):
     rows = spark.range(40_000).selectExpr("id AS doc_id", "ln(IF(id % 2 = 0, 3, 1)) AS log_weight")
     drawn = rows.where(in_top_k(rows, gumbel_key("log_weight"), 1000)).collect()
