@@ -24,11 +24,12 @@ from stopwise.llm.arrays import ranges, sorted_distinct, unnest
 from stopwise.llm.neighbours.graph import NeighbourGraph
 from stopwise.llm.neighbours.vectors import as_matrix, n_blocks, usable
 from stopwise.llm.storage import release, store
+from stopwise.operators.windows import OrderedGroups
 
 log = logging.getLogger(__name__)
 
-# A query enters the graph at so many nodes out of a random pool, so that no entry is crowded.
-N_ENTRIES, ENTRY_POOL = 16, 1024
+# A query enters the graph at so many random nodes, by one of so many gates so that none is crowded.
+N_ENTRIES, N_GATES = 16, 64
 # A wider beam has an entry for so many of its places, to reach parts that no edge leads to.
 BEAM_PER_ENTRY = 16
 # The beam is calibrated on so many queries.
@@ -57,9 +58,10 @@ def calibrated_neighbours(
     asked = usable(queries).dropDuplicates(["id"]).toDF("vec_id", "embedding")
     probes = store(asked.orderBy(F.xxhash64("vec_id")).limit(N_PROBES), "probes")
     beam, n_nodes = max(beam, k + 1), graph.nodes.count()
+    limits = store(_true_limits(rows, probes.rows, k, N_PROBES), "true-limits")
     while True:
         found = store(nearest_neighbours(graph, probes.rows, k, beam), "neighbours")
-        recall = measure_recall(rows, probes.rows, found.rows, k, N_PROBES)
+        recall = _recall(limits.rows, found.rows, k)
         log.info("A beam of %d has a recall of %.4f", beam, recall)
         # Once every node is an entry, the search is exhaustive.
         if recall >= wanted or beam // BEAM_PER_ENTRY >= n_nodes:
@@ -70,7 +72,7 @@ def calibrated_neighbours(
     if probes.rows.count() == N_PROBES:
         others = asked.join(probes.rows.select("vec_id"), "vec_id", "anti")
         answers = answers.union(nearest_neighbours(graph, others, k, beam))
-    release(probes)
+    release(probes, limits)
     return answers
 
 
@@ -86,21 +88,22 @@ def nearest_neighbours(
     asked = usable(queries).dropDuplicates(["id"])
     n_queries, width = asked.agg(F.count("*"), F.max(F.size("vector"))).fillna(1).first()
     n_entries = max(N_ENTRIES, beam // BEAM_PER_ENTRY)
-    shuffled = graph.nodes.orderBy(F.xxhash64("node")).select("node", F.size("edges"))
-    pool = shuffled.take(ENTRY_POOL * n_entries // N_ENTRIES)
+    pool = store(_entry_pool(graph.nodes, n_entries), "entry-pool")
+    n_gates, n_edges = pool.rows.selectExpr("greatest(count(*), 1)", "max(n_edges)").first()
     search = _Search(max(beam, k + 1), max(width, graph.width))
-    n_fetched = n_queries * search.n_expanded * max((n_edges for _, n_edges in pool), default=0)
+    n_fetched = n_queries * search.n_expanded * (n_edges or 0)
     n_hosts = n_blocks(queries.sparkSession, n_fetched * search.width)
     block = F.pmod(F.xxhash64("id"), F.lit(n_hosts))
 
-    first_entry = F.pmod(F.hash("id"), F.lit(max(1, len(pool) - n_entries + 1))) + 1
-    entries = F.slice(F.lit(np.array([node for node, _ in pool], np.int64)), first_entry, n_entries)
-    walks = asked.join(graph.members, "id", "left").select(
+    entries = F.coalesce("entries", F.array())
+    entering = asked.withColumn("gate", F.pmod(F.hash("id"), F.lit(n_gates)))
+    walks = entering.join(pool.rows, "gate", "left").join(graph.members, "id", "left").select(
         *("id", "vector", block.alias("block")),
         F.array_compact(F.array_append(entries, F.col("node"))).alias("frontier"),
         *(F.array().cast(f"array<{kind}>").alias(name) for name, kind in _BEAM.items()),
     )
     walks = store(walks, "walks")
+    release(pool)
     while n_open := walks.rows.where("size(frontier) > 0").count():
         log.info("%d queries are still walking", n_open)
         before, walks = walks, store(search.step(walks.rows, graph.nodes), "walks")
@@ -122,6 +125,22 @@ def measure_recall(
     The truth comes from brute force: the sampled queries are compared with every row. Among rows
     at the same distance, any counts. Without true neighbours the recall is 1.
     """
+    return _recall(_true_limits(rows, queries, k, n_queries), found, k)
+
+
+def _entry_pool(nodes: DataFrame, n_entries: int) -> DataFrame:
+    """Numbered gates, each with `n_entries` random nodes of its own, or one gate with all nodes."""
+    n_nodes = nodes.count()
+    size = max(1, min(N_GATES, n_nodes // n_entries)) * n_entries
+    drawn = nodes.selectExpr("node", "size(edges) AS n_edges", "xxhash64(node) AS draw")
+    drawn = drawn.where(F.pmod("draw", F.lit(max(1, n_nodes))) < 2 * size)
+    numbered = OrderedGroups.of(drawn, [], ["draw", "node"]).numbered("place").rows()
+    gates = numbered.where(F.col("place") < size).groupBy(F.expr(f"place DIV {n_entries} AS gate"))
+    return gates.agg(F.collect_list("node").alias("entries"), F.max("n_edges").alias("n_edges"))
+
+
+def _true_limits(rows: DataFrame, queries: DataFrame, k: int, n_queries: int) -> DataFrame:
+    """Per sampled query, the number `n` of its true neighbours and the distance of the last."""
     sample = usable(queries).dropDuplicates(["id"]).orderBy(F.xxhash64("id")).limit(n_queries)
     candidates, asked = usable(rows).distinct(), sample.toArrow()
     width = candidates.union(sample).agg(F.max(F.size("vector"))).first()[0] or 1
@@ -132,12 +151,15 @@ def measure_recall(
             ids, vectors = batch["id"].to_numpy(), as_matrix(batch["vector"], width)
             for query_id, point in points:
                 scores = _distances(vectors, point)
-                best = np.argsort(scores)[: k + 1]
+                best = np.argpartition(scores, min(k, len(scores) - 1))[: k + 1]
                 columns = {"vec_id": ids[best], "score": scores[best]}
                 yield pa.record_batch({"query_id": np.full(len(best), query_id), **columns})
 
     truth = _ranked(candidates.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
-    limits = truth.groupBy("query_id").agg(F.max("score").alias("limit"), F.count("*").alias("n"))
+    return truth.groupBy("query_id").agg(F.max("score").alias("limit"), F.count("*").alias("n"))
+
+
+def _recall(limits: DataFrame, found: DataFrame, k: int) -> float:
     hits = limits.join(found.where(F.col("rank") <= k), "query_id", "left").groupBy("query_id", "n")
     hits = hits.agg(F.count_if(F.col("score") <= F.col("limit") * (1 + 1e-12)).alias("hits"))
     return hits.selectExpr("coalesce(sum(hits) / sum(n), 1D)").first()[0]
