@@ -57,9 +57,9 @@ def advance_in_gang(
     try:
         advanced = blocks.rdd.barrier().mapPartitionsWithIndex(work).collectAsMap()
     except Py4JJavaError as error:
-        if "failed barrier ResultStage" not in error.java_exception.getMessage():
+        if "failed barrier ResultStage" not in str(error.java_exception):
             raise
-        log.warning("A training task failed: %s", error.java_exception.getMessage())
+        log.warning("A training task failed: %s", error.java_exception)
         return None
     finally:
         given.destroy()
