@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +58,8 @@ _WINDOWS_AT_ONCE = 256
 _WINDOWS_PER_BATCH = 4096
 # So much of the items' text is embedded at a time.
 _ITEM_BYTES_AT_ONCE = 1 << 18
+# A scan gains nothing from large blocks, and the arrays of small ones stay in the cache.
+_SCANNED_BYTES_AT_ONCE = 1 << 20
 _PART = "item long, length long, hashes array<long>, slots array<long>"
 _WINDOW = "block long, length long, hash long, starts array<long>"
 _MATCH = "doc_id long, item_id long, item_words long, edits long, end_word long"
@@ -131,7 +133,8 @@ def _find_by_broadcast(
         for length, functions in windows.functions.items()
     }
     index = spark.sparkContext.broadcast((windows, tables, items.toArrow()))
-    scanned = texts.mapInArrow(partial(_scan, index, block_bytes(spark)), _MATCH)
+    size = min(block_bytes(spark), _SCANNED_BYTES_AT_ONCE)
+    scanned = texts.mapInArrow(partial(_scan, index, size), _MATCH)
     found = store(scanned, "contamination")
     index.destroy()
     return found.rows
@@ -289,27 +292,26 @@ class _Windows:
     slots: np.ndarray
     lengths: np.ndarray
 
-    def chosen(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
-        """Each length, and the starts of its windows."""
+    @cached_property
+    def _screen(self) -> np.ndarray:
         screen = np.zeros(1 << _SCREEN_BITS, np.uint64)
         screen[self.slots] = self.lengths.view(np.uint64)
+        return screen
 
-        @cache
-        def known(size: int) -> tuple[np.ndarray, np.ndarray]:
-            first, second = _slots(words.hashes, size)
-            places = np.flatnonzero(screen[first])
-            return places, screen[first[places]] & screen[second[places]]
-
-        def shared(size: int, length: int) -> np.ndarray:
-            places, lengths = known(size)
-            return places[lengths & np.uint64(1 << length - 1) != 0]
-
+    def chosen(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
+        """Each length, and the starts of its windows."""
+        screen = self._screen
+        lengths_at = screen[_slot(gram_hashes(words.hashes, 2))]
+        known = np.flatnonzero(lengths_at)
+        lengths_at = lengths_at[known]
         for length in self.functions:
-            pieces = shared(self.matching.piece_words(length), length)
-            if self.matching.max_edits(length):
-                yield length, self._starts(words, shared(2, length), pieces, length)
-            else:
-                yield length, pieces
+            bit, size = np.uint64(1 << length - 1), self.matching.piece_words(length)
+            shared = known[lengths_at & bit != 0] if length > 1 else np.arange(len(words.hashes))
+            following = words.hashes.take(shared + np.arange(size)[:, None], mode="clip")
+            first, second = _piece_slots(gram_hashes(following, size)[0])
+            pieces = shared[screen[first] & screen[second] & bit != 0]
+            is_exact = not self.matching.max_edits(length)
+            yield length, pieces if is_exact else self._starts(words, shared, pieces, length)
 
     def hashed(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
         """The hashes of a block's windows, each with the starts of the windows that have it."""
@@ -390,10 +392,13 @@ def _window_hashes(functions: WalkHashes, words: Words, starts: np.ndarray) -> n
     return functions(windows).ravel().view(np.int64)
 
 
-def _slots(words: np.ndarray, size: int) -> np.ndarray:
-    """Two places in the screen for the `size` words from each position on."""
-    hashes = (gram_hashes(words, size) >> np.uint64(64 - 2 * _SCREEN_BITS)).view(np.int64)
-    return np.stack([hashes >> _SCREEN_BITS, hashes & (1 << _SCREEN_BITS) - 1])
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SCREEN_BITS)).view(np.int64)
+
+
+def _piece_slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A piece takes two slots, so that others seldom fill both."""
+    return _slot(hashes), _slot(hashes << np.uint64(_SCREEN_BITS))
 
 
 def _edited(rows: np.ndarray, length: int, n_edits: int, random: np.random.Generator) -> np.ndarray:
@@ -436,13 +441,14 @@ def _embed(
         for length, numbered in _parts(items).items():
             numbers, parts = map(np.array, zip(*numbered))
             size, n_pieces = matching.piece_words(length), matching.max_edits(length) + 1
-            slots = np.hstack([_slots(parts.T, 2), _slots(parts.T, size)[:, ::size][:, :n_pieces]])
+            pieces = gram_hashes(parts.T, size)[::size][:n_pieces]
+            slots = np.vstack([_slot(gram_hashes(parts.T, 2)), *_piece_slots(pieces)])
             yield pa.record_batch(
                 {
                     "item": numbers,
                     "length": np.full(len(parts), length),
                     "hashes": listed(functions[length](parts).T),
-                    "slots": listed(slots.reshape(-1, len(parts)).T),
+                    "slots": listed(slots.T),
                 }
             )
 
