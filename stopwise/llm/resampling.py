@@ -31,6 +31,8 @@ _TARGET, _OTHER = ([f"{side}_{fold}" for fold in range(N_FOLDS)] for side in ("t
 _TALLIES = ["raw", *_TARGET, *_OTHER]
 # The bucket number under which the sums over all buckets travel. It sorts first.
 _TOTALS = -1
+# N-grams take many times the memory of their text, and nothing is gained by counting more at once.
+_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def importance_weights(
     weight 0.
     """
     spark, names, models = docs.sparkSession, list(targets), list(targets.values())
-    size = block_bytes(spark)
+    size = min(block_bytes(spark), _BYTES_AT_ONCE)
     texts = texts_of(docs).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)))
     marks = _sample(examples, names, max_examples).select("doc_id", F.array(*names).alias("marks"))
     own_tallies = (
