@@ -6,7 +6,7 @@ import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,10 +25,9 @@ SESSION_OPTIONS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Per session, the values of that option to go back to. Threads may leave in any order.
-_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
-_cleanup_lock = threading.Lock()
+# Per session and option, the values to go back to. Threads may leave in any order.
+_values_before: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
+_options_lock = threading.Lock()
 
 
 def build_session(
@@ -62,14 +61,26 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
-@contextmanager
-def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of an action when it ends, and not at some later time."""
-    with _cleanup_lock:
-        _cleanup_before[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _with_option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def planning_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run actions without adaptive execution, for the steps of a loop that balances its own work.
+
+    The driver would otherwise plan each step again after every shuffle, and keep a record of that.
+    """
+    return _with_option(spark, "spark.sql.adaptive.enabled", "false")
+
+
+@contextmanager
+def _with_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _options_lock:
+        _values_before[spark, name].append(spark.conf.get(name))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        with _cleanup_lock:
-            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
+        with _options_lock:
+            spark.conf.set(name, _values_before[spark, name].pop())
