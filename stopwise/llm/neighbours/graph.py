@@ -31,6 +31,7 @@ from stopwise.llm.blocks import parcel_offsets
 from stopwise.llm.neighbours.vectors import as_matrix, n_blocks, usable
 from stopwise.llm.storage import release, store
 from stopwise.operators.lookup import attach
+from stopwise.session import planning_once
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +75,11 @@ def build_graph(
     )
     stored, neighbourhoods = nodes, _random_cells(graph, n_nodes)
     for step in range(max_steps):
-        before, stored = stored, store(descent.step(graph, neighbourhoods), "graph")
+        with planning_once(rows.sparkSession):
+            before, stored = stored, store(descent.step(graph, neighbourhoods), "graph")
+            graph = stored.rows
+            n_changed = graph.selectExpr("sum(size(array_remove(fresh, false)))").first()[0] or 0
         release(before)
-        graph = stored.rows
-        n_changed = graph.selectExpr("sum(size(array_remove(fresh, false)))").first()[0] or 0
         log.info("Step %d changed %d links of %d nodes", step, n_changed, n_nodes)
         if n_changed <= tolerance * n_nodes * degree:
             break
@@ -118,11 +120,15 @@ class _Descent:
     n_blocks: int
 
     def step(self, graph: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+        """The next graph. A neighbourhood without a fresh link is left out: all have met there."""
         block = F.pmod(F.xxhash64("node"), F.lit(self.n_blocks))
-        hosted = neighbourhoods.withColumn("block", block)
+        has_news = F.expr("bool_or(array_contains(fresh, true)) OVER (PARTITION BY block, node)")
+        hosted = neighbourhoods.withColumn("block", block).repartition("block")
+        hosted = hosted.withColumn("has_news", has_news).where("has_news").drop("has_news")
         wanted = hosted.selectExpr("block AS host", "explode(links) AS node").distinct()
         radius = F.coalesce(F.get("distances", self.degree - 1), F.lit(np.inf)).alias("radius")
-        guests = wanted.join(graph.select("node", "vector", radius, block.alias("home")), "node")
+        described = graph.select("node", "vector", radius, block.alias("home"))
+        guests = wanted.join(described.hint("merge"), "node")
 
         def introduce(neighbourhoods: pa.Table, guests: pa.Table) -> pa.Table:
             return self._introduce(neighbourhoods, guests.sort_by("node"))

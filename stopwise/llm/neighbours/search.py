@@ -2,7 +2,8 @@
 
 Each query keeps a beam of the closest nodes it has seen. A step joins the closest of them that were
 not yet expanded with their edges, joins in the vectors at the other ends, and updates the beam.
-A query is done when its whole beam is expanded. Neither graph nor queries are broadcast.
+A query is done when its whole beam is expanded. Neither graph nor queries are broadcast, and the
+graph is bucketed by node, so a step shuffles only the part of it that the queries have reached.
 
 The beam that a given recall takes grows with the table, so `calibrated_neighbours` measures it.
 """
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from stopwise.llm.arrays import ranges, sorted_distinct, unnest
 from stopwise.llm.neighbours.graph import NeighbourGraph
 from stopwise.llm.neighbours.vectors import as_matrix, n_blocks, usable
-from stopwise.llm.storage import release, store
+from stopwise.llm.storage import Stored, release, store, store_bucketed
 from stopwise.operators.windows import OrderedGroups
+from stopwise.session import parallelism, planning_once
 
 log = logging.getLogger(__name__)
 
@@ -102,12 +104,8 @@ def nearest_neighbours(
         F.array_compact(F.array_append(entries, F.col("node"))).alias("frontier"),
         *(F.array().cast(f"array<{kind}>").alias(name) for name, kind in _BEAM.items()),
     )
-    walks = store(walks, "walks")
+    walks = _finish(search, store(walks, "walks"), graph.nodes)
     release(pool)
-    while n_open := walks.rows.where("size(frontier) > 0").count():
-        log.info("%d queries are still walking", n_open)
-        before, walks = walks, store(search.step(walks.rows, graph.nodes), "walks")
-        release(before)
 
     # The k + 1 nearest rows lie in the k + 1 nearest nodes, among the k + 1 least ids of each.
     place = F.row_number().over(Window.partitionBy("node").orderBy("id"))
@@ -128,6 +126,20 @@ def measure_recall(
     return _recall(_true_limits(rows, queries, k, n_queries), found, k)
 
 
+def _finish(search: _Search, walks: Stored, nodes: DataFrame) -> Stored:
+    """Take steps until every beam is expanded. The walks of each step replace those before."""
+    spark = nodes.sparkSession
+    dealt = nodes.select("node", "edges", "vector").repartition(parallelism(spark), "node")
+    with planning_once(spark):
+        index = store_bucketed(dealt, "node", "graph-by-node")
+        while n_open := walks.rows.where("size(frontier) > 0").count():
+            log.info("%d queries are still walking", n_open)
+            before, walks = walks, store(search.step(walks.rows, index.rows.hint("merge")), "walks")
+            release(before)
+    release(index)
+    return walks
+
+
 def _entry_pool(nodes: DataFrame, n_entries: int) -> DataFrame:
     """Numbered gates, each with `n_entries` random nodes of its own, or one gate with all nodes."""
     n_nodes = nodes.count()
@@ -176,6 +188,7 @@ class _Search:
         return -(-self.beam // 2)
 
     def step(self, walks: DataFrame, nodes: DataFrame) -> DataFrame:
+        """A block of queries asks once for each node, so that a hub is no hot key."""
         walking = walks.where("size(frontier) > 0")
         frontier = walking.selectExpr("block AS host", "explode(frontier) AS node").distinct()
         frontier = frontier.join(nodes.select("node", "edges"), "node")
