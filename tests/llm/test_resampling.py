@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from math import log, sqrt
 
@@ -126,6 +127,15 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     assert toxic.where("keep").count() <= toxic.count() / 2
 
 
+def test_with_more_labels_few_held_out_toxic_documents_are_kept(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    decided = classify_quality(docs, labels.where("doc_id % 3 > 0"))
+    held_out = decided.join(labels.where("doc_id % 3 = 0 AND quality = 1"), "doc_id")
+    kept = dict(held_out.groupBy("toxic").agg(F.avg(F.col("keep").cast("int"))).collect())
+    assert kept[0] >= 0.99 and kept[1] <= 0.15
+
+
 @pytest.mark.parametrize(
     "texts, k, n_kept", [([], None, 0), (ODD_TEXTS, None, len(ODD_TEXTS)), (ODD_TEXTS, 2, 2)]
 )
