@@ -39,6 +39,8 @@ PATIENCE_SECONDS = 1800
 
 # Answers usually come sooner than a sleeping process wakes up.
 _WAKEFUL_SECONDS = 0.01
+# How Spark reports that the stage has lost a task, or lost executors before it could start.
+_SETBACKS = ("failed barrier ResultStage", "BarrierJobSlotsNumberCheckFailed")
 
 
 def max_gang_tasks(spark: SparkSession) -> int:
@@ -50,16 +52,16 @@ def max_gang_tasks(spark: SparkSession) -> int:
 def advance_in_gang(
     spark: SparkSession, blocks: CachedBlocks, learners: Sequence[Learner]
 ) -> list[Learner] | None:
-    """The learners after one barrier stage, or None if one of its tasks failed."""
+    """The learners after one barrier stage, or None if one of its tasks failed or had no slot."""
     folder = scratch_folder(spark, "exchange")
     given = spark.sparkContext.broadcast(cloudpickle.dumps(list(zip(learners, blocks.versions))))
     work = partial(_work, given, folder.mounted_path, blocks.rdd.getNumPartitions(), STAGE_SECONDS)
     try:
         advanced = blocks.rdd.barrier().mapPartitionsWithIndex(work).collectAsMap()
     except Py4JJavaError as error:
-        if "failed barrier ResultStage" not in str(error.java_exception):
+        if not any(setback in str(error.java_exception) for setback in _SETBACKS):
             raise
-        log.warning("A training task failed: %s", error.java_exception)
+        log.warning("A training stage failed: %s", error.java_exception)
         return None
     finally:
         given.destroy()

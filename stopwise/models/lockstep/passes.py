@@ -6,6 +6,7 @@ DataFrame query for each of thousands of steps takes several times as long as th
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 from math import ceil, log2
@@ -23,6 +24,8 @@ from stopwise.models.lockstep.roles import (
 )
 from stopwise.sources.scratch import checkpoint_rdd
 
+log = logging.getLogger(__name__)
+
 # About as many tallies as one task, or the driver, adds up.
 FAN_IN = 8
 # Each renewal of the cache lengthens the lineage. After this many it is cut by a checkpoint.
@@ -49,11 +52,14 @@ class CachedBlocks:
             learners[model].learn(total)
 
     def catch_up(self, learners: Sequence[Learner], checkpoint: bool = False) -> None:
-        """Cache the blocks as the models now have them, now and then also in shared storage."""
-        stale = self.rdd
+        """Cache the blocks as the unfinished models have them, now and then in shared storage."""
+        stale, versions = self.rdd, [learner.version for learner in learners]
+        if versions == self.versions:
+            return
+        log.info("The models are at %s", versions)
         self.rdd = stale.map(partial(_followed, self._orders(learners)))
         self.rdd.persist(StorageLevel.MEMORY_AND_DISK)
-        self.versions = [learner.version for learner in learners]
+        self.versions = versions
         self._n_caches += 1
         if checkpoint or self._n_caches >= CACHES_PER_CHECKPOINT:
             written = checkpoint_rdd(self._spark, self.rdd)
@@ -86,4 +92,4 @@ def _tally(orders: Orders, blocks: Iterable[Block]) -> list[Tallies]:
 def _followed(orders: Orders, block: Block) -> Block:
     for model, order in orders.items():
         block[model].follow(order)
-    return block
+    return [follower if model in orders else None for model, follower in enumerate(block)]

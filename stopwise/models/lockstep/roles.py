@@ -20,7 +20,10 @@ class Learner(Protocol):
 
     @property
     def version(self) -> int:
-        """How much of the model a follower knows once it has followed the present order."""
+        """How much of the model a follower knows once it has followed the present order.
+
+        It stays 0 if the followers carry nothing from one step to the next.
+        """
 
     def order(self, since: int) -> Any:
         """What a follower that knows the version `since` needs for the next step."""
@@ -38,8 +41,8 @@ class Follower(Protocol):
         """The block's part of the sum. `before` has just tallied the task's previous block."""
 
 
-# The followers of all models for one block. They share its rows.
-Block = Sequence[Follower]
+# The followers of all models for one block. They share its rows. A finished model needs none.
+Block = Sequence[Follower | None]
 
 
 def tally_blocks(orders: Orders, blocks: Iterable[Block]) -> Tallies:

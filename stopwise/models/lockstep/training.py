@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -13,8 +12,6 @@ from stopwise.models.lockstep.gang import advance_in_gang, max_gang_tasks
 from stopwise.models.lockstep.passes import CachedBlocks
 from stopwise.models.lockstep.roles import Block, Learner
 
-log = logging.getLogger(__name__)
-
 # These only divide the work. No model depends on them.
 MAX_TASK_BYTES = 256 << 20
 STEPS_PER_CACHE = 8
@@ -46,7 +43,6 @@ def train_in_lockstep(
             learners = advanced or _advance_by_jobs(cached, learners)
             if _all_finished(learners):
                 return learners
-            log.info("The models are at %s", [learner.version for learner in learners])
             cached.catch_up(learners, checkpoint=bool(advanced))
 
 

@@ -27,6 +27,9 @@ def spark(tmp_path_factory):
         # Clocks there skip an hour on 8 March 2026, which must not show in any result.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # A barrier stage without enough slots would otherwise wait ten minutes for them.
+        "spark.scheduler.barrier.maxConcurrentTasksCheck.maxFailures": "1",
+        "spark.scheduler.barrier.maxConcurrentTasksCheck.interval": "1s",
     }
     session = build_session("stopwise tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

@@ -96,6 +96,20 @@ def test_checkpoints_are_rare_and_none_is_left_behind(spark, set_options, monkey
     assert not any(os.path.exists(rdd.getCheckpointFile().removeprefix("file:")) for rdd in written)
 
 
+def test_finished_models_leave_the_cache(spark, set_options, monkeypatch):
+    set_options({MAX_TASKS_OPTION: "0"})
+    monkeypatch.setattr(training, "STEPS_PER_CACHE", 2)
+    cached, catch_up = [], passes.CachedBlocks.catch_up
+
+    def recording(blocks, *arguments, **options):
+        catch_up(blocks, *arguments, **options)
+        cached.append(set(blocks.rdd.map(lambda block: tuple(map(bool, block))).collect()))
+
+    monkeypatch.setattr(passes.CachedBlocks, "catch_up", recording)
+    assert train(spark, 2, [1, 5, 3]) == expected([1, 5, 3])
+    assert cached == [{(False, True, True)}, {(False, True, False)}]
+
+
 def test_a_gang_that_is_out_of_time_hands_over_to_the_next(spark, monkeypatch):
     monkeypatch.setattr(gang, "STAGE_SECONDS", 0)
     assert train(spark, 2, [4, 2, 3]) == expected([4, 2, 3])
@@ -106,6 +120,12 @@ def test_training_goes_on_when_a_gang_loses_a_task(spark, tmp_path):
     assert (tmp_path / "failed").exists()
 
 
+def test_training_goes_on_when_executors_are_lost_before_a_gang_starts(spark, monkeypatch):
+    n_tasks = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(training, "max_gang_tasks", lambda _: n_tasks)
+    assert train(spark, n_tasks, [2]) == expected([2])
+
+
 def test_there_are_several_tasks_and_enough_to_bound_their_memory(spark):
     assert count_tasks(spark, n_bytes=10, worthwhile=0) == 2
     assert count_tasks(spark, 5000 * training.MAX_TASK_BYTES, worthwhile=10**9) == 5000
