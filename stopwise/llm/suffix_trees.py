@@ -6,8 +6,9 @@ fit in memory: one word for a rare beginning, more for a common one. The tree is
 least length of a passage. An internal node that deep is a repeat, all its leaves but the earliest
 are copies, and copies that overlap join up into the maximal repeats that are removed.
 
-Words are compared by 64-bit fingerprints. Two passages could only be confused if they agreed in
-everything but words with the same fingerprint.
+The tree's edges are spelt in phrases, a few to a passage, which are compared by 64-bit
+fingerprints. Two passages could only be confused if they agreed in everything but words or phrases
+with the same fingerprint.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,13 +52,17 @@ from stopwise.llm.words import Words, gram_hashes, split_words, window_starts
 
 # The prefixes that are tried, in words. If none is rare enough, a suffix goes by all its words.
 PREFIX_LENGTHS = (1, 2, 4, 8)
+# A suffix is spelt in at most so many phrases, however many words a passage has.
+N_PHRASES = 4
 # The group of a suffix that its own block has already found to be a copy.
 _SETTLED = -1
-_SUFFIXES_AT_ONCE = 1 << 16
+_SUFFIXES_AT_ONCE = 1 << 18
+# Words are sent on in portions of this size, each of which makes a parcel for every group.
+_PORTION_BYTES = 4 << 20
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 20, carry: Sequence[str] = (), group_size: int = 1 << 15
+    docs: DataFrame, min_words: int = 20, carry: Sequence[str] = (), group_size: int = 1 << 17
 ) -> DataFrame:
     """Remove every word covered by `min_words` consecutive words that also start earlier.
 
@@ -127,9 +131,9 @@ def _find_copies(blocks: Blocks, forest: _Forest) -> DataFrame:
     n_sent = n_suffixes - (routed.rows.agg(F.sum(F.length("starts"))).first()[0] or 0) // 8
     release(anchors, suspects, prefixes)
 
-    # A suffix travels with all its words, so the groups take turns: no shuffle is much larger
-    # than the corpus, and each is gone before the next.
-    suffix_bytes = 8 * (forest.depth + 3)
+    # A suffix is larger than the word it starts with, so the groups take turns: no shuffle is much
+    # larger than the corpus, and each is gone before the next.
+    suffix_bytes = 8 * (len(forest.phrase_starts) + 3)
     turn_bytes = max(blocks.n_bytes, 64 * forest.group_size * suffix_bytes)
     n_turns = -(-n_sent * suffix_bytes // turn_bytes)
     found = [store(routed.rows.where("length(starts) > 0").select("block", "starts"), "copies")]
@@ -150,13 +154,23 @@ def _find_copies(blocks: Blocks, forest: _Forest) -> DataFrame:
 class _Forest:
     """The steps that run inside tasks.
 
-    A suffix's label is its first `depth` words. Its place is its document, block and position in
-    the block, and orders the suffixes from earliest to latest.
+    A suffix's label is the phrases that cover its first `depth` words. Its place is its document,
+    block and position in the block, and orders the suffixes from earliest to latest.
     """
 
     depth: int
     group_size: int
 
+    @property
+    def phrase_words(self) -> int:
+        return -(-self.depth // N_PHRASES)
+
+    @property
+    def phrase_starts(self) -> np.ndarray:
+        """Where a label's phrases start. The last ends with the label, so it may overlap."""
+        size = self.phrase_words
+        return np.minimum(np.arange(0, self.depth, size), self.depth - size)
+
     def tally_anchors(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return self._runs(split_words(block["text"])).tally()
 
@@ -195,9 +209,10 @@ class _Forest:
         fits = totals_in(counts)[np.unique(prefixes, return_inverse=True)[1]] <= self.group_size
         chosen = np.select(list(fits), list(prefixes), gram_hashes(words, self.depth)[at])
         group = share_out(chosen, n_groups).astype(np.int32)
+        phrases = gram_hashes(words, self.phrase_words)
         for first in range(0, len(at), _SUFFIXES_AT_ONCE):
             some = slice(first, first + _SUFFIXES_AT_ONCE)
-            group[some][_are_copies(self._labels(words, at[some]), places[some])] = _SETTLED
+            group[some][_are_copies(self._labels(phrases, at[some]), places[some])] = _SETTLED
         settled = np.flatnonzero(group == _SETTLED)
         offsets = offsets_of(stretches["n_suffixes"].to_numpy())
         copies = pack(places[settled, 2], np.searchsorted(settled, offsets))
@@ -208,16 +223,16 @@ class _Forest:
         self, turn: int, n_turns: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Parcels of the suffixes of those groups whose turn it is."""
-        for stretches in regroup(batches, "words", 1 << 20):
+        for stretches in regroup(batches, "words", _PORTION_BYTES):
             words, at, places = self._read(stretches)
             group = unpack(stretches["groups"], np.int32)[0]
             due = np.flatnonzero((group != _SETTLED) & (group % n_turns == turn))
             due = due[np.argsort(group[due])]
-            offsets = parcel_offsets(group[due])
+            offsets, phrases = parcel_offsets(group[due]), gram_hashes(words, self.phrase_words)
             yield pa.record_batch(
                 {
                     "group": group[due[offsets[:-1]]].astype(np.int64),
-                    "labels": pack(self._labels(words, at[due]), offsets),
+                    "labels": pack(self._labels(phrases, at[due]), offsets),
                     "places": pack(places.take(due, axis=0), offsets),
                 }
             )
@@ -228,9 +243,10 @@ class _Forest:
         A passage that all blocks have makes its group large. So the group is taken in portions,
         and only the earliest leaf of each node is carried on to the next.
         """
-        labels, places = np.zeros((0, self.depth), np.uint64), np.zeros((0, 3), np.int64)
-        for portion in regroup(batches, "labels", 4 * self.group_size * 8 * self.depth):
-            more_labels = unpack(portion["labels"], np.uint64)[0].reshape(-1, self.depth)
+        width = len(self.phrase_starts)
+        labels, places = np.zeros((0, width), np.uint64), np.zeros((0, 3), np.int64)
+        for portion in regroup(batches, "labels", 4 * self.group_size * 8 * width):
+            more_labels = unpack(portion["labels"], np.uint64)[0].reshape(-1, width)
             more_places = unpack(portion["places"], np.int64)[0].reshape(-1, 3)
             labels, places = np.vstack([labels, more_labels]), np.vstack([places, more_places])
             is_copy = _are_copies(labels, places)
@@ -269,8 +285,8 @@ class _Forest:
     def _prefixes(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         return np.stack([gram_hashes(words, n)[at] for n in PREFIX_LENGTHS if n < self.depth])
 
-    def _labels(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return sliding_window_view(words, self.depth)[at]
+    def _labels(self, phrases: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return phrases[at[:, None] + self.phrase_starts]
 
 
 def _are_copies(labels: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -4,15 +4,16 @@ from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stopwise.llm import jobs
 from stopwise.llm.anchors import anchor_runs
-from stopwise.llm.arrays import mix, offsets_of, ranges
+from stopwise.llm.arrays import mix, offsets_of, pack, ranges
 from stopwise.llm.suffix_array import remove_repeated_bytes, sort_suffixes
-from stopwise.llm.suffix_trees import deep_nodes, remove_repeated_passages
+from stopwise.llm.suffix_trees import _Forest, deep_nodes, remove_repeated_passages
 from stopwise.llm.words import gram_hashes, window_starts
 from stopwise.sources.inputs import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, repetitive_rows, words_of
@@ -95,12 +96,35 @@ def test_repeated_passages_match_brute_force(spark, small_blocks, min_words, gro
     assert sorted(found) == sorted(brute_force(rows, as_words, min_words))
 
 
+@pytest.mark.parametrize("depth", [20, 50])
+def test_a_suffix_travels_in_a_few_bytes_however_long_a_passage_is(depth):
+    n_suffixes = 1000
+    words = mix(np.arange(n_suffixes + depth - 1, dtype=np.uint64))
+    stretch = {
+        **dict.fromkeys(["block", "doc_id", "start"], [0]),
+        "n_suffixes": [n_suffixes],
+        "words": pack(words, np.array([0, len(words)])),
+        "groups": pack(np.zeros(n_suffixes, np.int32), np.array([0, n_suffixes])),
+    }
+    (sent,) = _Forest(depth, 100).suffixes(0, 1, [pa.record_batch(stretch)])
+    assert sent.nbytes <= 57 * n_suffixes
+
+
 def test_a_passage_goes_with_the_white_space_on_one_side(spark):
     rows = [(1, "a b c"), (2, "x\na b c y"), (3, "z\n\na b  c"), (4, "a b c\tw")]
     found = remove_repeated_passages(documents(spark, rows), 3).orderBy("doc_id").collect()
     assert [row.text for row in found] == ["a b c", "x\ny", "z", "w"]
 
 
+@pytest.mark.parametrize("min_words", [5, 13, 20])
+def test_every_word_of_a_passage_counts(spark, min_words):
+    words = [f"w{number}" for number in range(min_words)]
+    changed = [[*words[:at], "other", *words[at + 1 :]] for at in range(min_words)]
+    rows = list(enumerate(" ".join(text) for text in [words, *changed, words]))
+    found = remove_repeated_passages(documents(spark, rows), min_words).collect()
+    assert [row.doc_id for row in found if row.removed] == [min_words + 1]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS[:3]])
 def test_corpora_without_words_lose_nothing(spark, operator, texts):
