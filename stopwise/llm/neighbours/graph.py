@@ -28,10 +28,10 @@ from stopwise.llm.arrays import (
     unpack,
 )
 from stopwise.llm.blocks import parcel_offsets
-from stopwise.llm.neighbours.vectors import as_matrix, n_blocks, usable
+from stopwise.llm.neighbours.vectors import PARTITIONS_PER_BLOCK, as_matrix, n_blocks, usable
 from stopwise.llm.storage import release, store
 from stopwise.operators.lookup import attach
-from stopwise.session import planning_once
+from stopwise.session import planning_once, shuffling_into
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +74,9 @@ def build_graph(
         "CAST(array() AS array<boolean>) AS fresh",
     )
     stored, neighbourhoods = nodes, _random_cells(graph, n_nodes)
+    n_partitions = PARTITIONS_PER_BLOCK * descent.n_blocks
     for step in range(max_steps):
-        with planning_once(rows.sparkSession):
+        with planning_once(rows.sparkSession), shuffling_into(rows.sparkSession, n_partitions):
             before, stored = stored, store(descent.step(graph, neighbourhoods), "graph")
             graph = stored.rows
             n_changed = graph.selectExpr("sum(size(array_remove(fresh, false)))").first()[0] or 0

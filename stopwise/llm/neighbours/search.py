@@ -5,6 +5,9 @@ not yet expanded with their edges, joins in the vectors at the other ends, and u
 A query is done when its whole beam is expanded. Neither graph nor queries are broadcast, and the
 graph is bucketed by node, so a step shuffles only the part of it that the queries have reached.
 
+Many queries would fetch each vector many times over. They go to the vectors instead, which are
+stored in shards: only ids travel there, and only the distances that can enter a beam come back.
+
 The beam that a given recall takes grows with the table, so `calibrated_neighbours` measures it.
 """
 
@@ -12,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.llm.arrays import ranges, sorted_distinct, unnest
+from stopwise.llm.arrays import mix, pack, ranges, share_out, sorted_distinct, unnest, unpack
+from stopwise.llm.blocks import parcel_offsets
 from stopwise.llm.neighbours.graph import NeighbourGraph
-from stopwise.llm.neighbours.vectors import as_matrix, n_blocks, usable
+from stopwise.llm.neighbours.vectors import PARTITIONS_PER_BLOCK, as_matrix, n_blocks, usable
 from stopwise.llm.storage import Stored, release, store, store_bucketed
 from stopwise.operators.windows import OrderedGroups
-from stopwise.session import parallelism, planning_once
+from stopwise.session import parallelism, planning_once, shuffling_into
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +41,13 @@ BEAM_PER_ENTRY = 16
 # The beam is calibrated on so many queries.
 N_PROBES = 1000
 
+# How often a task holds its share of the ids or of the vectors while it works on them.
+_COPIES = 4
 # The columns of a beam, nearest node first.
 _BEAM = {"nodes": "long", "distances": "double", "expanded": "boolean"}
+# What a query asks of a shard, and the answer: the nodes within its radius and their distances.
+_QUESTION = "target long, home long, query long, point binary, radius double, wanted binary"
+_ANSWER = "home long, query long, met binary, scores binary"
 
 
 def calibrated_neighbours(
@@ -92,9 +101,12 @@ def nearest_neighbours(
     n_entries = max(N_ENTRIES, beam // BEAM_PER_ENTRY)
     pool = store(_entry_pool(graph.nodes, n_entries), "entry-pool")
     n_gates, n_edges = pool.rows.selectExpr("greatest(count(*), 1)", "max(n_edges)").first()
-    search = _Search(max(beam, k + 1), max(width, graph.width))
-    n_fetched = n_queries * search.n_expanded * (n_edges or 0)
-    n_hosts = n_blocks(queries.sparkSession, n_fetched * search.width)
+    spark, search = queries.sparkSession, _Search(max(beam, k + 1), max(width, graph.width))
+    n_reached = n_queries * search.n_expanded * (n_edges or 0)
+    n_hosts, n_shards = n_blocks(spark, n_reached * search.width), 0
+    if n_hosts > spark.sparkContext.defaultParallelism:
+        n_hosts, n_values = n_blocks(spark, _COPIES * n_reached), graph.nodes.count() * search.width
+        n_shards = max(n_hosts, n_blocks(spark, _COPIES * n_values))
     block = F.pmod(F.xxhash64("id"), F.lit(n_hosts))
 
     entries = F.coalesce("entries", F.array())
@@ -104,7 +116,8 @@ def nearest_neighbours(
         F.array_compact(F.array_append(entries, F.col("node"))).alias("frontier"),
         *(F.array().cast(f"array<{kind}>").alias(name) for name, kind in _BEAM.items()),
     )
-    walks = _finish(search, store(walks, "walks"), graph.nodes)
+    with shuffling_into(spark, PARTITIONS_PER_BLOCK * max(n_hosts, n_shards)):
+        walks = _finish(search, store(walks, "walks"), graph.nodes, n_shards)
     release(pool)
 
     # The k + 1 nearest rows lie in the k + 1 nearest nodes, among the k + 1 least ids of each.
@@ -126,20 +139,49 @@ def measure_recall(
     return _recall(_true_limits(rows, queries, k, n_queries), found, k)
 
 
-def _finish(search: _Search, walks: Stored, nodes: DataFrame) -> Stored:
-    """Take steps until every beam is expanded. The walks of each step replace those before."""
+def _finish(search: _Search, walks: Stored, nodes: DataFrame, n_shards: int) -> Stored:
+    """Take steps until every beam is expanded. Without shards, the queries fetch the vectors."""
     spark = nodes.sparkSession
     dealt = nodes.select("node", "edges", "vector").repartition(parallelism(spark), "node")
     with planning_once(spark):
         index = store_bucketed(dealt, "node", "graph-by-node")
+        shards = [_store_shards(index.rows, search.width, n_shards)] if n_shards else []
+        nodes = index.rows.hint("merge")
         while n_open := walks.rows.where("size(frontier) > 0").count():
             log.info("%d queries are still walking", n_open)
-            before, walks = walks, store(search.step(walks.rows, index.rows.hint("merge")), "walks")
+            if shards:
+                advanced = search.step_by_shards(walks.rows, nodes, shards[0].rows, n_shards)
+            else:
+                advanced = search.step(walks.rows, nodes)
+            before, walks = walks, store(advanced, "walks")
             release(before)
-    release(index)
+    release(index, *shards)
     return walks
 
 
+def _store_shards(nodes: DataFrame, width: int, n_shards: int) -> Stored:
+    """Parcels of nodes and their vectors, bucketed by shard."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, points = batch["node"].to_numpy(), as_matrix(batch["vector"], width)
+            order, offsets, shards = _by_shard(ids, n_shards)
+            parcels = {"ids": pack(ids[order], offsets), "points": pack(points[order], offsets)}
+            yield pa.record_batch({"shard": shards, **parcels})
+
+    dealt = nodes.select("node", "vector").mapInArrow(deal, "shard long, ids binary, points binary")
+    dealt = dealt.repartition(parallelism(nodes.sparkSession), "shard")
+    return store_bucketed(dealt, "shard", "vector-shards")
+
+
+def _by_shard(ids: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts nodes into parcels, the parcels' offsets, and their shards."""
+    shard = share_out(mix(ids.view(np.uint64)), n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shard, kind="stable")
+    offsets = parcel_offsets(shard[order])
+    return order, offsets, shard[order[offsets[:-1]]].astype(np.int64)
+
+
 def _entry_pool(nodes: DataFrame, n_entries: int) -> DataFrame:
     """Numbered gates, each with `n_entries` random nodes of its own, or one gate with all nodes."""
     n_nodes = nodes.count()
@@ -190,8 +232,7 @@ class _Search:
     def step(self, walks: DataFrame, nodes: DataFrame) -> DataFrame:
         """A block of queries asks once for each node, so that a hub is no hot key."""
         walking = walks.where("size(frontier) > 0")
-        frontier = walking.selectExpr("block AS host", "explode(frontier) AS node").distinct()
-        frontier = frontier.join(nodes.select("node", "edges"), "node")
+        frontier = _frontier_edges(walking, nodes)
         reached = frontier.selectExpr("host", "explode(array_append(edges, node)) AS node")
         reached = reached.distinct().join(nodes, "node").select("host", "node", F.array(), "vector")
         fetched = frontier.selectExpr("host", "node", "edges", "array() AS point").union(reached)
@@ -205,21 +246,82 @@ class _Search:
         advanced = grouped.applyInArrow(advance, walks.schema.toNullable())
         return advanced.union(walks.where("size(frontier) = 0"))
 
+    def step_by_shards(
+        self, walks: DataFrame, nodes: DataFrame, shards: DataFrame, n_shards: int
+    ) -> DataFrame:
+        """The same step as `step`, with the distances measured where the vectors are stored."""
+
+        def ask(walks: pa.Table, frontier: pa.Table) -> pa.Table:
+            return self._questions(walks, frontier.sort_by("node"), n_shards)
+
+        def answer(shard: pa.Table, questions: pa.Table) -> pa.Table:
+            return self._answers(shard, questions)
+
+        def advance(walks: pa.Table, answers: pa.Table) -> pa.Table:
+            walks, answers = walks.sort_by("id"), answers.sort_by("query")
+            met, offsets = unpack(answers["met"], np.int64)
+            bounds = offsets[answers["query"].to_numpy().searchsorted(walks["id"].to_numpy()[1:])]
+            columns = met, unpack(answers["scores"], np.float64)[0]
+            return self._merged(walks, zip(*(np.split(column, bounds) for column in columns)))
+
+        walking = walks.where("size(frontier) > 0")
+        frontier = _frontier_edges(walking, nodes).groupBy("host")
+        questions = walking.groupBy("block").cogroup(frontier).applyInArrow(ask, _QUESTION)
+        asked = shards.groupBy("shard").cogroup(questions.groupBy("target"))
+        answers = asked.applyInArrow(answer, _ANSWER).groupBy("home")
+        grouped = walking.groupBy("block").cogroup(answers)
+        advanced = grouped.applyInArrow(advance, walks.schema.toNullable())
+        return advanced.union(walks.where("size(frontier) = 0"))
+
     def _advance(self, walks: pa.Table, frontier: pa.Table, reached: pa.Table) -> pa.Table:
         ids, points = reached["node"].to_numpy(), as_matrix(reached["point"], self.width)
-        edges, offsets = unnest(frontier["edges"])
-        edges, sources = np.searchsorted(ids, edges), frontier["node"].to_numpy()
-        columns = (unnest(walks[name]) for name in ("frontier", *_BEAM))
-        lists = (np.split(values, bounds[1:-1]) for values, bounds in columns)
-        queries, results = as_matrix(walks["vector"], self.width), []
-        for query, due, nodes, distances, expanded in zip(queries, *lists):
-            at = np.searchsorted(sources, due)
-            seen = edges[ranges(offsets[at], offsets[at + 1] - offsets[at])]
-            seen = sorted_distinct(np.append(seen, np.searchsorted(ids, due)))
-            seen = seen[~np.isin(ids[seen], nodes, assume_unique=True)]
-            distances = np.append(distances, _distances(points[seen], query))
-            expanded = np.append(expanded, np.isin(ids[seen], due)).astype(bool)
-            nodes = np.append(nodes, ids[seen])
+        asked = zip(as_matrix(walks["vector"], self.width), _unseen(walks, frontier))
+        met = ((seen, _distances(points[ids.searchsorted(seen)], query)) for query, seen in asked)
+        return self._merged(walks, met)
+
+    def _questions(self, walks: pa.Table, frontier: pa.Table, n_shards: int) -> pa.Table:
+        targets, wanted = [], []
+        for seen in _unseen(walks, frontier):
+            order, offsets, shards = _by_shard(seen, n_shards)
+            targets.append(shards)
+            wanted.append(pack(seen[order], offsets))
+        walk = np.arange(len(walks)).repeat(list(map(len, targets)))
+        beams = _lists(walks["distances"])
+        radius = np.array([beam[-1] if len(beam) == self.beam else np.inf for beam in beams])
+        points = as_matrix(walks["vector"], self.width)[walk]
+        return pa.table(
+            {
+                "target": np.concatenate(targets),
+                "home": walks["block"].take(walk),
+                "query": walks["id"].take(walk),
+                "point": pack(points, np.arange(len(walk) + 1)),
+                "radius": radius[walk],
+                "wanted": pa.concat_arrays(wanted),
+            }
+        )
+
+    def _answers(self, shard: pa.Table, questions: pa.Table) -> pa.Table:
+        ids = unpack(shard["ids"], np.int64)[0]
+        points = unpack(shard["points"], np.float64)[0].reshape(-1, self.width)
+        queries = unpack(questions["point"], np.float64)[0].reshape(-1, self.width)
+        wanted, offsets = unpack(questions["wanted"], np.int64)
+        order, scores = np.argsort(ids), np.empty(len(wanted))
+        rows = order[np.searchsorted(ids[order], wanted)]
+        for query, start, end in zip(queries, offsets, offsets[1:]):
+            scores[start:end] = _distances(points[rows[start:end]], query)
+        close = np.flatnonzero(scores <= questions["radius"].to_numpy().repeat(np.diff(offsets)))
+        offsets = np.searchsorted(close, offsets)
+        answers = questions.select(["home", "query"])
+        answers = answers.append_column("met", pack(wanted[close], offsets))
+        return answers.append_column("scores", pack(scores[close], offsets))
+
+    def _merged(self, walks: pa.Table, met: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+        """The walks after each has met some nodes at some distances."""
+        lists, results = (_lists(walks[name]) for name in ("frontier", *_BEAM)), []
+        for (seen, scores), due, nodes, distances, expanded in zip(met, *lists):
+            distances = np.append(distances, scores)
+            expanded = np.append(expanded, np.isin(seen, due)).astype(bool)
+            nodes = np.append(nodes, seen)
             kept = np.lexsort((nodes, distances))[: self.beam]
             following = kept[~expanded[kept]][: self.n_expanded]
             expanded[following] = True
@@ -230,6 +332,26 @@ class _Search:
         return advanced
 
 
+def _frontier_edges(walking: DataFrame, nodes: DataFrame) -> DataFrame:
+    frontier = walking.selectExpr("block AS host", "explode(frontier) AS node").distinct()
+    return frontier.join(nodes.select("node", "edges"), "node")
+
+
+def _unseen(walks: pa.Table, frontier: pa.Table) -> Iterator[np.ndarray]:
+    """Per walk, its frontier and the nodes that this leads to, but for those in its beam."""
+    (edges, offsets), sources = unnest(frontier["edges"]), frontier["node"].to_numpy()
+    for due, nodes in zip(_lists(walks["frontier"]), _lists(walks["nodes"])):
+        at = np.searchsorted(sources, due)
+        seen = edges[ranges(offsets[at], offsets[at + 1] - offsets[at])]
+        seen = sorted_distinct(np.append(seen, due))
+        yield seen[~np.isin(seen, nodes, assume_unique=True)]
+
+
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    values, bounds = unnest(column)
+    return np.split(values, bounds[1:-1])
+
+
 def _distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
     differences = vectors - point
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.arrays import unnest
 
+# About how many values a block of work holds at once.
+BLOCK_VALUES = 1 << 24
+# Blocks are hashed to shuffle partitions. Several partitions for each make collisions rarer.
+PARTITIONS_PER_BLOCK = 2
+
 
 def usable(rows: DataFrame) -> DataFrame:
     """The `id` and `vector` of the rows (`vec_id`, `embedding`) that can take part."""
@@ -36,4 +41,4 @@ def n_blocks(spark: SparkSession, n_values: int) -> int:
 
     A block fetches each vector once, so fewer blocks shuffle less, and more need less memory.
     """
-    return max(spark.sparkContext.defaultParallelism, -(-n_values // (1 << 24)))
+    return max(spark.sparkContext.defaultParallelism, -(-n_values // BLOCK_VALUES))

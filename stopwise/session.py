@@ -74,6 +74,12 @@ def planning_once(spark: SparkSession) -> AbstractContextManager[None]:
     return _with_option(spark, "spark.sql.adaptive.enabled", "false")
 
 
+def shuffling_into(spark: SparkSession, at_most: int) -> AbstractContextManager[None]:
+    """Run actions with no more shuffle partitions than their work can fill."""
+    name = "spark.sql.shuffle.partitions"
+    return _with_option(spark, name, str(min(int(spark.conf.get(name)), at_most)))
+
+
 @contextmanager
 def _with_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     with _options_lock:
