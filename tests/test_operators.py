@@ -11,7 +11,7 @@ from stopwise.operators.quantiles import exact_quantile, exact_quantiles
 from stopwise.operators.summaries import histogram
 from stopwise.operators.windows import OrderedGroups, last_rows, sums_before_marks
 from stopwise.sources.literals import listed
-from stopwise.sources.scratch import materialize
+from stopwise.sources.scratch import estimated_bytes, materialize
 from tests.compare import assert_same_rows, plan_of
 
 ORDER = ["time", "row_id"]
@@ -109,6 +109,16 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(rows, set_options):
     assert "BroadcastHashJoin" not in plan_of(attach(rows, table, ["key"]))
 
 
+@pytest.mark.parametrize("n_loops", [100_000, 200_000])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, set_options, n_loops):
+    loops = spark.range(n_loops).selectExpr("sha1(string(id % 40000)) || id AS key", "0 AS size")
+    table = materialize(loops.orderBy("key"), "table")
+    set_options({"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(table) + 1)})
+    records = spark.range(1_000_000).selectExpr("id AS row_id", "string(id) AS key")
+    plan = plan_of(attach(records, table, ["key"]))
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_quantiles_are_exact(request, spark, large):
     if large:
