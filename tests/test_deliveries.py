@@ -8,11 +8,13 @@ import pytest
 
 from stopwise.incremental import keyed
 from stopwise.incremental.history import DailyHistory
+from stopwise.incremental.records import merged_records
 from stopwise.plans import deliveries, deliveries_sql
 from stopwise.sources.schemas import MissingColumnsError
+from stopwise.sources.scratch import estimated_bytes, materialize
 from stopwise.sources.tables import Table
 from tests import samples
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 
 @pytest.mark.parametrize(
@@ -104,3 +106,13 @@ def test_a_feed_without_its_columns_is_refused(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="message_id"):
         deliveries.feed_upsert(spark, str(tmp_path), f"{tmp_path}/output")
     assert not (tmp_path / "output").exists()
+
+
+def test_the_ids_of_a_feed_that_is_small_only_on_disk_are_not_broadcast(spark, set_options):
+    dump = spark.range(900_000).selectExpr("id AS row_id", "'dump' AS source")
+    feed = spark.range(600_000).selectExpr("id AS row_id", "'feed' AS source", "id AS message_id")
+    feed = materialize(feed, "feed")
+    set_options({"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(feed))})
+    merged = merged_records(dump, feed)
+    assert "Broadcast" not in plan_of(merged)
+    assert dict(merged.groupBy("source").count().collect()) == {"dump": 300_000, "feed": 600_000}
