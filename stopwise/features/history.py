@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import double
-from stopwise.operators.lookup import attach
+from stopwise.operators.lookup import by_size
 from stopwise.operators.quantiles import exact_quantile
 from stopwise.operators.summaries import stack
 from stopwise.operators.windows import OrderedGroups, last_rows, sums_before_marks
 from stopwise.session import concurrently
 from stopwise.settings import RECENT_ROWS, TIME_ORDER, TRAVEL_TIME
+from stopwise.sources.scratch import materialize
 
 EXPANDING_MEAN = "baseline_segment_hour"
 ROLLING_MEAN = "rolling_mean_segment_5"
@@ -43,11 +44,13 @@ def fill_first_row(
 
 
 def cold_starts(rows: DataFrame, stands_for: tuple[str, str] = _ITSELF) -> DataFrame:
-    """The `row_id` that opens each segment and hour, with the mean of all rows before it."""
+    """The row that opens each segment and hour, stored with the mean of all rows before it."""
     firsts = rows.groupBy("segment_id", "hour").agg(F.min(F.struct(*TIME_ORDER)).alias("first"))
+    firsts = materialize(firsts.select("segment_id", "first.*").dropna(), "first-rows")
     amounts = _amounts(stands_for)
-    summed = sums_before_marks(rows, firsts.select("first.*").dropna(), TIME_ORDER, amounts)
-    return summed.select("row_id", F.try_divide(*amounts).alias("_fallback"))
+    summed = sums_before_marks(rows, firsts.select(*TIME_ORDER), TIME_ORDER, amounts)
+    means = summed.select(*TIME_ORDER, F.try_divide(*amounts).alias("_fallback"))
+    return materialize(means.join(by_size(firsts), list(TIME_ORDER)), "cold-starts")
 
 
 def past_means(
@@ -74,7 +77,7 @@ def past_means(
         segments = segments.sums_before(amounts, within=["hour"])
     on_segment = {EXPANDING_MEAN: F.try_divide(*amounts), ROLLING_MEAN: F.col(ROLLING_MEAN)}
     filled = {name: F.coalesce(on_segment[name], "_fallback") for name in means}
-    rows = attach(segments.rows(), fallbacks, ["row_id"], like=segments.source)
+    rows = segments.annotated(fallbacks, "row_id", "_fallback").rows()
     return rows.withColumns(filled).drop("_fallback", *amounts)
 
 

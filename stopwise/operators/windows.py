@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stopwise.operators.lookup import fits_broadcast, shuffled
 from stopwise.operators.skew import MAX_SLICES, HotGroups, find_hot_groups, group_hash
+from stopwise.sources.scratch import materialize
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -114,6 +116,25 @@ class OrderedGroups:
         both = F.slice(F.sort_array(F.coalesce(F.concat(name, "_carry"), name), asc=False), 1, n)
         return replace(self, target=joined.withColumn(name, both).drop("_part", "_carry"))
 
+    def annotated(self, notes: DataFrame, identity: str, name: str) -> OrderedGroups:
+        """Add the column `name` of stored `notes` on a few rows of each group, and else null.
+
+        A note has the non-null keys and the order of its row, and the row's unique `identity`.
+        Notes that are too many to broadcast go to their slice, so the rows stay where they are.
+        """
+        if fits_broadcast(narrow := notes.select(identity, name)):
+            return replace(self, target=self.target.join(F.broadcast(narrow), identity, "left"))
+        part = [*self.keys, SLICE]
+        sliced = _with_slice(notes, self.keys, self.order, self.hot.cuts).groupBy(*part)
+        lists = sliced.agg(F.collect_list(F.struct(identity, name)).alias("_notes"))
+        lists = lists.selectExpr(*part, f"_notes.{identity} AS _noted", f"_notes.{name} AS _notes")
+        on = part if self.hot.n_slices else list(self.keys)
+        lists = materialize(lists.select(*on, "_noted", "_notes"), "notes")
+        note = F.expr(f"get(_notes, int(array_position(_noted, {identity})) - 1) AS {name}")
+        joined = self.target.join(shuffled(lists), on, "left")
+        others = self.target.drop(identity).columns
+        return replace(self, target=joined.select(identity, *others, note))
+
     def numbered(self, name: str) -> OrderedGroups:
         """Add each row's position in its group, from 0."""
         return self.sums_before({name: F.lit(1)})
@@ -154,14 +175,16 @@ def sums_before_marks(
     """For some distinct positions in the `order` of all rows, the sums of amounts before them.
 
     A limited number of marks cut the rows into slices, which are summed where the rows lie.
-    With more marks, just the order and the amounts of all rows are sorted.
+    With more marks, just the order and the amounts of all rows are sorted, and the marks with them.
     """
     narrow = rows.select(*order, *(amount.alias(name) for name, amount in amounts.items()))
     cuts = marks.select(group_hash([]), *order).limit(MAX_SLICES + 1).toArrow()
     if cuts.num_rows > MAX_SLICES:
         totals = {f"{name}_before": F.col(name) for name in amounts}
-        summed = OrderedGroups.of(narrow, [], order).sums_before(totals).rows().drop(*amounts)
-        return summed.join(marks, list(order), "left_semi").toDF(*order, *amounts)
+        own = marks.select(*order, F.lit(False).alias("_is_row"))
+        both = narrow.withColumn("_is_row", F.lit(True)).unionByName(own, allowMissingColumns=True)
+        summed = OrderedGroups.of(both, [], [*order, "_is_row"]).sums_before(totals).rows()
+        return summed.where("NOT _is_row").select(*order, *totals).toDF(*order, *amounts)
     cuts = cuts.sort_by([(name, "ascending") for name in order])
     slices = _with_slice(narrow, [], order, cuts).groupBy(SLICE)
     slices = slices.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts)).toArrow()

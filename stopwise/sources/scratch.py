@@ -78,7 +78,7 @@ def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None)
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 

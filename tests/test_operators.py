@@ -119,6 +119,18 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, set_options
     assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("keys", [["key"], ["amount"]])
+def test_notes_reach_their_rows_without_moving_them(rows, as_if_large, keys):
+    noted = "row_id % 50 = 0 AND key IS NOT NULL AND amount IS NOT NULL"
+    notes = materialize(rows.where(noted).selectExpr(*keys, *ORDER, "-row_id AS note"), "notes")
+    numbered = OrderedGroups.of(rows, keys, ORDER).numbered("no")
+    annotated = numbered.annotated(notes, "row_id", "note").rows()
+    expected = numbered.rows().withColumn("note", F.expr(f"IF({noted}, -row_id, NULL)"))
+    assert_same_rows(annotated, expected)
+    before, after = (plan_of(frame.select("*")) for frame in (numbered.rows(), annotated))
+    assert after.count(" Exchange hash") == before.count(" Exchange hash") + 1
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_quantiles_are_exact(request, spark, large):
     if large:
