@@ -17,6 +17,8 @@ MAX_PENDING_UPSERTS = 64
 SETTLING_SHARE = 0.125
 # A lookup reads at most so many ranges of places, which it finds on a grid of so many cells.
 MAX_RANGES, GRID_CELLS = 32, 4096
+# A lookup in a table above this size first sifts it by a bitmap of at most so many 64-bit words.
+MIN_SIFTED_BYTES, SIEVE_WORDS = 16 << 20, 1 << 19
 
 _VERSION, _PLACE = "_version", "_place"
 
@@ -78,6 +80,8 @@ class KeyedTable:
         near, keys = self._all_versions(), probes.select(*self.keys).distinct()
         if self._place is not None and self.exists():
             near = near.where(_around(probes.select(self._place.alias(_PLACE))))
+        if estimated_bytes(near) > MIN_SIFTED_BYTES:
+            near = _sifted(near, keys)
         return self._latest(near.join(keys, self.keys, "left_semi"))
 
     def lookup_from(self, first_place: int | None, probes: DataFrame, on: Column) -> DataFrame:
@@ -109,6 +113,19 @@ class KeyedTable:
         return last_rows(versions, self.keys, [_VERSION]).drop(_VERSION, _PLACE)
 
 
+def _sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that have one of the keys and few others, found without shuffling any of them.
+
+    Corrections to old records are spread over the whole table, so no range of places rules it out.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
+
 def _around(places: DataFrame) -> str:
     """A condition that covers all places with a few ranges, leaving out the widest gaps."""
     bounds = F.min(_PLACE), F.max(_PLACE)

@@ -116,3 +116,16 @@ def test_the_ids_of_a_feed_that_is_small_only_on_disk_are_not_broadcast(spark, s
     merged = merged_records(dump, feed)
     assert "Broadcast" not in plan_of(merged)
     assert dict(merged.groupBy("source").count().collect()) == {"dump": 300_000, "feed": 600_000}
+
+
+def test_a_lookup_sifts_a_large_table_and_loses_no_row(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(keyed, "MIN_SIFTED_BYTES", 0)
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", 64)
+    table = keyed.KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value bigint")
+    table.upsert(spark.range(20_000).selectExpr("id", "id AS value"))
+    table.upsert(spark.range(0, 20_000, 200).selectExpr("id", "-id AS value"))
+    probes = spark.range(0, 21_000, 100).selectExpr("int(id) AS id")
+    found = table.lookup(probes)
+    assert "_bits" in plan_of(found)
+    assert sorted(found.collect()) == [(n, n if n % 200 else -n) for n in range(0, 20_000, 100)]
+    assert keyed._sifted(table.read(), probes).count() < 2000
