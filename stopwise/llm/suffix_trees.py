@@ -37,6 +37,7 @@ from stopwise.llm.arrays import (
 )
 from stopwise.llm.blocks import (
     Blocks,
+    block_bytes,
     block_number,
     each_block,
     n_groups,
@@ -52,11 +53,16 @@ from stopwise.llm.words import Words, gram_hashes, split_words, window_starts
 
 # The prefixes that are tried, in words. If none is rare enough, a suffix goes by all its words.
 PREFIX_LENGTHS = (1, 2, 4, 8)
+# Prefixes are counted in at least so many cells for each group of suffixes. A cell's count bounds
+# that of each prefix in it, which is all that choosing a prefix needs.
+CELLS_PER_GROUP = 16
 # A suffix is spelt in at most so many phrases, however many words a passage has.
 N_PHRASES = 4
 # The group of a suffix that its own block has already found to be a copy.
 _SETTLED = -1
 _SUFFIXES_AT_ONCE = 1 << 18
+# Bounds the counts that a task holds. Crowded cells only make suffixes go by longer prefixes.
+_MAX_CELL_BITS = 23
 # Words are sent on in portions of this size, each of which makes a parcel for every group.
 _PORTION_BYTES = 4 << 20
 
@@ -123,8 +129,10 @@ def _find_copies(blocks: Blocks, forest: _Forest) -> DataFrame:
     suspects = store_bucketed(suspects, "block", "suspects")
     n_suffixes = suspects.rows.agg(F.sum("n_suffixes")).first()[0] or 0
 
-    prefixes = count_keys(suspects.rows, forest.tally_prefixes, 2 * n_suffixes)
     groups = n_groups(spark, n_suffixes, forest.group_size)
+    n_blocks = n_groups(spark, blocks.n_bytes, block_bytes(spark))
+    n_tallied = min(2 * n_suffixes, n_blocks << _cell_bits(groups))
+    prefixes = count_keys(suspects.rows, partial(forest.tally_prefixes, groups), n_tallied)
     columns = f"{stretch}, groups binary, starts binary"
     routed = each_block(suspects.rows, partial(forest.route, groups), columns, prefixes.rows)
     routed = store(routed, "routed")
@@ -193,10 +201,13 @@ class _Forest:
             }
         )
 
-    def tally_prefixes(self, stretches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def tally_prefixes(self, n_groups: int, stretches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The number of prefixes per cell. A cell's key is the leading bits of its fingerprints."""
         words, offsets = unpack(stretches["words"], np.uint64)
         prefixes = self._prefixes(words, window_starts(offsets, self.depth))
-        return np.unique(prefixes, return_counts=True)
+        counts = np.bincount(_cells(prefixes, n_groups).ravel())
+        filled = np.flatnonzero(counts)
+        return filled.astype(np.uint64) << np.uint64(64 - _cell_bits(n_groups)), counts[filled]
 
     def route(self, n_groups: int, stretches: pa.Table, counts: pa.Table) -> pa.Table:
         """Choose each suffix's prefix and thereby its group. Small subtrees share a group.
@@ -206,7 +217,10 @@ class _Forest:
         """
         words, at, places = self._read(stretches)
         prefixes = self._prefixes(words, at)
-        fits = totals_in(counts)[np.unique(prefixes, return_inverse=True)[1]] <= self.group_size
+        cells = _cells(prefixes, n_groups)
+        totals = np.bincount(cells.ravel())
+        totals[totals > 0] = totals_in(counts)
+        fits = (totals <= self.group_size)[cells]
         chosen = np.select(list(fits), list(prefixes), gram_hashes(words, self.depth)[at])
         group = share_out(chosen, n_groups).astype(np.int32)
         phrases = gram_hashes(words, self.phrase_words)
@@ -289,6 +303,14 @@ class _Forest:
         return phrases[at[:, None] + self.phrase_starts]
 
 
+def _cell_bits(n_groups: int) -> int:
+    return min((CELLS_PER_GROUP * n_groups - 1).bit_length(), _MAX_CELL_BITS)
+
+
+def _cells(prefixes: np.ndarray, n_groups: int) -> np.ndarray:
+    return (prefixes >> np.uint64(64 - _cell_bits(n_groups))).view(np.int64)
+
+
 def _are_copies(labels: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Which suffixes share a deep node with an earlier one."""
     node, leading = deep_nodes(labels), np.arange(len(labels))

@@ -110,6 +110,13 @@ def test_a_suffix_travels_in_a_few_bytes_however_long_a_passage_is(depth):
     assert sent.nbytes <= 57 * n_suffixes
 
 
+def test_prefixes_are_counted_in_few_cells_however_many_differ():
+    words = mix(np.arange(50_019, dtype=np.uint64))
+    stretch = pa.table({"words": pack(words, np.array([0, len(words)]))})
+    keys, counts = _Forest(20, 10_000).tally_prefixes(8, stretch)
+    assert len(keys) == 128 and (keys[1:] > keys[:-1]).all() and counts.sum() == 4 * 50_000
+
+
 def test_a_passage_goes_with_the_white_space_on_one_side(spark):
     rows = [(1, "a b c"), (2, "x\na b c y"), (3, "z\n\na b  c"), (4, "a b c\tw")]
     found = remove_repeated_passages(documents(spark, rows), 3).orderBy("doc_id").collect()
