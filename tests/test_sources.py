@@ -137,3 +137,9 @@ def test_small_upserts_leave_the_settled_rows_alone(spark, tmp_path, monkeypatch
     assert len(list(tmp_path.glob("settled/*"))) == 1 < len(list(tmp_path.glob("*-full")))
     assert table.read().count() == 20_000
     assert dict(table.read().where("id < 2").collect()) == {0: 1, 1: 3}
+
+
+def test_saved_tables_are_compressed_with_zstd(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(spark.range(3).coalesce(1))
+    (saved,) = tmp_path.glob("*/*.parquet")
+    assert pq.read_metadata(saved).row_group(0).column(0).compression == "ZSTD"
