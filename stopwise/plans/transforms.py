@@ -84,5 +84,5 @@ def feature_target_correlation(
 
 def redundancy_screen(spark: SparkSession, data_dir: str, test_cut: date = TEST_CUT) -> DataFrame:
     """Reject the candidate features that closely follow a feature the model already has."""
-    rows = screening.with_candidates(read_features(spark, data_dir, test_cut=test_cut))
-    return screening.screen_candidates(only_train(rows))
+    table = read_features(spark, data_dir, test_cut=test_cut)
+    return screening.screen_candidates(screening.with_candidates(table, only_train(table)))
