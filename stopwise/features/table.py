@@ -19,7 +19,7 @@ from stopwise.operators.quantiles import exact_quantile
 from stopwise.operators.windows import OrderedGroups
 from stopwise.quality.cleaning import clean_traversals
 from stopwise.quality.loops import loop_facts, only_train, split_of
-from stopwise.session import concurrently, joining_in_place
+from stopwise.session import concurrently, joining_in_place, sorting_in_memory
 from stopwise.settings import (
     FEATURES,
     LEAKING_COLUMNS,
@@ -165,9 +165,11 @@ class OrderedFeatures:
         rows = past_means(segments, fallbacks, recent_rows=recent_rows)
         # Made anew, the key need not travel through the shuffle by segment.
         timelines = add_dwell(buses.onto(rows.withColumn(_TIMELINE, timeline)))
-        rows = timelines.looked_up(loops, ["no_do"]).rows().drop(_TIMELINE)
-        with joining_in_place(clean.sparkSession):
-            return cls(materialize(rows, "features"), median_sec, recent_rows)
+        n_rows = loops.agg(F.sum("loop_n_segments")).first()[0] or 0
+        with sorting_in_memory(clean.sparkSession, n_rows):
+            rows = timelines.looked_up(loops, ["no_do"]).rows().drop(_TIMELINE)
+            with joining_in_place(clean.sparkSession):
+                return cls(materialize(rows, "features"), median_sec, recent_rows)
 
     def fit(self, folder: str, smoothing_rows: int = SMOOTHING_ROWS) -> FeatureEncoders:
         """Fit the encoders on the train rows, and save them in a folder."""

@@ -24,6 +24,9 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 MAX_CONCURRENT_ACTIONS = 8
+# So many rows of a few hundred bytes are sorted by one task without spilling.
+SORTED_ROWS_OPTION = "spark.stopwise.sortedRowsPerTask"
+DEFAULT_SORTED_ROWS = 500_000
 
 # Per session and option, the values to go back to. Threads may leave in any order.
 _values_before: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
@@ -46,6 +49,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def sorting_tasks(spark: SparkSession, n_rows: int) -> int:
+    """The session's number of shuffle partitions, or more if it takes more to sort these rows."""
+    per_task = int(spark.conf.get(SORTED_ROWS_OPTION, str(DEFAULT_SORTED_ROWS)))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // per_task))
+
+
 def barrier_slots(spark: SparkSession) -> int:
     """How many tasks are sure to run at the same time; none where executors come and go."""
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
@@ -85,6 +94,11 @@ def shuffling_into(spark: SparkSession, at_most: int) -> AbstractContextManager[
     return _with_option(spark, name, str(min(int(spark.conf.get(name)), at_most)))
 
 
+def sorting_in_memory(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Run actions with enough shuffle partitions that sorting this many rows does not spill."""
+    return _with_option(spark, "spark.sql.shuffle.partitions", str(sorting_tasks(spark, n_rows)))
+
+
 @contextmanager
 def _with_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     with _options_lock:
