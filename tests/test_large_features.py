@@ -40,3 +40,17 @@ def test_the_sorts_of_the_feature_step_get_more_tasks_with_more_rows(
     shuffles = [line for line in stored["features"][1].splitlines() if "Exchange hash" in line]
     assert shuffles and all(", 11)" in line for line in shuffles)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("cut, is_large", [(TEST_CUT, True), (date(2026, 2, 10), False)])
+def test_test_rows_alone_get_the_features_that_they_have_among_all(
+    spark, messy_dir, request, cut, is_large
+):
+    records = read_modelled(spark, messy_dir)
+    whole = table.OrderedFeatures.of(records, cut)
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    alone = table.OrderedFeatures.of(records, cut, test_only=True)
+    assert 0 < alone.rows.count() < whole.rows.count()
+    assert alone.median_sec == whole.median_sec
+    assert_same_rows(alone.rows.select(*whole.rows.columns), only_test(whole.rows))
