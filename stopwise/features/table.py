@@ -66,6 +66,9 @@ DERIVED_COLUMNS = (
     "split",
 )
 
+# What the encoders are fitted from.
+FITTED_COLUMNS = ("split", "segment_id", "trip_id", BUS, TRAVEL_TIME, "dwell_sec")
+
 _LOOP_FACTS = ("no_do", "is_gap_suspected", "loop_n_segments", "last_clean_stop")
 # Tells the buses apart like their numbers, but is never null, so that it can be joined on.
 _TIMELINE = "_timeline"
@@ -158,8 +161,9 @@ class OrderedFeatures:
         recent_rows: int = RECENT_ROWS,
         max_sec: int = MAX_TRAVEL_SEC,
         test_only: bool = False,
+        columns: Sequence[str] = ("*",),
     ) -> OrderedFeatures:
-        """Store all rows or the test rows. Every row counts as history."""
+        """Store the `columns` of all rows or of the test rows. Every row counts as history."""
         spark, clean = traversals.sparkSession, clean_traversals(traversals, max_sec)
         split = split_of(F.col("loop_start"), test_cut).alias("split")
         facts = loop_facts(traversals, max_sec).select(*_LOOP_FACTS, split)
@@ -173,7 +177,7 @@ class OrderedFeatures:
         n_rows = loops.agg(F.sum("loop_n_segments")).first()[0] or 0
         with sorting_in_memory(spark, n_rows):
             rows = add_dwell(buses).looked_up(loops, ["no_do"]).rows().drop(_TIMELINE)
-            wanted = only_test(rows) if test_only else rows
+            wanted = (only_test(rows) if test_only else rows).select(*columns)
             with joining_in_place(spark):
                 return cls(materialize(wanted, "features"), median_sec, recent_rows)
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.features.scaling import Standardizer
-from stopwise.features.table import FeatureEncoders, OrderedFeatures
+from stopwise.features.table import FITTED_COLUMNS, FeatureEncoders, OrderedFeatures
 from stopwise.models.trees import TreeEnsemble
 from stopwise.quality.cleaning import clean_traversals
 from stopwise.quality.loops import is_complete_loop, only_train, with_split
@@ -96,7 +96,7 @@ def read_saved_trees(
     """A released model and its own encoders, or the input's and those of the dump's train rows."""
     if release := release_folder(spark, model_path):
         return Table(spark, release).read(), FeatureEncoders.load(spark, f"{release}/encoders")
-    ordered = OrderedFeatures.of(read_modelled(spark, data_dir), test_cut)
+    ordered = OrderedFeatures.of(read_modelled(spark, data_dir), test_cut, columns=FITTED_COLUMNS)
     return read_table(spark, data_dir, "tree_nodes"), ordered.fit(encoder_folder(spark, None))
 
 

@@ -54,3 +54,10 @@ def test_test_rows_alone_get_the_features_that_they_have_among_all(
     assert 0 < alone.rows.count() < whole.rows.count()
     assert alone.median_sec == whole.median_sec
     assert_same_rows(alone.rows.select(*whole.rows.columns), only_test(whole.rows))
+
+
+def test_fitting_encoders_alone_stores_only_what_they_read(spark, messy_dir, stored):
+    _, encoders = read_saved_trees(spark, messy_dir, TEST_CUT, None)
+    columns, plan = stored["features"]
+    assert len(columns) == 6 and "avg(" not in plan
+    assert encoders.dwell_sec is not None
