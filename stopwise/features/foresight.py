@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.features.dwell import DWELL_FEATURE
-from stopwise.features.history import EXPANDING_MEAN, ROLLING_MEAN
+from stopwise.features.history import BOTH_MEANS, EXPANDING_MEAN, ROLLING_MEAN
 from stopwise.features.rowwise import with_calendar
 from stopwise.features.table import FeatureEncoders
 from stopwise.functions.numeric import double, mean_of
 from stopwise.operators.lookup import attach
 from stopwise.operators.summaries import stack
-from stopwise.operators.windows import OrderedGroups, sums_before_marks
+from stopwise.operators.windows import OrderedGroups, last_rows, sums_before_marks
+from stopwise.session import sorting_in_memory
 from stopwise.settings import TIME_ORDER, TRAVEL_TIME
 from stopwise.sources.scratch import materialize
 
 # A question sorts before the traversals that become known at the same moment.
 _TIMELINE = ("moment", "is_known", "row_id")
+_PLACE = ("segment_id", "hour", "row_id")
 
 
 def as_of_loop_start(rows: DataFrame, history: DataFrame, encoders: FeatureEncoders) -> DataFrame:
@@ -29,27 +31,52 @@ def as_of_loop_start(rows: DataFrame, history: DataFrame, encoders: FeatureEncod
 
     Rows and history are sorted into one timeline per segment, so nothing is joined by time.
     """
-    known = history.dropna(subset=["arrival_time"]).select(
-        "segment_id",
-        "hour",
-        "row_id",
-        F.greatest("departure_time", "arrival_time").alias("moment"),
-        F.struct(*TIME_ORDER, F.col(TRAVEL_TIME).alias("seconds")).alias("known"),
-    )
     dwell = F.when(F.expr("departure_time = loop_start"), F.col(DWELL_FEATURE))
     asked = rows.withColumn(DWELL_FEATURE, dwell.otherwise(double(encoders.dwell_sec)))
-    asked = asked.withColumns(dict.fromkeys(["departure_time", "moment"], F.col("loop_start")))
-    timeline = stack([with_calendar(asked), known]).withColumn("is_known", F.isnotnull("known"))
+    asked = with_calendar(asked.withColumn("departure_time", F.col("loop_start")))
+    # In one column, a question's other values take no room in the rows of the history.
+    others = [name for name in rows.columns if name not in (*_PLACE, *BOTH_MEANS)]
+    own = F.struct(*others).alias("own")
+    asked = asked.select(*_PLACE, F.col("loop_start").alias("moment"), own)
+    known = _known_traversals(history, rows, encoders.recent_rows)
+    timeline = stack([asked, known]).withColumn("is_known", F.isnull("own"))
 
-    amounts = {"past_sec": F.col("known.seconds"), "past_rows": F.expr("int(is_known)")}
+    amounts = {"past_sec": F.col("total_sec"), "past_rows": F.zeroifnull("n_rows")}
     segments = OrderedGroups.of(timeline, ["segment_id"], _TIMELINE)
     segments = segments.greatest_before(encoders.recent_rows, F.col("known"), "latest")
     means = {EXPANDING_MEAN: F.try_divide(*amounts), ROLLING_MEAN: mean_of(F.col("latest.seconds"))}
     answered = segments.sums_before(amounts, within=["hour"]).rows().where("NOT is_known")
-    answered = materialize(answered.withColumns(means).drop("known", "latest", *amounts), "known")
+    answered = answered.withColumns(means).select(*_PLACE, "moment", "is_known", *means, "own.*")
+    with sorting_in_memory(rows.sparkSession, timeline.count()):
+        answered = materialize(answered, "known")
 
     unanswered = answered.where(F.isnull(EXPANDING_MEAN)).select(*_TIMELINE)
     overall = sums_before_marks(timeline, unanswered, _TIMELINE, amounts)
     overall = overall.select("row_id", F.try_divide(*amounts).alias("overall"))
     filled = {name: F.coalesce(name, "overall") for name in means}
     return attach(answered, overall, ["row_id"]).withColumns(filled).select(*rows.columns)
+
+
+def _known_traversals(history: DataFrame, rows: DataFrame, recent_rows: int) -> DataFrame:
+    """Each traversal at the `moment` when it became `known`, with what it adds to the totals.
+
+    Those that every one of the rows knows are condensed where they lie: into the totals per segment
+    and hour, and the latest few of each segment, which then add nothing.
+    """
+    known = history.dropna(subset=["arrival_time"]).select(
+        *_PLACE,
+        F.greatest("departure_time", "arrival_time").alias("moment"),
+        F.struct(*TIME_ORDER, F.col(TRAVEL_TIME).alias("seconds")).alias("known"),
+        F.col(TRAVEL_TIME).alias("total_sec"),
+        F.lit(1).alias("n_rows"),
+    )
+    first_start = rows.agg(F.min("loop_start").cast("string")).first()[0]
+    is_early = F.col("moment") < F.lit(first_start).cast(rows.schema["loop_start"].dataType)
+    early = known.where(is_early)
+    totals = early.groupBy("segment_id", "hour").agg(
+        *(F.min(name).alias(name) for name in ("row_id", "moment")),
+        *(F.sum(name).alias(name) for name in ("total_sec", "n_rows")),
+    )
+    order = [f"known.{name}" for name in TIME_ORDER]
+    latest = last_rows(early.drop("total_sec", "n_rows"), ["segment_id"], order, recent_rows)
+    return stack([materialize(stack([totals, latest]), "known-early"), known.where(~is_early)])

@@ -61,3 +61,16 @@ def test_fitting_encoders_alone_stores_only_what_they_read(spark, messy_dir, sto
     columns, plan = stored["features"]
     assert len(columns) == 6 and "avg(" not in plan
     assert encoders.dwell_sec is not None
+
+
+def test_history_that_every_loop_knows_is_condensed_before_it_is_sorted(spark):
+    time = "TIMESTAMP_NTZ '2026-02-02 08:00:00' + make_dt_interval(0, 0, 0, id) AS departure_time"
+    history = spark.range(1000).selectExpr("id AS row_id", "'S' AS segment_id", "8 AS hour", time)
+    history = history.selectExpr("*", "departure_time AS arrival_time", "2D AS traveling_time_sec")
+    starts = history.where("row_id IN (990, 995)").selectExpr("departure_time AS loop_start")
+    known = foresight._known_traversals(history, starts, 3)
+    assert known.count() == 1 + 3 + 10
+    assert tuple(known.selectExpr("sum(n_rows)", "sum(total_sec)").first()) == (1000, 2000)
+    assert sorted(row[0] for row in known.select("known.row_id").dropna().collect()) == list(
+        range(987, 1000)
+    )
