@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.numeric import log_to_seconds
+from stopwise.models.levels import UpperLevels
 from stopwise.models.saved import InvalidModelError, collect_model
 from stopwise.settings import FEATURES
 from stopwise.sources.schemas import ddl
@@ -33,6 +34,8 @@ NODE_COLUMNS = {
 NO_CHILD = -1
 # Every task gets a whole ensemble. This many nodes take about 400 MB.
 MAX_NODES = 10_000_000
+# Rows are scored in parts whose sets of bits, one per threshold, take at most about this much.
+MAX_SET_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -133,6 +136,8 @@ class _Walk:
         roots = np.flatnonzero(nodes.node_no == 0)
         self.roots = roots[np.argsort(nodes.tree_no.to_numpy()[roots])]
         self.depths = [self._depth(root, is_inner) for root in self.roots]
+        depth = max(self.depths, default=0)
+        self.upper = UpperLevels(self.roots, self.children, self.column, self.threshold, depth)
 
     def _depth(self, root: int, is_inner: np.ndarray) -> int:
         level = np.array([root])
@@ -144,15 +149,23 @@ class _Walk:
 
     def sum_of_leaves(self, columns: np.ndarray) -> np.ndarray:
         """Score rows given as one array per feature, with NaN for a missing value."""
+        step = 8 * MAX_SET_BYTES // max(self.upper.n_sets, 8192)
+        parts = np.hsplit(columns, range(step, columns.shape[1], step))
+        return np.concatenate([self._sum_of_leaves(part) for part in parts])
+
+    def _sum_of_leaves(self, columns: np.ndarray) -> np.ndarray:
         n_rows = columns.shape[1]
         # Each feature twice: with missing values below every threshold, and above.
         is_missing = np.isnan(columns)
         values = np.concatenate([np.where(is_missing, far, columns) for far in (-np.inf, np.inf)])
-        values, starts, rows = values.ravel(), self.column * n_rows, np.arange(n_rows)
-        total = np.zeros(n_rows)
-        for root, depth in zip(self.roots, self.depths):
-            node = np.full(n_rows, root)
-            for _ in range(depth):
+        values = np.ascontiguousarray(values)
+        starts, rows, total = self.column * n_rows, np.arange(n_rows), np.zeros(n_rows)
+        for ends, turns, depth in zip(self.upper.ends, self.upper.turns(values), self.depths):
+            if depth <= self.upper.n_levels:
+                total += pick(self.value[ends], turns)
+                continue
+            node = pick(ends, turns)
+            for _ in range(self.upper.n_levels, depth):
                 goes_right = pick(values, pick(starts, node) + rows) >= pick(self.threshold, node)
                 node = pick(self.children, 2 * node + goes_right)
             total += pick(self.value, node)
