@@ -71,9 +71,9 @@ class Lookup:
         both = stack([self.table, other.table]).groupBy(*self.keys)
         return Lookup(both.agg(*(F.max(c).alias(c) for c in fallbacks)), self.keys, fallbacks)
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         filled = {name: F.coalesce(name, value) for name, value in self.fallbacks.items()}
-        return attach(rows, self.table, self.keys).withColumns(filled)
+        return attach(rows, self.table, self.keys, stored=stored).withColumns(filled)
 
 
 class TargetEncoding(Fitted):

@@ -134,11 +134,11 @@ class FeatureEncoders(NamedTuple):
     def smoothing_rows(self) -> int:
         return self.settings.values.smoothing_rows
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         per_segment = self.volatility.lookup().together_with(self.segments.lookup())
         per_bus = self.buses.lookup("bus_encoded", self.smoothing_rows)
         for lookup in (per_segment, self.trips.lookup(), per_bus):
-            rows = lookup.apply(rows)
+            rows = lookup.apply(rows, stored)
         return rows.drop("n_train_rows")
 
 
@@ -194,7 +194,7 @@ class OrderedFeatures:
     def encoded(self, encoders: FeatureEncoders) -> DataFrame:
         """The rows with all features and outcomes, which are cheap to read many times."""
         return (
-            encoders.apply(self.rows)
+            encoders.apply(self.rows, stored=self.rows)
             .transform(fill_first_row, self.median_sec)
             .transform(with_dwell_feature, encoders.dwell_sec)
             .transform(with_calendar)

@@ -19,6 +19,9 @@ TINY_TABLE_BYTES = 256 * 1024
 ROW_OVERHEAD_BYTES = 24
 # The most of a lookup table that a task holds in a hash table. Beyond that, both sides are sorted.
 MAX_HASHED_BYTES = 64 << 20
+# A table may exceed the broadcast threshold this many times, up to `MAX_HASHED_BYTES`, if the rows
+# that it spares a shuffle are far larger.
+MAX_STRETCH, MIN_SPARED_RATIO = 6, 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -26,13 +29,21 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     Size estimates come from compressed files, so all but tiny tables have their rows counted too.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = estimated_bytes(table)
+    limit, size = _broadcast_limit(table), estimated_bytes(table)
     if size > limit:
         return False
     return size <= TINY_TABLE_BYTES or _hashed_bytes(table) <= limit
 
 
+def pays_to_broadcast(table: DataFrame, stored: DataFrame) -> bool:
+    """Whether a table not far over the threshold is tiny beside the `stored` rows it joins."""
+    limit = min(MAX_STRETCH * _broadcast_limit(table), MAX_HASHED_BYTES)
+    if estimated_bytes(table) > limit:
+        return False
+    size = _hashed_bytes(table)
+    return size <= limit and MIN_SPARED_RATIO * size <= _hashed_bytes(stored)
+
+
 def shuffled(table: DataFrame) -> DataFrame:
     """Mark a stored table, with one row per key, as a side of a join that must not be broadcast.
 
@@ -56,6 +67,7 @@ def attach(
     how: str = "left",
     spread_by: str = "row_id",
     like: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Join `table`, which has one row per key, onto `rows`. `how` is `left` or `inner`.
 
@@ -63,9 +75,10 @@ def attach(
     both sides are shuffled, and the rows of a hot key are dealt out over several tasks by
     `spread_by`, a column that tells them apart. Each of those tasks gets a copy of the key's row.
     Where `rows` is costly, hot keys are looked for in `like`, a cheaper frame with the same keys.
+    If the rows come from a `stored` table, its size can justify a somewhat larger broadcast.
     """
     keys = list(keys)
-    if fits_broadcast(table):
+    if fits_broadcast(table) or (stored is not None and pays_to_broadcast(table, stored)):
         return rows.join(F.broadcast(table), keys, how)
     table = shuffled(table)
     if rows.isStreaming:
@@ -89,5 +102,9 @@ def attach(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _hashed_bytes(table: DataFrame) -> int:
     return table.count() * (ROW_OVERHEAD_BYTES + table._jdf.schema().defaultSize())

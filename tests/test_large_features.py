@@ -42,6 +42,20 @@ def test_the_sorts_of_the_feature_step_get_more_tasks_with_more_rows(
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+@pytest.mark.parametrize("n_rows, is_broadcast", [(50_000, True), (2_000, False)])
+def test_an_encoder_just_over_the_threshold_does_not_move_far_more_rows(
+    spark, set_options, n_rows, is_broadcast
+):
+    rows = materialize(spark.range(n_rows).selectExpr("id AS row_id", "id % 1100 AS key"), "rows")
+    codes = materialize(spark.range(1000).selectExpr("id AS key", "xxhash64(id) AS code"), "codes")
+    set_options({"spark.sql.autoBroadcastJoinThreshold": "7000"})
+    lookup = Lookup(codes, ["key"], {"code": F.lit(1)})
+    assert "Exchange hash" in plan_of(lookup.apply(rows))
+    found = lookup.apply(rows, rows)
+    assert ("Exchange hash" not in plan_of(found)) == is_broadcast
+    assert found.where("code = IF(key < 1000, xxhash64(key), 1)").count() == n_rows
+
+
 @pytest.mark.parametrize("cut, is_large", [(TEST_CUT, True), (date(2026, 2, 10), False)])
 def test_test_rows_alone_get_the_features_that_they_have_among_all(
     spark, messy_dir, request, cut, is_large
