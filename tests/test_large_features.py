@@ -77,6 +77,16 @@ def test_fitting_encoders_alone_stores_only_what_they_read(spark, messy_dir, sto
     assert encoders.dwell_sec is not None
 
 
+def test_loops_are_gathered_by_more_tasks_with_more_steps(spark, set_options):
+    set_options({SORTED_ROWS_OPTION: "2"})
+    columns = "string(id % 2) AS no_do", "int(-id) AS stop_sequence", "array(1D) AS x", "1D AS y"
+    packed = pack_loops(spark.range(22).selectExpr("id AS row_id", *columns))
+    (shuffle,) = (line for line in plan_of(packed).splitlines() if "Exchange hash" in line)
+    assert ", 11)" in shuffle
+    found = dict(packed.select("no_do", "row_ids").collect())
+    assert found == {"0": list(range(20, -1, -2)), "1": list(range(21, 0, -2))}
+
+
 def test_history_that_every_loop_knows_is_condensed_before_it_is_sorted(spark):
     time = "TIMESTAMP_NTZ '2026-02-02 08:00:00' + make_dt_interval(0, 0, 0, id) AS departure_time"
     history = spark.range(1000).selectExpr("id AS row_id", "'S' AS segment_id", "8 AS hour", time)
