@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stopwise.evaluation.scores import evaluate_each
 from stopwise.models.trees import NO_CHILD, with_tree_seconds
 from stopwise.operators.summaries import with_place
-from stopwise.operators.windows import OrderedGroups
+from stopwise.operators.windows import SLICE, OrderedGroups
+from stopwise.session import concurrently, sorting_tasks
 from stopwise.settings import FEATURES, SEED
 from stopwise.sources.literals import listed
 
@@ -31,7 +32,7 @@ def gain_importance(nodes: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 def permutation_importance(rows: DataFrame, nodes: DataFrame, seed: int = SEED) -> DataFrame:
     """Per feature, the trees' whole-loop error before and after shuffling it across all rows."""
     own = rows.select("row_id", "no_do", "actual_sec", *FEATURES)
-    variants = with_shuffled(own, FEATURES, "shuffled", seed).withColumn(
+    variants = _shuffled_by_loop(own, seed).withColumn(
         "feature", F.explode(F.lit([_INTACT, *FEATURES]))
     )
     swapped = {
@@ -50,6 +51,23 @@ def permutation_importance(rows: DataFrame, nodes: DataFrame, seed: int = SEED)
     ).where(F.col("feature") != _INTACT)
 
 
+def _shuffled_by_loop(rows: DataFrame, seed: int) -> DataFrame:
+    """The rows with `shuffled` features, each loop in one task or, if it is hot, in a few.
+
+    Shuffling scatters the loops. Once they are together again, the variants of their rows add up
+    where they are scored, and only one sum per loop and variant travels on.
+    """
+    spark = rows.sparkSession
+    shuffled, loops, n_rows = concurrently(
+        spark,
+        lambda: with_shuffled(rows, FEATURES, "shuffled", seed),
+        lambda: OrderedGroups.of(rows, ["no_do"], ["row_id"]),
+        rows.count,
+    )
+    sliced = loops.onto(shuffled).target.drop("row_id")
+    return sliced.repartition(sorting_tasks(spark, n_rows), "no_do", SLICE).drop(SLICE)
+
+
 def with_shuffled(rows: DataFrame, columns: Sequence[str], name: str, seed: int) -> DataFrame:
     """Add a struct with the `columns` of a random other row. Each row is drawn exactly once.
 

@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from stopwise.evaluation import importance
 from stopwise.evaluation.importance import with_shuffled
 from stopwise.models import trees
 from stopwise.models.isolation import ISOLATION_FEATURES
@@ -107,6 +109,25 @@ def test_permutation_importance_is_like_that_of_random_permutations(spark, messy
             assert increase == pytest.approx(0, abs=1e-9)
 
 
+def test_all_variants_of_a_loop_are_scored_in_one_task(spark, nodes, set_options, monkeypatch):
+    set_options({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    features = (f"double(id % {number + 2}) AS {name}" for number, name in enumerate(FEATURES))
+    rows = spark.range(2000).selectExpr(
+        "id AS row_id", "string(id % 200) AS no_do", "60D AS actual_sec", *features
+    )
+    evaluate_each, places = importance.evaluate_each, []
+
+    def watched(scored, names):
+        places.extend(scored.select("no_do", F.spark_partition_id()).collect())
+        return evaluate_each(scored, names)
+
+    monkeypatch.setattr(importance, "evaluate_each", watched)
+    importance.permutation_importance(rows, TreeEnsemble(nodes, FEATURES).to_table(spark))
+    assert len(places) == 2000 * (len(FEATURES) + 1)
+    assert len(set(places)) == 200
+    assert len({task for _, task in places}) > 1
+
+
 def test_isolation_scores_are_close_to_those_of_a_large_forest(spark, small_dir):
     matrix = run_sql(features_sql.DESIGN_MATRIX, small_dir).to_pandas().sort_values("row_id")
     values = matrix[list(ISOLATION_FEATURES)].fillna(0).to_numpy()
