@@ -14,6 +14,8 @@ from stopwise.models.lockstep.roles import Block, Learner
 
 # These only divide the work. No model depends on them.
 MAX_TASK_BYTES = 256 << 20
+# A gang reads its blocks once, and jobs read them for every step. That is worth fuller tasks.
+MAX_GANG_LOAD = 2
 STEPS_PER_CACHE = 8
 MAX_FAILED_GANGS = 3
 
@@ -23,8 +25,11 @@ def count_tasks(spark: SparkSession, n_bytes: int, worthwhile: int) -> int:
 
     There are always several, and enough to bound the memory of each. Beyond that there are as many
     as are `worthwhile` for the work of a step, up to the size of a gang or else of the cluster.
+    Tasks take up to `MAX_GANG_LOAD` times their usual bytes if that lets them run as a gang.
     """
     needed, gang = max(2, -(-n_bytes // MAX_TASK_BYTES)), max_gang_tasks(spark)
+    if 2 <= gang < needed <= gang * MAX_GANG_LOAD:
+        return gang
     available = gang if needed <= gang else spark.sparkContext.defaultParallelism
     return max(needed, min(worthwhile, available))
 

@@ -129,3 +129,11 @@ def test_training_goes_on_when_executors_are_lost_before_a_gang_starts(spark, mo
 def test_there_are_several_tasks_and_enough_to_bound_their_memory(spark):
     assert count_tasks(spark, n_bytes=10, worthwhile=0) == 2
     assert count_tasks(spark, 5000 * training.MAX_TASK_BYTES, worthwhile=10**9) == 5000
+
+
+@pytest.mark.parametrize(
+    "slots, loads, n_tasks", [(12, 13, 12), (12, 24, 12), (12, 25, 25), (1, 2, 2), (0, 16, 16)]
+)
+def test_tasks_take_a_bounded_extra_load_to_stay_a_gang(spark, monkeypatch, slots, loads, n_tasks):
+    monkeypatch.setattr(training, "max_gang_tasks", lambda _: slots)
+    assert count_tasks(spark, loads * training.MAX_TASK_BYTES, worthwhile=0) == n_tasks
